@@ -26,7 +26,7 @@ ANSWERS = {"yes": 1, "y": 1, "true": 1, "1": 1, "no": 0, "n": 0, "false": 0, "0"
 
 ZIP_DIGITS = 5
 
-_PADDING = f"[{WHITE_SPACE}]*+"
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _NUMBER = rf"^{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}\z"
 _SEASON = rf"^{_PADDING}[0-9]{{1,9}}{_PADDING}(?:-|\z)"
 
