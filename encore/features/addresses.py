@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, Records
 from encore.operators.encoding import collapse_rare
-from encore.operators.keyed import assemble, dedup_by_key, per_key
+from encore.operators.keyed import assemble, dedup_by_key
 from encore.operators.ordering import ordinal_rank
+from encore.operators.partitioning import per_key
 from encore.operators.summaries import Summary
 from encore.storage.scratch import materialize
 

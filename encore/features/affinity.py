@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, history_before
 from encore.operators.encoding import label_encode
-from encore.operators.keyed import per_key
+from encore.operators.partitioning import per_key
 from encore.operators.summaries import merge_tallies
 from encore.storage.scratch import materialize
 
 FAVORITES = ("musician_mode", "location_mode")
-FAVORITE_CODES = ("musician_mode_enc", "location_mode_enc")
 
 _SLOT = ["season_key", "location_key"]
 
@@ -83,6 +82,6 @@ def favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int | None
     return per_key(subscriptions, ACCOUNT, of)
 
 
-def encode_favorites(picked: DataFrame) -> DataFrame:
-    """The favorite musician and hall, and a dense code for each."""
-    return label_encode(materialize(picked.select(ACCOUNT, *FAVORITES)), FAVORITES)
+def with_codes(accounts: DataFrame) -> DataFrame:
+    """Store a table that has the two favorites, and add a dense code for each."""
+    return label_encode(materialize(accounts), FAVORITES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.addresses import PostalDirectory
@@ -11,7 +11,7 @@ from encore.functions.arithmetic import ratio
 from encore.operators.encoding import one_hot
 from encore.operators.keyed import dedup_by_key
 from encore.operators.ordering import UNKNOWN_TIER, quantile_tier
-from encore.session import for_each
+from encore.session import concurrently
 
 INCOME = "zip_avg_wage_per_return"
 LISTED_FIGURES = ("pop", "wages", "taxreturns", "lat", "lon")
@@ -24,7 +24,6 @@ AREA_FEATURES = ("pop", "wages", "taxreturns", *RATIOS, "lat", "lon")
 
 INCOME_TIERS = ("low", "mid", "high", "very_high")
 POPULATION_TIERS = ("rural", "suburban", "urban", "dense_urban")
-TIERS = {"income_tier": (INCOME, INCOME_TIERS), "pop_tier": ("pop", POPULATION_TIERS)}
 
 
 def zip_demographics(zipcodes: DataFrame) -> DataFrame:
@@ -57,28 +56,34 @@ def located_accounts(accounts: DataFrame, zipcodes: DataFrame) -> DataFrame:
     return _with_figures(dedup_by_key(accounts, ACCOUNT), zipcodes, zip_demographics(zipcodes))
 
 
-def with_tiers(located: DataFrame, names: tuple[str, ...] = tuple(TIERS)) -> DataFrame:
-    """Add four equally large tiers of accounts by income and by population.
+def income_tier(located: DataFrame) -> Column:
+    """Four equally large tiers of these accounts by income, equal values split by `row_id`.
 
-    Equal values are split by `row_id`. `located` is read several times, so pass a stored table.
+    Finding the tier edges reads `located`, so it should be a stored table.
     """
+    return quantile_tier(located, INCOME, "row_id", INCOME_TIERS)
 
-    def tier(name: str):
-        measure, labels = TIERS[name]
-        return quantile_tier(located, measure, "row_id", labels)
 
-    return located.withColumns(for_each(located.sparkSession, names, tier))
+def population_tier(located: DataFrame) -> Column:
+    """Like `income_tier`, by the population of the postal area."""
+    return quantile_tier(located, "pop", "row_id", POPULATION_TIERS)
 
 
-def geo_profile(located: DataFrame) -> DataFrame:
-    """Area figures with 0 for gaps, and a flag per tier. Tiers are formed before gaps are filled."""
-    return (
-        with_tiers(located)
-        .fillna(0, AREA_FEATURES)
-        .select(
-            ACCOUNT,
-            *AREA_FEATURES,
-            *one_hot("income_tier", (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
-            *one_hot("pop_tier", (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
-        )
-    )
+def both_tiers(located: DataFrame) -> list[Column]:
+    spark = located.sparkSession
+    return concurrently(spark, lambda: income_tier(located), lambda: population_tier(located))
+
+
+def area_features() -> list[Column]:
+    """The figures of a located account, with 0 for gaps."""
+    return [F.coalesce(name, F.lit(0.0)).alias(name) for name in AREA_FEATURES]
+
+
+def geo_features(located: DataFrame) -> list[Column]:
+    """The area figures and a flag per tier. An account with a gap has none of that tier's flags."""
+    income, population = both_tiers(located)
+    return [
+        *area_features(),
+        *one_hot(income, (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
+        *one_hot(population, (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
+    ]

@@ -26,9 +26,9 @@ def labelled_accounts(records: Records) -> DataFrame:
     return account_labels(records.labels).join(records.universe, ACCOUNT, "left_semi")
 
 
-def attach_labels(per_account: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `label` to a table with one row per account; null for accounts not trained on."""
-    return per_account.join(account_labels(labels).select(ACCOUNT, "label"), ACCOUNT, "left")
+def label_block(labels: DataFrame) -> DataFrame:
+    """One `label` per account, to be joined to per-account tables without multiplying rows."""
+    return account_labels(labels).select(ACCOUNT, "label")
 
 
 def requested_accounts(requests: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, history_before
 from encore.functions.arithmetic import months_since
-from encore.operators.keyed import per_key, union_all
+from encore.operators.keyed import union_all
+from encore.operators.partitioning import per_key
 from encore.operators.summaries import Summary
 
 SUBSCRIPTION_SUMMARY = Summary(

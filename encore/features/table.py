@@ -2,11 +2,13 @@
 
 Each block is reduced to one row per account before it is joined, and all blocks are partitioned
 by account, so the joins meet no hot key. An account that a block's source does not know has
-null in all of that block's columns.
+null in all of that block's columns, and 0 as its affinity codes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from encore.features import affinity, geography, purchases
@@ -19,23 +21,19 @@ from encore.settings import DEFAULT, Settings
 from encore.storage.scratch import materialize
 
 
-def affinity_block(records: Records, settings: Settings = DEFAULT) -> DataFrame:
-    """Each subscriber's favorite musician and hall, by name and by code."""
+def _favorites(records: Records, settings: Settings) -> DataFrame:
     cutoff = settings.target_season if settings.history_only_affinity else None
-    picked = affinity.favorites(records.subscriptions, records.concerts, cutoff)
-    return affinity.encode_favorites(picked)
-
+    return affinity.favorites(records.subscriptions, records.concerts, cutoff).drop("exposures")
 
-def for_all_patrons(records: Records, blocks: list[DataFrame]) -> DataFrame:
-    """Blocks that include the affinity block, for every patron. Without favorites, codes are 0."""
-    return assemble(records.universe, blocks, ACCOUNT).fillna(0, affinity.FAVORITE_CODES)
 
-
-def candidate_features(records: Records, settings: Settings = DEFAULT) -> DataFrame:
+def candidate_features(
+    records: Records, settings: Settings = DEFAULT, further_blocks: Sequence[DataFrame] = ()
+) -> DataFrame:
     """The 44 numeric features that models choose from, and the names behind the affinity codes.
 
     This skips the text modes, tier flags and address levels of `account_features`, and with them
-    every global sort of the accounts.
+    every global sort of the accounts. `further_blocks` are joined while the rows are still
+    partitioned by account. The result is stored, so it is cheap to read again.
     """
     cutoff = settings.target_season
     subscription_numbers = purchases.SUBSCRIPTION_SUMMARY.without(purchases.TEXT_HABITS)
@@ -43,24 +41,21 @@ def candidate_features(records: Records, settings: Settings = DEFAULT) -> DataFr
 
     def giving_and_area() -> DataFrame:
         threshold = major_donor_threshold(records.accounts, settings.major_donor_quantile)
-        return (
-            geography.located_accounts(records.accounts, records.zipcodes)
-            .fillna(0, geography.AREA_FEATURES)
-            .select(ACCOUNT, *donor_features(threshold), *geography.AREA_FEATURES)
-        )
+        located = geography.located_accounts(records.accounts, records.zipcodes)
+        return located.select(ACCOUNT, *donor_features(threshold), *geography.area_features())
 
     blocks = concurrently(
         records.spark,
         lambda: purchases.subscription_profile(records.subscriptions, cutoff, subscription_numbers),
         lambda: purchases.ticket_profile(records.tickets, cutoff, ticket_numbers),
         giving_and_area,
-        lambda: affinity_block(records, settings),
+        lambda: _favorites(records, settings),
     )
-    return for_all_patrons(records, blocks)
+    return affinity.with_codes(assemble(records.universe, [*blocks, *further_blocks], ACCOUNT))
 
 
 def account_features(records: Records, settings: Settings = DEFAULT) -> DataFrame:
-    """All features: subscriptions, tickets, giving, area and tiers, affinity and address levels."""
+    """All features: subscriptions, tickets, giving, area and tiers, address levels and affinity."""
 
     def giving_and_area() -> DataFrame:
         threshold, located = concurrently(
@@ -68,15 +63,14 @@ def account_features(records: Records, settings: Settings = DEFAULT) -> DataFram
             lambda: major_donor_threshold(records.accounts, settings.major_donor_quantile),
             lambda: materialize(geography.located_accounts(records.accounts, records.zipcodes)),
         )
-        giving = located.select(ACCOUNT, *donor_features(threshold))
-        return giving.join(geography.geo_profile(located), ACCOUNT)
+        return located.select(ACCOUNT, *donor_features(threshold), *geography.geo_features(located))
 
     blocks = concurrently(
         records.spark,
         lambda: purchases.subscription_profile(records.subscriptions, settings.target_season),
         lambda: purchases.ticket_profile(records.tickets, settings.target_season),
         giving_and_area,
-        lambda: affinity_block(records, settings),
         lambda: address_levels(records, settings.min_level_accounts),
+        lambda: _favorites(records, settings),
     )
-    return for_all_patrons(records, blocks)
+    return affinity.with_codes(assemble(records.universe, blocks, ACCOUNT))

@@ -31,11 +31,20 @@ _NUMBER = rf"^{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 _SEASON = rf"^{_PADDING}[0-9]{{1,9}}{_PADDING}(?:-|\z)"
 
 
+def _is_ascii(cell: Column | str) -> Column:
+    return F.length(cell) == F.octet_length(cell)
+
+
 def trimmed(cell: Column | str) -> Column:
     """The cell without white space at either end."""
     # Trimming slows down with the length of the list, and most cells are plain ASCII.
-    is_ascii = F.length(cell) == F.octet_length(cell)
-    return F.btrim(cell, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+    return F.btrim(cell, F.when(_is_ascii(cell), ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+
+
+def _cast_if_matches(cell: Column | str, pattern: str, digits: Column, data_type: str) -> Column:
+    # A cast skips ASCII white space by itself.
+    castable = F.when(_is_ascii(cell), digits).otherwise(F.btrim(digits, F.lit(WHITE_SPACE)))
+    return F.when(F.rlike(cell, F.lit(pattern)), castable.cast(data_type))
 
 
 def text(cell: Column | str) -> Column:
@@ -51,7 +60,8 @@ def match_key(cell: Column | str) -> Column:
 
 def number(cell: Column | str) -> Column:
     """A finite double from plain decimal notation; '1,000', '$5', '1d' and 'inf' are null."""
-    return finite(F.when(F.rlike(cell, F.lit(_NUMBER)), trimmed(cell).cast("double")))
+    digits = F.col(cell) if isinstance(cell, str) else cell
+    return finite(_cast_if_matches(cell, _NUMBER, digits, "double"))
 
 
 def zip_code(cell: Column | str) -> Column:
@@ -62,8 +72,7 @@ def zip_code(cell: Column | str) -> Column:
 
 def season_year(cell: Column | str) -> Column:
     """The year a season starts in: 2013 for '2013-2014', '2013 - 14' and '2013'."""
-    year = trimmed(F.substring_index(cell, "-", 1))
-    return F.when(F.rlike(cell, F.lit(_SEASON)), year.cast("int"))
+    return _cast_if_matches(cell, _SEASON, F.substring_index(cell, "-", 1), "int")
 
 
 def yes_no(cell: Column | str) -> Column:

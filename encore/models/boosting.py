@@ -20,6 +20,7 @@ from encore.storage.scratch import materialize, use_reliable_checkpoints
 EXAMPLES_PER_TASK = 25_000
 MAX_TASKS = 4_096
 ROUNDS_PER_EVALUATION = 200
+FIRST_FIT_PATIENCES = 4
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def _rounds(examples: DataFrame, boosting: Boosting, seed: int) -> Iterator[tupl
 
     MLlib cannot continue a fit, so the length doubles, which at most doubles the last fit's cost.
     """
-    done, length = 0, 4 * boosting.patience
+    done, length = 0, FIRST_FIT_PATIENCES * boosting.patience
     while done < boosting.max_rounds:
         length = min(length, boosting.max_rounds)
         trees = fit_boosted_trees(examples.where("NOT held_out"), boosting, seed, length)

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.features.labels import attach_labels
+from encore.features.labels import label_block
 from encore.features.records import ACCOUNT, Records
 from encore.features.table import candidate_features
 from encore.models.ensemble import RidgeBaseline
@@ -42,8 +42,7 @@ class Study:
     @cached_property
     def features(self) -> DataFrame:
         """Every known account's candidate features, and its `label` if it has one."""
-        candidates = candidate_features(self.records, self.settings)
-        return materialize(attach_labels(candidates, self.records.labels))
+        return candidate_features(self.records, self.settings, [label_block(self.records.labels)])
 
     @cached_property
     def candidates(self) -> list[str]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from encore.features import purchases
 from encore.features.records import ACCOUNT, history_before
-from encore.operators.keyed import dedup_by_key, per_key
+from encore.operators.keyed import dedup_by_key
+from encore.operators.partitioning import per_key
 from encore.operators.summaries import Summary, merge_tallies
 from encore.session import for_each
 from encore.storage.locations import Location

@@ -4,3 +4,22 @@ Queries run the library's jobs with the default settings, except that trees are
 `QUICK` schedule. A query that stores something takes an optional `output_dir`; without one it
 uses a scratch folder that lasts as long as the application.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from encore.queries import ensemble, matrices, places, profiles, ridge, screening, sources, upkeep
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    return {
+        name: query
+        for module in (sources, places, profiles, upkeep, matrices, screening, ridge, ensemble)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -68,8 +68,9 @@ def account_income_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's place in four equally large income tiers and four population tiers."""
-    tiered = geography.with_tiers(_located(spark, data_dir, INCOME, "pop"))
-    return tiered.select(ACCOUNT, *geography.TIERS)
+    located = _located(spark, data_dir, INCOME, "pop")
+    income, population = geography.both_tiers(located)
+    return located.select(ACCOUNT, income.alias("income_tier"), population.alias("pop_tier"))
 
 
 def approx_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def approx_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's area figures, income ratios and tier flags, without gaps."""
-    return geography.geo_profile(_located(spark, data_dir, *geography.AREA_FEATURES))
+    located = _located(spark, data_dir, *geography.AREA_FEATURES)
+    return located.select(ACCOUNT, *geography.geo_features(located))
 
 
 def canonical_address(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.features import affinity, donors, purchases, table
-from encore.features.labels import attach_labels
+from encore.features.labels import label_block
 from encore.features.records import ACCOUNT, Records, first_account_rows
 from encore.models.imputation import fill_text
 from encore.operators.keyed import assemble
@@ -41,7 +41,8 @@ def text_feature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
             (records.tickets, purchases.TICKET_SUMMARY),
         )
     ]
-    everyone = materialize(attach_labels(assemble(records.universe, blocks, ACCOUNT), records.labels))
+    blocks.append(label_block(records.labels))
+    everyone = materialize(assemble(records.universe, blocks, ACCOUNT))
     return fill_text(everyone.drop("label"), everyone.where("label IS NOT NULL"), habits)
 
 
@@ -89,7 +90,8 @@ def favorite_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def affinity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patron's favorite performer and hall as integer codes, 0 for none."""
     records = Records.open(spark, data_dir)
-    return table.for_all_patrons(records, [table.affinity_block(records)])
+    picked = affinity.favorites(records.subscriptions, records.concerts).drop("exposures")
+    return affinity.with_codes(assemble(records.universe, [picked], ACCOUNT))
 
 
 def history_only_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

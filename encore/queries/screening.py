@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.features.addresses import address_levels
-from encore.features.labels import attach_labels
-from encore.features.records import Records
+from encore.features.labels import label_block
+from encore.features.records import ACCOUNT, Records
 from encore.models import selection
 from encore.plans import screening
 from encore.plans.study import Study
@@ -23,7 +23,8 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ZIP and city indicator's correlation with the label."""
     records = Records.open(spark, data_dir)
     levels = address_levels(records, DEFAULT.min_level_accounts)
-    return screening.indicator_correlations(attach_labels(levels, records.labels))
+    labelled = levels.join(label_block(records.labels), ACCOUNT, "left")
+    return screening.indicator_correlations(labelled)
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

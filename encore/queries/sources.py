@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.features import labels, records
 from encore.features.records import ACCOUNT, Records
-from encore.operators.keyed import key_universe, restrict_to
+from encore.operators.keyed import key_universe
+from encore.operators.partitioning import restrict_to
 from encore.plans import audits
 from encore.plans.loading import ExportArchive, store_purchase_history
 from encore.settings import DEFAULT

@@ -34,12 +34,12 @@ WITH counts AS (
     UNION ALL
     SELECT 'zipcodes', count(*), [
         ('zipcode', count($text(zipcode)), count($zip(zipcode))),
-        ('lat', count(nullif(lat, 'nan')), count($finite(lat))),
-        ('lon', count(nullif(lon, 'nan')), count($finite(lon))),
-        ('taxreturnsfiled', count(nullif(taxreturnsfiled, 'nan')), count($finite(taxreturnsfiled))),
+        ('lat', count(*) FILTER (NOT isnan(lat)), count($finite(lat))),
+        ('lon', count(*) FILTER (NOT isnan(lon)), count($finite(lon))),
+        ('taxreturnsfiled', count(*) FILTER (NOT isnan(taxreturnsfiled)), count($finite(taxreturnsfiled))),
         ('estimatedpopulation',
-            count(nullif(estimatedpopulation, 'nan')), count($finite(estimatedpopulation))),
-        ('totalwages', count(nullif(totalwages, 'nan')), count($finite(totalwages)))
+            count(*) FILTER (NOT isnan(estimatedpopulation)), count($finite(estimatedpopulation))),
+        ('totalwages', count(*) FILTER (NOT isnan(totalwages)), count($finite(totalwages)))
     ]
     FROM zipcodes
     UNION ALL

@@ -13,16 +13,14 @@ from encore.operators.columns import conform_columns
 from encore.sources.csv_files import read_csv
 from encore.sources.schemas import SOURCES
 from encore.storage.locations import Location, PathLike
-
-# Spark makes no split smaller than 4 MB, although cleaning a tenth of that is worth a task.
-SMALLEST_SPLIT_BYTES = 4 << 20
-BYTES_WORTH_A_TASK = 384 << 10
+from encore.storage.store import Store
 
 
 class SourceFolder:
     """Opens `<name>.parquet` or `<name>.csv` on first use: `SourceFolder(spark, dir)["tickets"]`.
 
-    Either may be a file or a folder of files. A Parquet source brings its own `row_id`.
+    Either may be a file or a folder of files. A Parquet source brings its own `row_id`. The
+    tables that `load_sources` stored make an input folder too.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, multiline: bool = True) -> None:
@@ -44,6 +42,8 @@ class SourceFolder:
         for file_name in file_names:
             if (self.folder / file_name).exists():
                 return self.folder / file_name
+        if (stored := Store(self.folder / name)).current():
+            return stored.location()
         raise InputError(f"{self.folder} has no {name} source (tried {', '.join(file_names)})")
 
     def fingerprint(self, names: Iterable[str]) -> str:
@@ -58,12 +58,4 @@ class SourceFolder:
         else:
             rows = self.spark.read.parquet(location.path)
         columns = {"row_id": "bigint", **source.columns}
-        rows = conform_columns(rows, columns, source.optional, source.renames, location.path)
-        return self._spread(rows, location.size())
-
-    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
-        """Share out a source so small that its scan would leave all cores but one idle."""
-        tasks = min(size // BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        if size <= 2 * SMALLEST_SPLIT_BYTES and tasks > 1:
-            return rows.repartition(tasks, "row_id")
-        return rows
+        return conform_columns(rows, columns, source.optional, source.renames, location.path)

@@ -28,34 +28,34 @@ class Location:
         return self.path
 
     @cached_property
-    def _path(self):
+    def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._path).getLength()
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def file_stamps(self) -> Iterator[tuple[str, int, int]]:
         """Path, size and modification time of every file at or below this location."""
-        files = self._file_system.listFiles(self._path, True)
+        files = self.file_system.listFiles(self.hadoop_path, True)
         while files.hasNext():
             file = files.next()
             yield file.getPath().toString(), file.getLen(), file.getModificationTime()
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -63,18 +63,18 @@ class Location:
 
     def create_text(self, content: str) -> None:
         """Create this file. It appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._file_system.create(draft, False)
+        draft = self.hadoop_path.suffix(".draft")
+        stream = self.file_system.create(draft, False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path):
+        if not self.file_system.rename(draft, self.hadoop_path):
             raise OSError(f"could not create {self}")
 
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when Spark exits."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
+        self.file_system.mkdirs(self.hadoop_path)
+        self.file_system.deleteOnExit(self.hadoop_path)

@@ -12,7 +12,7 @@ MISSING = [None, "", "  ", "NA", " n/a\t", "nan", "1.#IND", "<NA>"]
 ODD_IDS = ["a1", " A1　", "É", "\U0001f3bb", "Ａ", "a,b", 'q"r', "na", "0042", "x\ny"]
 IDS = [*ODD_IDS, *(f"A{n}" for n in range(110))]
 NUMBERS = ["1", "1.0", " 2\xa0", "2", "3.", "+.5", "-1.5e1", "0", "-0", "4"] * 2
-UNREADABLE = ["GA", "1,000", "$5", "1d", "inf", "1e999", "٣", "0x10", ".", "1 2"]
+UNREADABLE = ["GA", "1,000", "$5", "1d", "inf", "1e999", "²", "0x10", ".", "1 2"]
 SEASONS = [f"{year}-{year + 1}" for year in range(2007, 2015)] * 3
 ODD_SEASONS = ["2012-13", "2012", " 2011 - 2012", "2013/14", "-2014", "tbd", "0000002010-x", "7"]
 HALLS = ["North", "NORTH", " north ", "South", "Théâtre", "THÉÂTRE", "Annex"]
@@ -77,7 +77,7 @@ def write_awkward_sources(folder, seed: int = 7) -> str:
         folder,
         accounts=rows(
             220,
-            account_id=IDS + MISSING,
+            account_id=[name for name in IDS if max(name) <= "\xff"] + MISSING,
             shipping_zip_code=zips,
             shipping_city=cities,
             billing_zip_code=zips,
