@@ -105,7 +105,7 @@ def canonical_address(accounts: DataFrame, zipcodes: DataFrame) -> DataFrame:
 
 
 def address_levels(records: Records, min_accounts: int) -> DataFrame:
-    """Every known patron's `zip_level` and `city_level`: the usual value if common, else "other"."""
+    """Every patron's `zip_level` and `city_level`: the usual value if common, else "other"."""
     usual = canonical_address(records.accounts, records.zipcodes)
     everyone = assemble(records.universe, [usual], ACCOUNT).toDF(ACCOUNT, "zip_level", "city_level")
     return collapse_rare(materialize(everyone), ["zip_level", "city_level"], min_accounts)

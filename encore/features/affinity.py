@@ -71,7 +71,9 @@ def pick_favorites(tallies: DataFrame) -> DataFrame:
     )
 
 
-def favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int | None = None) -> DataFrame:
+def favorites(
+    subscriptions: DataFrame, concerts: DataFrame, cutoff: int | None = None
+) -> DataFrame:
     """Every subscriber's favorites, over all seasons or only over those before `cutoff`."""
     played = programme(concerts)
 

@@ -11,8 +11,8 @@ from encore.functions.literals import constant
 # Unicode white space, and the four ASCII separator controls.
 ASCII_WHITE_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f "
 WHITE_SPACE = ASCII_WHITE_SPACE + (
-    "\x85\xa0            "
-    "    　"
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # What spreadsheets and data frame libraries write for "no value".

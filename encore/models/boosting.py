@@ -49,8 +49,10 @@ def weighted_examples(matrix: DataFrame, inputs: Column, held_out: Column) -> Da
     return materialize(matrix.groupBy(*keys).agg(F.count("*").alias("weight")))
 
 
-def fit_boosted_trees(examples: DataFrame, boosting: Boosting, seed: int, rounds: int) -> list[Tree]:
-    """Fit `rounds` trees with logistic loss. A longer fit starts with the trees of a shorter one."""
+def fit_boosted_trees(
+    examples: DataFrame, boosting: Boosting, seed: int, rounds: int
+) -> list[Tree]:
+    """Fit `rounds` trees with logistic loss. A longer fit starts with a shorter one's trees."""
     distinct, accounts = examples.agg(F.count("*"), F.sum("weight")).first()
     if not distinct:
         raise InputError("there are too few labelled accounts to fit trees on")
@@ -72,13 +74,14 @@ def fit_boosted_trees(examples: DataFrame, boosting: Boosting, seed: int, rounds
     tasks = min(math.ceil(distinct / EXAMPLES_PER_TASK), MAX_TASKS)
     laid_out = examples.repartition(tasks, "inputs").sortWithinPartitions("inputs", "label")
     use_reliable_checkpoints(examples.sparkSession)
-    return trees_of(estimator.fit(laid_out.withColumn("features", array_to_vector(F.col("inputs")))))
+    model = estimator.fit(laid_out.withColumn("features", array_to_vector(F.col("inputs"))))
+    return trees_of(model)
 
 
 def score_rounds(examples: DataFrame, trees: Sequence[Tree], first_round: int) -> list[RoundScore]:
     """Exact AUCs on both sides of the split, in one job for all rounds from `first_round` on."""
     staged = staged_log_odds(trees, F.col("inputs"), first_round)
-    scored = examples.select("label", "held_out", "weight", F.posexplode(staged).alias("at", "score"))
+    scored = examples.select("*", F.posexplode(staged).alias("at", "score"))
     aucs = roc_auc(scored, "score", "label", by=["at", "held_out"], weight="weight")
     auc = {(first_round + row.at, row.held_out): row.auc for row in aucs.collect()}
     return [
@@ -87,7 +90,9 @@ def score_rounds(examples: DataFrame, trees: Sequence[Tree], first_round: int) -
     ]
 
 
-def _rounds(examples: DataFrame, boosting: Boosting, seed: int) -> Iterator[tuple[Tree, RoundScore]]:
+def _rounds(
+    examples: DataFrame, boosting: Boosting, seed: int
+) -> Iterator[tuple[Tree, RoundScore]]:
     """Each round's tree and score, fitted only as far as they are asked for.
 
     MLlib cannot continue a fit, so the length doubles, which at most doubles the last fit's cost.

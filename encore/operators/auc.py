@@ -55,13 +55,13 @@ def binned(rows: DataFrame, columns: Sequence[str], bins: int = AUC_BINS) -> Dat
     Bins lie between sketched quantiles. Each quantile also has a bin to itself, so a heavily
     tied value never shares one with its neighbours.
     """
-    probabilities = [step / bins for step in range(1, bins)]
-    sketches = melt(rows, columns).groupBy("feature").agg(sketched_quantiles("value", probabilities))
-    quantiles = dict(sketches.collect())
+    sketch = sketched_quantiles("value", [step / bins for step in range(1, bins)])
+    quantiles = dict(melt(rows, columns).groupBy("feature").agg(sketch).collect())
 
     def edges(name: str) -> list[float]:
         cuts = quantiles.get(name) or [0.0]
-        return sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
+        just_above = [math.nextafter(cut, math.inf) for cut in cuts]
+        return sorted({-math.inf, *cuts, *just_above, math.inf})
 
     numbered = {f"_bin_{at}": name for at, name in enumerate(columns)}
     bucketizer = Bucketizer(

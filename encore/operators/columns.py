@@ -16,7 +16,7 @@ from encore.functions import cells
 from encore.functions.arithmetic import finite
 from encore.functions.literals import constant, quoted
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def clean_headers(names: Iterable[str], origin: str = "the table") -> list[str]:

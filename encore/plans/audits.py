@@ -103,7 +103,10 @@ def season_audience(records: Records) -> DataFrame:
         all_purchases(records.subscriptions, records.tickets)
         .dropna(subset=[ACCOUNT, "season_year"])
         .groupBy("season_year")
-        .agg(F.count("*").alias("purchase_rows"), F.hll_sketch_agg(ACCOUNT, SKETCH_BITS).alias("ids"))
+        .agg(
+            F.count("*").alias("purchase_rows"),
+            F.hll_sketch_agg(ACCOUNT, SKETCH_BITS).alias("ids"),
+        )
         .select(
             "season_year",
             "purchase_rows",

@@ -68,7 +68,9 @@ def coverage(labelled: DataFrame, requests: DataFrame, features: Sequence[str])
         "training": labelled.where("label IS NOT NULL"),
         "requested": labelled.join(requested_accounts(requests), ACCOUNT, "left_semi"),
     }
-    both = union_all(rows.withColumn("population", F.lit(name)) for name, rows in populations.items())
+    both = union_all(
+        rows.withColumn("population", F.lit(name)) for name, rows in populations.items()
+    )
     figures = (
         melt(both, features, ["population"])
         .groupBy("feature", "population")

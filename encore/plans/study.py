@@ -21,7 +21,6 @@ from encore.operators.columns import numeric_columns
 from encore.session import concurrently
 from encore.settings import DEFAULT, Settings
 from encore.storage.locations import PathLike
-from encore.storage.scratch import materialize
 
 
 @dataclass

@@ -118,15 +118,15 @@ class AccountBook:
     def merge(self, accounts: DataFrame) -> None:
         """Add new accounts and fill gaps in known ones. Only rows that change are written."""
         offered = self._condensed(accounts)
-        values = [name for name in offered.columns if name != ACCOUNT]
-        fills_a_gap = " OR ".join(f"old.{name} IS NULL AND new.{name} IS NOT NULL" for name in values)
+        cells = [name for name in offered.columns if name != ACCOUNT]
+        fills_a_gap = " OR ".join(f"isnull(old.{name}) AND isnotnull(new.{name})" for name in cells)
         changes = (
             offered.alias("new")
             .join(self.read().alias("old"), ACCOUNT, "left")
             .where(f"old.outcome IS NULL OR {fills_a_gap}")
             .selectExpr(
                 ACCOUNT,
-                *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in values),
+                *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in cells),
                 "IF(old.outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
             )
         )

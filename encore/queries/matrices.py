@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from encore.storage.store import StoredTable
 
 
 def _fill_values(study: Study) -> DataFrame:
-    rows = [(name, fill.value_count, fill.median, fill.mode) for name, fill in study.imputation.items()]
+    rows = [(name, *astuple(fill)) for name, fill in study.imputation.items()]
     schema = "feature string, value_count bigint, median_value double, mode_value double"
     return small_table(study.records.spark, rows, schema)
 

@@ -71,7 +71,8 @@ def concert_performer_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def performer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscription matched to the lead performers of its season and hall."""
     records = Records.open(spark, data_dir)
-    exposed = affinity.performer_exposure(records.subscriptions, affinity.programme(records.concerts))
+    played = affinity.programme(records.concerts)
+    exposed = affinity.performer_exposure(records.subscriptions, played)
     return exposed.select("row_id", "musician", ACCOUNT, "location_key", "exposures")
 
 

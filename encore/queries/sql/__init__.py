@@ -21,7 +21,7 @@ CELL_RULES = {
     "number": f"CASE WHEN regexp_full_match($trim(@), '{_DECIMAL}')"
     " AND isfinite(try_cast($trim(@) AS DOUBLE)) THEN try_cast($trim(@) AS DOUBLE) END",
     "zip": "lpad(left(nullif(regexp_replace($text(@), '[^0-9]', '', 'g'), ''), 5), 5, '0')",
-    "season": f"try_cast(regexp_extract(@, '^({_SPACE})?([0-9]{{1,9}})({_SPACE})?(-|$)', 2) AS INT)",
+    "season": f"try_cast(regexp_extract($trim(@), '^([0-9]{{1,9}})({_SPACE})?(-|$)', 1) AS INT)",
     "yes_no": "CASE WHEN lower($trim(@)) IN ('yes', 'y', 'true', '1') THEN 1"
     " WHEN lower($trim(@)) IN ('no', 'n', 'false', '0') THEN 0 END",
 }

@@ -1,7 +1,8 @@
 WITH imputed AS (
     SELECT
         a.*,
-        coalesce(shipping_zip, s.preferred_zip, billing_zip, b.preferred_zip) AS shipping_zip_imputed,
+        coalesce(shipping_zip, s.preferred_zip, billing_zip, b.preferred_zip)
+            AS shipping_zip_imputed,
         CASE
             WHEN shipping_zip IS NOT NULL THEN 'shipping_zip'
             WHEN s.preferred_zip IS NOT NULL THEN 'shipping_city'

@@ -1,4 +1,7 @@
-SELECT account_id, indicator, (dense_rank() OVER (ORDER BY kind, indicator) - 1)::INT AS indicator_no
+SELECT
+    account_id,
+    indicator,
+    (dense_rank() OVER (ORDER BY kind, indicator) - 1)::INT AS indicator_no
 FROM (
     SELECT account_id, 1 AS kind, 'zip_' || zip_level AS indicator FROM collapsed_addresses
     UNION ALL

@@ -1,5 +1,8 @@
 WITH measured AS (
-    SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.feature_value, b.feature_value) AS r
+    SELECT
+        a.feature AS feature_a,
+        b.feature AS feature_b,
+        corr(a.feature_value, b.feature_value) AS r
     FROM training_matrix a
     JOIN training_matrix b USING (account_id)
     GROUP BY ALL

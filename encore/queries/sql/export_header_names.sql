@@ -1,7 +1,10 @@
 WITH named AS (
     SELECT *, replace(lower($trim(raw_name)), '.', '_') AS clean_name
     FROM (
-        SELECT file_name, generate_subscripts(fields, 1)::INT AS field_no, unnest(fields) AS raw_name
+        SELECT
+            file_name,
+            generate_subscripts(fields, 1)::INT AS field_no,
+            unnest(fields) AS raw_name
         FROM export_fields
         WHERE is_header
     )

@@ -1,7 +1,11 @@
 -- Each model's normal equations, solved by Gauss-Jordan elimination. Place 0 is the intercept,
 -- places 1 to 10 are the features, and place 11 is the label.
 WITH RECURSIVE design AS (
-    SELECT model, account_id, feature_rank AS place, coalesce((feature_value - center) / spread, 0) AS x
+    SELECT
+        model,
+        account_id,
+        feature_rank AS place,
+        coalesce((feature_value - center) / spread, 0) AS x
     FROM model_training_rows
     JOIN model_scalers USING (model, feature)
     JOIN top_features USING (feature)

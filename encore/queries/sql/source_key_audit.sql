@@ -12,7 +12,8 @@ WITH ids AS (
     FROM ids
     GROUP BY source, account_id
 ), sources AS (
-    SELECT unnest(['accounts', 'subscriptions', 'tickets', 'train_labels', 'score_requests']) AS source
+    SELECT unnest(['accounts', 'subscriptions', 'tickets', 'train_labels', 'score_requests'])
+        AS source
 )
 SELECT
     source,

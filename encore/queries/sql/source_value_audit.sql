@@ -36,7 +36,8 @@ WITH counts AS (
         ('zipcode', count($text(zipcode)), count($zip(zipcode))),
         ('lat', count(*) FILTER (NOT isnan(lat)), count($finite(lat))),
         ('lon', count(*) FILTER (NOT isnan(lon)), count($finite(lon))),
-        ('taxreturnsfiled', count(*) FILTER (NOT isnan(taxreturnsfiled)), count($finite(taxreturnsfiled))),
+        ('taxreturnsfiled',
+            count(*) FILTER (NOT isnan(taxreturnsfiled)), count($finite(taxreturnsfiled))),
         ('estimatedpopulation',
             count(*) FILTER (NOT isnan(estimatedpopulation)), count($finite(estimatedpopulation))),
         ('totalwages', count(*) FILTER (NOT isnan(totalwages)), count($finite(totalwages)))

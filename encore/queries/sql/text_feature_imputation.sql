@@ -14,8 +14,10 @@ WITH habits AS (
 ), filled AS (
     SELECT
         account_id,
-        coalesce(section, (SELECT mode(section ORDER BY section) FROM training)) AS sub_section_mode,
-        coalesce(package, (SELECT mode(package ORDER BY package) FROM training)) AS sub_package_mode,
+        coalesce(section, (SELECT mode(section ORDER BY section) FROM training))
+            AS sub_section_mode,
+        coalesce(package, (SELECT mode(package ORDER BY package) FROM training))
+            AS sub_package_mode,
         coalesce(channel, (SELECT mode(channel ORDER BY channel) FROM training))
             AS tkt_marketing_source_mode,
         list_count([section, package, channel]) AS known

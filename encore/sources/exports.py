@@ -34,7 +34,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return (
         _non_empty(lines)
         .groupBy("file_name")
-        .agg(F.min("row_id").alias("header_row_id"), F.min_by("raw_line", "row_id").alias("raw_line"))
+        .agg(
+            F.min("row_id").alias("header_row_id"),
+            F.min_by("raw_line", "row_id").alias("raw_line"),
+        )
         .select("file_name", "header_row_id", F.transform(_fields(), unquoted).alias("raw_names"))
         .withColumn("clean_names", F.transform("raw_names", cells.header_name))
     )
@@ -69,7 +72,7 @@ def file_layouts(headers: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every line below a header, with its `status` and, if that is "ok", its account cells."""
+    """Every line below a header, with its `status`, and its cells if "ok" or else its bytes."""
     status = (
         F.when(~F.col("usable"), "bad_header")
         .when(F.col("fields").isNull(), "bad_quotes")
@@ -93,12 +96,13 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .withColumn("status", status)
         .withColumns(found)
         .withColumns({name: unquoted(F.col(name)) for name in ACCOUNT_CELLS})
-        .select("row_id", "file_name", "status", *typed, F.when(~is_ok, F.col("raw_line")).alias("raw_line"))
+        .withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
+        .select("row_id", "file_name", "status", *typed, "raw_line")
     )
 
 
 def parse_files(lines: DataFrame) -> DataFrame:
-    """`parse_lines` for whole files. Storing the layouts lets Spark see whether to broadcast them."""
+    """`parse_lines` for whole files. Stored layouts are broadcast if their size allows."""
     return parse_lines(lines, materialize(file_layouts(file_headers(lines))))
 
 

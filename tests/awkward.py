@@ -9,14 +9,14 @@ import random
 from tests.support import write_sources
 
 MISSING = [None, "", "  ", "NA", " n/a\t", "nan", "1.#IND", "<NA>"]
-ODD_IDS = ["a1", " A1　", "É", "\U0001f3bb", "Ａ", "a,b", 'q"r', "na", "0042", "x\ny"]
+ODD_IDS = ["a1", " A1\u3000", "É", "\U0001f3bb", "\uff21", "a,b", 'q"r', "na", "0042", "x\ny"]
 IDS = [*ODD_IDS, *(f"A{n}" for n in range(110))]
 NUMBERS = ["1", "1.0", " 2\xa0", "2", "3.", "+.5", "-1.5e1", "0", "-0", "4"] * 2
 UNREADABLE = ["GA", "1,000", "$5", "1d", "inf", "1e999", "²", "0x10", ".", "1 2"]
 SEASONS = [f"{year}-{year + 1}" for year in range(2007, 2015)] * 3
 ODD_SEASONS = ["2012-13", "2012", " 2011 - 2012", "2013/14", "-2014", "tbd", "0000002010-x", "7"]
 HALLS = ["North", "NORTH", " north ", "South", "Théâtre", "THÉÂTRE", "Annex"]
-ZIPS = ["501", "00501", "00501-1234", "501.0", "K1A 0B1", "62310", "62311", "62312", "99999", "none"]
+ZIPS = ["501", "00501", "00501-1234", "501.0", "K1A 0B1", "62310", "62311", "62312", "99999", "?"]
 CITIES = ["Alpha", "ALPHA", "Beta", "other", "Gämma", "St. Delta", 'a "long"\nnote, pasted']
 ANSWERS = ["yes", " Y ", "TRUE", "1", "no", "N", "false", "0", "1.0", "maybe"]
 CASTS = ["Ana, cello", "ana", "Émile , violin, Ana", ", violin", "Zed", "NA, oboe", "Bo"]
@@ -40,7 +40,11 @@ EXPORT_FILES = {
         'A7, "padded"',
         '"","","",""',
     ],
-    "shuffled.csv": [' Billing_City ,"Contact Note",,"ACCOUNT.ID"', "Beta,x,y,A8", "NA,x,y,\xa0N2\x85"],
+    "shuffled.csv": [
+        ' Billing_City ,"Contact Note",,"ACCOUNT.ID"',
+        "Beta,x,y,A8",
+        "NA,x,y,\xa0N2\x85",
+    ],
     "colliding.csv": ["account.id,Account_ID", "A9,A9", '"broken'],
     "keyless.csv": ["shipping.city", "Alpha"],
     "broken_header.csv": ['account.id,"shipping', "A10,Alpha"],
@@ -91,7 +95,7 @@ def write_awkward_sources(folder, seed: int = 7) -> str:
             account_id=buyers,
             season=seasons,
             location=halls,
-            section=["Box", "box", "Ａ", "\U0001f3bb", *MISSING[:3]],
+            section=["Box", "box", "\uff21", "\U0001f3bb", *MISSING[:3]],
             package=["Full", "Trio", *MISSING[:2]],
             price_level=numbers,
             no_seats=numbers,

@@ -12,9 +12,9 @@ from tests.support import table
 
 READINGS = {
     cells.text: {
-        "\t José  M.　\n": "José  M.",
+        "\t José  M.\u3000\n": "José  M.",
         "\x1cab\x1f": "ab",
-        "​ab": "​ab",
+        "\u200bab": "\u200bab",
         "na": "na",
         " NA ": None,
         "\xa0": None,
@@ -43,7 +43,7 @@ READINGS = {
         **dict.fromkeys(["2013/14", "-5", "+2013", "2013–2014", "1234567890", "tbd"]),
     },
     cells.yes_no: {" Y ": 1, "True": 1, "1": 1, "FALSE": 0, "n": 0, "1.0": None, "maybe": None},
-    cells.lead_name: {"Ana Ruiz , conductor, Li": "Ana Ruiz", "Li": "Li", ", oboe": None, "NA": None},
+    cells.lead_name: {"Ana Ruiz , cello, Li": "Ana Ruiz", "Li": "Li", ", oboe": None, "NA": None},
     cells.header_name: {" Amount.Donated.2013 ": "amount_donated_2013", "First Name": "first name"},
 }
 

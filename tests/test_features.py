@@ -105,7 +105,7 @@ def test_the_favorite_hall_is_where_the_favorite_performer_played(spark):
 def test_early_sales_can_be_kept_out_of_the_affinity_features(spark):
     tables = records(
         spark,
-        subscriptions=[bought("a", "2013", "Old"), *[bought(name, "2014", "New") for name in "aab"]],
+        subscriptions=[bought("a", "2013", "Old"), *(bought(who, "2014", "New") for who in "aab")],
         concerts=[concert("2013", "Old", "Past"), concert("2014", "New", "Coming")],
     )
 

@@ -35,7 +35,8 @@ def sample():
 
 @pytest.fixture(scope="module")
 def matrix(spark, sample):
-    rows = ((*values, label, fold) for values, label, fold in zip(*(part.tolist() for part in sample)))
+    x, y, folds = sample
+    rows = zip(*x.T, y, folds)
     return table(spark, "a double, b double, c double, label int, fold int", *rows)
 
 
@@ -71,7 +72,8 @@ def test_gaps_take_training_medians_and_unknown_ids_zeros(spark):
     features = table(spark, "account_id string, x double, empty double", *rows)
     imputation = fit_imputation(features, ["x", "empty", "absent"])
     assert imputation == {"x": FillValues(6, 6.5, 1.0), "empty": FillValues()}
-    assert rows_of(training_matrix(features, imputation))[-2:] == [("k6", 6.5, None), ("k7", 6.5, None)]
+    filled = rows_of(training_matrix(features, imputation))
+    assert filled[-2:] == [("k6", 6.5, None), ("k7", 6.5, None)]
 
     requests = table(spark, "row_id int, account_id string", *enumerate(["k6", "new", "k6", None]))
     scoring = scoring_matrix(features, requests, {**imputation, "absent": FillValues(1, 9.0, 9.0)})
@@ -86,7 +88,8 @@ def test_a_rare_flag_is_not_scaled_away(spark):
 
 
 def test_folds_are_balanced_and_depend_on_the_seed_alone(spark, many_tasks):
-    accounts = table(spark, "key string, label int", *((f"k{n:03}", int(n < 38)) for n in range(251)))
+    rows = [(f"k{n:03}", int(n < 38)) for n in range(251)]
+    accounts = table(spark, "key string, label int", *rows)
     dealt = rows_of(stratified_folds(accounts, "key", 5, seed=42))
     for labels in ({0}, {1}, {0, 1}):
         sizes = Counter(fold for _, label, fold in dealt if label in labels)
@@ -119,7 +122,8 @@ def test_exported_trees_score_as_mllib_does(matrix):
     rows = matrix.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = GBTClassifier(maxIter=3, maxDepth=3, seed=1).fit(rows)
     ours = probability(trees_of(model), F.array(*FEATURES))
-    gaps = model.transform(rows).select((ours - vector_to_array(F.col("probability"))[1]).alias("gap"))
+    theirs = vector_to_array(F.col("probability"))[1]
+    gaps = model.transform(rows).select((ours - theirs).alias("gap"))
     assert max(abs(row.gap) for row in gaps.collect()) < 1e-12
 
 

@@ -33,7 +33,7 @@ def tied_value(chance):
 
 
 def test_headers_are_cleaned_and_collisions_refused():
-    assert clean_headers(["﻿ Account.ID ", "First Name"]) == ["account_id", "first name"]
+    assert clean_headers(["\ufeff Account.ID ", "First Name"]) == ["account_id", "first name"]
     with pytest.raises(InputError, match="billing_city"):
         clean_headers(["billing.city", "Billing_City"])
 
@@ -54,7 +54,8 @@ def test_conforming_renames_casts_and_adds_optional_columns(spark):
 )
 def test_dedup_follows_row_id_and_not_storage_order(spark, keep, kept):
     rows = [("k", 9, "z"), ("k", 1, None), (None, 0, "n"), ("k", 4, "y")]
-    deduped = dedup_by_key(table(spark, "key string, row_id int, v string", *rows), "key", keep=keep)
+    frame = table(spark, "key string, row_id int, v string", *rows)
+    deduped = dedup_by_key(frame, "key", keep=keep)
     assert rows_of(deduped) == [("k", *kept, 3)]
 
 
@@ -115,20 +116,24 @@ def test_weighted_group_quantiles_equal_numpy(spark, chance):
 
 
 def test_auc_counts_ties_half_and_needs_both_classes(spark):
-    rows = [("x", 0.1, 0), ("x", 0.4, 0), ("x", 0.4, 1), ("x", 0.8, 1), ("x", None, 1), ("y", 1.0, 1)]
+    rows = zip("xxxxxy", [0.1, 0.4, 0.4, 0.8, None, 1.0], [0, 0, 1, 1, 1, 1])
     aucs = roc_auc(table(spark, "g string, s double, y int", *rows), "s", "y", by=["g"])
     assert rows_of(aucs) == [("x", 2, 2, 0.875), ("y", 1, 0, None)]
 
 
 def test_auc_equals_pair_counting(spark, chance):
-    rows = [(tied_value(chance) or 0.0, chance.randint(0, 1), chance.randint(1, 3)) for _ in range(1500)]
+    rows = [
+        (tied_value(chance) or 0.0, chance.randint(0, 1), chance.randint(1, 3)) for _ in range(1500)
+    ]
     scores, labels = zip(*((s, y) for s, y, w in rows for _ in range(w)))
     auc = roc_auc(table(spark, "s double, y int, w int", *rows), "s", "y", weight="w").first().auc
     assert auc == pytest.approx(pair_auc(scores, labels), abs=1e-12)
 
 
 def test_binning_keeps_the_auc_of_values_packed_around_a_heavy_tie(spark, chance):
-    values = [chance.choice([1.0, 1 + chance.gauss(0, 1e-6), 1e9**chance.random()]) for _ in range(6000)]
+    values = [
+        chance.choice([1.0, 1 + chance.gauss(0, 1e-6), 1e9 ** chance.random()]) for _ in range(6000)
+    ]
     labels = [int(chance.random() < (0.5 if value > 1 else 0.05)) for value in values]
     rows = table(spark, "v double, empty double, y int", *zip(values, [None] * 6000, labels))
     bins = binned(rows, ["v", "empty"])
@@ -155,11 +160,12 @@ def test_correlations_use_complete_pairs_and_are_zero_where_undefined(spark, cha
 
 def test_rare_and_missing_levels_collapse(spark):
     rows = table(spark, "v string", *zip(["a"] * 10 + ["A"] * 9 + [None] * 12))
-    assert Counter(row.v for row in collapse_rare(rows, ["v"], 10).collect()) == {"a": 10, "other": 21}
+    collapsed = collapse_rare(rows, ["v"], 10).collect()
+    assert Counter(row.v for row in collapsed) == {"a": 10, "other": 21}
 
 
 def test_codes_follow_code_point_order(spark):
-    codes = {"B": 1, "a": 2, "Ａ": 3, "\U0001f3bb": 4, None: 0}
+    codes = {"B": 1, "a": 2, "\uff21": 3, "\U0001f3bb": 4, None: 0}
     encoded = label_encode(table(spark, "v string", *zip([*codes, "a"])), ["v"])
     assert Counter(map(tuple, encoded.collect())) == Counter([*codes.items(), ("a", 2)])
 
@@ -179,7 +185,8 @@ def route(request, monkeypatch):
 @pytest.fixture
 def skewed(chance):
     keys = ["agency"] * 20 + [None, *(f"k{n}" for n in range(39))]
-    return [(chance.choice(keys), tied_value(chance), chance.choice([*"abcB", None])) for _ in range(3000)]
+    texts = [*"abcB", None]
+    return [(chance.choice(keys), tied_value(chance), chance.choice(texts)) for _ in range(3000)]
 
 
 def test_summaries_are_the_same_on_every_route(spark, skewed, route):
@@ -203,7 +210,7 @@ def test_summaries_are_the_same_on_every_route(spark, skewed, route):
 
 def test_restricting_keeps_the_same_rows_on_every_route(spark, skewed, route):
     rows = table(spark, "key string, v double, t string", *skewed)
-    listed = table(spark, "key string, note int", ("agency", 1), ("k7", 2), ("absent", 3), (None, 4))
-    notes = {"agency": 1, "k7": 2}
+    notes = {"agency": 1, "k7": 2, "absent": 3}
+    listed = table(spark, "key string, note int", *notes.items(), (None, 4))
     expected = [(*row, notes[row[0]]) for row in skewed if row[0] in notes]
     assert_close(partitioning.restrict_to(rows, listed, "key").collect(), expected)

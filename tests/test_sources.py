@@ -26,7 +26,10 @@ def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_pat
     )
     accounts = SourceFolder(spark, tmp_path)["accounts"]
     shown = ["row_id", "account_id", "billing_zip_code", "billing_city", "shipping_city"]
-    assert records(accounts, *shown) == [(1, "007", "00501", 'José, "a\\b"', None), (2, *[None] * 4)]
+    assert records(accounts, *shown) == [
+        (1, "007", "00501", 'José, "a\\b"', None),
+        (2, None, None, None, None),
+    ]
 
 
 def test_awkward_cells_survive_a_round_trip_in_order(spark, tmp_path, many_tasks):
@@ -40,7 +43,8 @@ def test_a_single_file_is_plain_csv(spark, tmp_path, many_tasks):
     rows = table(spark, "row_id int, id string, p double", (2, None, 0.0), (1, 'a"b', 0.25))
     write_csv(rows, tmp_path / "out", single_file=True)
     (file,) = (tmp_path / "out").glob("*.csv")
-    assert list(csv.reader(file.read_text().splitlines())) == [["id", "p"], ['a"b', "0.25"], ["", "0.0"]]
+    lines = list(csv.reader(file.read_text().splitlines()))
+    assert lines == [["id", "p"], ['a"b', "0.25"], ["", "0.0"]]
 
 
 def test_a_split_file_keeps_its_order(spark, tmp_path, configure):
@@ -51,7 +55,7 @@ def test_a_split_file_keeps_its_order(spark, tmp_path, configure):
 
 
 def test_a_byte_order_mark_and_an_unnamed_column_are_tolerated(spark, tmp_path):
-    (tmp_path / "train.csv").write_text("﻿account.id,,label\nA1,0,1.0\nA2,1,NA\n")
+    (tmp_path / "train.csv").write_text("\ufeffaccount.id,,label\nA1,0,1.0\nA2,1,NA\n")
     labels = SourceFolder(spark, tmp_path)["train_labels"]
     assert rows_of(labels) == [(1, "A1", 1), (2, "A2", None)]
 

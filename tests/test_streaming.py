@@ -70,7 +70,8 @@ def test_ticket_profiles_stay_exact(feed, folder, awkward):
 
 
 def test_favorites_stay_exact(feed, folder, records, awkward):
-    result = feed(ProfileStream.of_favorites(folder, records.concerts), "subscriptions", LATEST_FIRST)
+    job = ProfileStream.of_favorites(folder, records.concerts)
+    result = feed(job, "subscriptions", LATEST_FIRST)
     assert_matches_sql(result, "favorites", awkward)
 
 

@@ -15,7 +15,7 @@ def records(spark, awkward):
     return Records.open(spark, awkward)
 
 
-def test_deliveries_count_once_across_a_stop_and_a_compaction(records, awkward, folder, monkeypatch):
+def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, folder, monkeypatch):
     monkeypatch.setattr(store, "MAX_PARTS", 2)
     cuts = {"early": "row_id < 90", "middle": "row_id BETWEEN 90 AND 999", "late": "row_id > 999"}
     delivery = {name: records.subscriptions.where(cut) for name, cut in cuts.items()}
@@ -67,7 +67,9 @@ def test_merging_fills_gaps_and_never_overwrites(spark, folder):
 
     book = upkeep.AccountBook(folder)
     book.open_with(accounts(("full", "Alpha", "0"), ("gap", None, "1")))
-    offered = accounts(("full", "Beta", "5"), ("gap", "Beta", "5"), ("new", None, "5"), (None, "X", "1"))
+    offered = accounts(
+        ("full", "Beta", "5"), ("gap", "Beta", "5"), ("new", None, "5"), (None, "X", "1")
+    )
     for delivery in (offered, offered, accounts(("new", "Gamma", "9"))):
         book.merge(delivery)
     assert rows_of(book.read(), "account_id", "billing_city", "amount_donated_2013", "outcome") == [
