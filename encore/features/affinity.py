@@ -44,12 +44,9 @@ def performer_exposure(subscriptions: DataFrame, played: DataFrame) -> DataFrame
 
 
 def exposure_tallies(subscriptions: DataFrame, played: DataFrame) -> DataFrame:
-    """Exposures `n` per account, musician and hall. Like purchases are counted before the join."""
-    visits = subscriptions.groupBy(ACCOUNT, "season", "location_key").count()
-    exposed = performer_exposure(visits, played)
-    return merge_tallies(
-        exposed.selectExpr(ACCOUNT, "musician", "location_key", "count * exposures AS n")
-    )
+    """Exposures `n` per account, musician and hall, which add up across deliveries."""
+    exposed = performer_exposure(subscriptions, played)
+    return merge_tallies(exposed.selectExpr(ACCOUNT, "musician", "location_key", "exposures AS n"))
 
 
 def pick_favorites(tallies: DataFrame) -> DataFrame:

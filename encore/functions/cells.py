@@ -50,7 +50,10 @@ def _cast_if_matches(cell: Column | str, pattern: str, digits: Column, data_type
 def text(cell: Column | str) -> Column:
     """Trimmed text with its case kept; null if it is empty or a missing marker."""
     value = trimmed(cell)
-    return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), value), value)
+    is_marker = F.array_contains(constant(MISSING_MARKERS, "array<string>"), value)
+    # Using the value twice in the condition also makes Spark trim once and share the result.
+    is_long = F.octet_length(value) > max(map(len, MISSING_MARKERS))
+    return F.when(is_long | ~is_marker, value)
 
 
 def match_key(cell: Column | str) -> Column:

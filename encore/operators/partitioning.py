@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,14 +55,17 @@ def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFram
     return aggregate(keyed.repartition(tasks, key) if tasks else keyed.repartition(key))
 
 
-def restrict_to(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in `listed`, which has one row per key, with that row's columns.
+def join_per_key(
+    rows: DataFrame, details: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join rows to a table of any size that has one row per key.
 
-    The rows of heavy keys stay where they are, and their few list entries are broadcast to them.
+    The rows of heavy keys stay where they are, and their few details are broadcast to them.
     """
     heavy = heavy_keys(rows, key, MAX_HEAVY_KEYS)
     if not heavy:
-        return rows.join(listed, key)
+        return rows.join(details, key, how)
     is_heavy = F.col(key).isin(heavy)
-    in_place = rows.where(is_heavy).join(F.broadcast(listed.where(is_heavy)), key)
-    return rows.where(~is_heavy).join(listed, key).union(in_place)
+    stays = F.isnull(key) | is_heavy
+    in_place = rows.where(stays).join(F.broadcast(details.where(is_heavy)), key, how)
+    return rows.where(~stays).join(details, key, how).union(in_place)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from encore.features.records import ACCOUNT
 from encore.models.ensemble import Ensemble, RidgeBaseline
 from encore.models.imputation import scoring_matrix
+from encore.operators.partitioning import join_per_key
 from encore.sources.csv_files import read_csv, write_csv
 from encore.storage.locations import Location
 from encore.storage.store import Store, StoredTable
@@ -46,7 +47,7 @@ class Scorer:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row per request: `row_id`, `id`, `is_known`, `predicted`. A missing id scores 0."""
-        return requests.join(self.account_scores(requests), ACCOUNT, "left").select(
+        return join_per_key(requests, self.account_scores(requests), ACCOUNT, "left").select(
             "row_id",
             F.col(ACCOUNT).alias("id"),
             F.coalesce("is_known", F.lit(False)).alias("is_known"),

@@ -6,7 +6,7 @@ parsed where they lie. Only one header per file is shuffled, so one huge file is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import cells
@@ -45,15 +45,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def header_fields(headers: DataFrame) -> DataFrame:
     """One row per header field, saying whether its name is known and whether it collides."""
-    name = F.col("clean_names")[F.col("pos")]
-    namesakes = F.size("clean_names") - F.size(F.array_remove("clean_names", name))
-    return headers.select("file_name", "clean_names", F.posexplode("raw_names")).select(
-        "file_name",
-        (F.col("pos") + 1).alias("field_no"),
-        F.col("col").alias("raw_name"),
-        name.alias("clean_name"),
-        name.isin(*ACCOUNT_CELLS).alias("is_known"),
-        (namesakes > 1).alias("collides"),
+    namesakes = F.count("*").over(Window.partitionBy("file_name", "clean_name"))
+    return (
+        headers.select("file_name", F.posexplode("raw_names").alias("field_no", "raw_name"))
+        .withColumn("field_no", F.col("field_no") + 1)
+        .withColumn("clean_name", cells.header_name("raw_name"))
+        .withColumn("is_known", F.col("clean_name").isin(*ACCOUNT_CELLS))
+        .withColumn("collides", namesakes > 1)
     )
 
 

@@ -54,6 +54,12 @@ class Store:
                     break
         return dict(reversed(parts.items()))
 
+    def superseded(self) -> list[Location]:
+        """Replaced and unfinished commit folders, which the owner may remove between runs."""
+        in_use = {folder.path for folder in self.current().values()}
+        folders = (self.folder / commit.string for commit in self._started())
+        return [folder for folder in folders if folder.path not in in_use]
+
     def location(self, part: str = WHOLE) -> Location:
         """The commit folder that holds one part now."""
         parts = self.current()

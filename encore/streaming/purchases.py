@@ -45,7 +45,11 @@ class ProfileStream:
         return cls(folder, clean_subscriptions, profile)
 
     def start(self, raw_purchases: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        return each_batch(self._clean(raw_purchases), self._folder, trigger, self._profile.apply)
+        def merge(rows: DataFrame, batch: str) -> None:
+            # Cleaning within the batch lets each pass over it skip the columns it does not use.
+            self._profile.apply(self._clean(rows), batch)
+
+        return each_batch(raw_purchases, self._folder, trigger, merge)
 
     def read(self) -> DataFrame:
         return self._profile.read()

@@ -208,9 +208,10 @@ def test_summaries_are_the_same_on_every_route(spark, skewed, route):
     assert_close(partitioning.per_key(rows, "key", summary).collect(), expected)
 
 
-def test_restricting_keeps_the_same_rows_on_every_route(spark, skewed, route):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joins_keep_the_same_rows_on_every_route(spark, skewed, route, how):
     rows = table(spark, "key string, v double, t string", *skewed)
     notes = {"agency": 1, "k7": 2, "absent": 3}
-    listed = table(spark, "key string, note int", *notes.items(), (None, 4))
-    expected = [(*row, notes[row[0]]) for row in skewed if row[0] in notes]
-    assert_close(partitioning.restrict_to(rows, listed, "key").collect(), expected)
+    details = table(spark, "key string, note int", *notes.items(), (None, 4))
+    expected = [(*row, notes.get(row[0])) for row in skewed if row[0] in notes or how == "left"]
+    assert_close(partitioning.join_per_key(rows, details, "key", how).collect(), expected)

@@ -33,7 +33,7 @@ def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_pat
 
 
 def test_awkward_cells_survive_a_round_trip_in_order(spark, tmp_path, many_tasks):
-    values = [" padded ", "a,b", '"', "end\\", "two\nlines", "\n", "#hash", "電話", " ", "\t"] * 30
+    values = [" padded ", "a,b", '"', "end\\", "two\nlines", "\r\n", "#hash", "電話", " ", "\t"] * 30
     write_csv(table(spark, "row_id int, v string", *enumerate(values)), tmp_path / "out")
     assert len(list((tmp_path / "out").glob("*.csv"))) > 1
     assert records(read_csv(spark, tmp_path / "out"), "row_id", "v") == list(enumerate(values, 1))

@@ -53,6 +53,7 @@ def test_a_failed_write_leaves_the_last_table_readable(spark, folder):
     assert rows_of(stored.read()) == [("a", 1)]
     stored.write(pairs(spark, a=2))
     assert rows_of(stored.read()) == [("a", 2)]
+    assert [Path(old).name[:8] for old in stored.superseded()] == [f"{n:08}" for n in (1, 2, 7)]
 
 
 def test_writing_removes_nothing(spark, folder):
