@@ -15,6 +15,7 @@ from encore.operators.partitioning import per_key
 from encore.operators.summaries import Summary
 from encore.storage.scratch import materialize
 
+LEVELS = ("zip_level", "city_level")
 USUAL_ADDRESS = Summary(
     ACCOUNT, {name: (name, "mode") for name in ("shipping_zip_imputed", "shipping_city")}
 )
@@ -107,14 +108,14 @@ def canonical_address(accounts: DataFrame, zipcodes: DataFrame) -> DataFrame:
 def address_levels(records: Records, min_accounts: int) -> DataFrame:
     """Every patron's `zip_level` and `city_level`: the usual value if common, else "other"."""
     usual = canonical_address(records.accounts, records.zipcodes)
-    everyone = assemble(records.universe, [usual], ACCOUNT).toDF(ACCOUNT, "zip_level", "city_level")
-    return collapse_rare(materialize(everyone), ["zip_level", "city_level"], min_accounts)
+    everyone = assemble(records.universe, [usual], ACCOUNT).toDF(ACCOUNT, *LEVELS)
+    return collapse_rare(materialize(everyone), LEVELS, min_accounts)
 
 
 def active_indicators(levels: DataFrame) -> DataFrame:
     """The one-hot encoding in sparse form: a row for each `indicator` that is 1 for an account."""
     both = "array(concat('zip_', zip_level), concat('city_', city_level))"
-    return levels.selectExpr("*", f"explode({both}) AS indicator").drop("zip_level", "city_level")
+    return levels.selectExpr("*", f"explode({both}) AS indicator").drop(*LEVELS)
 
 
 def number_indicators(active: DataFrame) -> DataFrame:

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, history_before
-from encore.operators.encoding import label_encode
 from encore.operators.partitioning import per_key
 from encore.operators.summaries import merge_tallies
-from encore.storage.scratch import materialize
 
 FAVORITES = ("musician_mode", "location_mode")
 
@@ -79,8 +77,3 @@ def favorites(
         return pick_favorites(exposure_tallies(counted, played))
 
     return per_key(subscriptions, ACCOUNT, of)
-
-
-def with_codes(accounts: DataFrame) -> DataFrame:
-    """Store a table that has the two favorites, and add a dense code for each."""
-    return label_encode(materialize(accounts), FAVORITES)

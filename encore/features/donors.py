@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.features.records import ACCOUNT, first_account_rows
 from encore.functions.arithmetic import ratio
 from encore.operators.quantiles import exact_quantile, sketched_quantiles
 
@@ -21,14 +22,20 @@ def major_donor_threshold(accounts: DataFrame, q: float, exact: bool = True) ->
     return amounts.agg(sketched_quantiles("amount", [q])[0]).first()[0] or 0.0
 
 
-def donor_features(threshold: float) -> list[Column]:
+def donor_features(threshold: float) -> dict[str, Column]:
     """The six giving features of a cleaned account record."""
     lifetime, gifts = _or_zero("amount_donated_lifetime"), _or_zero("no_donations_lifetime")
-    return [
-        _or_zero("amount_donated_2013").alias("don_amount_2013"),
-        lifetime.alias("don_amount_lifetime"),
-        gifts.alias("don_count_lifetime"),
-        (lifetime > 0).cast("int").alias("is_donor"),
-        _or_zero(ratio(lifetime, gifts)).alias("avg_donation"),
-        (lifetime > threshold).cast("int").alias("is_major_donor"),
-    ]
+    return {
+        "don_amount_2013": _or_zero("amount_donated_2013"),
+        "don_amount_lifetime": lifetime,
+        "don_count_lifetime": gifts,
+        "is_donor": (lifetime > 0).cast("int"),
+        "avg_donation": _or_zero(ratio(lifetime, gifts)),
+        "is_major_donor": (lifetime > threshold).cast("int"),
+    }
+
+
+def donor_profile(accounts: DataFrame, threshold: float) -> DataFrame:
+    """The giving features of each account's first record."""
+    features = donor_features(threshold)
+    return first_account_rows(accounts).withColumns(features).select(ACCOUNT, *features)

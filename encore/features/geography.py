@@ -11,6 +11,7 @@ from encore.functions.arithmetic import ratio
 from encore.operators.encoding import one_hot
 from encore.operators.keyed import dedup_by_key
 from encore.operators.ordering import UNKNOWN_TIER, quantile_tier
+from encore.operators.quantiles import median_by_key
 from encore.session import concurrently
 
 INCOME = "zip_avg_wage_per_return"
@@ -29,9 +30,7 @@ POPULATION_TIERS = ("rural", "suburban", "urban", "dense_urban")
 def zip_demographics(zipcodes: DataFrame) -> DataFrame:
     """One row per ZIP: the median of each figure over its listings, and ratios of the medians."""
     return (
-        zipcodes.where("zip_key IS NOT NULL")
-        .groupBy("zip_key")
-        .agg(*(F.median(name).alias(name) for name in LISTED_FIGURES))
+        median_by_key(zipcodes, "zip_key", LISTED_FIGURES)
         .withColumns({name: ratio(*operands) for name, operands in RATIOS.items()})
         .select("zip_key", *AREA_FEATURES)
     )
@@ -74,16 +73,16 @@ def both_tiers(located: DataFrame) -> list[Column]:
     return concurrently(spark, lambda: income_tier(located), lambda: population_tier(located))
 
 
-def area_features() -> list[Column]:
+def area_features() -> dict[str, Column]:
     """The figures of a located account, with 0 for gaps."""
-    return [F.coalesce(name, F.lit(0.0)).alias(name) for name in AREA_FEATURES]
+    return {name: F.coalesce(name, F.lit(0.0)) for name in AREA_FEATURES}
 
 
-def geo_features(located: DataFrame) -> list[Column]:
+def geo_features(located: DataFrame) -> dict[str, Column]:
     """The area figures and a flag per tier. An account with a gap has none of that tier's flags."""
     income, population = both_tiers(located)
-    return [
-        *area_features(),
-        *one_hot(income, (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
-        *one_hot(population, (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
-    ]
+    return {
+        **area_features(),
+        **one_hot(income, (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
+        **one_hot(population, (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
+    }

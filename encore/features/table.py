@@ -1,29 +1,71 @@
 """The account feature table: one row per known patron.
 
-Each block is reduced to one row per account before it is joined, and all blocks are partitioned
-by account, so the joins meet no hot key. An account that a block's source does not know has
-null in all of that block's columns, and 0 as its affinity codes.
+It is built in two phases. First, one job gathers what each account's own rows say and stores it.
+Every block is reduced to one row per account before it is joined, and all are partitioned by
+account, so the joins meet no hot key. Then the features that place an account among the others
+(major donor flag, tiers, codes and levels) are laid over the stored table.
+
+An account that a block's source does not know has null in all of that block's columns, 0 as its
+affinity codes and "other" as its address levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from encore.features import affinity, geography, purchases
-from encore.features.addresses import address_levels
+from encore.features import addresses, affinity, geography, purchases
 from encore.features.donors import donor_features, major_donor_threshold
 from encore.features.records import ACCOUNT, Records
+from encore.operators.encoding import collapse_rare, label_encode
 from encore.operators.keyed import assemble
 from encore.session import concurrently
 from encore.settings import DEFAULT, Settings
+from encore.sources.schemas import DONATION_CELLS
 from encore.storage.scratch import materialize
 
+_FIRST_RECORD = ("row_id", *DONATION_CELLS, *geography.AREA_FEATURES)
+
+
+def _own_facts(
+    records: Records, settings: Settings, skipped: Sequence[str], further: Sequence[DataFrame]
+) -> DataFrame:
+    cutoff = settings.target_season
+    affinity_cutoff = cutoff if settings.history_only_affinity else None
+    subscription_summary = purchases.SUBSCRIPTION_SUMMARY.without(skipped)
+    ticket_summary = purchases.TICKET_SUMMARY.without(skipped)
+    universe, subscriptions, tickets, located, favorites = concurrently(
+        records.spark,
+        lambda: records.universe,
+        lambda: purchases.subscription_profile(records.subscriptions, cutoff, subscription_summary),
+        lambda: purchases.ticket_profile(records.tickets, cutoff, ticket_summary),
+        lambda: geography.located_accounts(records.accounts, records.zipcodes),
+        lambda: affinity.favorites(records.subscriptions, records.concerts, affinity_cutoff),
+    )
+    first_record = located.select(ACCOUNT, *_FIRST_RECORD)
+    blocks = [subscriptions, tickets, first_record, favorites.drop("exposures"), *further]
+    return materialize(assemble(universe, blocks, ACCOUNT))
+
 
-def _favorites(records: Records, settings: Settings) -> DataFrame:
-    cutoff = settings.target_season if settings.history_only_affinity else None
-    return affinity.favorites(records.subscriptions, records.concerts, cutoff).drop("exposures")
+def _facts_and_giving(
+    records: Records, settings: Settings, skipped: Sequence[str], further: Sequence[DataFrame]
+) -> tuple[DataFrame, dict[str, Column]]:
+    facts, threshold = concurrently(
+        records.spark,
+        lambda: _own_facts(records, settings, skipped, further),
+        lambda: major_donor_threshold(records.accounts, settings.major_donor_quantile),
+    )
+    return facts, donor_features(threshold)
+
+
+def _replace_first_record(facts: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Put features where the first record's cells stood; null for an account without a record."""
+    start = facts.columns.index("row_id")
+    derived = [F.when(F.isnotnull("row_id"), value).alias(name) for name, value in features.items()]
+    before, after = facts.columns[:start], facts.columns[start + len(_FIRST_RECORD) :]
+    return facts.select(*before, *derived, *after)
 
 
 def candidate_features(
@@ -32,45 +74,22 @@ def candidate_features(
     """The 44 numeric features that models choose from, and the names behind the affinity codes.
 
     This skips the text modes, tier flags and address levels of `account_features`, and with them
-    every global sort of the accounts. `further_blocks` are joined while the rows are still
-    partitioned by account. The result is stored, so it is cheap to read again.
+    every global sort of the accounts. `further_blocks` are joined in the first phase.
     """
-    cutoff = settings.target_season
-    subscription_numbers = purchases.SUBSCRIPTION_SUMMARY.without(purchases.TEXT_HABITS)
-    ticket_numbers = purchases.TICKET_SUMMARY.without(purchases.TEXT_HABITS)
-
-    def giving_and_area() -> DataFrame:
-        threshold = major_donor_threshold(records.accounts, settings.major_donor_quantile)
-        located = geography.located_accounts(records.accounts, records.zipcodes)
-        return located.select(ACCOUNT, *donor_features(threshold), *geography.area_features())
-
-    blocks = concurrently(
-        records.spark,
-        lambda: purchases.subscription_profile(records.subscriptions, cutoff, subscription_numbers),
-        lambda: purchases.ticket_profile(records.tickets, cutoff, ticket_numbers),
-        giving_and_area,
-        lambda: _favorites(records, settings),
-    )
-    return affinity.with_codes(assemble(records.universe, [*blocks, *further_blocks], ACCOUNT))
+    facts, giving = _facts_and_giving(records, settings, purchases.TEXT_HABITS, further_blocks)
+    coded = label_encode(facts, affinity.FAVORITES)
+    return _replace_first_record(coded, giving | geography.area_features())
 
 
 def account_features(records: Records, settings: Settings = DEFAULT) -> DataFrame:
-    """All features: subscriptions, tickets, giving, area and tiers, address levels and affinity."""
+    """All features: subscriptions, tickets, giving, area and tiers, affinity and address levels."""
+    usual = addresses.canonical_address(records.accounts, records.zipcodes)
+    address_block = usual.toDF(ACCOUNT, *addresses.LEVELS)
+    facts, giving = _facts_and_giving(records, settings, (), [address_block])
 
-    def giving_and_area() -> DataFrame:
-        threshold, located = concurrently(
-            records.spark,
-            lambda: major_donor_threshold(records.accounts, settings.major_donor_quantile),
-            lambda: materialize(geography.located_accounts(records.accounts, records.zipcodes)),
-        )
-        return located.select(ACCOUNT, *donor_features(threshold), *geography.geo_features(located))
+    def encoded() -> DataFrame:
+        levelled = collapse_rare(facts, addresses.LEVELS, settings.min_level_accounts)
+        return label_encode(levelled, affinity.FAVORITES)
 
-    blocks = concurrently(
-        records.spark,
-        lambda: purchases.subscription_profile(records.subscriptions, settings.target_season),
-        lambda: purchases.ticket_profile(records.tickets, settings.target_season),
-        giving_and_area,
-        lambda: address_levels(records, settings.min_level_accounts),
-        lambda: _favorites(records, settings),
-    )
-    return affinity.with_codes(assemble(records.universe, blocks, ACCOUNT))
+    table, geo = concurrently(records.spark, encoded, lambda: geography.geo_features(facts))
+    return _replace_first_record(table, giving | geo)

@@ -56,6 +56,6 @@ def label_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return encoded.selectExpr(*rows.columns, *codes)
 
 
-def one_hot(value: Column, levels: Sequence[str], prefix: str) -> list[Column]:
+def one_hot(value: Column, levels: Sequence[str], prefix: str) -> dict[str, Column]:
     """A 0/1 column `<prefix>_<level>` for each level of a short, fixed list."""
-    return [value.eqNullSafe(level).cast("int").alias(f"{prefix}_{level}") for level in levels]
+    return {f"{prefix}_{level}": value.eqNullSafe(level).cast("int") for level in levels}

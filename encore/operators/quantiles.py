@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.columns import melt
+from encore.operators.partitioning import MAX_HEAVY_KEYS, heavy_keys
 from encore.storage.scratch import materialize
 
 RANGE = "_range"
@@ -77,6 +79,22 @@ def exact_quantile(rows: DataFrame, value: str, q: float) -> float | None:
     return distribution(rows, value).agg(quantile(q)).first()[0]
 
 
+def median_by_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each non-null key's exact median of each column.
+
+    Spark's own aggregate serves ordinary keys, and a `distribution` the heavy ones.
+    """
+    heavy = heavy_keys(rows, key, MAX_HEAVY_KEYS)
+    is_heavy = F.col(key).isin(heavy)
+    ordinary = rows.where(F.isnotnull(key) & ~is_heavy).groupBy(key)
+    medians = ordinary.agg(*(F.median(name).alias(name) for name in columns))
+    if not heavy:
+        return medians
+    values = distribution(melt(rows.where(is_heavy), columns, [key]), "value", [key, "feature"])
+    per_column = values.groupBy(key, "feature").agg(quantile(0.5).alias("median"))
+    return medians.union(per_column.groupBy(key).pivot("feature", list(columns)).max("median"))
+
+
 def sketched_quantiles(value: str, probabilities: Sequence[float]) -> Column:
     """Aggregates raw rows to approximate quantiles, in one pass and bounded memory."""
     return F.percentile_approx(value, list(probabilities), SKETCH_ACCURACY)

@@ -52,6 +52,8 @@ class RunningProfile:
         self._profiles.compact()
 
     def _profiles_touched_by(self, part: str) -> DataFrame:
+        if list(self._tallies.current()) == [part]:
+            return per_key(self._tallies.read(), ACCOUNT, self._finish)
         touched = self._tallies.read_part(part).select(ACCOUNT).distinct()
 
         def finish(tallies: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def approx_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's area figures, income ratios and tier flags, without gaps."""
     located = _located(spark, data_dir, *geography.AREA_FEATURES)
-    return located.select(ACCOUNT, *geography.geo_features(located))
+    features = geography.geo_features(located)
+    return located.withColumns(features).select(ACCOUNT, *features)
 
 
 def canonical_address(spark: SparkSession, data_dir: str) -> DataFrame:

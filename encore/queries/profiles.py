@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from encore.features import affinity, donors, purchases, table
 from encore.features.labels import label_block
-from encore.features.records import ACCOUNT, Records, first_account_rows
+from encore.features.records import ACCOUNT, Records
 from encore.models.imputation import fill_text
+from encore.operators.encoding import label_encode
 from encore.operators.keyed import assemble
 from encore.session import concurrently
 from encore.settings import DEFAULT
@@ -50,15 +51,14 @@ def donor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's giving, with major donors flagged by an exact quantile."""
     accounts = Records.open(spark, data_dir).accounts
     threshold = donors.major_donor_threshold(accounts, DEFAULT.major_donor_quantile)
-    return first_account_rows(accounts).select(ACCOUNT, *donors.donor_features(threshold))
+    return donors.donor_profile(accounts, threshold)
 
 
 def approx_major_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Major donors flagged by a sketched quantile, which takes a single pass."""
     accounts = Records.open(spark, data_dir).accounts
     threshold = donors.major_donor_threshold(accounts, DEFAULT.major_donor_quantile, exact=False)
-    giving = first_account_rows(accounts).select(ACCOUNT, *donors.donor_features(threshold))
-    return giving.select(
+    return donors.donor_profile(accounts, threshold).select(
         ACCOUNT, "don_amount_lifetime", F.lit(threshold).alias("threshold"), "is_major_donor"
     )
 
@@ -92,7 +92,8 @@ def affinity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patron's favorite performer and hall as integer codes, 0 for none."""
     records = Records.open(spark, data_dir)
     picked = affinity.favorites(records.subscriptions, records.concerts).drop("exposures")
-    return affinity.with_codes(assemble(records.universe, [picked], ACCOUNT))
+    everyone = materialize(assemble(records.universe, [picked], ACCOUNT))
+    return label_encode(everyone, affinity.FAVORITES)
 
 
 def history_only_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

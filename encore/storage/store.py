@@ -43,14 +43,18 @@ class Store:
     def _started(self) -> list[re.Match]:
         return [match for name in self.folder.names() if (match := _COMMIT_NAME.fullmatch(name))]
 
-    def current(self) -> dict[str, Location]:
-        """The commit folder that holds each part now, oldest first."""
+    def current(self, only: str | None = None) -> dict[str, Location]:
+        """The commit folder that holds each part now, oldest first.
+
+        With `only`, just that part and the whole are looked up, however many commits there are.
+        """
         parts: dict[str, Location] = {}
         for commit in reversed(self._started()):
-            folder = self.folder / commit.string
-            if commit["part"] not in parts and (folder / MARKER).exists():
-                parts[commit["part"]] = folder
-                if commit["part"] == WHOLE:
+            part, folder = commit["part"], self.folder / commit.string
+            is_wanted = only is None or part in (only, WHOLE)
+            if is_wanted and part not in parts and (folder / MARKER).exists():
+                parts[part] = folder
+                if part == WHOLE:
                     break
         return dict(reversed(parts.items()))
 
@@ -62,7 +66,7 @@ class Store:
 
     def location(self, part: str = WHOLE) -> Location:
         """The commit folder that holds one part now."""
-        parts = self.current()
+        parts = self.current(part)
         if part not in parts:
             raise InputError(f"{self.folder} holds no finished {part!r}")
         return parts[part]
@@ -95,9 +99,9 @@ class StoredTable(Store):
         super().__init__(folder)
         self.key = key
 
-    def written_parts(self) -> set[str]:
-        """The names of all parts that the table holds, compacted ones included."""
-        parts = set(self.current())
+    def written_parts(self, only: str | None = None) -> set[str]:
+        """The names of the `current` parts, and of those that were compacted into the whole."""
+        parts = set(self.current(only))
         return parts.union(self.note().get("compacted", ())) if WHOLE in parts else parts
 
     def write(
@@ -115,7 +119,7 @@ class StoredTable(Store):
 
     def write_once(self, rows: DataFrame, part: str) -> None:
         """Add a part unless the table already holds it."""
-        if part not in self.written_parts():
+        if part not in self.written_parts(part):
             self.write(rows, part)
 
     def read(self) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from encore.features import affinity, purchases
 from encore.features.addresses import PostalDirectory, preferred_zip_by_city
-from encore.features.donors import donor_features, major_donor_threshold
+from encore.features.donors import donor_profile, major_donor_threshold
 from encore.features.geography import enrich_first_match, zip_demographics
-from encore.features.records import Records, first_account_rows
+from encore.features.records import Records
 from encore.features.table import candidate_features
 from encore.settings import Settings
 from encore.sources.schemas import SOURCES
@@ -82,7 +82,7 @@ def test_the_donor_threshold_counts_all_records_but_features_only_the_first(spar
     accounts = records(spark, accounts=[dict(zip(names, row)) for row in given]).accounts
     threshold = major_donor_threshold(accounts, 0.75)
     assert threshold == 4.75
-    assert rows_of(first_account_rows(accounts), "account_id", *donor_features(threshold)) == [
+    assert rows_of(donor_profile(accounts, threshold)) == [
         ("a", 0.0, 1.0, 4.0, 1, 0.25, 0),
         ("b", 0.0, 10.0, 0.0, 1, 0.0, 1),
     ]

@@ -15,7 +15,7 @@ from encore.operators.correlation import correlations
 from encore.operators.encoding import collapse_rare, label_encode
 from encore.operators.keyed import dedup_by_key, key_universe, top_per_group
 from encore.operators.ordering import ordinal_rank, quantile_tier
-from encore.operators.quantiles import distribution, exact_quantile, quantile
+from encore.operators.quantiles import distribution, exact_quantile, median_by_key, quantile
 from encore.operators.summaries import Summary
 from tests.support import assert_close, pair_auc, rows_of, table
 
@@ -208,6 +208,16 @@ def test_summaries_are_the_same_on_every_route(spark, skewed, route):
     assert_close(partitioning.per_key(rows, "key", summary).collect(), expected)
 
 
+def test_medians_are_the_same_on_every_route(spark, chance, skewed, route):
+    rows = [(key, chance.random(), None) for key, _, _ in skewed]
+    frame = table(spark, "key string, v double, empty double", *rows)
+    expected = [
+        (key, float(np.median([row[1] for row in rows if row[0] == key])), None)
+        for key in {row[0] for row in rows} - {None}
+    ]
+    assert_close(median_by_key(frame, "key", ["v", "empty"]).collect(), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joins_keep_the_same_rows_on_every_route(spark, skewed, route, how):
     rows = table(spark, "key string, v double, t string", *skewed)
