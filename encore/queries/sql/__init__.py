@@ -46,5 +46,6 @@ def statement(name: str) -> str:
         view = waiting.pop()
         uses[view] = sorted(selects.keys() & set(re.findall(r"(?:FROM|JOIN) (\w+)", selects[view])))
         waiting.extend(used for used in uses[view] if used not in uses)
-    views = ",\n".join(f"{v} AS (\n{selects[v]})" for v in TopologicalSorter(uses).static_order())
+    in_order = TopologicalSorter(uses).static_order()
+    views = ",\n".join(f"{view} AS MATERIALIZED (\n{selects[view]})" for view in in_order)
     return _with_cell_rules(f"WITH {views}\nSELECT * FROM {name}")
