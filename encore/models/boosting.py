@@ -90,10 +90,10 @@ def score_rounds(examples: DataFrame, trees: Sequence[Tree], first_round: int) -
     ]
 
 
-def _rounds(
+def _scored_rounds(
     examples: DataFrame, boosting: Boosting, seed: int
-) -> Iterator[tuple[Tree, RoundScore]]:
-    """Each round's tree and score, fitted only as far as they are asked for.
+) -> Iterator[tuple[RoundScore, list[Tree]]]:
+    """Each round's score and the fit it belongs to. Rounds are only fitted once asked for.
 
     MLlib cannot continue a fit, so the length doubles, which at most doubles the last fit's cost.
     """
@@ -102,19 +102,18 @@ def _rounds(
         length = min(length, boosting.max_rounds)
         trees = fit_boosted_trees(examples.where("NOT held_out"), boosting, seed, length)
         for start in range(done, length, ROUNDS_PER_EVALUATION):
-            so_far = trees[: start + ROUNDS_PER_EVALUATION]
-            yield from zip(so_far[start:], score_rounds(examples, so_far, start + 1))
+            for score in score_rounds(examples, trees[: start + ROUNDS_PER_EVALUATION], start + 1):
+                yield score, trees
         done, length = length, 2 * length
 
 
 def boost(examples: DataFrame, boosting: Boosting, seed: int) -> Boosted:
     """Add trees until the held-out AUC has not risen for `patience` rounds; keep the best round."""
-    trees, curve, best = [], [], None
-    for tree, score in _rounds(examples, boosting, seed):
-        trees.append(tree)
+    curve, best_trees, best_auc = [], [], None
+    for score, trees in _scored_rounds(examples, boosting, seed):
         curve.append(score)
-        if best is None or (score.valid_auc is not None and score.valid_auc > best.valid_auc):
-            best = score
-        if score.round_no - best.round_no >= boosting.patience:
+        if not best_trees or (score.valid_auc is not None and score.valid_auc > best_auc):
+            best_trees, best_auc = trees[: score.round_no], score.valid_auc
+        if score.round_no - len(best_trees) >= boosting.patience:
             break
-    return Boosted(trees[: best.round_no], curve)
+    return Boosted(best_trees, curve)
