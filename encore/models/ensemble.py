@@ -13,7 +13,7 @@ from encore.features.records import ACCOUNT
 from encore.functions.literals import constant
 from encore.models.boosting import RoundScore
 from encore.models.folds import NO_FOLD
-from encore.models.imputation import FillValues, Imputation
+from encore.models.imputation import Imputation, imputation_from_dict
 from encore.models.ridge import Ridge
 from encore.models.scaling import Scaler
 from encore.models.trees import Tree, probability
@@ -37,10 +37,6 @@ def _blended(rows: DataFrame, tree_score: Column, ridge_score: Column) -> DataFr
     return scored.withColumn("predicted", mean_of([F.col("tree_score"), F.col("ridge_score")]))
 
 
-def imputation_from_dict(stored: Mapping[str, Any]) -> Imputation:
-    return {name: FillValues(**values) for name, values in stored.items()}
-
-
 @dataclass(frozen=True)
 class FoldModels:
     """What was fitted with one fold held out. The trees end at their best round."""

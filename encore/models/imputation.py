@@ -30,6 +30,10 @@ class FillValues:
 Imputation = Mapping[str, FillValues]
 
 
+def imputation_from_dict(stored: Mapping[str, Mapping]) -> Imputation:
+    return {name: FillValues(**values) for name, values in stored.items()}
+
+
 def fit_imputation(training: DataFrame, features: Sequence[str]) -> Imputation:
     """Exact medians and smallest modes of those features that the table has."""
     present = [name for name in features if name in training.columns]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 SMALL_INPUT_BYTES = 8 << 20
 BYTES_WORTH_A_TASK = 192 << 10
 
+# A heavy key would hold up its task; an oversized one must not be left to a single task at all.
 HEAVY_KEY_ROWS = 100_000
+OVERSIZED_KEY_ROWS = 10_000_000
 MAX_HEAVY_KEYS = 1_000
 PROBE_FRACTION = 0.001
 
@@ -27,13 +29,14 @@ def _tasks_if_small(rows: DataFrame) -> int | None:
     return min(1 + size // BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def heavy_keys(rows: DataFrame, key: str, limit: int) -> list:
-    """Up to `limit` keys that seem, from a sample, to have too many rows for one task."""
+def heavy_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+    """The largest heavy keys, `MAX_HEAVY_KEYS` at most, with their rows estimated from a sample."""
     if _tasks_if_small(rows):
-        return []
-    sampled = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    heavy = sampled.where(F.isnotnull(key) & (F.col("count") >= HEAVY_KEY_ROWS * PROBE_FRACTION))
-    return [row[key] for row in heavy.orderBy(key).limit(limit).collect()]
+        return {}
+    sample = rows.select(key).sample(PROBE_FRACTION, seed=0).where(F.isnotnull(key))
+    sizes = sample.groupBy(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
+    heavy = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS)
+    return dict(heavy.orderBy(F.desc("_rows"), key).limit(MAX_HEAVY_KEYS).collect())
 
 
 def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -43,12 +46,13 @@ def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFram
     key never meet in one task: for them each grouping pre-aggregates and shuffles on its own, finer
     columns. The sample that tells the two apart only picks the route; both give the same rows.
     """
-    heavy = heavy_keys(rows, key, MAX_HEAVY_KEYS + 1)
+    heavy = heavy_keys(rows, key)
     keyed = rows.where(F.isnotnull(key))
-    if len(heavy) > MAX_HEAVY_KEYS:
+    if len(heavy) == MAX_HEAVY_KEYS and min(heavy.values()) >= OVERSIZED_KEY_ROWS:
+        # Keys beyond the list may be oversized too, so all take the heavy route.
         return aggregate(keyed)
     if heavy:
-        is_heavy = F.col(key).isin(heavy)
+        is_heavy = F.col(key).isin(list(heavy))
         ordinary = aggregate(rows.where(~is_heavy).repartition(key))
         return ordinary.union(aggregate(rows.where(is_heavy)))
     tasks = _tasks_if_small(rows)
@@ -62,10 +66,10 @@ def join_per_key(
 
     The rows of heavy keys stay where they are, and their few details are broadcast to them.
     """
-    heavy = heavy_keys(rows, key, MAX_HEAVY_KEYS)
+    heavy = heavy_keys(rows, key)
     if not heavy:
         return rows.join(details, key, how)
-    is_heavy = F.col(key).isin(heavy)
+    is_heavy = F.col(key).isin(list(heavy))
     stays = F.isnull(key) | is_heavy
     in_place = rows.where(stays).join(F.broadcast(details.where(is_heavy)), key, how)
     return rows.where(~stays).join(details, key, how).union(in_place)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.columns import melt
-from encore.operators.partitioning import MAX_HEAVY_KEYS, heavy_keys
+from encore.operators.partitioning import heavy_keys
 from encore.storage.scratch import materialize
 
 RANGE = "_range"
@@ -84,7 +84,7 @@ def median_by_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
     Spark's own aggregate serves ordinary keys, and a `distribution` the heavy ones.
     """
-    heavy = heavy_keys(rows, key, MAX_HEAVY_KEYS)
+    heavy = list(heavy_keys(rows, key))
     is_heavy = F.col(key).isin(heavy)
     ordinary = rows.where(F.isnotnull(key) & ~is_heavy).groupBy(key)
     medians = ordinary.agg(*(F.median(name).alias(name) for name in columns))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable
-from dataclasses import asdict
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from encore.errors import InputError
 from encore.features.records import ACCOUNT, Records
 from encore.models.boosting import boost, weighted_examples
-from encore.models.ensemble import Ensemble, FoldModels, imputation_from_dict
+from encore.models.ensemble import Ensemble, FoldModels
 from encore.models.folds import NO_FOLD
+from encore.models.imputation import Imputation, imputation_from_dict
 from encore.models.ridge import Ridge
 from encore.models.scaling import Scaler
 from encore.plans.scoring import Scorer
@@ -30,6 +31,29 @@ from encore.storage.store import Store, StoredTable
 TRAINING_SOURCES = ("accounts", "subscriptions", "tickets", "concerts", "zipcodes", "train_labels")
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """What is fitted before any tree. Scalers and ridge models are keyed by held-out fold."""
+
+    ranking: Mapping[str, float]
+    imputation: Imputation
+    scalers: Mapping[int, Scaler]
+    ridges: Mapping[int, Ridge]
+
+    @classmethod
+    def from_dict(cls, stored: Mapping[str, Any]) -> Preparation:
+        return cls(
+            stored["ranking"],
+            imputation_from_dict(stored["imputation"]),
+            {int(fold): Scaler(**scaler) for fold, scaler in stored["scalers"].items()},
+            {int(fold): Ridge(**ridge) for fold, ridge in stored["ridges"].items()},
+        )
+
+    @property
+    def chosen(self) -> list[str]:
+        return list(self.ranking)
+
+
 class TrainingRun:
     """One attempt at training. Finished steps are stored, and a later attempt skips them.
 
@@ -50,12 +74,13 @@ class TrainingRun:
         self._steps.commit(asdict(settings), f"attempt-{self.attempt}")
 
     @cached_property
-    def _preparation(self) -> dict[str, Any]:
+    def preparation(self) -> Preparation:
+        """The stored preparation. Once it exists, so do the `features` and the `matrix`."""
         if "preparation" not in self._steps.current():
-            self._steps.commit(self._prepare(), "preparation")
-        return self._steps.note("preparation")
+            self._steps.commit(asdict(self._prepare()), "preparation")
+        return Preparation.from_dict(self._steps.note("preparation"))
 
-    def _prepare(self) -> dict[str, Any]:
+    def _prepare(self) -> Preparation:
         study = Study(Records(self.sources.spark, self.sources), self.settings)
         folded = study.folded
         if not any(fill.value_count for fill in study.imputation.values()):
@@ -66,46 +91,33 @@ class TrainingRun:
             lambda: self.matrix.write(folded),
             lambda: self.features.write(study.features.select(ACCOUNT, *study.chosen)),
         )
-        return {
-            "ranking": study.ranking,
-            "imputation": {name: asdict(fill) for name, fill in study.imputation.items()},
-            "scalers": {fold: asdict(scaler) for fold, scaler in study.fold_scalers.items()},
-            "ridges": {fold: asdict(ridge) for fold, ridge in ridges.items()},
-        }
-
-    @property
-    def ranking(self) -> dict[str, float]:
-        """The chosen features, strongest first, with their correlation with the label."""
-        return self._preparation["ranking"]
-
-    def _scaler(self, fold: int) -> Scaler:
-        return Scaler(**self._preparation["scalers"][str(fold)])
+        return Preparation(study.ranking, study.imputation, study.fold_scalers, ridges)
 
     def fit_folds(self, folds: Iterable[int]) -> list[FoldModels]:
         """The stored models of these folds. Those not stored yet are fitted, side by side."""
-        chosen, matrix, finished = list(self.ranking), self.matrix.read(), self._steps.current()
+        prepared, finished = self.preparation, self._steps.current()
 
         def fitted(fold: int) -> FoldModels:
             step = f"fold-{fold}"
             if step not in finished:
-                models = self._fit(matrix, chosen, fold)
+                models = self._fit(prepared, fold)
                 self._steps.commit({"attempt": self.attempt, **asdict(models)}, step)
             return FoldModels.from_dict(self._steps.note(step))
 
         return list(for_each(self.sources.spark, folds, fitted).values())
 
-    def _fit(self, matrix: DataFrame, chosen: list[str], fold: int) -> FoldModels:
-        scaler, ridge = self._scaler(fold), Ridge(**self._preparation["ridges"][str(fold)])
-        examples = weighted_examples(matrix, scaler.array(chosen), F.col("fold") == fold)
+    def _fit(self, prepared: Preparation, fold: int) -> FoldModels:
+        scaler, ridge = prepared.scalers[fold], prepared.ridges[fold]
+        inputs, held_out = scaler.array(prepared.chosen), F.col("fold") == fold
+        examples = weighted_examples(self.matrix.read(), inputs, held_out)
         boosted = boost(examples, self.settings.boosting, self.settings.seed)
         return FoldModels(fold, scaler, ridge, boosted.trees, len(boosted.trees), boosted.curve)
 
     @cached_property
     def ensemble(self) -> Ensemble:
         """The finished ensemble. Asking for it does whatever work is left."""
-        folds = self.fit_folds(self.settings.fold_numbers)
-        imputation = imputation_from_dict(self._preparation["imputation"])
-        return Ensemble(self.settings, imputation, self._scaler(NO_FOLD), folds)
+        prepared, folds = self.preparation, self.fit_folds(self.settings.fold_numbers)
+        return Ensemble(self.settings, prepared.imputation, prepared.scalers[NO_FOLD], folds)
 
     def scorer(self) -> Scorer:
         return Scorer(self.ensemble, self.features.read())

@@ -90,7 +90,7 @@ def boosted_tree_scores(
     """Every training account's probability from one tree model, with fold 1 held out."""
     training = _training(spark, data_dir, output_dir, settings)
     (models,) = training.fit_folds([HELD_OUT_FOLD])
-    inputs = models.scaler.array(list(training.ranking))
+    inputs = models.scaler.array(training.preparation.chosen)
     return training.matrix.read().select(
         ACCOUNT,
         "label",

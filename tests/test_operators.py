@@ -179,6 +179,7 @@ def route(request, monkeypatch):
         monkeypatch.setattr(partitioning, "MAX_HEAVY_KEYS", 3)
     rows = {"one heavy key": 500, "too many heavy keys": 2}.get(request.param, 100_000)
     monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", rows)
+    monkeypatch.setattr(partitioning, "OVERSIZED_KEY_ROWS", rows)
     return request.param
 
 
@@ -191,7 +192,7 @@ def skewed(chance):
 
 def test_summaries_are_the_same_on_every_route(spark, skewed, route):
     rows = table(spark, "key string, v double, t string", *skewed, ("blank", None, None))
-    assert (partitioning.heavy_keys(rows, "key", 4) == ["agency"]) == (route == "one heavy key")
+    assert (list(partitioning.heavy_keys(rows, "key")) == ["agency"]) == (route == "one heavy key")
     kinds = ["count", "nunique", "min", "max", "sum", "mean", "mode"]
     summary = Summary("key", {**{kind: ("v", kind) for kind in kinds}, "text": ("t", "mode")})
 
