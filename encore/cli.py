@@ -16,14 +16,21 @@ from encore.plans.loading import load_sources
 from encore.plans.propensity import score_with_stored_model, train_and_score
 from encore.queries import by_name
 from encore.session import start_session
-from encore.settings import QUICK, Settings
+from encore.settings import DEFAULT, QUICK, Settings
 from encore.sources.folder import SourceFolder
 from encore.storage.locations import Location
 
 
+def _read_settings(file: Path) -> Settings:
+    try:
+        return Settings.from_dict(json.loads(file.read_text()))
+    except (OSError, json.JSONDecodeError) as error:
+        raise InputError(f"cannot read settings from {file}: {error}") from error
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build features, train the ensemble and write a score for every request."""
-    settings = Settings.from_dict(json.loads(args.settings.read_text()) if args.settings else {})
+    settings = _read_settings(args.settings) if args.settings else DEFAULT
     if args.quick:
         settings = replace(settings, boosting=QUICK.boosting)
     outcome = train_and_score(

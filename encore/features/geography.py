@@ -68,9 +68,12 @@ def population_tier(located: DataFrame) -> Column:
     return quantile_tier(located, "pop", "row_id", POPULATION_TIERS)
 
 
-def both_tiers(located: DataFrame) -> list[Column]:
-    spark = located.sparkSession
-    return concurrently(spark, lambda: income_tier(located), lambda: population_tier(located))
+def tiers(located: DataFrame) -> dict[str, Column]:
+    """The columns `income_tier` and `pop_tier`."""
+    income, population = concurrently(
+        located.sparkSession, lambda: income_tier(located), lambda: population_tier(located)
+    )
+    return {"income_tier": income, "pop_tier": population}
 
 
 def area_features() -> dict[str, Column]:
@@ -78,11 +81,13 @@ def area_features() -> dict[str, Column]:
     return {name: F.coalesce(name, F.lit(0.0)) for name in AREA_FEATURES}
 
 
-def geo_features(located: DataFrame) -> dict[str, Column]:
-    """The area figures and a flag per tier. An account with a gap has none of that tier's flags."""
-    income, population = both_tiers(located)
+def geo_features() -> dict[str, Column]:
+    """The area figures and a flag per tier, for located accounts with their `tiers`.
+
+    An account with a gap has no tier, and so none of that tier's flags.
+    """
     return {
         **area_features(),
-        **one_hot(income, (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
-        **one_hot(population, (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
+        **one_hot(F.col("income_tier"), (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
+        **one_hot(F.col("pop_tier"), (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
     }

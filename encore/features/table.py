@@ -91,5 +91,6 @@ def account_features(records: Records, settings: Settings = DEFAULT) -> DataFram
         levelled = collapse_rare(facts, addresses.LEVELS, settings.min_level_accounts)
         return label_encode(levelled, affinity.FAVORITES)
 
-    table, geo = concurrently(records.spark, encoded, lambda: geography.geo_features(facts))
-    return _replace_first_record(table, giving | geo)
+    table, tiers = concurrently(records.spark, encoded, lambda: geography.tiers(facts))
+    tiered = table.withColumns(tiers)
+    return _replace_first_record(tiered, giving | geography.geo_features()).drop(*tiers)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT
-from encore.functions.literals import constant
 from encore.models.boosting import RoundScore
 from encore.models.folds import NO_FOLD
 from encore.models.imputation import Imputation, imputation_from_dict
@@ -18,7 +17,7 @@ from encore.models.ridge import Ridge
 from encore.models.scaling import Scaler
 from encore.models.trees import Tree, probability
 from encore.operators.auc import roc_auc
-from encore.operators.columns import melt
+from encore.operators.columns import melt, small_table
 from encore.operators.keyed import union_all
 from encore.settings import Settings
 
@@ -108,8 +107,7 @@ class Ensemble:
         """Sizes, exact AUCs and the best round per fold; fold 0 pools all scores."""
         with_pool = out_of_fold.withColumn("fold", F.explode(F.array("fold", F.lit(NO_FOLD))))
         scores = melt(with_pool, list(SCORES), keep=["fold", "label"])
-        best_rounds = constant([None, *(fold.best_round for fold in self.folds)], "array<int>")
-        return (
+        figures = (
             roc_auc(scores, "value", "label", by=["fold", "feature"])
             .groupBy("fold")
             .agg(
@@ -120,7 +118,13 @@ class Ensemble:
                     for score, name in SCORES.items()
                 ),
             )
-            .withColumn("best_round", best_rounds[F.col("fold")])
+        )
+        best_rounds = [(NO_FOLD, None), *((fit.fold, fit.best_round) for fit in self.folds)]
+        return (
+            small_table(out_of_fold.sparkSession, best_rounds, "fold int, best_round int")
+            .join(figures, "fold", "left")
+            .fillna(0, ["account_count", "positives"])
+            .select(*figures.columns, "best_round")
         )
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.literals import sql_double
+from encore.functions.literals import quoted, sql_double
 from encore.models.scaling import Scaler
 
 
@@ -26,7 +26,12 @@ class Ridge:
 
     def score(self, scaler: Scaler) -> Column:
         """The unclipped output for a row of filled, unscaled features."""
-        terms = [f"{sql_double(w)} * {scaler.sql(name)}" for name, w in self.weights.items()]
+        # Dividing the weights here keeps the generated code small enough to be compiled.
+        terms = [
+            f"({quoted(name)} - {sql_double(center)})"
+            f" * {sql_double(self.weights[name] / scaler.spread[name])}"
+            for name, center in scaler.center.items()
+        ]
         return F.expr(" + ".join([sql_double(self.intercept), *terms]))
 
 

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.columns import melt
 from encore.operators.quantiles import RANGE, in_ranges, sketched_quantiles, sum_before
+from encore.storage.scratch import materialize
 
-AUC_BINS = 512
+AUC_BINS = 2**9
 
 
 def roc_auc(
@@ -49,25 +47,19 @@ def roc_auc(
     )
 
 
-def binned(rows: DataFrame, columns: Sequence[str], bins: int = AUC_BINS) -> DataFrame:
-    """Replace numeric columns by ordered bin numbers that move their AUC by about 1/bins at most.
+def binned(values: DataFrame) -> DataFrame:
+    """Replace each `value` of a melted table by a bin number that keeps the `feature`'s order.
 
-    Bins lie between sketched quantiles. Each quantile also has a bin to itself, so a heavily
-    tied value never shares one with its neighbours.
+    Bins lie between sketched quantiles, which moves an AUC by little more than 1 / `AUC_BINS` at
+    worst. Each quantile also has a bin to itself, so a heavily tied value never shares one.
     """
-    sketch = sketched_quantiles("value", [step / bins for step in range(1, bins)])
-    quantiles = dict(melt(rows, columns).groupBy("feature").agg(sketch).collect())
-
-    def edges(name: str) -> list[float]:
-        cuts = quantiles.get(name) or [0.0]
-        just_above = [math.nextafter(cut, math.inf) for cut in cuts]
-        return sorted({-math.inf, *cuts, *just_above, math.inf})
-
-    numbered = {f"_bin_{at}": name for at, name in enumerate(columns)}
-    bucketizer = Bucketizer(
-        inputCols=list(columns),
-        outputCols=list(numbered),
-        splitsArray=[edges(name) for name in columns],
-        handleInvalid="keep",
-    )
-    return bucketizer.transform(rows).drop(*columns).withColumnsRenamed(numbered)
+    sketch = sketched_quantiles("value", [step / AUC_BINS for step in range(1, AUC_BINS)])
+    one_row_per_feature = materialize(values.groupBy("feature").agg(sketch.alias("_cuts")))
+    rows = values.join(F.broadcast(one_row_per_feature), "feature").withColumn("_below", F.lit(0))
+    # A binary search for the number of cuts below the value, one halving per projection.
+    step = AUC_BINS
+    while step := step // 2:
+        further = f"IF(get(_cuts, _below + {step - 1}) < value, {step}, 0)"
+        rows = rows.withColumn("_below", F.expr(f"_below + {further}"))
+    bin_number = F.expr("2 * _below + int(get(_cuts, _below) <=> value)")
+    return rows.withColumn("value", F.when(F.isnotnull("value"), bin_number)).select(values.columns)

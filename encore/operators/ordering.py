@@ -53,12 +53,17 @@ def last_ranks(count: int, tiers: int) -> list[int]:
     return [1 + tier * (count - 1) // tiers for tier in range(1, tiers + 1)]
 
 
+def _tier(within: Sequence[Column], labels: Sequence) -> Column:
+    """The label of the first condition that holds, else the last label."""
+    tier = F.when(within[0], labels[0])
+    for condition, label in zip(within[1:], labels[1:]):
+        tier = tier.when(condition, label)
+    return tier.otherwise(labels[-1])
+
+
 def tier_by_cuts(value: Column, cuts: Sequence, labels: Sequence) -> Column:
-    """The label of the first cut that the value does not exceed, else the last label."""
-    tier = F.lit(labels[-1])
-    for cut, label in reversed(list(zip(cuts, labels))):
-        tier = F.when(value <= cut, label).otherwise(tier)
-    return F.when(value.isNotNull(), tier)
+    """The label of the first cut that the value does not exceed, else the last; null for null."""
+    return F.when(value.isNotNull(), _tier([value <= cut for cut in cuts], labels))
 
 
 def quantile_tier(rows: DataFrame, measure: str, tie_breaker: str, labels: Sequence[str]) -> Column:
@@ -75,5 +80,9 @@ def quantile_tier(rows: DataFrame, measure: str, tie_breaker: str, labels: Seque
     edges = {row["_rank"]: row for row in ranked.where(F.col("_rank").isin(1, *ends)).collect()}
     if len({row[measure] for row in edges.values()}) <= 1:
         return F.lit(UNKNOWN_TIER)
-    cuts = [F.struct([F.lit(edges[end][name]).alias(name) for name in order]) for end in ends[:-1]]
-    return F.when(F.col(measure).isNotNull(), tier_by_cuts(F.struct(order), cuts, labels))
+    value, place = F.col(measure), F.col(tie_breaker)
+    within = [
+        F.when(value == edge[measure], place <= edge[tie_breaker]).otherwise(value < edge[measure])
+        for edge in (edges[end] for end in ends[:-1])
+    ]
+    return F.when(value.isNotNull(), _tier(within, labels))

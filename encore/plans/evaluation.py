@@ -58,6 +58,7 @@ def decile_lift(scored: DataFrame) -> DataFrame:
 
 def auc_by_segment(scored: DataFrame, segment: str) -> DataFrame:
     """Size, positives, mean score and exact AUC for each non-null value of `segment`."""
+    scored = materialize(scored.select(segment, "label", "predicted"))
     sizes = scored.groupBy(segment).agg(
         F.count("*").alias("account_count"), F.avg("predicted").alias("mean_score")
     )

@@ -29,19 +29,17 @@ def _for_every(features: Sequence[str], figures: DataFrame, counts: list[str]) -
     return names.join(figures, "feature", "left").fillna(0, counts)
 
 
-def feature_auc(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """How well each feature alone ranks subscribers above the rest, exactly."""
+def feature_auc(training: DataFrame, features: Sequence[str], exact: bool = True) -> DataFrame:
+    """How well each feature alone ranks subscribers above the rest.
+
+    Unless `exact`, the result is within 0.005, and a fixed number of bins is shuffled and sorted
+    instead of all distinct values.
+    """
     values = melt(training, features, ["label"]).withColumn("value", without_noise(F.col("value")))
-    aucs = roc_auc(values, "value", "label", by=["feature"])
+    aucs = roc_auc(values if exact else binned(values), "value", "label", by=["feature"])
     return _for_every(features, aucs, ["positives", "negatives"])
 
 
-def binned_feature_auc(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`feature_auc` to within 0.005, shuffling a fixed number of bins instead of all values."""
-    rounded = training.withColumns({name: without_noise(F.col(name)) for name in features})
-    return feature_auc(binned(rounded, features), features)
-
-
 def sketched_quartiles(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact `value_count` and approximate quartiles, in one pass."""
     quartiles = sketched_quantiles("value", list(QUARTILES.values()))

@@ -84,7 +84,7 @@ class TrainingRun:
         study = Study(Records(self.sources.spark, self.sources), self.settings)
         folded = study.folded
         if not any(fill.value_count for fill in study.imputation.values()):
-            raise InputError("no usable feature: no labelled account has a value to train on")
+            raise InputError("no usable feature: no labelled account has a value in a chosen one")
         ridges, *_ = concurrently(
             self.sources.spark,
             lambda: study.fold_ridges,

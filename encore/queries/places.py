@@ -69,8 +69,8 @@ def account_income_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's place in four equally large income tiers and four population tiers."""
     located = _located(spark, data_dir, INCOME, "pop")
-    income, population = geography.both_tiers(located)
-    return located.select(ACCOUNT, income.alias("income_tier"), population.alias("pop_tier"))
+    tiers = geography.tiers(located)
+    return located.withColumns(tiers).select(ACCOUNT, *tiers)
 
 
 def approx_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def approx_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's area figures, income ratios and tier flags, without gaps."""
     located = _located(spark, data_dir, *geography.AREA_FEATURES)
-    features = geography.geo_features(located)
-    return located.withColumns(features).select(ACCOUNT, *features)
+    tiered, features = located.withColumns(geography.tiers(located)), geography.geo_features()
+    return tiered.withColumns(features).select(ACCOUNT, *features)
 
 
 def canonical_address(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature's AUC to within 0.005, without ordering the accounts."""
     study = Study.open(spark, data_dir)
-    return screening.binned_feature_auc(study.training, study.candidates)
+    return screening.feature_auc(study.training, study.candidates, exact=False)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

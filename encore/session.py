@@ -18,6 +18,10 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's oversized partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep a row of state per account, which is more than executors' heaps should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A training run generates several hundred classes and comes back to most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site per expression doubles the time spent building wide plans.

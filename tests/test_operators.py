@@ -136,9 +136,9 @@ def test_binning_keeps_the_auc_of_values_packed_around_a_heavy_tie(spark, chance
     ]
     labels = [int(chance.random() < (0.5 if value > 1 else 0.05)) for value in values]
     rows = table(spark, "v double, empty double, y int", *zip(values, [None] * 6000, labels))
-    bins = binned(rows, ["v", "empty"])
-    assert bins.select("v").distinct().count() < len(set(values)) / 4
-    (row,) = roc_auc(melt(bins, ["v", "empty"], ["y"]), "value", "y", by=["feature"]).collect()
+    bins = binned(melt(rows, ["v", "empty"], ["y"]))
+    assert bins.select("value").distinct().count() < len(set(values)) / 4
+    (row,) = roc_auc(bins, "value", "y", by=["feature"]).collect()
     assert row.auc == pytest.approx(pair_auc(values, labels), abs=0.002)
 
 
