@@ -33,9 +33,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _read_settings(args.settings) if args.settings else DEFAULT
     if args.quick:
         settings = replace(settings, boosting=QUICK.boosting)
-    outcome = train_and_score(
-        spark, args.input, args.output, settings, args.single_file, not args.single_line
-    )
+    outcome = train_and_score(spark, args.input, args.output, settings, args.single_file)
     print(json.dumps({"submission": outcome.submission.path, **outcome.report}, indent=2))
 
 
@@ -46,7 +44,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the CSV sources as cleaned tables, which can then serve as an input folder."""
-    sources = SourceFolder(spark, args.input, not args.single_line)
+    sources = SourceFolder(spark, args.input)
     for name, rows in load_sources(sources, Location(spark, args.output)).items():
         print(f"{name}: {rows.count()} rows")
 
@@ -75,12 +73,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--quick", action="store_true", help="boost on the short schedule")
     for command in (run, score):
         command.add_argument("--single-file", action="store_true", help="write one CSV file")
-    for command in (run, load):
-        command.add_argument(
-            "--single-line",
-            action="store_true",
-            help="no CSV cell holds a line break, so large files may be split",
-        )
     return parser
 
 

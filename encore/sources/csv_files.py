@@ -2,45 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from encore.errors import InputError
 from encore.operators.columns import clean_headers
-from encore.operators.ordering import number_in_place
-from encore.storage.locations import PathLike
+from encore.operators.ordering import number_in_place, ordinal_rank
+from encore.sources.csv_records import assemble_records
+from encore.storage.locations import Location, PathLike
+from encore.storage.scratch import materialize
 
+UTF_8 = "UTF-8"
 CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file up to this size is read by one task.
+WHOLE_FILE_BYTES = 512 << 20
 
-def read_csv(
-    spark: SparkSession, path: PathLike, encoding: str = "UTF-8", multiline: bool = True
-) -> DataFrame:
-    """Text cells under cleaned headers, and a `row_id` that counts records from 1.
+
+def read_csv(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
+    """A `row_id` that counts records from 1, and their text cells under cleaned headers.
 
     `path` is a file, or a folder of files with the same header that are taken in name order.
-    Where quoted cells may hold line breaks, Spark cannot split a file, so a large source should
-    come as many files. With `multiline=False` a single file is split as well.
+    Large files are shared among tasks, unless they have quotes that do not pair up.
     """
-    options = {**CSV_DIALECT, "encoding": encoding, "multiLine": multiline}
-    header = spark.read.options(**options).csv(str(path)).first()
+    header = _whole_file_reader(spark, encoding).csv(str(path)).first()
     if header is None:
         raise InputError(f"{path} has no header")
-    raw_names = [name or f"unnamed_{at}" for at, name in enumerate(header)]
-    names = clean_headers(raw_names, origin=str(path))
-    schema = StructType([StructField(name, StringType()) for name in raw_names])
+    names = clean_headers(_named(header), origin=str(path))
+    is_large = any(size > WHOLE_FILE_BYTES for _, size, _ in Location(spark, path).file_stamps())
+    records = _read_in_splits(spark, path, encoding, len(header)) if is_large else None
+    if records is None:
+        records = _read_whole_files(spark, path, encoding, header)
+    cells = [F.col(f"cell_{at}").alias(name) for at, name in enumerate(names) if name != "row_id"]
+    return records.select("row_id", *cells)
+
+
+def _named(header: Sequence[str | None]) -> list[str]:
+    return [name or f"unnamed_{at}" for at, name in enumerate(header)]
+
+
+def _split() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+
+
+def _whole_file_reader(spark: SparkSession, encoding: str) -> DataFrameReader:
+    return spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=True)
+
+
+def _read_whole_files(
+    spark: SparkSession, path: PathLike, encoding: str, header: Sequence[str | None]
+) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in _named(header)])
     # Unless the schema is enforced, Spark fails on a file whose header differs from it.
-    cells = spark.read.options(**options).csv(
+    rows = _whole_file_reader(spark, encoding).csv(
         str(path), schema, header=True, enforceSchema=not all(header)
     )
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    named = cells.select("*", split).toDF(*names, "_split").drop("row_id")
-    return number_in_place(named, F.col("_split"), "row_id").drop("_split")
+    cells = rows.select(_split(), "*").toDF("split", *(f"cell_{at}" for at in range(len(header))))
+    return number_in_place(cells, F.col("split"), "row_id")
+
+
+def _read_in_splits(
+    spark: SparkSession, path: PathLike, encoding: str, width: int
+) -> DataFrame | None:
+    undecoded = F.col("value").cast("binary")
+    text = F.make_valid_utf8("value") if encoding == UTF_8 else F.decode(undecoded, encoding)
+    lines = spark.read.text(str(path), lineSep="\n").select(text.alias("text"), _split())
+    numbered = number_in_place(lines, F.col("split"), "line_no")
+    records = assemble_records(numbered.selectExpr("line_no", "split.file_path AS file", "text"))
+    if records is None:
+        return None
+    cells = F.from_csv("text", ", ".join(f"cell_{at} string" for at in range(width)), CSV_DIALECT)
+    header_lines = materialize(records.groupBy("file").agg(F.min("line_no").alias("line_no")))
+    if records.join(header_lines, "line_no", "left_semi").select(cells).distinct().count() > 1:
+        raise InputError(f"the files of {path} have different headers")
+    body = ordinal_rank(records.join(header_lines, "line_no", "left_anti"), ["line_no"], "row_id")
+    return body.select("row_id", cells.alias("cells")).select("row_id", "cells.*")
 
 
 def write_csv(rows: DataFrame, path: PathLike, single_file: bool = False, **options: str) -> None:

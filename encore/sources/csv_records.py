@@ -1,0 +1,49 @@
+"""Finding the records of CSV files that are too large for one task each.
+
+Spark cannot split a file whose quoted cells may hold line breaks, because a task that starts in
+the middle cannot tell whether it is inside quotes. Plain lines can be split, though. A line with
+an odd number of quotes either opens or closes a record of several lines, and its rank among such
+lines says which.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from encore.functions.csv_lines import split_fields
+from encore.operators.ordering import ordinal_rank
+from encore.storage.scratch import materialize
+
+# Quotes that lie further apart than this are taken to be stray rather than one cell's.
+MAX_RECORD_LINES = 100_000
+
+
+def assemble_records(lines: DataFrame) -> DataFrame | None:
+    """Join `line_no`, `file`, `text` rows into one such row per record.
+
+    Only the lines of records that have several are gathered. Returns None if stray quotes leave
+    the record boundaries in doubt.
+    """
+    odd = lines.where(F.regexp_count("text", F.lit('"')) % 2 == 1).select("line_no")
+    spans = materialize(
+        ordinal_rank(odd, ["line_no"])
+        .groupBy(F.expr("(rank + 1) DIV 2 AS span"))
+        .agg(F.min("line_no").alias("opening"), F.max("line_no").alias("closing"))
+    )
+    if not spans.where(f"closing - opening NOT BETWEEN 1 AND {MAX_RECORD_LINES}").isEmpty():
+        return None
+    each_line = F.explode(F.sequence("opening", "closing")).alias("line_no")
+    spanned = materialize(spans.select("span", each_line))
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = materialize(
+        lines.join(spanned, "line_no")
+        .groupBy("span", "file")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("text"))
+        .drop("span")
+    )
+    without_line_end = F.rtrim("text", F.lit("\r"))
+    if not joined.where(split_fields(without_line_end).isNull()).isEmpty():
+        return None
+    records = lines.join(spanned, "line_no", "left_anti").unionByName(joined)
+    return records.withColumn("text", without_line_end).where("text != ''")

@@ -23,10 +23,9 @@ class SourceFolder:
     tables that `load_sources` stored make an input folder too.
     """
 
-    def __init__(self, spark: SparkSession, folder: PathLike, multiline: bool = True) -> None:
+    def __init__(self, spark: SparkSession, folder: PathLike) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.multiline = multiline
         self._tables: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in SOURCES}
 
@@ -54,7 +53,7 @@ class SourceFolder:
     def _open(self, name: str) -> DataFrame:
         source, location = SOURCES[name], self.locate(name)
         if location.path.endswith(".csv"):
-            rows = read_csv(self.spark, location, source.encoding, self.multiline)
+            rows = read_csv(self.spark, location, source.encoding)
         else:
             rows = self.spark.read.parquet(location.path)
         columns = {"row_id": "bigint", **source.columns}

@@ -7,17 +7,27 @@ import pytest
 
 from encore.errors import InputError
 from encore.plans.loading import ExportArchive
+from encore.sources import csv_files
 from encore.sources.csv_files import read_csv, write_csv
 from encore.sources.folder import SourceFolder
 from tests.awkward import export_lines
 from tests.support import raw, rows_of, table
 
 
+@pytest.fixture(params=["whole files", "splits"])
+def both_readers(request, monkeypatch, configure):
+    """Also read as if every file were large, with nothing to fall back on."""
+    if request.param == "splits":
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.delattr(csv_files, "_read_whole_files")
+        configure({"spark.sql.files.maxPartitionBytes": "700"})
+
+
 def records(frame, *columns):
     return [tuple(row) for row in frame.orderBy("row_id").select(*columns).collect()]
 
 
-def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_path):
+def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_path, both_readers):
     (tmp_path / "account.csv").write_bytes(
         b" Account.ID ,Billing.Zip.Code,billing.city,extra,"
         b"amount.donated.2013,amount.donated.lifetime,no.donations.lifetime\r\n"
@@ -32,10 +42,12 @@ def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_pat
     ]
 
 
-def test_awkward_cells_survive_a_round_trip_in_order(spark, tmp_path, many_tasks):
-    values = [" padded ", "a,b", '"', "end\\", "two\nlines", "\r\n", "#hash", "電話", " ", "\t"] * 30
-    write_csv(table(spark, "row_id int, v string", *enumerate(values)), tmp_path / "out")
-    assert len(list((tmp_path / "out").glob("*.csv"))) > 1
+@pytest.mark.parametrize("single_file", [False, True])
+def test_cells_survive_a_round_trip(spark, tmp_path, many_tasks, both_readers, single_file):
+    values = [" pad ", "a,b", '"', "end\\", 'a\n\n"b\nc', "\r\n", "#hash", "電話", " ", "\t"] * 30
+    rows = table(spark, "row_id int, v string", *enumerate(values))
+    write_csv(rows, tmp_path / "out", single_file)
+    assert (len(list((tmp_path / "out").glob("*.csv"))) == 1) == single_file
     assert records(read_csv(spark, tmp_path / "out"), "row_id", "v") == list(enumerate(values, 1))
 
 
@@ -47,14 +59,20 @@ def test_a_single_file_is_plain_csv(spark, tmp_path, many_tasks):
     assert lines == [["id", "p"], ['a"b', "0.25"], ["", "0.0"]]
 
 
-def test_a_split_file_keeps_its_order(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    (tmp_path / "n.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(1, 5001)))
-    rows = read_csv(spark, tmp_path / "n.csv", multiline=False)
-    assert records(rows, "row_id", "n") == [(n, str(n)) for n in range(1, 5001)]
+def test_blank_short_and_long_lines_are_read_alike(spark, tmp_path, both_readers):
+    (tmp_path / "t.csv").write_bytes(b'a,b\r\n1\r\n\r\n1,2,3\r\n"x\ny",""\r\n5" or 7",last')
+    expected = [(1, "1", None), (2, "1", "2"), (3, "x\ny", None), (4, '5" or 7"', "last")]
+    assert records(read_csv(spark, tmp_path / "t.csv"), "*") == expected
+
+
+@pytest.mark.parametrize("values", [['5" tall', "b"], ['5" tall', "b", '7" wide']])
+def test_stray_quotes_in_a_large_file_join_no_records(spark, tmp_path, monkeypatch, values):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    (tmp_path / "t.csv").write_text("\n".join(["v", *values]))
+    assert records(read_csv(spark, tmp_path / "t.csv"), "*") == list(enumerate(values, 1))
 
 
-def test_a_byte_order_mark_and_an_unnamed_column_are_tolerated(spark, tmp_path):
+def test_a_byte_order_mark_and_an_unnamed_column_are_tolerated(spark, tmp_path, both_readers):
     (tmp_path / "train.csv").write_text("\ufeffaccount.id,,label\nA1,0,1.0\nA2,1,NA\n")
     labels = SourceFolder(spark, tmp_path)["train_labels"]
     assert rows_of(labels) == [(1, "A1", 1), (2, "A2", None)]
@@ -76,10 +94,10 @@ def test_unusable_sources_are_named(spark, tmp_path, content, complaint):
         SourceFolder(spark, tmp_path)["train_labels"]
 
 
-def test_files_of_one_source_must_share_their_header(spark, tmp_path):
+def test_files_of_one_source_must_share_their_header(spark, tmp_path, both_readers):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match="header does not conform|different headers"):
         read_csv(spark, tmp_path)
 
 
