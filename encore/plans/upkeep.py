@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.errors import InputError
 from encore.features import purchases
 from encore.features.records import ACCOUNT, history_before
 from encore.operators.keyed import dedup_by_key
@@ -19,6 +20,8 @@ from encore.storage.store import WHOLE, StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+_DELIVERY = "delivery-"
+
 
 class RunningProfile:
     """A stored table of exact per-account statistics that deliveries of rows are merged into.
@@ -41,7 +44,7 @@ class RunningProfile:
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         """Merge a delivery. Its name identifies it: under a known name it counts only once."""
-        part = f"delivery-{delivery}"
+        part = _DELIVERY + delivery
         tallied = self._tallies.written_parts()
         if part not in tallied:
             self._tallies.write(per_key(rows, ACCOUNT, self._tally), part)
@@ -61,29 +64,46 @@ class RunningProfile:
 
         return per_key(self._tallies.read(), ACCOUNT, finish)
 
+    def deliveries(self) -> set[str]:
+        """The names of the deliveries that are fully merged."""
+        return {part.removeprefix(_DELIVERY) for part in self._profiles.written_parts() - {WHOLE}}
+
     def read(self) -> DataFrame:
         """The profiles as of the last finished merge."""
         return self._profiles.read()
 
 
-def roll_ticket_profiles(tickets: DataFrame, season: int, folder: Location) -> DataFrame:
-    """Merge one more season into the ticket profiles that `folder` holds for earlier seasons.
+class SeasonalTicketProfiles:
+    """Stored ticket profiles whose cutoff moves forward one season at a time."""
 
-    Returns all profiles, with an `outcome` that says what the season did to each.
-    """
-    profiles = RunningProfile.of_history(folder, purchases.TICKET_SUMMARY, season + 1)
-    profiles.apply(tickets.where(F.col("season_year") == season), f"season-{season}")
-    outcome = (
-        F.when(F.col("tkt_season_year_max") < season, "kept")
-        .when(F.col("tkt_season_year_nunique") == 1, "inserted")
-        .otherwise("updated")
-    )
-    return profiles.read().withColumn("outcome", outcome)
-
-
-def store_ticket_profiles(tickets: DataFrame, cutoff: int, folder: Location) -> None:
-    """Start the stored ticket profiles with all seasons before `cutoff`."""
-    RunningProfile.of_history(folder, purchases.TICKET_SUMMARY, cutoff).apply(tickets, "history")
+    def __init__(self, folder: Location) -> None:
+        summary = purchases.TICKET_SUMMARY
+        self._profiles = RunningProfile(folder, summary.tally, summary.finish)
+
+    @property
+    def cutoff(self) -> int | None:
+        """The first season that the profiles leave out; each delivery is named after its own."""
+        return max(map(int, self._profiles.deliveries()), default=None)
+
+    def start(self, tickets: DataFrame, cutoff: int) -> None:
+        """Store the profiles of all seasons before `cutoff`, unless the folder has profiles."""
+        if self.cutoff is None:
+            self._profiles.apply(history_before(tickets, cutoff), str(cutoff))
+
+    def roll_over(self, tickets: DataFrame, season: int) -> DataFrame:
+        """Merge the next season, and return all profiles with the `outcome` it had for each.
+
+        Repeating the latest season changes nothing. Skipping one or going back is an error.
+        """
+        if self.cutoff not in (season, season + 1):
+            raise InputError(f"season {season} does not follow the stored cutoff {self.cutoff}")
+        self._profiles.apply(tickets.where(F.col("season_year") == season), str(season + 1))
+        outcome = (
+            F.when(F.col("tkt_season_year_max") < season, "kept")
+            .when(F.col("tkt_season_year_nunique") == 1, "inserted")
+            .otherwise("updated")
+        )
+        return self._profiles.read().withColumn("outcome", outcome)
 
 
 def backfill_snapshots(

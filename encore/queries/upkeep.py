@@ -34,9 +34,9 @@ def ticket_season_rollover(
 ) -> DataFrame:
     """Ticket profiles moved forward by the last past season, and which accounts that changed."""
     tickets, last_season = Records.open(spark, data_dir).tickets, DEFAULT.target_season - 1
-    folder = output_folder(spark, output_dir)
-    upkeep.store_ticket_profiles(tickets, last_season, folder)
-    return upkeep.roll_ticket_profiles(tickets, last_season, folder)
+    profiles = upkeep.SeasonalTicketProfiles(output_folder(spark, output_dir))
+    profiles.start(tickets, cutoff=last_season)
+    return profiles.roll_over(tickets, last_season)
 
 
 def season_snapshot_backfill(

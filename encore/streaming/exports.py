@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from encore.plans.loading import ExportArchive
 from encore.session import concurrently
 from encore.sources import exports
 from encore.storage.locations import Location
@@ -28,15 +29,14 @@ def _added_up(tallies: DataFrame) -> DataFrame:
 
 
 class ExportStream:
-    """Loads export lines as they arrive into `accepted` and `quarantine`, and tallies each file.
+    """Loads export lines into an `archive` as they arrive, and keeps a tally per file.
 
     A file's lines must arrive in order. Its header is remembered for the batches that follow.
     """
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
-        self.accepted = StoredTable(folder / "accepted")
-        self.quarantine = StoredTable(folder / "quarantine")
+        self.archive = ExportArchive(folder)
         self._layouts = StoredTable(folder / "layouts")
         self._tallies = StoredTable(folder / "tallies")
 
@@ -53,8 +53,8 @@ class ExportStream:
         try:
             concurrently(
                 lines.sparkSession,
-                lambda: self.accepted.write_once(exports.accepted_records(parsed), batch),
-                lambda: self.quarantine.write_once(exports.rejected_lines(parsed), batch),
+                lambda: self.archive.accepted.write_once(exports.accepted_records(parsed), batch),
+                lambda: self.archive.quarantine.write_once(exports.rejected_lines(parsed), batch),
                 lambda: self._tallies.write_once(_file_tallies(parsed), batch),
             )
         finally:

@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import math
+from collections import namedtuple
 from pathlib import Path
 
 import duckdb
@@ -81,7 +82,9 @@ def _relation(name, data_dir):
 
 
 def sql_rows(name, data_dir) -> list[tuple]:
-    return _relation(name, data_dir).fetchall()
+    """The rows of the named SQL statement, as named tuples."""
+    relation = _relation(name, data_dir)
+    return list(map(namedtuple(name, relation.columns)._make, relation.fetchall()))
 
 
 def assert_matches_sql(frame, name, data_dir):

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from encore.operators import partitioning
 from encore.plans.study import Study
 from encore.queries import by_name
 from tests.support import assert_close, assert_matches_sql, pair_auc, sql_rows, write_sources
@@ -60,6 +61,14 @@ def test_features_do_not_depend_on_broadcasts_or_sql_mode(spark, awkward, config
     assert_matches_sql(QUERIES["account_features"](spark, awkward), "account_features", awkward)
 
 
+@pytest.mark.parametrize("name", ["account_features", "ridge_submission_file"])
+def test_results_do_not_depend_on_which_keys_count_as_heavy(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
+    monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", 4)
+    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+
+
 @pytest.mark.parametrize(
     "name, shuffles", [("clean_tickets", 0), ("ticket_profile", 1), ("account_universe", 1)]
 )
@@ -75,10 +84,10 @@ def test_scans_read_only_the_columns_in_use(spark, generated):
 def test_approximate_donor_threshold(spark, data_dir):
     rows = QUERIES["approx_major_donors"](spark, data_dir).collect()
     (threshold,) = {row.threshold for row in rows}
-    amounts = [row[7] or 0 for row in sql_rows("clean_accounts", data_dir)]
+    amounts = [row.amount_donated_lifetime or 0 for row in sql_rows("clean_accounts", data_dir)]
     assert_near_quantile(threshold, amounts, 0.75, 0.001)
-    donors = sql_rows("donor_profile", data_dir)
-    assert_close(rows, [(row[0], row[2], threshold, int(row[2] > threshold)) for row in donors])
+    given = {row.account_id: row.don_amount_lifetime for row in sql_rows("donor_profile", data_dir)}
+    assert_close(rows, [(who, v, threshold, int(v > threshold)) for who, v in given.items()])
 
 
 def test_approximate_tiers(spark, data_dir):
@@ -110,7 +119,7 @@ def test_approximate_auc(spark, data_dir):
     rows = sorted(QUERIES["approx_feature_auc"](spark, data_dir).collect())
     exact = sorted(sql_rows("feature_auc", data_dir))
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
-    assert [row.auc for row in rows] == pytest.approx([row[3] for row in exact], abs=0.005)
+    assert [row.auc for row in rows] == pytest.approx([row.auc for row in exact], abs=0.005)
 
 
 def test_approximate_audience(spark, data_dir):
@@ -127,8 +136,9 @@ def test_approximate_audience(spark, data_dir):
 
 
 def test_backtest_equals_brute_force(spark, data_dir):
-    bought = pd.DataFrame(sql_rows("clean_subscriptions", data_dir))[[1, 3, 9]]
-    bought.columns = ["account", "year", "seats"]
+    bought = pd.DataFrame(sql_rows("clean_subscriptions", data_dir)).rename(
+        columns={"account_id": "account", "season_year": "year", "no_seats": "seats"}
+    )
 
     def year_set(year):
         history = bought[bought.year < year].groupby("account")

@@ -12,7 +12,7 @@ from encore.streaming.accounts import AddressRepairStream, FirstRecordStream
 from encore.streaming.exports import ExportStream
 from encore.streaming.purchases import ProfileStream
 from encore.streaming.requests import ScoringStream
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import assert_matches_sql
 
 IN_ORDER = ["row_id < 2", "row_id BETWEEN 2 AND 18", "row_id > 18"]
 LATEST_FIRST = ["row_id > 250", "row_id BETWEEN 100 AND 250", "row_id < 100"]
@@ -85,7 +85,4 @@ def test_each_request_is_answered_once(feed, folder, records, awkward):
 def test_export_headers_carry_over_to_later_batches(feed, folder, awkward):
     job = ExportStream(folder)
     assert_matches_sql(feed(job, "account_exports", IN_ORDER), "export_file_tallies", awkward)
-    stored = rows_of(job.quarantine.read(), "row_id", "reason")
-    stored += [(row.row_id, "ok") for row in job.accepted.read().collect()]
-    expected = [(row[0], row[2]) for row in sql_rows("account_export_ingest", awkward)]
-    assert sorted(stored) == sorted(expected)
+    assert_matches_sql(job.archive.lines(), "account_export_ingest", awkward)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from encore.errors import InputError
 from encore.features.purchases import SUBSCRIPTION_SUMMARY
 from encore.features.records import Records, clean_accounts
 from encore.plans import upkeep
@@ -36,10 +37,14 @@ def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, fo
     assert_matches_sql(profiles.read(), "subscription_statistics", awkward)
 
 
-def test_rolling_a_season_over_again_changes_nothing(records, awkward, folder):
-    upkeep.store_ticket_profiles(records.tickets, 2012, folder)
-    for season in (2012, 2013, 2013):
-        rolled = upkeep.roll_ticket_profiles(records.tickets, season, folder)
+def test_seasons_roll_over_once_and_in_order(records, awkward, folder):
+    profiles = upkeep.SeasonalTicketProfiles(folder)
+    profiles.start(records.tickets, cutoff=2012)
+    for out_of_turn in (2010, 2013):
+        with pytest.raises(InputError, match="does not follow"):
+            profiles.roll_over(records.tickets, out_of_turn)
+    for season in (2011, 2012, 2013, 2013):
+        rolled = profiles.roll_over(records.tickets, season)
     assert_matches_sql(rolled, "ticket_season_rollover", awkward)
 
 
@@ -49,7 +54,7 @@ def test_rerunning_a_cutoff_replaces_only_its_snapshot(records, awkward, folder)
     expected = [
         row
         for row in sql_rows("season_snapshot_backfill", awkward)
-        if row[0] == 2012 or row[:2] == (2013, "A1")
+        if row.cutoff == 2012 or (row.cutoff, row.account_id) == (2013, "A1")
     ]
     assert_close(upkeep.backfill_snapshots(corrected, [2013], folder).collect(), expected)
 
