@@ -77,3 +77,16 @@ def favorites(
         return pick_favorites(exposure_tallies(counted, played))
 
     return per_key(subscriptions, ACCOUNT, of)
+
+
+def past_favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int) -> DataFrame:
+    """Every subscriber's favorites before `cutoff`, and whether one `differs` over all seasons.
+
+    A difference shows where sales that are not yet history reach the features.
+    """
+    ever = favorites(subscriptions, concerts).alias("ever")
+    past = favorites(subscriptions, concerts, cutoff).alias("past")
+    agree = " AND ".join(f"past.{name} <=> ever.{name}" for name in FAVORITES)
+    return ever.join(past, ACCOUNT, "left").selectExpr(
+        ACCOUNT, *(f"past.{name}" for name in FAVORITES), f"NOT ({agree}) AS differs"
+    )

@@ -10,8 +10,8 @@ from encore.features.records import ACCOUNT
 from encore.functions.arithmetic import ratio
 from encore.operators.encoding import one_hot
 from encore.operators.keyed import dedup_by_key
-from encore.operators.ordering import UNKNOWN_TIER, quantile_tier
-from encore.operators.quantiles import median_by_key
+from encore.operators.ordering import UNKNOWN_TIER, ordinal_rank, quantile_tier, tier_by_cuts
+from encore.operators.quantiles import median_by_key, sketched_quantiles
 from encore.session import concurrently
 
 INCOME = "zip_avg_wage_per_return"
@@ -55,6 +55,12 @@ def located_accounts(accounts: DataFrame, zipcodes: DataFrame) -> DataFrame:
     return _with_figures(dedup_by_key(accounts, ACCOUNT), zipcodes, zip_demographics(zipcodes))
 
 
+def with_income_rank(located: DataFrame) -> DataFrame:
+    """Add `income_rank` from 1, poorest area first and ties by `row_id`; null without a value."""
+    ranked = ordinal_rank(located, [F.asc_nulls_last(INCOME), "row_id"], "income_rank")
+    return ranked.withColumn("income_rank", F.when(F.isnotnull(INCOME), F.col("income_rank")))
+
+
 def income_tier(located: DataFrame) -> Column:
     """Four equally large tiers of these accounts by income, equal values split by `row_id`.
 
@@ -68,6 +74,18 @@ def population_tier(located: DataFrame) -> Column:
     return quantile_tier(located, "pop", "row_id", POPULATION_TIERS)
 
 
+def with_sketched_income_tier(located: DataFrame) -> DataFrame:
+    """Add approximate quartiles `cut_1` to `cut_3`, and the `income_tier` that they give.
+
+    Nothing is ranked, so equal incomes share a tier and tiers can differ in size.
+    """
+    shares = [step / len(INCOME_TIERS) for step in range(1, len(INCOME_TIERS))]
+    cuts = located.agg(sketched_quantiles(INCOME, shares)).first()[0] or [None] * len(shares)
+    return located.withColumns(
+        {f"cut_{at}": F.lit(cut).cast("double") for at, cut in enumerate(cuts, start=1)}
+    ).withColumn("income_tier", tier_by_cuts(F.col(INCOME), cuts, INCOME_TIERS))
+
+
 def tiers(located: DataFrame) -> dict[str, Column]:
     """The columns `income_tier` and `pop_tier`."""
     income, population = concurrently(

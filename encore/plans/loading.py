@@ -19,6 +19,7 @@ from encore.storage.store import StoredTable
 
 def load_sources(sources: SourceFolder, folder: Location) -> dict[str, DataFrame]:
     """Store the seven sources with clean headers and cells, and return them by name."""
+    # An absent source should fail the job before any table is written.
     for name in PATRON_SOURCES:
         sources.locate(name)
 

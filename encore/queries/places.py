@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.features import addresses, geography
-from encore.features.geography import INCOME, INCOME_TIERS
+from encore.features.geography import INCOME
 from encore.features.records import ACCOUNT, Records
 from encore.operators.encoding import frequent_levels
-from encore.operators.ordering import ordinal_rank, tier_by_cuts
-from encore.operators.quantiles import sketched_quantiles
 from encore.settings import DEFAULT
 from encore.storage.scratch import materialize, output_folder
 from encore.storage.store import StoredTable
@@ -60,10 +57,7 @@ def account_zip_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_income_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts ranked by the average wage of their postal area."""
-    order = [F.asc_nulls_last(INCOME), "row_id"]
-    ranked = ordinal_rank(_located(spark, data_dir, INCOME), order)
-    rank = F.when(F.isnotnull(INCOME), F.col("rank"))
-    return ranked.select(ACCOUNT, INCOME, rank.alias("income_rank"))
+    return geography.with_income_rank(_located(spark, data_dir, INCOME)).drop("row_id")
 
 
 def account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +69,7 @@ def account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income tiers from sketched cut points: no ranking, and equal incomes share a tier."""
-    incomes = _located(spark, data_dir, INCOME)
-    shares = [step / len(INCOME_TIERS) for step in range(1, len(INCOME_TIERS))]
-    cuts = incomes.agg(sketched_quantiles(INCOME, shares)).first()[0] or [None] * len(shares)
-    return incomes.select(
-        ACCOUNT,
-        INCOME,
-        *(F.lit(cut).cast("double").alias(f"cut_{at}") for at, cut in enumerate(cuts, start=1)),
-        tier_by_cuts(F.col(INCOME), cuts, INCOME_TIERS).alias("income_tier"),
-    )
+    return geography.with_sketched_income_tier(_located(spark, data_dir, INCOME)).drop("row_id")
 
 
 def geo_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from encore.features.records import ACCOUNT, Records
 from encore.models.imputation import fill_text
 from encore.operators.encoding import label_encode
 from encore.operators.keyed import assemble
-from encore.session import concurrently
 from encore.settings import DEFAULT
 from encore.storage.scratch import materialize
 
@@ -99,13 +98,4 @@ def affinity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_only_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Favorites from past seasons only, and whether the remaining sales would change them."""
     records = Records.open(spark, data_dir)
-    subscriptions, concerts = records.subscriptions, records.concerts
-    ever, past = concurrently(
-        spark,
-        lambda: affinity.favorites(subscriptions, concerts).alias("ever"),
-        lambda: affinity.favorites(subscriptions, concerts, DEFAULT.target_season).alias("past"),
-    )
-    agree = " AND ".join(f"past.{name} <=> ever.{name}" for name in affinity.FAVORITES)
-    return ever.join(past, ACCOUNT, "left").selectExpr(
-        ACCOUNT, "past.musician_mode", "past.location_mode", f"NOT ({agree}) AS differs"
-    )
+    return affinity.past_favorites(records.subscriptions, records.concerts, DEFAULT.target_season)

@@ -130,6 +130,16 @@ def test_auc_equals_pair_counting(spark, chance):
     assert auc == pytest.approx(pair_auc(scores, labels), abs=1e-12)
 
 
+def test_range_partitioned_results_survive_the_loss_of_their_executor(spark, chance):
+    rows = [(at, chance.random(), chance.randint(0, 1)) for at in range(2000)]
+    frame = table(spark, "id int, s double, y int", *rows)
+    results = [ordinal_rank(frame, ["s", "id"]), distribution(frame, "s"), roc_auc(frame, "s", "y")]
+    before = [sorted(result.collect()) for result in results]
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [sorted(result.collect()) for result in results] == before
+
+
 def test_binning_keeps_the_auc_of_values_packed_around_a_heavy_tie(spark, chance):
     values = [
         chance.choice([1.0, 1 + chance.gauss(0, 1e-6), 1e9 ** chance.random()]) for _ in range(6000)
