@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -62,11 +63,14 @@ class Location:
             stream.close()
 
     def create_text(self, content: str) -> None:
+        self.create_bytes(content.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file. It appears whole or not at all."""
         draft = self.hadoop_path.suffix(".draft")
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.file_system.rename(draft, self.hadoop_path):
@@ -78,3 +82,13 @@ class Location:
             raise FileExistsError(self.path)
         self.file_system.mkdirs(self.hadoop_path)
         self.file_system.deleteOnExit(self.hadoop_path)
+
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[Location]:
+        """Create this folder, which must be new, and remove it at the end of the block."""
+        self.create_temporary_folder()
+        try:
+            yield self
+        finally:
+            self.file_system.delete(self.hadoop_path, True)
+            self.file_system.cancelDeleteOnExit(self.hadoop_path)

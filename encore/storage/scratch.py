@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -14,6 +17,9 @@ from encore.errors import InputError
 from encore.storage.locations import Location, PathLike
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +39,43 @@ def _application_folder(spark: SparkSession, parent: str) -> Location:
     return folder
 
 
+def application_folder(spark: SparkSession) -> Location:
+    """This application's own folder on shared storage, removed when it ends."""
+    return _application_folder(spark, shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession) -> Location:
-    """An unused path on shared storage that lasts as long as the application."""
-    return _application_folder(spark, shared_folder(spark)) / uuid4().hex
+    """An unused path on shared storage that lasts as long as the scope, or the application."""
+    return (_scope.get() or application_folder(spark)) / uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a job a new scratch folder of its own, and remove that folder when the job ends.
+
+    Yields a function that stores a result outside the scope, where it stays readable.
+    """
+    outer = _scope.get() or application_folder(spark)
+    with (outer / uuid4().hex).as_temporary_folder() as own:
+        entered = _scope.set(own)
+        try:
+            yield lambda rows: _stored(rows, outer / uuid4().hex)
+        finally:
+            _scope.reset(entered)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each statement's shuffle files when it ends, not at a later collection.
+
+    For jobs that store every step: their peak disk use is then one step's shuffles, not the sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_OPTION)
+    spark.conf.set(SHUFFLE_CLEANUP_OPTION, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_OPTION, before)
 
 
 def output_folder(spark: SparkSession, path: PathLike | None) -> Location:
@@ -55,6 +95,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is read column by column and has a measured size, from which
     Spark decides whether a join may broadcast it.
     """
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
