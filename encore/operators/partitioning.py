@@ -1,72 +1,75 @@
-"""Spreading work evenly over tasks, whether the input is tiny or one key holds much of it."""
+"""Spreading work evenly over tasks when one key holds much of the input."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No key of a small input is heavy. Its shuffle is so small that Spark would give it to one or
-# two tasks, although the groupings that follow multiply its rows.
-SMALL_INPUT_BYTES = 8 << 20
-BYTES_WORTH_A_TASK = 192 << 10
-
 # A heavy key would hold up its task; an oversized one must not be left to a single task at all.
 HEAVY_KEY_ROWS = 100_000
 OVERSIZED_KEY_ROWS = 10_000_000
 MAX_HEAVY_KEYS = 1_000
 PROBE_FRACTION = 0.001
 
+HeavyKeys = Mapping[Any, float]
 
-def _tasks_if_small(rows: DataFrame) -> int | None:
-    """How many tasks the rows deserve if the files behind them are small, else None."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
-    if size > SMALL_INPUT_BYTES:
-        return None
-    return min(1 + size // BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
 
+def heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
+    """The largest heavy keys, `MAX_HEAVY_KEYS` at most, with their rows estimated from a sample.
 
-def heavy_keys(rows: DataFrame, key: str) -> dict[Any, float]:
-    """The largest heavy keys, `MAX_HEAVY_KEYS` at most, with their rows estimated from a sample."""
-    if _tasks_if_small(rows):
-        return {}
-    sample = rows.select(key).sample(PROBE_FRACTION, seed=0).where(F.isnotnull(key))
-    sizes = sample.groupBy(key).agg((F.count("*") / PROBE_FRACTION).alias("_rows"))
-    heavy = sizes.where(F.col("_rows") >= HEAVY_KEY_ROWS)
-    return dict(heavy.orderBy(F.desc("_rows"), key).limit(MAX_HEAVY_KEYS).collect())
+    A key that is an expression is only computed for the sampled rows.
+    """
+    sample = rows.sample(PROBE_FRACTION, seed=0).select(key).toDF("key").dropna()
+    sizes = sample.groupBy("key").agg((F.count("*") / PROBE_FRACTION).alias("rows"))
+    heavy = sizes.where(F.col("rows") >= HEAVY_KEY_ROWS)
+    return dict(heavy.orderBy(F.desc("rows"), "key").limit(MAX_HEAVY_KEYS).collect())
 
 
-def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a chain of groupings that all include `key`, with as little shuffling as is safe.
+def per_key(
+    rows: DataFrame,
+    key: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    heavy: HeavyKeys | None = None,
+) -> DataFrame:
+    """Apply a chain of groupings that all include `key`, reading and shuffling the rows once.
 
-    Ordinary keys are shuffled once, after which the whole chain runs in place. The rows of a heavy
-    key never meet in one task: for them each grouping pre-aggregates and shuffles on its own, finer
-    columns. The sample that tells the two apart only picks the route; both give the same rows.
+    For ordinary keys the whole chain then runs in place. The rows of a heavy key are salted by
+    `row_id`, or by their cells if there is none, and never meet in one task: for them each grouping
+    pre-aggregates and merges on its own, finer columns. `heavy` is probed for unless it is given.
+    It only picks the route; both give the same rows.
     """
-    heavy = heavy_keys(rows, key)
+    heavy = heavy_keys(rows, key) if heavy is None else heavy
     keyed = rows.where(F.isnotnull(key))
+    if not heavy:
+        return aggregate(keyed.repartition(key))
     if len(heavy) == MAX_HEAVY_KEYS and min(heavy.values()) >= OVERSIZED_KEY_ROWS:
         # Keys beyond the list may be oversized too, so all take the heavy route.
         return aggregate(keyed)
-    if heavy:
-        is_heavy = F.col(key).isin(list(heavy))
-        ordinary = aggregate(rows.where(~is_heavy).repartition(key))
-        return ordinary.union(aggregate(rows.where(is_heavy)))
-    tasks = _tasks_if_small(rows)
-    return aggregate(keyed.repartition(tasks, key) if tasks else keyed.repartition(key))
+    salt = F.when(F.col(key).isin(list(heavy)), F.hash("row_id" if "row_id" in rows.columns else "*"))
+    salted = keyed.withColumn(key, F.struct(key, salt.alias("salt"))).repartition(key)
+    # A test that depends on the task cannot be moved before the shuffle, so both routes share it.
+    is_heavy = F.when(F.spark_partition_id() >= 0, F.col(key).salt.isNotNull())
+    plain_key = F.col(key)[key]
+    ordinary = aggregate(salted.where(~is_heavy)).withColumn(key, plain_key)
+    return ordinary.union(aggregate(salted.where(is_heavy).withColumn(key, plain_key)))
 
 
 def join_per_key(
-    rows: DataFrame, details: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Join rows to a table of any size that has one row per key.
 
     The rows of heavy keys stay where they are, and their few details are broadcast to them.
+    `heavy` is probed for unless it is given.
     """
-    heavy = heavy_keys(rows, key)
+    heavy = heavy_keys(rows, key) if heavy is None else heavy
     if not heavy:
         return rows.join(details, key, how)
     is_heavy = F.col(key).isin(list(heavy))
