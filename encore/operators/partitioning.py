@@ -14,6 +14,9 @@ OVERSIZED_KEY_ROWS = 10_000_000
 MAX_HEAVY_KEYS = 1_000
 PROBE_FRACTION = 0.001
 
+MAX_LOOKUP_BYTES = 32 << 20
+LOOKUP_ROW_BYTES = 128
+
 HeavyKeys = Mapping[Any, float]
 
 
@@ -48,7 +51,8 @@ def per_key(
     if len(heavy) == MAX_HEAVY_KEYS and min(heavy.values()) >= OVERSIZED_KEY_ROWS:
         # Keys beyond the list may be oversized too, so all take the heavy route.
         return aggregate(keyed)
-    salt = F.when(F.col(key).isin(list(heavy)), F.hash("row_id" if "row_id" in rows.columns else "*"))
+    spread = F.hash("row_id" if "row_id" in rows.columns else "*")
+    salt = F.when(F.col(key).isin(list(heavy)), spread)
     salted = keyed.withColumn(key, F.struct(key, salt.alias("salt"))).repartition(key)
     # A test that depends on the task cannot be moved before the shuffle, so both routes share it.
     is_heavy = F.when(F.spark_partition_id() >= 0, F.col(key).salt.isNotNull())
@@ -58,21 +62,29 @@ def per_key(
 
 
 def join_per_key(
-    rows: DataFrame,
-    details: DataFrame,
-    key: str,
-    how: Literal["inner", "left"] = "inner",
-    heavy: HeavyKeys | None = None,
+    rows: DataFrame, details: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
     """Join rows to a table of any size that has one row per key.
 
     The rows of heavy keys stay where they are, and their few details are broadcast to them.
-    `heavy` is probed for unless it is given.
     """
-    heavy = heavy_keys(rows, key) if heavy is None else heavy
+    heavy = heavy_keys(rows, key)
     if not heavy:
         return rows.join(details, key, how)
     is_heavy = F.col(key).isin(list(heavy))
     stays = F.isnull(key) | is_heavy
     in_place = rows.where(stays).join(F.broadcast(details.where(is_heavy)), key, how)
     return rows.where(~stays).join(details, key, how).union(in_place)
+
+
+def look_up(
+    rows: DataFrame, vocabulary: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join rows to a stored table of text keys and a few numbers, which is usually small.
+
+    It is broadcast if it measures `MAX_LOOKUP_BYTES` at most, and else joined by `join_per_key`.
+    """
+    size = vocabulary.agg(F.sum(F.octet_length(key) + LOOKUP_ROW_BYTES)).first()[0]
+    if (size or 0) <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(vocabulary), key, how)
+    return join_per_key(rows, vocabulary, key, how)

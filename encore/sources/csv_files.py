@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from encore.errors import InputError
-from encore.operators.columns import clean_headers
-from encore.operators.ordering import number_in_place, ordinal_rank
-from encore.sources.csv_records import assemble_records
-from encore.storage.locations import Location, PathLike
-from encore.storage.scratch import materialize
+from encore.operators.columns import clean_headers, small_table
+from encore.operators.ordering import number_in_place
+from encore.operators.partitioning import look_up
+from encore.storage.locations import PathLike
 
 UTF_8 = "UTF-8"
 CSV_DIALECT = {
@@ -22,68 +22,110 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file up to this size is read by one task.
-WHOLE_FILE_BYTES = 512 << 20
+# Columns read beyond the header's, to notice records that have more fields than it.
+SPARE_COLUMNS = 16
 
+_ENDS_IN_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+$'
 
-def read_csv(spark: SparkSession, path: PathLike, encoding: str = UTF_8) -> DataFrame:
+
+def read_csv(
+    spark: SparkSession, path: PathLike, encoding: str = UTF_8, line_breaks: bool = True
+) -> DataFrame:
     """A `row_id` that counts records from 1, and their text cells under cleaned headers.
 
-    `path` is a file, or a folder of files with the same header that are taken in name order.
-    Large files are shared among tasks, unless they have quotes that do not pair up.
+    `path` is a file, or a folder of files that are taken in name order and have the same cleaned
+    header. `line_breaks` says whether quoted cells may hold them. If so, a task reads a whole
+    file, and a large source should come as many files. If not, Spark splits files of any size.
+
+    Blank lines are skipped and short records filled with nulls. A value beyond the header's
+    columns, or a quote that is out of place or swallows the following lines, is an error.
     """
-    header = _whole_file_reader(spark, encoding).csv(str(path)).first()
-    if header is None:
-        raise InputError(f"{path} has no header")
-    names = clean_headers(_named(header), origin=str(path))
-    is_large = any(size > WHOLE_FILE_BYTES for _, size, _ in Location(spark, path).file_stamps())
-    records = _read_in_splits(spark, path, encoding, len(header)) if is_large else None
-    if records is None:
-        records = _read_whole_files(spark, path, encoding, header)
-    cells = [F.col(f"cell_{at}").alias(name) for at, name in enumerate(names) if name != "row_id"]
-    return records.select("row_id", *cells)
+    reader = spark.read.options(
+        **CSV_DIALECT,
+        encoding=encoding,
+        multiLine=line_breaks,
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+    try:
+        names, rows = _numbered_rows(reader, str(path))
+    except Py4JJavaError as error:
+        if "Unescaped quote" not in str(error):
+            raise
+        where = error.java_exception.getMessage()
+        raise InputError(f"{path} has a quote out of place: {where}") from error
+
+    cells = [f"cell_{at}" for at in range(len(names))]
+    files = _describe_files(rows, cells)
+    _check_quotes(spark, files, line_breaks)
+    skipped = [(file.file, file.first_row, number) for number, file in enumerate(files, start=1)]
+    headers = small_table(spark, skipped, "file string, header_row bigint, headers_so_far bigint")
+    marked = look_up(rows, headers, "file")
+    for file, *header in marked.where("row_id = header_row").select("file", *cells).collect():
+        if _names(header, file) != names:
+            raise InputError(f"the files of {path} have different headers: see {file}")
+    return marked.where("row_id > header_row").select(
+        (F.col("row_id") - F.col("headers_so_far")).alias("row_id"),
+        *(F.col(cell).alias(name) for cell, name in zip(cells, names) if name != "row_id"),
+    )
 
 
-def _named(header: Sequence[str | None]) -> list[str]:
-    return [name or f"unnamed_{at}" for at, name in enumerate(header)]
+def _names(header: Sequence[str | None], origin: str) -> list[str]:
+    return clean_headers((name or f"unnamed_{at}" for at, name in enumerate(header)), origin)
 
 
 def _split() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
 
 
-def _whole_file_reader(spark: SparkSession, encoding: str) -> DataFrameReader:
-    return spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=True)
+def _numbered_rows(reader: DataFrameReader, path: str) -> tuple[list[str], DataFrame]:
+    """The cleaned header, and all records, headers included, numbered in file order."""
+    header = reader.csv(path).first()
+    if header is None:
+        raise InputError(f"{path} has no header")
+    names = _names(header, path)
+    columns = [f"cell_{at}" for at in range(len(names) + SPARE_COLUMNS)]
+    # With a column left unread, Spark pads short records instead of raising an exception for each.
+    records = reader.csv(path, ", ".join(f"{name} string" for name in (*columns, "unread")))
+    surplus = F.coalesce(*columns[len(names) :]).isNotNull().alias("surplus")
+    rows = records.select(_split(), *columns[: len(names)], surplus)
+    numbered = number_in_place(rows, F.col("split"), "row_id")
+    return names, numbered.withColumn("file", F.col("split.file_path"))
+
+
+def _describe_files(rows: DataFrame, cells: Sequence[str]) -> list[Row]:
+    """Each `file`, its `first_row`, and whether it `ends_in_lines`. Fails on surplus fields."""
+    row_id, last_cell = F.col("row_id"), F.coalesce(*reversed(cells))
+    spans_lines = last_cell.contains("\n") | last_cell.contains("\r")
+    described = rows.groupBy("file").agg(
+        F.min(row_id).alias("first_row"),
+        (F.min(F.when(F.col("surplus"), row_id)) - F.min(row_id)).alias("too_long"),
+        (F.max(F.when(spans_lines, row_id)) == F.max(row_id)).alias("ends_in_lines"),
+    )
+    files = sorted(described.collect())
+    for file in files:
+        if file.too_long is not None:
+            raise InputError(f"record {file.too_long} of {file.file} has too many fields")
+    return files
 
 
-def _read_whole_files(
-    spark: SparkSession, path: PathLike, encoding: str, header: Sequence[str | None]
-) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in _named(header)])
-    # Unless the schema is enforced, Spark fails on a file whose header differs from it.
-    rows = _whole_file_reader(spark, encoding).csv(
-        str(path), schema, header=True, enforceSchema=not all(header)
-    )
-    cells = rows.select(_split(), "*").toDF("split", *(f"cell_{at}" for at in range(len(header))))
-    return number_in_place(cells, F.col("split"), "row_id")
-
-
-def _read_in_splits(
-    spark: SparkSession, path: PathLike, encoding: str, width: int
-) -> DataFrame | None:
-    undecoded = F.col("value").cast("binary")
-    text = F.make_valid_utf8("value") if encoding == UTF_8 else F.decode(undecoded, encoding)
-    lines = spark.read.text(str(path), lineSep="\n").select(text.alias("text"), _split())
-    numbered = number_in_place(lines, F.col("split"), "line_no")
-    records = assemble_records(numbered.selectExpr("line_no", "split.file_path AS file", "text"))
-    if records is None:
-        return None
-    cells = F.from_csv("text", ", ".join(f"cell_{at} string" for at in range(width)), CSV_DIALECT)
-    header_lines = materialize(records.groupBy("file").agg(F.min("line_no").alias("line_no")))
-    if records.join(header_lines, "line_no", "left_semi").select(cells).distinct().count() > 1:
-        raise InputError(f"the files of {path} have different headers")
-    body = ordinal_rank(records.join(header_lines, "line_no", "left_anti"), ["line_no"], "row_id")
-    return body.select("row_id", cells.alias("cells")).select("row_id", "cells.*")
+def _check_quotes(spark: SparkSession, files: Sequence[Row], line_breaks: bool) -> None:
+    """Spark's reader ends an open quote at the end of its input, be that a line or a file.
+
+    A file's last cell may span lines only if its closing quote stands on the file's last line.
+    """
+    suspects = [unquote(file.file) for file in files if file.ends_in_lines or not line_breaks]
+    if not suspects:
+        return
+    place = F.struct(_split(), F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(suspects).select("_metadata.file_path", "value", place)
+    if line_breaks:
+        filled = lines.where(F.trim("value") != "").groupBy("file_path")
+        last_lines = filled.agg(F.max_by("value", "place").alias("value"))
+        cut_off = last_lines.where(F.regexp_count("value", F.lit('"')) % 2 == 0)
+    else:
+        cut_off = lines.where(F.col("value").rlike(_ENDS_IN_OPEN_QUOTE))
+    if found := cut_off.select("file_path").first():
+        raise InputError(f"{found.file_path} has a quote that is never closed")
 
 
 def write_csv(rows: DataFrame, path: PathLike, single_file: bool = False, **options: str) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from contextvars import copy_context
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,20 @@ class SourceFolder:
 
     Either may be a file or a folder of files. A Parquet source brings its own `row_id`. The
     tables that `load_sources` stored make an input folder too.
+
+    `single_line` names the CSV sources in which no cell holds a line break. Spark can split their
+    files among tasks; the others are read a file per task.
     """
 
-    def __init__(self, spark: SparkSession, folder: PathLike) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: PathLike, single_line: Collection[str] = ()
+    ) -> None:
+        if unknown := sorted(set(single_line) - set(SOURCES)):
+            raise InputError(f"there are no such sources: {', '.join(unknown)}")
         self.spark = spark
+        self._single_line = single_line
+        # Opened tables are kept, so they must not land in the scratch scope of their first user.
+        self._context = copy_context()
         self.folder = Location(spark, folder)
         self._tables: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in SOURCES}
@@ -32,7 +43,7 @@ class SourceFolder:
     def __getitem__(self, name: str) -> DataFrame:
         with self._opening[name]:
             if name not in self._tables:
-                self._tables[name] = self._open(name)
+                self._tables[name] = self._context.copy().run(self._open, name)
         return self._tables[name]
 
     def locate(self, name: str) -> Location:
@@ -41,7 +52,7 @@ class SourceFolder:
         for file_name in file_names:
             if (self.folder / file_name).exists():
                 return self.folder / file_name
-        if (stored := Store(self.folder / name)).current():
+        if (stored := Store(self.folder / name)).has():
             return stored.location()
         raise InputError(f"{self.folder} has no {name} source (tried {', '.join(file_names)})")
 
@@ -53,7 +64,7 @@ class SourceFolder:
     def _open(self, name: str) -> DataFrame:
         source, location = SOURCES[name], self.locate(name)
         if location.path.endswith(".csv"):
-            rows = read_csv(self.spark, location, source.encoding)
+            rows = read_csv(self.spark, location, source.encoding, name not in self._single_line)
         else:
             rows = self.spark.read.parquet(location.path)
         columns = {"row_id": "bigint", **source.columns}

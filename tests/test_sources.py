@@ -7,27 +7,24 @@ import pytest
 
 from encore.errors import InputError
 from encore.plans.loading import ExportArchive
-from encore.sources import csv_files
 from encore.sources.csv_files import read_csv, write_csv
 from encore.sources.folder import SourceFolder
 from tests.awkward import export_lines
 from tests.support import raw, rows_of, table
 
 
-@pytest.fixture(params=["whole files", "splits"])
-def both_readers(request, monkeypatch, configure):
-    """Also read as if every file were large, with nothing to fall back on."""
-    if request.param == "splits":
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.delattr(csv_files, "_read_whole_files")
-        configure({"spark.sql.files.maxPartitionBytes": "700"})
+@pytest.fixture(params=[True, False])
+def line_breaks(request, configure):
+    """Also read as a source without line breaks, whose files are cut into many splits."""
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    return request.param
 
 
 def records(frame, *columns):
     return [tuple(row) for row in frame.orderBy("row_id").select(*columns).collect()]
 
 
-def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_path, both_readers):
+def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_path):
     (tmp_path / "account.csv").write_bytes(
         b" Account.ID ,Billing.Zip.Code,billing.city,extra,"
         b"amount.donated.2013,amount.donated.lifetime,no.donations.lifetime\r\n"
@@ -43,7 +40,7 @@ def test_accounts_are_read_as_latin_1_under_their_other_file_name(spark, tmp_pat
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_cells_survive_a_round_trip(spark, tmp_path, many_tasks, both_readers, single_file):
+def test_cells_survive_a_round_trip(spark, tmp_path, many_tasks, single_file):
     values = [" pad ", "a,b", '"', "end\\", 'a\n\n"b\nc', "\r\n", "#hash", "電話", " ", "\t"] * 30
     rows = table(spark, "row_id int, v string", *enumerate(values))
     write_csv(rows, tmp_path / "out", single_file)
@@ -59,20 +56,44 @@ def test_a_single_file_is_plain_csv(spark, tmp_path, many_tasks):
     assert lines == [["id", "p"], ['a"b', "0.25"], ["", "0.0"]]
 
 
-def test_blank_short_and_long_lines_are_read_alike(spark, tmp_path, both_readers):
-    (tmp_path / "t.csv").write_bytes(b'a,b\r\n1\r\n\r\n1,2,3\r\n"x\ny",""\r\n5" or 7",last')
-    expected = [(1, "1", None), (2, "1", "2"), (3, "x\ny", None), (4, '5" or 7"', "last")]
+def test_blank_lines_are_skipped_and_short_ones_filled(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'a,b\r\n1\r\n\r\n1,2,\r\n5" or 7",z\r\n"","x\ny"\r\n')
+    expected = [(1, "1", None), (2, "1", "2"), (3, '5" or 7"', "z"), (4, None, "x\ny")]
     assert records(read_csv(spark, tmp_path / "t.csv"), "*") == expected
 
 
-@pytest.mark.parametrize("values", [['5" tall', "b"], ['5" tall', "b", '7" wide']])
-def test_stray_quotes_in_a_large_file_join_no_records(spark, tmp_path, monkeypatch, values):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-    (tmp_path / "t.csv").write_text("\n".join(["v", *values]))
-    assert records(read_csv(spark, tmp_path / "t.csv"), "*") == list(enumerate(values, 1))
+@pytest.mark.parametrize("line_end", ["\n", "\r", "\r\n"])
+def test_records_keep_their_order_across_splits_and_files(spark, tmp_path, line_breaks, line_end):
+    rows = [(f"A{n}", '5" tall' if n % 7 else "b") for n in range(400)]
+    files = [("1", "account.id,v", rows[:300]), ("2", " ACCOUNT_ID,V", rows[300:])]
+    for name, header, some in files:
+        lines = line_end.join([header, *map(",".join, some), ""])
+        (tmp_path / f"{name}.csv").write_bytes(lines.encode())
+    read = read_csv(spark, tmp_path, line_breaks=line_breaks)
+    assert records(read, "*") == [(at, *row) for at, row in enumerate(rows, start=1)]
 
 
-def test_a_byte_order_mark_and_an_unnamed_column_are_tolerated(spark, tmp_path, both_readers):
+def test_stray_quotes_around_a_cell_with_a_line_break_tear_no_record(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('a,b,c\n5" x,"l1\nl2",7" y\n1,2,3\n')
+    expected = [(1, '5" x', "l1\nl2", '7" y'), (2, "1", "2", "3")]
+    assert records(read_csv(spark, tmp_path / "t.csv"), "*") == expected
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ('a,b\n1,"cut off\n2,y\n3,z\n', "t.csv has a quote that is never closed"),
+        ('a,b\n1,"cut off\n2,"y"\n3,z\n', "t.csv has a quote"),
+        ("a,b\n1,x\n2,y,,surplus\n", "record 2 of .*t.csv has too many fields"),
+    ],
+)
+def test_malformed_records_are_reported(spark, tmp_path, line_breaks, content, complaint):
+    (tmp_path / "t.csv").write_text(content)
+    with pytest.raises(InputError, match=complaint):
+        read_csv(spark, tmp_path / "t.csv", line_breaks=line_breaks)
+
+
+def test_a_byte_order_mark_and_an_unnamed_column_are_tolerated(spark, tmp_path):
     (tmp_path / "train.csv").write_text("\ufeffaccount.id,,label\nA1,0,1.0\nA2,1,NA\n")
     labels = SourceFolder(spark, tmp_path)["train_labels"]
     assert rows_of(labels) == [(1, "A1", 1), (2, "A2", None)]
@@ -94,10 +115,10 @@ def test_unusable_sources_are_named(spark, tmp_path, content, complaint):
         SourceFolder(spark, tmp_path)["train_labels"]
 
 
-def test_files_of_one_source_must_share_their_header(spark, tmp_path, both_readers):
+def test_files_of_one_source_must_share_their_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform|different headers"):
+    with pytest.raises(InputError, match="different headers"):
         read_csv(spark, tmp_path)
 
 
