@@ -14,26 +14,27 @@ from encore.operators.keyed import dedup_by_key
 from encore.operators.partitioning import per_key
 from encore.operators.summaries import Summary, merge_tallies
 from encore.session import for_each
+from encore.storage.keyed_table import KeyedTable
 from encore.storage.locations import Location
 from encore.storage.scratch import materialize
-from encore.storage.store import WHOLE, StoredTable
+from encore.storage.store import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
 
-_DELIVERY = "delivery-"
-
 
 class RunningProfile:
     """A stored table of exact per-account statistics that deliveries of rows are merged into.
 
     `tally` reduces rows to additive counts `n`, and `finish` turns an account's counts into its
-    profile. A delivery's tallies are stored first. Then only the accounts it touches are finished
-    again, from stored tallies, and upserted; earlier deliveries are never read again.
+    profile. A delivery's tallies are stored first. Then the stored tallies of just the accounts it
+    touches are looked up, finished again and upserted. See `KeyedTable` for `buckets`.
     """
 
-    def __init__(self, folder: Location, tally: Step, finish: Step) -> None:
-        self._tallies = StoredTable(folder / "tallies")
-        self._profiles = StoredTable(folder / "profiles", key=ACCOUNT)
+    def __init__(
+        self, folder: Location, tally: Step, finish: Step, buckets: int | None = None
+    ) -> None:
+        self._tallies = KeyedTable(folder / "tallies", ACCOUNT, merge_tallies, buckets)
+        self._profiles = KeyedTable(folder / "profiles", ACCOUNT, buckets=buckets)
         self._tally = tally
         self._finish = finish
 
@@ -44,29 +45,28 @@ class RunningProfile:
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         """Merge a delivery. Its name identifies it: under a known name it counts only once."""
-        part = _DELIVERY + delivery
-        tallied = self._tallies.written_parts()
-        if part not in tallied:
-            self._tallies.write(per_key(rows, ACCOUNT, self._tally), part)
-        # This also completes a delivery whose merge was stopped after its tallies were stored.
-        for pending in sorted({part, *tallied} - {WHOLE} - self._profiles.written_parts()):
-            self._profiles.write(self._profiles_touched_by(pending), pending)
-        self._tallies.compact(merge_tallies)
+        self._catch_up()
+        if not self._tallies.has(delivery):
+            self._tallies.write(per_key(rows, ACCOUNT, self._tally), delivery)
+            self._catch_up()
+        self._tallies.compact()
         self._profiles.compact()
 
-    def _profiles_touched_by(self, part: str) -> DataFrame:
-        if list(self._tallies.current()) == [part]:
-            return per_key(self._tallies.read(), ACCOUNT, self._finish)
-        touched = self._tallies.read_part(part).select(ACCOUNT).distinct()
-
-        def finish(tallies: DataFrame) -> DataFrame:
-            return self._finish(merge_tallies(tallies.join(touched, ACCOUNT, "left_semi")))
+    def _catch_up(self) -> None:
+        """Finish the delivery that was tallied last, also if an earlier run stopped at it."""
+        tallied, finished = self._tallies.last_part, self.last_delivery
+        if tallied == finished:
+            return
+        tallies = self._tallies.last_written()
+        if finished is not None:
+            tallies = self._tallies.read(keys=tallies, merged=False)
+        profiles = per_key(tallies, ACCOUNT, lambda rows: self._finish(merge_tallies(rows)))
+        self._profiles.write(profiles, tallied)
 
-        return per_key(self._tallies.read(), ACCOUNT, finish)
-
-    def deliveries(self) -> set[str]:
-        """The names of the deliveries that are fully merged."""
-        return {part.removeprefix(_DELIVERY) for part in self._profiles.written_parts() - {WHOLE}}
+    @property
+    def last_delivery(self) -> str | None:
+        """The name of the last delivery that is fully merged."""
+        return self._profiles.last_part
 
     def read(self) -> DataFrame:
         """The profiles as of the last finished merge."""
@@ -83,7 +83,8 @@ class SeasonalTicketProfiles:
     @property
     def cutoff(self) -> int | None:
         """The first season that the profiles leave out; each delivery is named after its own."""
-        return max(map(int, self._profiles.deliveries()), default=None)
+        last = self._profiles.last_delivery
+        return None if last is None else int(last)
 
     def start(self, tickets: DataFrame, cutoff: int) -> None:
         """Store the profiles of all seasons before `cutoff`, unless the folder has profiles."""
@@ -127,7 +128,7 @@ class AccountBook:
     """
 
     def __init__(self, folder: Location) -> None:
-        self._table = StoredTable(folder, key=ACCOUNT)
+        self._table = KeyedTable(folder, ACCOUNT)
 
     @staticmethod
     def _condensed(accounts: DataFrame) -> DataFrame:
@@ -135,7 +136,8 @@ class AccountBook:
 
     def open_with(self, accounts: DataFrame) -> None:
         """Start the book afresh from cleaned account records."""
-        self._table.write(self._condensed(accounts).withColumn("outcome", F.lit("kept")))
+        opening = self._condensed(accounts).withColumn("outcome", F.lit("kept"))
+        self._table.write(opening, afresh=True)
 
     def merge(self, accounts: DataFrame) -> None:
         """Add new accounts and fill gaps in known ones. Only rows that change are written."""
@@ -144,7 +146,7 @@ class AccountBook:
         fills_a_gap = " OR ".join(f"isnull(old.{name}) AND isnotnull(new.{name})" for name in cells)
         changes = (
             offered.alias("new")
-            .join(self.read().alias("old"), ACCOUNT, "left")
+            .join(self._table.read(keys=accounts).alias("old"), ACCOUNT, "left")
             .where(f"old.outcome IS NULL OR {fills_a_gap}")
             .selectExpr(
                 ACCOUNT,
@@ -152,7 +154,7 @@ class AccountBook:
                 "IF(old.outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
             )
         )
-        self._table.add(changes)
+        self._table.write(changes)
         self._table.compact()
 
     def read(self) -> DataFrame:

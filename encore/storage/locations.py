@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -65,17 +67,31 @@ class Location:
     def create_text(self, content: str) -> None:
         self.create_bytes(content.encode())
 
-    def create_bytes(self, content: bytes) -> None:
-        """Create this file. It appears whole or not at all."""
-        draft = self.hadoop_path.suffix(".draft")
-        stream = self.file_system.create(draft, False)
+    def _draft(self, content: bytes):
+        """A new hidden file with this content, beside this location."""
+        draft = Location(self.spark, posixpath.join(posixpath.dirname(self.path), f"_{uuid4()}"))
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self.file_system.rename(draft, self.hadoop_path):
+        return draft.hadoop_path
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create this file. It appears whole or not at all."""
+        if not self.file_system.rename(self._draft(content), self.hadoop_path):
             raise OSError(f"could not create {self}")
 
+    def replace_text(self, content: str) -> None:
+        """Set the content of a small pointer file, by a rename that overwrites it."""
+        jvm, files = self.spark._jvm, self.file_system
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(files.getUri(), files.getConf())
+        context.rename(self._draft(content.encode()), self.hadoop_path, overwrite)
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when Spark exits."""
         if self.exists():

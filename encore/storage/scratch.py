@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -19,6 +19,8 @@ from encore.storage.locations import Location, PathLike
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Stored = Callable[[DataFrame], DataFrame]
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,7 +52,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope(spark: SparkSession) -> Iterator[Stored]:
     """Give a job a new scratch folder of its own, and remove that folder when the job ends.
 
     Yields a function that stores a result outside the scope, where it stays readable.
@@ -83,10 +85,17 @@ def output_folder(spark: SparkSession, path: PathLike | None) -> Location:
     return scratch_folder(spark) if path is None else Location(spark, path)
 
 
-def use_reliable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that MLlib can cut the lineage of long fits on shared storage."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark).path)
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Stored]:
+    """For iterations: yields a function that stores rows and removes the table it stored before."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                folder = latest.enter_context(scratch_folder(spark).as_temporary_folder())
+                return _stored(rows, folder / "rows")
+
+        yield store
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """Results that stay readable when a job stops halfway, and writes that are safe to repeat.
 
-Every write goes to a new numbered folder and counts only once a marker file closes it:
-
-    profiles/00000001-whole/      part-*.parquet, _COMMIT
-    profiles/00000002-march/      part-*.parquet, _COMMIT
-    profiles/00000003-april/      part-*.parquet            (stopped, so ignored)
-
-The name after the number says which part of the content the commit holds. A commit replaces
-earlier ones of the same part, and a `whole` commit replaces everything before it. Nothing is
-changed in place or deleted. A store has one writing job at a time.
+Every write goes to a new numbered folder, and counts only once a pointer file names that folder:
+
+    scores/CURRENT               "00000001-whole"
+    scores/parts/march           "00000002-march"
+    scores/00000001-whole/       part-*.parquet, _COMMIT
+    scores/00000002-march/       part-*.parquet, _COMMIT
+    scores/00000003-april/       part-*.parquet            (stopped, so ignored)
+
+The name after the number says which part of the content the commit holds, and `_COMMIT` is a JSON
+note about it. A commit replaces earlier ones of the same part, and a `whole` commit replaces
+everything before it. Pointers have fixed paths, so a write costs the same after any number of
+commits, and any program can follow them. No data is changed in place or deleted. A store has one
+writing job at a time.
 """
 
 from __future__ import annotations
@@ -16,22 +20,33 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from encore.errors import InputError
 from encore.storage.locations import Location
 
 WHOLE = "whole"
+POINTER = "CURRENT"
 MARKER = "_COMMIT"
-MAX_PARTS = 16
 
-_PART_NAME = r"[A-Za-z0-9._-]+"
-_COMMIT_NAME = re.compile(rf"(?P<number>[0-9]{{8}})-(?P<part>{_PART_NAME})")
+_PART_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]*"
+_numbering = Lock()
+
+
+def checked_part(part: str) -> str:
+    """The name, if it is safe to use as a file name."""
+    if not re.fullmatch(_PART_NAME, part):
+        raise InputError(f"{part!r} may only have letters, digits and, after one, '.', '_' and '-'")
+    return part
+
+
+def _content(file: Location) -> str:
+    return file.read_text() if file.exists() else ""
 
 
 class Store:
@@ -40,36 +55,35 @@ class Store:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
-    def _started(self) -> list[re.Match]:
-        return [match for name in self.folder.names() if (match := _COMMIT_NAME.fullmatch(name))]
+    def _pointer(self, part: str) -> Location:
+        return self.folder / (POINTER if part == WHOLE else f"parts/{checked_part(part)}")
+
+    def _commit_of(self, part: str) -> str:
+        """The name of the commit that holds the part now; empty if there is none."""
+        name = _content(self._pointer(part))
+        return name if part == WHOLE or name > _content(self._pointer(WHOLE)) else ""
 
-    def current(self, only: str | None = None) -> dict[str, Location]:
-        """The commit folder that holds each part now, oldest first.
+    def has(self, part: str = WHOLE) -> bool:
+        return bool(self._commit_of(part))
 
-        With `only`, just that part and the whole are looked up, however many commits there are.
-        """
-        parts: dict[str, Location] = {}
-        for commit in reversed(self._started()):
-            part, folder = commit["part"], self.folder / commit.string
-            is_wanted = only is None or part in (only, WHOLE)
-            if is_wanted and part not in parts and (folder / MARKER).exists():
-                parts[part] = folder
-                if part == WHOLE:
-                    break
-        return dict(reversed(parts.items()))
+    def current(self) -> dict[str, Location]:
+        """The commit folder that holds each part now, oldest first."""
+        parts = [name for name in (self.folder / "parts").names() if re.fullmatch(_PART_NAME, name)]
+        commits = {part: _content(self._pointer(part)) for part in (WHOLE, *parts)}
+        in_force = (part for part, name in commits.items() if name and name >= commits[WHOLE])
+        return {part: self.folder / commits[part] for part in sorted(in_force, key=commits.get)}
 
     def superseded(self) -> list[Location]:
         """Replaced and unfinished commit folders, which the owner may remove between runs."""
         in_use = {folder.path for folder in self.current().values()}
-        folders = (self.folder / commit.string for commit in self._started())
-        return [folder for folder in folders if folder.path not in in_use]
+        commits = (self.folder / name for name in self.folder.names() if re.match(r"\d{8}-", name))
+        return [folder for folder in commits if folder.path not in in_use]
 
     def location(self, part: str = WHOLE) -> Location:
         """The commit folder that holds one part now."""
-        parts = self.current(part)
-        if part not in parts:
+        if not (name := self._commit_of(part)):
             raise InputError(f"{self.folder} holds no finished {part!r}")
-        return parts[part]
+        return self.folder / name
 
     def note(self, part: str = WHOLE) -> Any:
         return json.loads((self.location(part) / MARKER).read_text())
@@ -77,41 +91,28 @@ class Store:
     def commit(
         self, note: Any, part: str = WHOLE, write: Callable[[str], None] | None = None
     ) -> Location:
-        """Let `write` fill a new folder, then close it with the note."""
-        if not re.fullmatch(_PART_NAME, part):
-            raise InputError(f"{part!r} may only have letters, digits, '.', '_' and '-'")
-        number = 1 + max((int(commit["number"]) for commit in self._started()), default=0)
-        folder = self.folder / f"{number:08d}-{part}"
+        """Let `write` fill a new folder, close it with the note, and point to it."""
+        pointer, counter = self._pointer(part), self.folder / "_STARTED"
+        with _numbering:
+            number = 1 + int(_content(counter) or 0)
+            counter.replace_text(str(number))
+        name = f"{number:08d}-{part}"
         if write:
-            write(folder.path)
-        (folder / MARKER).create_text(json.dumps(note))
-        return folder
+            write((self.folder / name).path)
+        (self.folder / name / MARKER).create_text(json.dumps(note))
+        pointer.replace_text(name)
+        return self.folder / name
 
 
 class StoredTable(Store):
-    """A Parquet table kept as commits.
-
-    Without a key, the table is the union of its parts. With a key, writing a part is an upsert:
-    its rows, one per key, replace older rows of the same key.
-    """
-
-    def __init__(self, folder: Location, key: str | None = None) -> None:
-        super().__init__(folder)
-        self.key = key
-
-    def written_parts(self, only: str | None = None) -> set[str]:
-        """The names of the `current` parts, and of those that were compacted into the whole."""
-        parts = set(self.current(only))
-        return parts.union(self.note().get("compacted", ())) if WHOLE in parts else parts
+    """A Parquet table kept as commits. It is the union of its parts."""
 
-    def write(
-        self, rows: DataFrame, part: str = WHOLE, partition_by: Sequence[str] = (), **note: Any
-    ) -> None:
+    def write(self, rows: DataFrame, part: str = WHOLE, partition_by: Sequence[str] = ()) -> None:
         """Replace one part, or by default the whole table, with these rows."""
         if partition_by and part != WHOLE:
             raise ValueError("only a whole table can be partitioned by columns")
         writer = rows.write.partitionBy(*partition_by)
-        self.commit({"schema": rows.schema.jsonValue(), **note}, part, writer.parquet)
+        self.commit({"schema": rows.schema.jsonValue()}, part, writer.parquet)
 
     def add(self, rows: DataFrame) -> None:
         """Add a part that needs no name because it is never replaced."""
@@ -119,7 +120,7 @@ class StoredTable(Store):
 
     def write_once(self, rows: DataFrame, part: str) -> None:
         """Add a part unless the table already holds it."""
-        if part not in self.written_parts(part):
+        if not self.has(part):
             self.write(rows, part)
 
     def read(self) -> DataFrame:
@@ -127,28 +128,5 @@ class StoredTable(Store):
         folders = list(self.current().values())
         if not folders:
             raise InputError(f"{self.folder} holds no finished table")
-        if self.key is None or len(folders) == 1:
-            return self._scan(folders)
-        # Paths sort by commit number. The oldest commit is the large one, and is not sorted.
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_file"))
-        changes = self._scan(folders[1:])
-        latest = (
-            changes.withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-        )
-        unchanged = self._scan(folders[:1]).join(changes, self.key, "left_anti")
-        return unchanged.select(changes.columns).union(latest.select(changes.columns))
-
-    def read_part(self, part: str) -> DataFrame:
-        return self._scan([self.location(part)])
-
-    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once reading takes more than `MAX_PARTS` commits, rewrite the table as one."""
-        if len(self.current()) > MAX_PARTS:
-            rows = condense(self.read()) if condense else self.read()
-            self.write(rows, compacted=sorted(self.written_parts()))
-
-    def _scan(self, folders: Sequence[Location]) -> DataFrame:
         schema = StructType.fromJson(json.loads((folders[-1] / MARKER).read_text())["schema"])
         return self.folder.spark.read.schema(schema).parquet(*map(str, folders))

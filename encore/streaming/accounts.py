@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.features.addresses import PostalDirectory
 from encore.features.records import ACCOUNT, clean_accounts, first_account_rows
+from encore.storage.keyed_table import KeyedTable
 from encore.storage.locations import Location
 from encore.storage.store import StoredTable
 from encore.streaming.sinks import AVAILABLE_NOW, Trigger, each_batch
@@ -36,7 +37,7 @@ class FirstRecordStream:
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
-        self._table = StoredTable(folder / "accounts", key=ACCOUNT)
+        self._table = KeyedTable(folder / "accounts", ACCOUNT)
 
     def start(self, raw_accounts: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         first_rows = first_account_rows(clean_accounts(raw_accounts))

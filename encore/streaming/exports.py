@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.plans.loading import ExportArchive
 from encore.session import concurrently
 from encore.sources import exports
+from encore.storage.keyed_table import KeyedTable
 from encore.storage.locations import Location
-from encore.storage.store import StoredTable
 from encore.streaming.sinks import AVAILABLE_NOW, Trigger, each_batch
 
 
@@ -37,19 +37,19 @@ class ExportStream:
     def __init__(self, folder: Location) -> None:
         self._folder = folder
         self.archive = ExportArchive(folder)
-        self._layouts = StoredTable(folder / "layouts")
-        self._tallies = StoredTable(folder / "tallies")
+        self._layouts = KeyedTable(folder / "layouts", "file_name")
+        self._tallies = KeyedTable(folder / "tallies", "file_name", _added_up)
 
     def start(self, lines: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
         return each_batch(lines, self._folder, trigger, self._load)
 
     def _load(self, lines: DataFrame, batch: str) -> None:
         headers = exports.file_headers(lines)
-        if self._layouts.current():
-            headers = headers.join(self._layouts.read(), "file_name", "left_anti")
+        if self._layouts.last_part:
+            headers = headers.join(self._layouts.read(keys=lines), "file_name", "left_anti")
         self._layouts.write_once(exports.file_layouts(headers), batch)
 
-        parsed = exports.parse_lines(lines, self._layouts.read()).persist()
+        parsed = exports.parse_lines(lines, self._layouts.read(keys=lines)).persist()
         try:
             concurrently(
                 lines.sparkSession,
@@ -60,8 +60,8 @@ class ExportStream:
         finally:
             parsed.unpersist()
         self._layouts.compact()
-        self._tallies.compact(_added_up)
+        self._tallies.compact()
 
     def read(self) -> DataFrame:
         """Per file so far: accepted and rejected lines, lines without an id, and money given."""
-        return _added_up(self._tallies.read())
+        return self._tallies.read()

@@ -95,6 +95,14 @@ def assert_matches_sql(frame, name, data_dir):
     assert_close(frame.collect(), expected.fetchall())
 
 
+def rows_scanned(frame) -> int:
+    """How many rows the scans deliver while the frame is computed, with adaptive planning off."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(at).metrics().get("numOutputRows") for at in range(scans.size()))
+    return sum(metric.get().value() for metric in metrics if metric.isDefined())
+
+
 def pair_auc(scores, labels):
     """AUC by comparing every positive with every negative."""
     scores, labels = np.asarray(scores, dtype=float), np.asarray(labels)

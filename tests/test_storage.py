@@ -1,5 +1,6 @@
 """Stored tables under repeats and stops, and the choice of scratch folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.storage import store
-from encore.storage.scratch import materialize, shared_folder
+from encore.session import concurrently
+from encore.storage import keyed_table
+from encore.storage.keyed_table import KeyedTable
+from encore.storage.locations import Location
+from encore.storage.scratch import materialize, rolling_table, scratch_scope, shared_folder
 from encore.storage.store import StoredTable
 from tests.support import rows_of, table
 
@@ -28,18 +32,61 @@ def test_a_part_replaces_only_itself_and_a_whole_write_everything(spark, folder)
     assert rows_of(stored.read()) == []
 
 
-def test_a_keyed_table_keeps_the_latest_row_through_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 2)
-    stored = StoredTable(folder, key="key")
+@pytest.mark.parametrize("filter_keys", [1, 100])
+def test_a_keyed_table_keeps_the_latest_rows(spark, folder, monkeypatch, filter_keys):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    monkeypatch.setattr(keyed_table, "MAX_FILTER_KEYS", filter_keys)
+    stored = KeyedTable(folder, "key")
     stored.write(pairs(spark, a=1, b=1, c=1), "z")
     stored.write(pairs(spark, a=2, b=2), "y")
     stored.write(pairs(spark, a=3, d=3), "x")
+    stored.write(pairs(spark))
     expected = [("a", 3), ("b", 2), ("c", 1), ("d", 3)]
     assert rows_of(stored.read()) == expected
     stored.compact()
     stored.write_once(pairs(spark, a=9), "y")
-    assert list(stored.current()) == ["whole"]
     assert rows_of(stored.read()) == expected
+    assert rows_of(stored.read(keys=pairs(spark, a=0, b=0, absent=0))) == expected[:2]
+
+
+def test_compaction_rewrites_only_what_changed(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    stored = KeyedTable(folder, "key", buckets=4)
+    stored.write(spark.range(40_000).selectExpr("md5(string(id)) AS key", "int(id) AS v"))
+    opening = set(stored.read().inputFiles())
+    for value in (1, 2):
+        stored.write(pairs(spark, a=value))
+    stored.compact()
+    files = set(stored.read().inputFiles())
+    (rewritten,) = files - opening
+    assert opening < files and rows_of(spark.read.parquet(rewritten), "key", "v") == [("a", 2)]
+    assert not any(old.path in file for old in stored.superseded() for file in files)
+
+
+@pytest.mark.parametrize("kind", [StoredTable, partial(KeyedTable, key="key")])
+def test_a_write_costs_the_same_after_any_number_of_commits(spark, folder, monkeypatch, kind):
+    stored, calls = kind(folder), []
+
+    def counted(name, method):
+        def call(*arguments):
+            result = method(*arguments)
+            calls.append((name, len(result) if name == "names" else 1))
+            return result
+
+        return call
+
+    def cost(part):
+        calls.clear()
+        stored.write_once(pairs(spark, a=1), part)
+        return list(calls)
+
+    for name in ("exists", "names", "size", "read_text", "create_text", "replace_text"):
+        monkeypatch.setattr(Location, name, counted(name, getattr(Location, name)))
+    early = [cost(f"batch-{n}") for n in range(3)][-1]
+    for parent in [Path(folder), *(path for path in Path(folder).iterdir() if path.is_dir())]:
+        for n in range(10, 5000):
+            (parent / f"{n:08}-batch-{n}").touch()
+    assert cost("batch-5000") == early
 
 
 def test_a_failed_write_leaves_the_last_table_readable(spark, folder):
@@ -75,6 +122,19 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark) as keep, rolling_table(spark) as store:
+        (own,) = concurrently(spark, lambda: materialize(earlier))
+        first = store(own)
+        result = keep(store(first))
+        assert exists(own) and not exists(first)
+    assert exists(earlier) and not exists(own) and result.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

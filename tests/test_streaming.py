@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from encore.features.records import Records
 from encore.plans.scoring import Scorer
 from encore.plans.study import Study
-from encore.storage import store
+from encore.storage import keyed_table
 from encore.streaming.accounts import AddressRepairStream, FirstRecordStream
 from encore.streaming.exports import ExportStream
 from encore.streaming.purchases import ProfileStream
@@ -26,7 +26,7 @@ def records(spark, awkward):
 @pytest.fixture
 def feed(spark, records, tmp_path, monkeypatch):
     """Stream a source in three batches, stopping after the second is written but not committed."""
-    monkeypatch.setattr(store, "MAX_PARTS", 1)
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 1)
     inbox, register = str(tmp_path / "inbox"), DataStreamWriter.foreachBatch
 
     def register_and_stop(writer, handle):
@@ -77,7 +77,7 @@ def test_favorites_stay_exact(feed, folder, records, awkward):
 
 def test_each_request_is_answered_once(feed, folder, records, awkward):
     study = Study(records)
-    Scorer(study.baseline, study.features).save(folder / "model")
+    Scorer(study.baseline, study.table).save(folder / "model")
     result = feed(ScoringStream(folder, folder / "model"), "score_requests", LATEST_FIRST)
     assert_matches_sql(result, "ridge_answers", awkward)
 

@@ -1,14 +1,18 @@
 """Stored tables end up as a full rebuild would leave them, despite repeats and stops."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from encore.errors import InputError
+from encore.features import affinity
 from encore.features.purchases import SUBSCRIPTION_SUMMARY
-from encore.features.records import Records, clean_accounts
+from encore.features.records import Records, clean_accounts, clean_subscriptions
 from encore.plans import upkeep
 from encore.plans.loading import store_purchase_history
-from encore.storage import store
-from tests.support import assert_close, assert_matches_sql, raw, rows_of, sql_rows
+from encore.storage import keyed_table
+from tests.support import assert_close, assert_matches_sql, raw, rows_of, rows_scanned, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +21,7 @@ def records(spark, awkward):
 
 
 def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, folder, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 2)
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     cuts = {"early": "row_id < 90", "middle": "row_id BETWEEN 90 AND 999", "late": "row_id > 999"}
     delivery = {name: records.subscriptions.where(cut) for name, cut in cuts.items()}
     profiles = upkeep.RunningProfile.of_history(folder, SUBSCRIPTION_SUMMARY, 2014)
@@ -37,6 +41,31 @@ def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, fo
     assert_matches_sql(profiles.read(), "subscription_statistics", awkward)
 
 
+@pytest.mark.parametrize("kind", ["statistics", "favorites"])
+def test_a_small_delivery_reads_little(spark, records, folder, configure, monkeypatch, kind):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(keyed_table, "ROW_GROUP_BYTES", 4096)
+    if kind == "statistics":
+        profiles = upkeep.RunningProfile.of_history(folder, SUBSCRIPTION_SUMMARY, 2014)
+    else:
+        tally = partial(affinity.exposure_tallies, played=affinity.programme(records.concerts))
+        profiles = upkeep.RunningProfile(folder, tally, affinity.pick_favorites)
+    purchase = clean_subscriptions(raw(spark, "subscriptions", [{"season": "2012"}]))
+    everyone = purchase.withColumn("account_id", F.expr("explode(sequence(1, 60000))"))
+    everyone = everyone.withColumn("account_id", F.col("account_id").cast("string"))
+    profiles.apply(everyone, "opening")
+
+    finish, scanned = profiles._finish, []
+
+    def measured(tallies):
+        scanned.append(rows_scanned(tallies))
+        return finish(tallies)
+
+    monkeypatch.setattr(profiles, "_finish", measured)
+    profiles.apply(everyone.where("account_id % 4000 = 0"), "small")
+    assert 0 < sum(scanned) < profiles._tallies.read(merged=False).count() / 10
+
+
 def test_seasons_roll_over_once_and_in_order(records, awkward, folder):
     profiles = upkeep.SeasonalTicketProfiles(folder)
     profiles.start(records.tickets, cutoff=2012)
