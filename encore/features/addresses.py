@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -118,6 +119,22 @@ def active_indicators(levels: DataFrame) -> DataFrame:
     return levels.selectExpr("*", f"explode({both}) AS indicator").drop(*LEVELS)
 
 
+def with_indicators(levels: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Add a 0/1 column for each of the names that is an indicator, and say which column.
+
+    Indicators are free text and may differ only in case, so the columns are numbered instead.
+    """
+    active = active_indicators(levels.select(*LEVELS)).where(F.col("indicator").isin(list(names)))
+    found = sorted(row.indicator for row in active.distinct().collect())
+    columns = {name: f"indicator_{at}" for at, name in enumerate(found)}
+
+    def flag(name: str) -> Column:
+        kind, _, level = name.partition("_")
+        return (F.col(f"{kind}_level") == level).cast("int")
+
+    return levels.select("*", *(flag(name).alias(columns[name]) for name in found)), columns
+
+
 def number_indicators(active: DataFrame) -> DataFrame:
     """The distinct indicators with an `indicator_no` from 0: ZIPs first, then cities."""
     order = [F.col("indicator").startswith("city_"), "indicator"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, history_before
-from encore.operators.partitioning import per_key
+from encore.operators.partitioning import HeavyKeys, per_key
 from encore.operators.summaries import merge_tallies
 
 FAVORITES = ("musician_mode", "location_mode")
@@ -67,7 +67,10 @@ def pick_favorites(tallies: DataFrame) -> DataFrame:
 
 
 def favorites(
-    subscriptions: DataFrame, concerts: DataFrame, cutoff: int | None = None
+    subscriptions: DataFrame,
+    concerts: DataFrame,
+    cutoff: int | None = None,
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Every subscriber's favorites, over all seasons or only over those before `cutoff`."""
     played = programme(concerts)
@@ -76,7 +79,7 @@ def favorites(
         counted = rows if cutoff is None else history_before(rows, cutoff)
         return pick_favorites(exposure_tallies(counted, played))
 
-    return per_key(subscriptions, ACCOUNT, of)
+    return per_key(subscriptions, ACCOUNT, of, heavy)
 
 
 def past_favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from encore.features.records import ACCOUNT, history_before
 from encore.functions.arithmetic import months_since
 from encore.operators.keyed import union_all
-from encore.operators.partitioning import per_key
+from encore.operators.partitioning import HeavyKeys, per_key
 from encore.operators.summaries import Summary
 
 SUBSCRIPTION_SUMMARY = Summary(
@@ -63,27 +63,47 @@ TICKET_SUMMARY = Summary(
 TEXT_HABITS = ("sub_section_mode", "sub_package_mode", "tkt_marketing_source_mode")
 
 
-def summarize_history(purchases: DataFrame, summary: Summary, cutoff: int) -> DataFrame:
+def summarize_history(
+    purchases: DataFrame, summary: Summary, cutoff: int, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """One row per account that bought for a season before `cutoff`."""
-    return per_key(purchases, ACCOUNT, lambda rows: summary(history_before(rows, cutoff)))
+    return per_key(purchases, ACCOUNT, lambda rows: summary(history_before(rows, cutoff)), heavy)
 
 
-def subscription_profile(
-    subscriptions: DataFrame, cutoff: int, summary: Summary = SUBSCRIPTION_SUMMARY
+def summarize_buyers(
+    purchases: DataFrame, summary: Summary, cutoff: int, heavy: HeavyKeys | None = None
 ) -> DataFrame:
-    """The subscription statistics, followed by recency and their everyday names."""
-    return summarize_history(subscriptions, summary, cutoff).withColumns(
+    """`summarize_history` plus, from the same pass, a row of nulls for every other buyer."""
+    counted = Summary(ACCOUNT, {**summary.statistics, "_history": ("season_year", "count")})
+    inputs = dict.fromkeys(column for column, _ in counted.statistics.values())
+    past_only = {name: F.expr(f"IF(season_year < {cutoff}, {name}, NULL)") for name in inputs}
+    everyone = per_key(purchases, ACCOUNT, lambda rows: counted(rows.withColumns(past_only)), heavy)
+    statistics = [f"IF(_history > 0, {name}, NULL) AS {name}" for name in summary.statistics]
+    return everyone.selectExpr(ACCOUNT, *statistics)
+
+
+def with_recency(statistics: DataFrame, cutoff: int) -> DataFrame:
+    """Subscription statistics, followed by recency and their everyday names."""
+    return statistics.withColumns(
         {
             "sub_last_season": F.col("sub_season_year_max"),
             "sub_months_since_last": months_since(F.col("sub_season_year_max"), cutoff),
-            **{k: F.col(v) for k, v in SUBSCRIPTION_ALIASES.items() if v in summary.statistics},
+            **{k: F.col(v) for k, v in SUBSCRIPTION_ALIASES.items() if v in statistics.columns},
         }
     )
 
 
-def ticket_profile(tickets: DataFrame, cutoff: int, summary: Summary = TICKET_SUMMARY) -> DataFrame:
+def subscription_profile(
+    subscriptions: DataFrame, cutoff: int, heavy: HeavyKeys | None = None
+) -> DataFrame:
+    """The subscription statistics `with_recency`."""
+    statistics = summarize_history(subscriptions, SUBSCRIPTION_SUMMARY, cutoff, heavy)
+    return with_recency(statistics, cutoff)
+
+
+def ticket_profile(tickets: DataFrame, cutoff: int, heavy: HeavyKeys | None = None) -> DataFrame:
     """The single-ticket statistics."""
-    return summarize_history(tickets, summary, cutoff)
+    return summarize_history(tickets, TICKET_SUMMARY, cutoff, heavy)
 
 
 def all_purchases(subscriptions: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from encore.functions import cells
 from encore.functions.arithmetic import finite
 from encore.operators.keyed import dedup_by_key, key_universe
+from encore.operators.partitioning import HeavyKeys, heavy_keys
 from encore.sources.folder import SourceFolder
 from encore.sources.schemas import DONATION_CELLS
 from encore.storage.locations import PathLike
@@ -128,6 +129,10 @@ class Records:
     def open(cls, spark: SparkSession, folder: PathLike) -> Records:
         return cls(spark, SourceFolder(spark, folder))
 
+    def heavy_accounts(self, source: str) -> HeavyKeys:
+        """The accounts with a large share of a source. Only sampled ids are cleaned for this."""
+        return heavy_keys(self.raw[source], cells.text(ACCOUNT))
+
     @cached_property
     def accounts(self) -> DataFrame:
         return clean_accounts(self.raw["accounts"])

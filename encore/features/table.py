@@ -1,9 +1,9 @@
 """The account feature table: one row per known patron.
 
 It is built in two phases. First, one job gathers what each account's own rows say and stores it.
-Every block is reduced to one row per account before it is joined, and all are partitioned by
-account, so the joins meet no hot key. Then the features that place an account among the others
-(major donor flag, tiers, codes and levels) are laid over the stored table.
+Every block is reduced to one row per account before it is joined, so the joins meet no hot key,
+and the blocks themselves say who the patrons are. Then the features that place an account among
+the others (major donor flag, tiers, codes and levels) are laid over the stored table.
 
 An account that a block's source does not know has null in all of that block's columns, 0 as its
 affinity codes and "other" as its address levels.
@@ -12,6 +12,7 @@ affinity codes and "other" as its address levels.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from encore.features import addresses, affinity, geography, purchases
 from encore.features.donors import donor_features, major_donor_threshold
 from encore.features.records import ACCOUNT, Records
-from encore.operators.encoding import collapse_rare, label_encode
-from encore.operators.keyed import assemble
+from encore.operators.encoding import collapse_rare, label_codes, label_encode
 from encore.session import concurrently
 from encore.settings import DEFAULT, Settings
 from encore.sources.schemas import DONATION_CELLS
@@ -29,68 +29,120 @@ from encore.storage.scratch import materialize
 _FIRST_RECORD = ("row_id", *DONATION_CELLS, *geography.AREA_FEATURES)
 
 
+@dataclass(frozen=True)
+class FeatureBasis:
+    """What gives the candidate features their meaning, so that they can be built again to match.
+
+    `codes` is the table of `label_codes` for the favorite performer and hall.
+    """
+
+    target_season: int
+    history_only_affinity: bool
+    major_donor_threshold: float
+    codes: DataFrame
+
+
+@dataclass(frozen=True)
+class FeatureTable:
+    rows: DataFrame
+    basis: FeatureBasis
+
+
 def _own_facts(
-    records: Records, settings: Settings, skipped: Sequence[str], further: Sequence[DataFrame]
+    records: Records,
+    rules: Settings | FeatureBasis,
+    skipped: Sequence[str],
+    further: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    cutoff = settings.target_season
-    affinity_cutoff = cutoff if settings.history_only_affinity else None
-    subscription_summary = purchases.SUBSCRIPTION_SUMMARY.without(skipped)
-    ticket_summary = purchases.TICKET_SUMMARY.without(skipped)
-    universe, subscriptions, tickets, located, favorites = concurrently(
+    cutoff = rules.target_season
+
+    def subscribers() -> DataFrame:
+        rows, heavy = records.subscriptions, records.heavy_accounts("subscriptions")
+        summary = purchases.SUBSCRIPTION_SUMMARY.without(skipped)
+        statistics = purchases.summarize_buyers(rows, summary, cutoff, heavy)
+        profile = purchases.with_recency(statistics, cutoff)
+        affinity_cutoff = cutoff if rules.history_only_affinity else None
+        favorites = affinity.favorites(rows, records.concerts, affinity_cutoff, heavy)
+        return profile.join(favorites.drop("exposures"), ACCOUNT, "left")
+
+    def ticket_buyers() -> DataFrame:
+        rows, heavy = records.tickets, records.heavy_accounts("tickets")
+        summary = purchases.TICKET_SUMMARY.without(skipped)
+        return purchases.summarize_buyers(rows, summary, cutoff, heavy)
+
+    subscriptions, tickets, located = concurrently(
         records.spark,
-        lambda: records.universe,
-        lambda: purchases.subscription_profile(records.subscriptions, cutoff, subscription_summary),
-        lambda: purchases.ticket_profile(records.tickets, cutoff, ticket_summary),
+        subscribers,
+        ticket_buyers,
         lambda: geography.located_accounts(records.accounts, records.zipcodes),
-        lambda: affinity.favorites(records.subscriptions, records.concerts, affinity_cutoff),
     )
-    first_record = located.select(ACCOUNT, *_FIRST_RECORD)
-    blocks = [subscriptions, tickets, first_record, favorites.drop("exposures"), *further]
-    return materialize(assemble(universe, blocks, ACCOUNT))
+    buyers = subscriptions.join(tickets, ACCOUNT, "full")
+    everyone = buyers.join(located.select(ACCOUNT, *_FIRST_RECORD), ACCOUNT, "full")
+    facts = everyone.select(*everyone.drop(*affinity.FAVORITES).columns, *affinity.FAVORITES)
+    for block in further:
+        facts = facts.join(block, ACCOUNT, "left")
+    return materialize(facts)
 
 
-def _facts_and_giving(
+def _fitted_facts(
     records: Records, settings: Settings, skipped: Sequence[str], further: Sequence[DataFrame]
-) -> tuple[DataFrame, dict[str, Column]]:
-    facts, threshold = concurrently(
+) -> tuple[DataFrame, float]:
+    return concurrently(
         records.spark,
         lambda: _own_facts(records, settings, skipped, further),
         lambda: major_donor_threshold(records.accounts, settings.major_donor_quantile),
     )
-    return facts, donor_features(threshold)
 
 
-def _replace_first_record(facts: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """Put features where the first record's cells stood; null for an account without a record."""
-    start = facts.columns.index("row_id")
+def _basis(facts: DataFrame, settings: Settings, threshold: float) -> FeatureBasis:
+    codes = label_codes(facts, affinity.FAVORITES)
+    return FeatureBasis(settings.target_season, settings.history_only_affinity, threshold, codes)
+
+
+def _finished(facts: DataFrame, basis: FeatureBasis, area: Mapping[str, Column]) -> DataFrame:
+    """Add the codes, and put features where the first record's cells stood; null without one."""
+    coded = label_encode(facts, affinity.FAVORITES, basis.codes)
+    features = {**donor_features(basis.major_donor_threshold), **area}
+    start = coded.columns.index("row_id")
     derived = [F.when(F.isnotnull("row_id"), value).alias(name) for name, value in features.items()]
-    before, after = facts.columns[:start], facts.columns[start + len(_FIRST_RECORD) :]
-    return facts.select(*before, *derived, *after)
+    before, after = coded.columns[:start], coded.columns[start + len(_FIRST_RECORD) :]
+    return coded.select(*before, *derived, *after)
 
 
 def candidate_features(
     records: Records, settings: Settings = DEFAULT, further_blocks: Sequence[DataFrame] = ()
-) -> DataFrame:
+) -> FeatureTable:
     """The 44 numeric features that models choose from, and the names behind the affinity codes.
 
     This skips the text modes, tier flags and address levels of `account_features`, and with them
     every global sort of the accounts. `further_blocks` are joined in the first phase.
     """
-    facts, giving = _facts_and_giving(records, settings, purchases.TEXT_HABITS, further_blocks)
-    coded = label_encode(facts, affinity.FAVORITES)
-    return _replace_first_record(coded, giving | geography.area_features())
+    facts, threshold = _fitted_facts(records, settings, purchases.TEXT_HABITS, further_blocks)
+    basis = _basis(facts, settings, threshold)
+    return FeatureTable(_finished(facts, basis, geography.area_features()), basis)
 
 
-def account_features(records: Records, settings: Settings = DEFAULT) -> DataFrame:
-    """All features: subscriptions, tickets, giving, area and tiers, affinity and address levels."""
-    usual = addresses.canonical_address(records.accounts, records.zipcodes)
-    address_block = usual.toDF(ACCOUNT, *addresses.LEVELS)
-    facts, giving = _facts_and_giving(records, settings, (), [address_block])
+def matching_features(records: Records, basis: FeatureBasis) -> DataFrame:
+    """The candidate features of other records, on an earlier basis.
+
+    Nothing is fitted, so no account's features depend on another account's rows.
+    """
+    facts = _own_facts(records, basis, purchases.TEXT_HABITS)
+    return _finished(facts, basis, geography.area_features())
 
-    def encoded() -> DataFrame:
-        levelled = collapse_rare(facts, addresses.LEVELS, settings.min_level_accounts)
-        return label_encode(levelled, affinity.FAVORITES)
 
-    table, tiers = concurrently(records.spark, encoded, lambda: geography.tiers(facts))
-    tiered = table.withColumns(tiers)
-    return _replace_first_record(tiered, giving | geography.geo_features()).drop(*tiers)
+def account_features(
+    records: Records, settings: Settings = DEFAULT, further_blocks: Sequence[DataFrame] = ()
+) -> FeatureTable:
+    """All features: subscriptions, tickets, giving, area and tiers, affinity and address levels."""
+    usual = addresses.canonical_address(records.accounts, records.zipcodes)
+    blocks = [usual.toDF(ACCOUNT, *addresses.LEVELS), *further_blocks]
+    facts, threshold = _fitted_facts(records, settings, (), blocks)
+    basis, levelled, tiers = concurrently(
+        records.spark,
+        lambda: _basis(facts, settings, threshold),
+        lambda: collapse_rare(facts, addresses.LEVELS, settings.min_level_accounts),
+        lambda: geography.tiers(facts),
+    )
+    rows = _finished(levelled.withColumns(tiers), basis, geography.geo_features())
+    return FeatureTable(rows.drop(*tiers), basis)

@@ -1,8 +1,7 @@
 """Turning text columns into levels, codes and indicators.
 
 Vocabularies stay tables, so they may have any size. They are stored before they are joined back:
-Spark then broadcasts those it measures to be small, and otherwise shuffles and splits the
-partitions of very common values.
+those that measure small are broadcast, and otherwise the rows of very common values stay in place.
 """
 
 from __future__ import annotations
@@ -12,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.literals import constant
 from encore.operators.ordering import ordinal_rank
-from encore.session import for_each
+from encore.operators.partitioning import look_up
 from encore.storage.scratch import materialize
 
 OTHER = "other"
@@ -38,22 +38,33 @@ def collapse_rare(rows: DataFrame, columns: Sequence[str], min_count: int) -> Da
         frequent = levels.where(F.col("field") == name).select(
             F.col("level").alias(name), F.lit(True).alias("_frequent")
         )
+        marked = look_up(collapsed, frequent, name, "left")
         level = F.when(F.col("_frequent"), F.col(name)).otherwise(OTHER)
-        collapsed = collapsed.join(frequent, name, "left").withColumn(name, level).drop("_frequent")
+        collapsed = marked.withColumn(name, level).drop("_frequent")
     return collapsed.select(rows.columns)
 
 
-def label_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_enc`: the value's place, from 1, among the sorted distinct ones; 0 for null."""
+def label_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column (`field`) and value (`level`) with a `code`: its place, from 1, in sorted order.
 
-    def vocabulary(name: str) -> DataFrame:
-        return ordinal_rank(rows.select(name).dropna().distinct(), [name], f"{name}_enc")
+    All columns are ranked in one pass.
+    """
+    ranked = ordinal_rank(frequent_levels(rows, columns).drop("n"), ["field", "level"])
+    first_ranks = dict(ranked.groupBy("field").min("rank").collect())
+    code = F.col("rank") - constant(first_ranks, "map<string, bigint>")[F.col("field")] + 1
+    return ranked.select("field", "level", code.cast("int").alias("code"))
 
-    encoded = rows
-    for name, numbered in for_each(rows.sparkSession, columns, vocabulary).items():
-        encoded = encoded.join(numbered, name, "left")
-    codes = [f"int(coalesce({name}_enc, 0)) AS {name}_enc" for name in columns]
-    return encoded.selectExpr(*rows.columns, *codes)
+
+def label_encode(
+    rows: DataFrame, columns: Sequence[str], codes: DataFrame | None = None
+) -> DataFrame:
+    """Add `<column>_enc` from `codes`, by default the rows' own; 0 for a value without a code."""
+    codes, encoded = label_codes(rows, columns) if codes is None else codes, rows
+    for name in columns:
+        own = codes.where(F.col("field") == name).select("level", "code")
+        encoded = encoded.join(own.toDF(name, f"{name}_enc"), name, "left")
+    filled = [f"coalesce({name}_enc, 0) AS {name}_enc" for name in columns]
+    return encoded.selectExpr(*rows.columns, *filled)
 
 
 def one_hot(value: Column, levels: Sequence[str], prefix: str) -> dict[str, Column]:

@@ -8,6 +8,7 @@ from encore.features import addresses, geography
 from encore.features.geography import INCOME
 from encore.features.records import ACCOUNT, Records
 from encore.operators.encoding import frequent_levels
+from encore.operators.partitioning import look_up
 from encore.settings import DEFAULT
 from encore.storage.scratch import materialize, output_folder
 from encore.storage.store import StoredTable
@@ -104,4 +105,4 @@ def address_indicators(
     active = addresses.active_indicators(collapsed_addresses(spark, data_dir))
     numbers = StoredTable(output_folder(spark, output_dir))
     numbers.write(addresses.number_indicators(active))
-    return active.join(numbers.read(), "indicator").select(ACCOUNT, "indicator", "indicator_no")
+    return look_up(active, numbers.read(), "indicator").select(ACCOUNT, "indicator", "indicator_no")

@@ -17,18 +17,21 @@ from encore.storage.scratch import materialize
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature table, with one row for every known patron."""
-    return table.account_features(Records.open(spark, data_dir))
+    return table.account_features(Records.open(spark, data_dir)).rows
 
 
 def subscription_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's subscriptions before the target season: recency, frequency and habits."""
-    subscriptions = Records.open(spark, data_dir).subscriptions
-    return purchases.subscription_profile(subscriptions, DEFAULT.target_season)
+    records = Records.open(spark, data_dir)
+    heavy = records.heavy_accounts("subscriptions")
+    return purchases.subscription_profile(records.subscriptions, DEFAULT.target_season, heavy)
 
 
 def ticket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's single-ticket purchases before the target season."""
-    return purchases.ticket_profile(Records.open(spark, data_dir).tickets, DEFAULT.target_season)
+    records = Records.open(spark, data_dir)
+    heavy = records.heavy_accounts("tickets")
+    return purchases.ticket_profile(records.tickets, DEFAULT.target_season, heavy)
 
 
 def text_feature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

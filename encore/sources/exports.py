@@ -1,7 +1,8 @@
 """Account export files: raw Latin-1 lines whose headers differ from file to file.
 
 The input has one row per line: `row_id`, `file_name` and the bytes in `raw_line`. Lines are
-parsed where they lie. Only one header per file is shuffled, so one huge file is no hot spot.
+parsed where they lie, as long as the files' layouts are few enough to broadcast. Beyond that, the
+lines of large files still stay in place, so one huge file is no hot spot.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import cells
 from encore.functions.csv_lines import split_fields, unquoted
+from encore.operators.partitioning import look_up
 from encore.sources.schemas import DONATION_CELLS, LATIN_1, SOURCES
 from encore.storage.scratch import materialize
 
@@ -87,8 +89,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         for name in ACCOUNT_CELLS
     ]
     return (
-        _non_empty(lines)
-        .join(layouts, "file_name")
+        look_up(_non_empty(lines), layouts, "file_name")
         .where("row_id != header_row_id")
         .withColumn("fields", _fields())
         .withColumn("status", status)
@@ -100,7 +101,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def parse_files(lines: DataFrame) -> DataFrame:
-    """`parse_lines` for whole files. Stored layouts are broadcast if their size allows."""
+    """`parse_lines` for whole files."""
     return parse_lines(lines, materialize(file_layouts(file_headers(lines))))
 
 

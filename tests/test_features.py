@@ -110,7 +110,7 @@ def test_early_sales_can_be_kept_out_of_the_affinity_features(spark):
     )
 
     def favorites(**settings):
-        features = candidate_features(tables, Settings(**settings))
+        features = candidate_features(tables, Settings(**settings)).rows
         return rows_of(features, "account_id", "musician_mode", "musician_mode_enc")
 
     assert favorites() == [("a", "Coming", 1), ("b", "Coming", 1)]

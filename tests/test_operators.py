@@ -180,13 +180,11 @@ def test_codes_follow_code_point_order(spark):
     assert Counter(map(tuple, encoded.collect())) == Counter([*codes.items(), ("a", 2)])
 
 
-@pytest.fixture(params=["small", "no heavy key", "one heavy key", "too many heavy keys"])
+@pytest.fixture(params=["no heavy key", "one heavy key", "too many heavy keys"])
 def route(request, monkeypatch):
     """Scale the thresholds down so that a few thousand rows take each route."""
-    if request.param != "small":
-        monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
-        monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
-        monkeypatch.setattr(partitioning, "MAX_HEAVY_KEYS", 3)
+    monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
+    monkeypatch.setattr(partitioning, "MAX_HEAVY_KEYS", 3)
     rows = {"one heavy key": 500, "too many heavy keys": 2}.get(request.param, 100_000)
     monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", rows)
     monkeypatch.setattr(partitioning, "OVERSIZED_KEY_ROWS", rows)
@@ -229,6 +227,19 @@ def test_medians_are_the_same_on_every_route(spark, chance, skewed, route):
     assert_close(median_by_key(frame, "key", ["v", "empty"]).collect(), expected)
 
 
+def test_a_dominant_level_is_not_gathered_in_one_task(spark, configure, many_tasks, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(partitioning, "MAX_LOOKUP_BYTES", 0)
+    monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
+    monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", 500)
+    city = "IF(id % 3 = 0, 'capital', IF(id % 3 = 1, string(id % 30), string(-id))) AS city"
+    collapsed = collapse_rare(spark.range(3000, numPartitions=4).selectExpr(city), ["city"], 10)
+    placed = collapsed.select("city", F.spark_partition_id()).collect()
+    towns = {str(town): 100 for town in range(1, 30, 3)}
+    assert Counter(city for city, _ in placed) == {"capital": 1000, "other": 1000, **towns}
+    assert max(Counter(task for city, task in placed if city == "capital").values()) == 250
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joins_keep_the_same_rows_on_every_route(spark, skewed, route, how):
     rows = table(spark, "key string, v double, t string", *skewed)

@@ -9,9 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from encore.features import table
+from encore.features.records import Records
 from encore.operators import partitioning
 from encore.plans.study import Study
 from encore.queries import by_name
+from encore.storage.scratch import materialize
 from tests.support import assert_close, assert_matches_sql, pair_auc, sql_rows, write_sources
 
 QUERIES = by_name()
@@ -63,7 +66,6 @@ def test_features_do_not_depend_on_broadcasts_or_sql_mode(spark, awkward, config
 
 @pytest.mark.parametrize("name", ["account_features", "ridge_submission_file"])
 def test_results_do_not_depend_on_which_keys_count_as_heavy(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
     monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", 4)
     assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
@@ -76,6 +78,32 @@ def test_large_tables_are_shuffled_at_most_once(spark, generated, name, shuffles
     assert plan_of(QUERIES[name](spark, generated)).count("Exchange") == shuffles
 
 
+def test_the_feature_table_probes_and_scans_purchases_sparingly(spark, awkward, monkeypatch):
+    probed, plans = [], []
+
+    def one_heavy_account(_, source):
+        probed.append(source)
+        return {"A1": 1e6}
+
+    def note_plan(rows):
+        rows.collect()
+        plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return materialize(rows)
+
+    monkeypatch.setattr(Records, "heavy_accounts", one_heavy_account)
+    monkeypatch.setattr(table, "materialize", note_plan)
+    table.candidate_features(Records.open(spark, awkward))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plans[0])
+    purchases = [columns for columns in scans if "account_id" in columns and "season" in columns]
+    assert sorted(probed) == ["subscriptions", "tickets"]
+    assert sorted("concert_set" in columns for columns in purchases) == [False, False, True]
+
+
+def test_both_ways_of_scaling_rank_requests_alike(spark, generated):
+    scores = QUERIES["ridge_fold_average_scores"](spark, generated).toPandas()
+    assert scores.full_scaler_score.rank().corr(scores.fold_scaler_score.rank()) >= 0.98
+
+
 def test_scans_read_only_the_columns_in_use(spark, generated):
     plan = plan_of(QUERIES["account_universe"](spark, generated))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<account_id:string>"] * 3
