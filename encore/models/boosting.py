@@ -1,43 +1,53 @@
-"""Gradient-boosted trees from MLlib, stopped early by exact AUC on held-out accounts."""
+"""Gradient boosting with logistic loss, stopped early by exact AUC on held-out accounts.
+
+Boosting starts from the base log-odds. In each round, MLlib's regression tree finds splits for the
+residuals on a seeded share of the features. One aggregation of gradients by leaf then says which
+splits are worth keeping, and gives the penalised and shrunk leaf values. Each example's margin is
+carried from round to round in a table on shared storage, so no round is fitted twice.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import random
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.classification import GBTClassifier
+import numpy as np
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.models.trees import Tree, staged_log_odds, trees_of
+from encore.models.trees import Forest, Tree, leaf_sql, splits_of, staged_log_odds
 from encore.operators.auc import roc_auc
 from encore.settings import Boosting
-from encore.storage.scratch import materialize, use_reliable_checkpoints
-
-EXAMPLES_PER_TASK = 25_000
-MAX_TASKS = 4_096
-ROUNDS_PER_EVALUATION = 200
-FIRST_FIT_PATIENCES = 4
+from encore.storage.scratch import Stored, rolling_table
 
+EXAMPLES_PER_TASK = 250_000
 
-@dataclass(frozen=True)
-class RoundScore:
-    """The AUCs of the first `round_no` trees; None where there is only one class."""
-
-    round_no: int
-    train_auc: float | None
-    valid_auc: float | None
+# Gradients are rounded to multiples of a power of two, so their sums are the same in any order.
+_GRID = 2.0**20
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """The trees up to the best round, and the score of every round up to the stop."""
+    """Every tree up to the stop, with the held-out AUC after it (None with only one class)."""
 
-    trees: list[Tree]
-    curve: list[RoundScore]
+    grown: Forest
+    valid_aucs: list[float | None]
+
+    @property
+    def best_round(self) -> int:
+        """The first round with the highest AUC."""
+        aucs = [auc or 0 for auc in self.valid_aucs]
+        return 1 + aucs.index(max(aucs)) if aucs else 1
+
+    @property
+    def model(self) -> Forest:
+        return self.grown.cut(self.best_round)
 
 
 def weighted_examples(matrix: DataFrame, inputs: Column, held_out: Column) -> DataFrame:
@@ -46,74 +56,120 @@ def weighted_examples(matrix: DataFrame, inputs: Column, held_out: Column) -> Da
     Trees cannot tell such accounts apart, and boosting reads its input several times per round.
     """
     keys = [inputs.alias("inputs"), "label", held_out.alias("held_out")]
-    return materialize(matrix.groupBy(*keys).agg(F.count("*").alias("weight")))
+    return matrix.groupBy(*keys).agg(F.count("*").alias("weight"))
 
 
-def fit_boosted_trees(
-    examples: DataFrame, boosting: Boosting, seed: int, rounds: int
-) -> list[Tree]:
-    """Fit `rounds` trees with logistic loss. A longer fit starts with a shorter one's trees."""
-    distinct, accounts = examples.agg(F.count("*"), F.sum("weight")).first()
-    if not distinct:
-        raise InputError("there are too few labelled accounts to fit trees on")
-    # MLlib limits depth but not leaves, and compares a leaf's weight as a share of the total.
-    depth = min(boosting.max_depth, int(math.log2(boosting.max_leaves)))
+def _with_gradients(examples: DataFrame) -> DataFrame:
+    chance = "(1 / (1 + exp(-margin)))"
+    return examples.selectExpr(
+        "*",
+        f"rint((label - {chance}) * {_GRID}D) / {_GRID}D AS residual",
+        f"rint({chance} * (1 - {chance}) * {_GRID}D) / {_GRID}D AS curvature",
+    )
+
+
+def finish_tree(splits: Tree, sums: Mapping[int, Sequence[float]], boosting: Boosting) -> Tree:
+    """Keep the best splits up to `max_leaves`, and give each leaf its shrunk Newton step.
+
+    `sums` has the summed residual and curvature of each numbered leaf of `splits`.
+    """
+
+    def summed(node: Tree) -> np.ndarray:
+        is_split = isinstance(node, list)
+        return summed(node[2]) + summed(node[3]) if is_split else np.array(sums[node])
+
+    def step_and_worth(node: Tree) -> tuple[float, float]:
+        residual, curvature = summed(node).tolist()
+        pull = math.copysign(max(abs(residual) - boosting.l1_penalty, 0), residual)
+        step = pull / max(curvature + boosting.l2_penalty, 1 / _GRID)
+        return step, step * pull
+
+    def gain(node: Tree) -> float:
+        if not isinstance(node, list):
+            return -math.inf
+        return sum(step_and_worth(side)[1] for side in node[2:]) - step_and_worth(node)[1]
+
+    leaves, kept = [splits], []
+    while len(leaves) < boosting.max_leaves and gain(best := max(leaves, key=gain)) > 0:
+        leaves.remove(best)
+        leaves += best[2:]
+        kept.append(best)
+
+    def finished(node: Tree) -> Tree:
+        if node in kept:
+            return [*node[:2], finished(node[2]), finished(node[3])]
+        return boosting.learning_rate * step_and_worth(node)[0]
+
+    return finished(splits)
+
+
+def _split_finder(boosting: Boosting, accounts: int, seed: int) -> DecisionTreeRegressor:
+    # MLlib compares a leaf's weight as a share of the total.
     leaf_share = (boosting.min_leaf_accounts - 0.5) / accounts
     can_split = leaf_share < 0.5
-    estimator = GBTClassifier(
+    return DecisionTreeRegressor(
+        labelCol="residual",
         weightCol="weight",
-        maxIter=rounds,
-        stepSize=boosting.learning_rate,
-        maxDepth=depth if can_split else 0,
+        maxDepth=min(boosting.max_depth, boosting.max_leaves - 1) if can_split else 0,
         minWeightFractionPerNode=leaf_share if can_split else 0.0,
-        featureSubsetStrategy=str(float(boosting.feature_fraction)),
         maxBins=boosting.max_bins,
         seed=seed,
     )
-    # MLlib samples its candidate splits per partition, so the layout must follow from the data.
-    tasks = min(math.ceil(distinct / EXAMPLES_PER_TASK), MAX_TASKS)
-    laid_out = examples.repartition(tasks, "inputs").sortWithinPartitions("inputs", "label")
-    use_reliable_checkpoints(examples.sparkSession)
-    model = estimator.fit(laid_out.withColumn("features", array_to_vector(F.col("inputs"))))
-    return trees_of(model)
-
-
-def score_rounds(examples: DataFrame, trees: Sequence[Tree], first_round: int) -> list[RoundScore]:
-    """Exact AUCs on both sides of the split, in one job for all rounds from `first_round` on."""
-    staged = staged_log_odds(trees, F.col("inputs"), first_round)
-    scored = examples.select("*", F.posexplode(staged).alias("at", "score"))
-    aucs = roc_auc(scored, "score", "label", by=["at", "held_out"], weight="weight")
-    auc = {(first_round + row.at, row.held_out): row.auc for row in aucs.collect()}
-    return [
-        RoundScore(round_no, auc.get((round_no, False)), auc.get((round_no, True)))
-        for round_no in range(first_round, len(trees) + 1)
-    ]
-
-
-def _scored_rounds(
-    examples: DataFrame, boosting: Boosting, seed: int
-) -> Iterator[tuple[RoundScore, list[Tree]]]:
-    """Each round's score and the fit it belongs to. Rounds are only fitted once asked for.
-
-    MLlib cannot continue a fit, so the length doubles, which at most doubles the last fit's cost.
-    """
-    done, length = 0, FIRST_FIT_PATIENCES * boosting.patience
-    while done < boosting.max_rounds:
-        length = min(length, boosting.max_rounds)
-        trees = fit_boosted_trees(examples.where("NOT held_out"), boosting, seed, length)
-        for start in range(done, length, ROUNDS_PER_EVALUATION):
-            for score in score_rounds(examples, trees[: start + ROUNDS_PER_EVALUATION], start + 1):
-                yield score, trees
-        done, length = length, 2 * length
+
+
+def grow_trees(
+    examples: DataFrame, boosting: Boosting, seed: int, store: Stored
+) -> tuple[float, Iterator[Tree]]:
+    """The base log-odds, and trees without end, each fitted when it is asked for."""
+    totals = ["count(*)", "sum(weight)", "sum(weight * label)", "max(size(inputs))"]
+    distinct, accounts, positives, width = examples.selectExpr(*totals).first()
+    if not distinct:
+        raise InputError("there are too few labelled accounts to fit trees on")
+    base = math.log(max(positives, 0.5) / max(accounts - positives, 0.5))
+    finder, draw = _split_finder(boosting, accounts, seed), random.Random(seed)
+    per_tree = max(round(boosting.feature_fraction * width), 1)
+
+    def trees() -> Iterator[Tree]:
+        rows = examples.select("inputs", "label", "weight", F.lit(base).alias("margin"))
+        while True:
+            features, graded = sorted(draw.sample(range(width), per_tree)), _with_gradients(rows)
+            # MLlib samples its candidate splits per partition, so the layout follows from the data.
+            dealt = graded.repartition(math.ceil(distinct / EXAMPLES_PER_TASK), "inputs")
+            picked = ", ".join(f"inputs[{at}]" for at in features)
+            vector = array_to_vector(F.expr(f"array({picked})"))
+            laid_out = dealt.sortWithinPartitions("inputs", "label").withColumn("features", vector)
+            splits = splits_of(finder.fit(laid_out), features)
+            by_leaf = graded.groupBy(F.expr(leaf_sql(splits, "inputs")).alias("leaf"))
+            sums = by_leaf.agg(F.expr("array(sum(weight * residual), sum(weight * curvature))"))
+            yield (tree := finish_tree(splits, dict(sums.collect()), boosting))
+            rows = store(rows.withColumn("margin", F.expr(f"margin + {leaf_sql(tree, 'inputs')}")))
+
+    return base, trees()
+
+
+def aucs_by_round(examples: DataFrame, forest: Forest, first_round: int = 1) -> list[float | None]:
+    """The exact AUC after each round from `first_round` on, in one job."""
+    staged = staged_log_odds(forest, F.col("inputs"), first_round)
+    scored = examples.select("label", "weight", F.posexplode(staged).alias("at", "score"))
+    aucs = roc_auc(scored, "score", "label", by=["at"], weight="weight")
+    by_round = dict(aucs.select("at", "auc").collect())
+    return [by_round.get(at) for at in range(len(forest.trees) - first_round + 1)]
 
 
 def boost(examples: DataFrame, boosting: Boosting, seed: int) -> Boosted:
-    """Add trees until the held-out AUC has not risen for `patience` rounds; keep the best round."""
-    curve, best_trees, best_auc = [], [], None
-    for score, trees in _scored_rounds(examples, boosting, seed):
-        curve.append(score)
-        if not best_trees or (score.valid_auc is not None and score.valid_auc > best_auc):
-            best_trees, best_auc = trees[: score.round_no], score.valid_auc
-        if score.round_no - len(best_trees) >= boosting.patience:
-            break
-    return Boosted(best_trees, curve)
+    """Add trees until the held-out AUC has not risen for `patience` rounds.
+
+    `examples` should be a stored table. The rounds up to `patience` after the best so far are
+    needed whatever they score, so they are fitted first and then scored together.
+    """
+    with rolling_table(examples.sparkSession) as store:
+        base, trees = grow_trees(examples.where("NOT held_out"), boosting, seed, store)
+        boosted = Boosted(Forest(base, []), [])
+        while True:
+            done = len(boosted.valid_aucs)
+            needed = min(boosted.best_round + boosting.patience, boosting.max_rounds) - done
+            if needed <= 0:
+                return boosted
+            grown = Forest(base, [*boosted.grown.trees, *islice(trees, needed)])
+            scores = aucs_by_round(examples.where("held_out"), grown, done + 1)
+            boosted = Boosted(grown, boosted.valid_aucs + scores)

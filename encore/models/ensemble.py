@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT
-from encore.models.boosting import RoundScore
 from encore.models.folds import NO_FOLD
 from encore.models.imputation import Imputation, imputation_from_dict
 from encore.models.ridge import Ridge
 from encore.models.scaling import Scaler
-from encore.models.trees import Tree, probability
+from encore.models.trees import Forest, mean_probability
 from encore.operators.auc import roc_auc
 from encore.operators.columns import melt, small_table
 from encore.operators.keyed import union_all
@@ -38,14 +38,13 @@ def _blended(rows: DataFrame, tree_score: Column, ridge_score: Column) -> DataFr
 
 @dataclass(frozen=True)
 class FoldModels:
-    """What was fitted with one fold held out. The trees end at their best round."""
+    """What was fitted with one fold held out. The forest ends at its best round."""
 
     fold: int
     scaler: Scaler
     ridge: Ridge
-    trees: list[Tree]
+    forest: Forest
     best_round: int
-    curve: list[RoundScore]
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> FoldModels:
@@ -53,20 +52,27 @@ class FoldModels:
             stored["fold"],
             Scaler(**stored["scaler"]),
             Ridge(**stored["ridge"]),
-            stored["trees"],
+            Forest(**stored["forest"]),
             stored["best_round"],
-            [RoundScore(**score) for score in stored["curve"]],
         )
 
+    def tree_score(self, features: Sequence[str]) -> Column:
+        return mean_probability([self.forest], [self.scaler.array(features)])
+
 
 @dataclass(frozen=True)
 class Ensemble:
-    """All that scoring needs. The keys of `imputation` are the chosen features in rank order."""
+    """All that scoring needs.
+
+    The keys of `imputation` are the columns of the chosen features, and `names` what users call
+    them. The two differ for address indicators only.
+    """
 
     settings: Settings
     imputation: Imputation
     scaler: Scaler
     folds: Sequence[FoldModels]
+    names: Sequence[str]
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Ensemble:
@@ -75,6 +81,7 @@ class Ensemble:
             imputation_from_dict(stored["imputation"]),
             Scaler(**stored["scaler"]),
             [FoldModels.from_dict(fold) for fold in stored["folds"]],
+            stored["names"],
         )
 
     @property
@@ -84,11 +91,12 @@ class Ensemble:
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add `tree_score`, `ridge_score` and their mean `predicted`, averaged over the folds."""
         use_full = self.settings.scoring_scaler == "full"
-        scaled = [(fold, self.scaler if use_full else fold.scaler) for fold in self.folds]
+        scalers = [self.scaler] if use_full else [models.scaler for models in self.folds]
+        inputs = [scaler.array(self.features) for scaler in scalers]
         return _blended(
             matrix,
-            mean_of(probability(fold.trees, by.array(self.features)) for fold, by in scaled),
-            mean_of(fold.ridge.score(by) for fold, by in scaled),
+            mean_probability([models.forest for models in self.folds], inputs),
+            mean_of(models.ridge.score(by) for models, by in zip(self.folds, cycle(scalers))),
         )
 
     def out_of_fold(self, folded: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ class Ensemble:
         scored = union_all(
             _blended(
                 folded.where(F.col("fold") == models.fold),
-                probability(models.trees, models.scaler.array(self.features)),
+                models.tree_score(self.features),
                 models.ridge.score(models.scaler),
             )
             for models in self.folds

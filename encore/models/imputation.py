@@ -60,6 +60,11 @@ def training_matrix(training: DataFrame, imputation: Imputation) -> DataFrame:
     )
 
 
+def scoring_features(imputation: Imputation) -> list[Column]:
+    """The chosen features of a known account: gaps take the training median, or else 0."""
+    return [_filled(name, fill.median or 0.0).alias(name) for name, fill in imputation.items()]
+
+
 def scoring_matrix(features: DataFrame, requests: DataFrame, imputation: Imputation) -> DataFrame:
     """One complete row per requested id, and whether it `is_known` to the feature table.
 
@@ -71,8 +76,8 @@ def scoring_matrix(features: DataFrame, requests: DataFrame, imputation: Imputat
         | {name: F.lit(0.0) for name in imputation if name not in features.columns}
     )
     complete = [
-        F.when(F.col("is_known"), _filled(name, fill.median or 0.0)).otherwise(0.0).alias(name)
-        for name, fill in imputation.items()
+        F.when(F.col("is_known"), filled).otherwise(0.0).alias(name)
+        for name, filled in zip(imputation, scoring_features(imputation))
     ]
     wanted = requested_accounts(requests).select(ACCOUNT)
     # The semi join lets a short list of requests filter a large table without shuffling it.

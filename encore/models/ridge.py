@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.literals import quoted, sql_double
+from encore.models.imputation import Imputation
 from encore.models.scaling import Scaler
 
 
@@ -63,6 +64,12 @@ class CrossProducts:
             sums[group][upper] = sums[group].T[upper] = values
         return cls(features, basis, sums)
 
+    @classmethod
+    def about_medians(cls, matrix: DataFrame, imputation: Imputation, by: Column) -> CrossProducts:
+        """The sums of a training matrix, centred on the medians that filled its gaps."""
+        medians = {name: fill.median for name, fill in imputation.items() if fill.value_count}
+        return cls.of(matrix, list(imputation), Scaler(medians, dict.fromkeys(medians, 1.0)), by)
+
     def count(self, group: int) -> int:
         return round(self.sums[group][0, 0]) if group in self.sums else 0
 
@@ -87,6 +94,15 @@ class CrossProducts:
         intercept = means[-1] - weights @ (means[:-1] * stretch + shift)
         return Ridge(float(intercept), dict(zip(self.features, weights.tolist())))
 
+    def solve_folds(
+        self, folds: Sequence[int], scalers: Mapping[int, Scaler], penalty: float
+    ) -> dict[int, Ridge]:
+        """By held-out fold, the model of the other folds."""
+        return {
+            fold: self.solve((other for other in folds if other != fold), scalers[fold], penalty)
+            for fold in folds
+        }
+
     def _rescaling(self, name: str, scaler: Scaler) -> tuple[float, float]:
         """Factor and offset that take a feature from the basis to `scaler`."""
         if name not in scaler.center:

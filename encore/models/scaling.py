@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.arithmetic import TIE_DECIMALS
+from encore.functions.arithmetic import without_noise
 from encore.functions.literals import quoted, sql_double
 from encore.models.folds import NO_FOLD
 from encore.operators.columns import melt
@@ -35,8 +35,7 @@ class Scaler:
 
     def array(self, features: Sequence[str]) -> Column:
         """The scaled features as one array, rounded so that no tree splits on summation noise."""
-        rounded = (f"round({self.sql(name)}, {TIE_DECIMALS})" for name in features)
-        return F.expr(f"array({', '.join(rounded)})")
+        return F.array(*(without_noise(F.expr(self.sql(name))) for name in features))
 
 
 def _fit(values: DataFrame, groups: Iterable[int], weight: str | None = None) -> dict[int, Scaler]:

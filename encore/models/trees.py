@@ -1,67 +1,102 @@
 """Boosted trees as plain data, so that they can be cut at any round and stored as JSON.
 
 A tree is either a leaf value or `[feature index, threshold, left tree, right tree]`, where
-values up to the threshold go left. Leaf values add up to the log-odds of subscribing.
+values up to the threshold go left.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from encore.functions.literals import sql_double
+
 Tree = float | list
 
 # A split or a leaf in `toDebugString`, PySpark's only public view of a tree's nodes.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: ")
 
 
-def trees_of(model: GBTClassificationModel) -> list[Tree]:
-    """The model's trees in boosting order, with their weights folded into the leaves."""
+@dataclass(frozen=True)
+class Forest:
+    """Trees in boosting order. The `base` and their leaves add up to the log-odds."""
 
-    def next_tree(nodes: Iterator[re.Match], weight: float) -> Tree:
-        feature, threshold, leaf = next(nodes).groups()
-        if leaf:
-            return float(leaf) * weight
-        return [int(feature), float(threshold), next_tree(nodes, weight), next_tree(nodes, weight)]
+    base: float
+    trees: list[Tree]
 
-    nodes = _NODE.finditer(model.toDebugString)
-    # MLlib's margin is half the log-odds.
-    return [next_tree(nodes, 2 * weight) for weight in model.treeWeights]
+    def cut(self, rounds: int) -> Forest:
+        return Forest(self.base, self.trees[:rounds])
 
 
-def staged_log_odds(trees: Sequence[Tree], inputs: Column, first_round: int = 1) -> Column:
-    """For an array of features, the log-odds after each round from `first_round` to the last.
+def splits_of(model: DecisionTreeRegressionModel, features: Sequence[int]) -> Tree:
+    """The model's splits, on the given feature indices, with its leaves numbered from 0."""
+    nodes, numbers = _NODE.finditer(model.toDebugString), count()
 
-    Thousands of trees are too many for one SQL expression, so this works on Arrow batches.
-    """
-    stages = len(trees) - first_round + 1
+    def next_tree() -> Tree:
+        feature, threshold = next(nodes).groups()
+        if feature is None:
+            return next(numbers)
+        return [features[int(feature)], float(threshold), next_tree(), next_tree()]
 
-    def output(tree, features):
-        if not isinstance(tree, list):
-            return tree
-        feature, threshold, left, right = tree
-        goes_left = features[feature] <= threshold
-        return np.where(goes_left, output(left, features), output(right, features))
+    return next_tree()
 
-    def evaluate(batch: pa.Array) -> pa.Array:
-        features = np.ascontiguousarray(batch.flatten().to_numpy().reshape(len(batch), -1).T)
-        total, staged = np.zeros(len(batch)), np.empty((len(batch), stages))
-        for round_no, tree in enumerate(trees, start=1):
-            total += output(tree, features)
-            if round_no >= first_round:
-                staged[:, round_no - first_round] = total
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * stages
-        return pa.ListArray.from_arrays(offsets, staged.ravel())
 
-    return F.arrow_udf(evaluate, "array<double>")(inputs)
+def leaf_sql(tree: Tree, inputs: str) -> str:
+    """One tree's leaf for the array column `inputs`, as SQL text."""
+    if not isinstance(tree, list):
+        return sql_double(tree)
+    feature, threshold, left, right = tree
+    goes_left = f"{inputs}[{feature}] <= {sql_double(threshold)}"
+    return f"IF({goes_left}, {leaf_sql(left, inputs)}, {leaf_sql(right, inputs)})"
+
 
+def _last_log_odds(forests: Sequence[Forest], inputs: Sequence[Column], rounds: int) -> Column:
+    """For each forest in turn, the log-odds after each of its last `rounds` rounds.
 
-def probability(trees: Sequence[Tree], inputs: Column) -> Column:
-    """The trees' probability of subscribing, for an array of features."""
-    return 1 / (1 + F.exp(-staged_log_odds(trees, inputs, first_round=len(trees))[0]))
+    `inputs` has a feature array per forest, or one for all. Thousands of trees are too many for
+    one SQL expression, so this works on Arrow batches.
+    """
+    plain, arrays = [(forest.base, forest.trees) for forest in forests], len(inputs)
+
+    def add_leaves(tree, features, rows, totals):
+        if not isinstance(tree, list):
+            totals[rows] += tree
+        elif len(rows):
+            feature, threshold, left, right = tree
+            goes_left = features[feature][rows] <= threshold
+            add_leaves(left, features, rows[goes_left], totals)
+            add_leaves(right, features, rows[~goes_left], totals)
+
+    def evaluate(batch: pa.Array) -> pa.Array:
+        columns = batch.flatten().to_numpy().reshape(len(batch), -1).T
+        features, rows, staged = np.split(columns.copy(), arrays), np.arange(len(batch)), []
+        for at, (base, trees) in enumerate(plain):
+            totals = np.full(len(batch), base)
+            for round_no, tree in enumerate(trees, start=1):
+                add_leaves(tree, features[at % arrays], rows, totals)
+                if round_no > len(trees) - rounds:
+                    staged.append(totals.copy())
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(staged)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(staged).ravel())
+
+    return F.arrow_udf(evaluate, "array<double>")(F.concat(*inputs))
+
+
+def staged_log_odds(forest: Forest, inputs: Column, first_round: int = 1) -> Column:
+    """For an array of features, the log-odds after each round from `first_round` to the last."""
+    return _last_log_odds([forest], [inputs], len(forest.trees) - first_round + 1)
+
+
+def mean_probability(forests: Sequence[Forest], inputs: Sequence[Column]) -> Column:
+    """The forests' mean probability of subscribing, from a feature array for each or for all."""
+    log_odds = _last_log_odds(forests, inputs, rounds=1)
+    total = F.aggregate(log_odds, F.lit(0.0), lambda so_far, one: so_far + 1 / (1 + F.exp(-one)))
+    return total / len(forests)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,6 +26,8 @@ class Boosting:
     min_leaf_accounts: int = 20
     feature_fraction: float = 0.7
     max_bins: int = 255
+    l1_penalty: float = 0.2
+    l2_penalty: float = 0.2
 
     def __post_init__(self) -> None:
         for name in ("learning_rate", "feature_fraction"):
@@ -34,6 +36,7 @@ class Boosting:
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
         for name in ("max_leaves", "max_bins"):
             _require(getattr(self, name) >= 2, f"{name} must be at least 2")
+        _require(min(self.l1_penalty, self.l2_penalty) >= 0, "a penalty cannot be negative")
 
 
 @dataclass(frozen=True)
@@ -46,11 +49,14 @@ class Settings:
         min_level_accounts: Accounts that a ZIP or city needs to get an indicator of its own.
         history_only_affinity: Keep early sales of the target season out of the favorites.
         top_k: Number of features that the models use.
+        features: Names to use instead of the `top_k` strongest: numeric features, tier flags and
+            address indicators. Other names are skipped.
         folds: Number of cross-validation folds.
         seed: Seeds the folds and the trees' feature sampling.
         ridge_penalty: Weight of the squared coefficients against the summed squared error.
         scoring_scaler: "full" scales requests by the statistics of all training accounts,
             "fold" by those that each fold's models were fitted with.
+        single_line_sources: CSV sources without line breaks in cells, whose files can be split.
     """
 
     target_season: int = 2014
@@ -58,13 +64,18 @@ class Settings:
     min_level_accounts: int = 10
     history_only_affinity: bool = False
     top_k: int = 10
+    features: Sequence[str] = ()
     folds: int = 5
     seed: int = 42
     ridge_penalty: float = 1.0
     scoring_scaler: str = "full"
+    single_line_sources: Sequence[str] = ()
     boosting: Boosting = Boosting()
 
     def __post_init__(self) -> None:
+        for name in ("features", "single_line_sources"):
+            _require(not isinstance(getattr(self, name), str), f"{name} must be a list of names")
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         _require(0 <= self.major_donor_quantile <= 1, "major_donor_quantile must lie in 0..1")
         _require(self.top_k >= 1, "top_k must be at least 1")
         _require(self.folds >= 2, "folds must be at least 2")
@@ -87,4 +98,4 @@ class Settings:
 DEFAULT = Settings()
 
 # A few large boosting steps instead of thousands of small ones, for interactive work.
-QUICK = Settings(boosting=Boosting(learning_rate=0.3, max_rounds=12, patience=4))
+QUICK = Settings(boosting=Boosting(learning_rate=0.3, patience=4))

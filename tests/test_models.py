@@ -2,22 +2,24 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.models import boosting
+from encore.models.calibration import Calibration
 from encore.models.folds import NO_FOLD, stratified_folds
 from encore.models.imputation import FillValues, fit_imputation, scoring_matrix, training_matrix
 from encore.models.ridge import CrossProducts
 from encore.models.scaling import Scaler, fit_fold_scalers, fit_scaler
 from encore.models.selection import top_k_features
-from encore.models.trees import probability, trees_of
+from encore.models.trees import Forest, mean_probability
 from encore.settings import Boosting, Settings
+from encore.storage.scratch import materialize
 from tests.support import pair_auc, rows_of, table
 
 SHORT = Boosting(learning_rate=0.3, max_rounds=6, patience=3)
@@ -41,7 +43,7 @@ def matrix(spark, sample):
 
 
 def examples_of(matrix):
-    return boosting.weighted_examples(matrix, F.array(*FEATURES), F.col("fold") == 1)
+    return materialize(boosting.weighted_examples(matrix, F.array(*FEATURES), F.col("fold") == 1))
 
 
 def leaf_of(tree, row, path=""):
@@ -118,50 +120,70 @@ def test_one_pass_gives_every_fold_its_own_scaler_and_ridge(matrix, sample, many
         assert [ridge.intercept, *ridge.weights.values()] == pytest.approx(expected, abs=1e-12)
 
 
-def test_exported_trees_score_as_mllib_does(matrix):
-    rows = matrix.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = GBTClassifier(maxIter=3, maxDepth=3, seed=1).fit(rows)
-    ours = probability(trees_of(model), F.array(*FEATURES))
-    theirs = vector_to_array(F.col("probability"))[1]
-    gaps = model.transform(rows).select((ours - theirs).alias("gap"))
-    assert max(abs(row.gap) for row in gaps.collect()) < 1e-12
-
-
-def test_trees_keep_their_limits_whatever_the_input_layout(matrix, sample):
-    def fit(rows):
-        return boosting.fit_boosted_trees(examples_of(rows), SHORT, seed=42, rounds=4)
-
-    trees = fit(matrix.where("fold != 1"))
-    assert fit(matrix.where("fold != 1").repartition(5)) == trees
-    for tree in trees:
-        leaves = Counter(leaf_of(tree, row)[0] for row in sample[0][sample[2] != 1])
-        assert 1 < len(leaves) <= SHORT.max_leaves and max(map(len, leaves)) <= SHORT.max_depth
-        assert min(leaves.values()) >= SHORT.min_leaf_accounts
-
-
-def test_boosting_stops_by_exact_auc_across_refits(matrix, sample, monkeypatch):
-    monkeypatch.setattr(boosting, "ROUNDS_PER_EVALUATION", 2)
-    monkeypatch.setattr(boosting, "FIRST_FIT_PATIENCES", 1)
-    x, y, folds = sample
+def grown(matrix, schedule, rounds):
+    examples = examples_of(matrix.where("fold != 1"))
+    base, trees = boosting.grow_trees(examples, schedule, 42, materialize)
+    return Forest(base, list(islice(trees, rounds)))
+
+
+def features_of(tree):
+    is_split = isinstance(tree, list)
+    return {tree[0], *features_of(tree[2]), *features_of(tree[3])} if is_split else set()
+
+
+def test_every_tree_is_a_shrunk_and_penalised_newton_step_within_its_limits(matrix, sample):
+    x, y = (values[sample[2] != 1] for values in sample[:2])
+    schedule = replace(SHORT, min_leaf_accounts=5, max_leaves=18, l1_penalty=0.4, l2_penalty=1.5)
+    forest, depths, sizes = grown(matrix, schedule, 4), set(), set()
+    assert grown(matrix.repartition(5), schedule, 4) == forest
+    assert forest.base == pytest.approx(np.log(y.mean() / (1 - y.mean())))
+    margin = np.full(len(y), forest.base)
+    for tree in forest.trees:
+        paths, values = map(np.array, zip(*(leaf_of(tree, row) for row in x)))
+        chance = 1 / (1 + np.exp(-margin))
+        for own in (paths == path for path in set(paths)):
+            residual, curvature = (y - chance)[own].sum(), (chance * (1 - chance))[own].sum()
+            step = np.sign(residual) * max(abs(residual) - 0.4, 0) / (curvature + 1.5)
+            assert own.sum() >= 5 and values[own][0] == pytest.approx(0.3 * step, abs=1e-5)
+        margin += values
+        depths.update(map(len, paths))
+        sizes.add(len(set(paths)))
+        assert len(features_of(tree)) <= 2
+    assert 4 < max(depths) <= schedule.max_depth and max(sizes) == schedule.max_leaves
+    assert set().union(*map(features_of, forest.trees)) == {0, 1, 2}
+    scores = matrix.where("fold != 1").select(mean_probability([forest], [F.array(*FEATURES)]))
+    assert [row[0] for row in scores.collect()] == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
+def test_boosting_stops_by_exact_auc_and_fits_each_round_once(matrix, sample, monkeypatch):
+    (x, y, folds), fits, fit = sample, [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *call: fits.append(1) or fit(*call))
     schedule, examples = replace(SHORT, max_rounds=40), examples_of(matrix)
     boosted = boosting.boost(examples, schedule, seed=42)
-    stop = len(boosted.curve)
-    assert stop == len(boosted.trees) + schedule.patience < schedule.max_rounds
+    stop, trees = len(boosted.valid_aucs), boosted.grown.trees
+    assert len(fits) == stop == boosted.best_round + schedule.patience < schedule.max_rounds
 
-    trees = boosting.fit_boosted_trees(examples.where("NOT held_out"), schedule, 42, stop)
-    assert trees[: len(boosted.trees)] == boosted.trees
-    staged = np.cumsum([[leaf_of(tree, row)[1] for row in x] for tree in trees], axis=0)
+    leaves = [[leaf_of(tree, row)[1] for row in x] for tree in trees]
+    staged = np.cumsum([[boosted.grown.base] * len(x), *leaves], axis=0)[1:]
     valid = [pair_auc(scores[folds == 1], y[folds == 1]) for scores in staged]
     train = [pair_auc(scores[folds != 1], y[folds != 1]) for scores in staged]
-    assert [score.valid_auc for score in boosted.curve] == pytest.approx(valid, abs=1e-12)
-    assert [score.train_auc for score in boosted.curve] == pytest.approx(train, abs=1e-12)
-    assert len(boosted.trees) == 1 + np.argmax(valid)
+    fitted = boosting.aucs_by_round(examples.where("NOT held_out"), boosted.grown)
+    assert boosted.valid_aucs == pytest.approx(valid, abs=1e-12)
+    assert fitted == pytest.approx(train, abs=1e-12)
+    assert boosted.model.trees == trees[: 1 + np.argmax(valid)]
+
+
+def test_calibration_pools_violators_and_interpolates(spark):
+    known = table(spark, "predicted double, label int", (1, 0), (2, 1), (3, 0), (4, 1), (4, 1))
+    asked = table(spark, "predicted double", *zip([0, 1, 1.5, 2, 3, 3.5, 9]))
+    calibrated = Calibration.fit(known).apply(asked).collect()
+    assert [row.probability for row in calibrated] == [0, 0, 0.25, 0.5, 0.5, 0.75, 1]
 
 
 def test_boosting_copes_with_a_few_accounts_but_not_with_none(spark):
     rows = [(float(n), 0.0, 0.0, n % 2, 2) for n in range(9)] + [(0.0, 0.0, 0.0, 1, 1)]
     few = table(spark, "a double, b double, c double, label int, fold int", *rows)
     boosted = boosting.boost(examples_of(few), SHORT, seed=42)
-    assert len(boosted.trees) == 1 and boosted.curve[0].valid_auc is None
+    assert len(boosted.model.trees) == 1 and boosted.valid_aucs[0] is None
     with pytest.raises(InputError, match="too few"):
         boosting.boost(examples_of(few.where("fold = 1")), SHORT, seed=42)
