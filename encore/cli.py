@@ -39,12 +39,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the input's requests with the model that an earlier run left in the output folder."""
-    print(score_with_stored_model(spark, args.input, args.output, args.single_file))
+    print(score_with_stored_model(spark, args.input, args.output, args.single_file, args.fresh))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the CSV sources as cleaned tables, which can then serve as an input folder."""
-    sources = SourceFolder(spark, args.input)
+    sources = SourceFolder(spark, args.input, args.single_line)
     for name, rows in load_sources(sources, Location(spark, args.output)).items():
         print(f"{name}: {rows.count()} rows")
 
@@ -71,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder for the results")
     run.add_argument("--settings", type=Path, help="JSON file with settings to override")
     run.add_argument("--quick", action="store_true", help="boost on the short schedule")
+    score.add_argument("--fresh", action="store_true", help="build features from the input")
+    load.add_argument(
+        "--single-line", nargs="+", default=(), help="sources with no line break in any cell"
+    )
     for command in (run, score):
         command.add_argument("--single-file", action="store_true", help="write one CSV file")
     return parser

@@ -2,47 +2,97 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+import json
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.features.records import ACCOUNT
+from encore.errors import InputError
+from encore.features.records import ACCOUNT, Records
+from encore.features.table import FeatureBasis, FeatureTable, matching_features
+from encore.models.calibration import Calibration
 from encore.models.ensemble import Ensemble, RidgeBaseline
-from encore.models.imputation import scoring_matrix
+from encore.models.imputation import scoring_features, scoring_matrix
 from encore.operators.partitioning import join_per_key
+from encore.session import concurrently
 from encore.sources.csv_files import read_csv, write_csv
 from encore.storage.locations import Location
-from encore.storage.store import Store, StoredTable
+from encore.storage.store import MARKER, Store
 
 MODEL_KINDS = {kind.__name__: kind for kind in (Ensemble, RidgeBaseline)}
 
 
+def save_features(table: FeatureTable, folder: Location, **note: Any) -> None:
+    """Commit a feature table with its basis, and whatever else belongs to that very build."""
+
+    def write(path: str) -> None:
+        concurrently(
+            folder.spark,
+            lambda: table.rows.write.parquet(f"{path}/rows"),
+            lambda: table.basis.codes.write.parquet(f"{path}/codes"),
+        )
+
+    basis = {name: value for name, value in vars(table.basis).items() if name != "codes"}
+    schemas = {"rows": table.rows.schema.toDDL(), "codes": table.basis.codes.schema.toDDL()}
+    Store(folder).commit({"basis": basis, "schemas": schemas, **note}, write=write)
+
+
+def load_features(folder: Location) -> tuple[FeatureTable, dict[str, Any]]:
+    """What `save_features` committed last."""
+    commit = Store(folder).location()
+    note = json.loads((commit / MARKER).read_text())
+    rows, codes = (
+        folder.spark.read.schema(note["schemas"][name]).parquet(f"{commit}/{name}")
+        for name in ("rows", "codes")
+    )
+    return FeatureTable(rows, FeatureBasis(**note["basis"], codes=codes)), note
+
+
 @dataclass(frozen=True)
 class Scorer:
     """A model with the account features it reads. Scoring needs no label and no source table.
 
-    The two are stored in one commit because they belong together: affinity codes and the major
-    donor flag only keep their meaning within one build of the features.
+    They are stored in one commit because they belong together: affinity codes and the major donor
+    flag only keep their meaning on the basis that the model was trained with.
     """
 
     model: Ensemble | RidgeBaseline
-    features: DataFrame
+    table: FeatureTable
+    calibration: Calibration | None = None
 
     def save(self, folder: Location) -> None:
-        chosen = self.features.select(ACCOUNT, *self.model.imputation)
-        StoredTable(folder).write(chosen, kind=type(self.model).__name__, model=asdict(self.model))
+        save_features(
+            replace(self.table, rows=self.table.rows.select(ACCOUNT, *self.model.imputation)),
+            folder,
+            kind=type(self.model).__name__,
+            model=asdict(self.model),
+            calibration=self.calibration and asdict(self.calibration),
+        )
 
     @classmethod
     def load(cls, folder: Location) -> Scorer:
-        table = StoredTable(folder)
-        note = table.note()
-        return cls(MODEL_KINDS[note["kind"]].from_dict(note["model"]), table.read())
+        table, note = load_features(folder)
+        model = MODEL_KINDS[note["kind"]].from_dict(note["model"])
+        return cls(model, table, note["calibration"] and Calibration(**note["calibration"]))
+
+    def on_fresh(self, records: Records) -> Scorer:
+        """The same model on features built from newer records. Reads no label, fits nothing."""
+        rows = matching_features(records, self.table.basis)
+        if not set(self.model.imputation) <= set(rows.columns):
+            raise InputError("tier flags and address indicators cannot be rebuilt; train again")
+        return replace(self, table=replace(self.table, rows=rows))
+
+    def patron_scores(self) -> DataFrame:
+        """The model's scores for every account of the feature table, with its row as `unfilled`."""
+        rows = self.table.rows.withColumn("unfilled", F.struct("*"))
+        filled = rows.select(ACCOUNT, "unfilled", *scoring_features(self.model.imputation))
+        return self.model.score(filled).drop(*self.model.imputation)
 
     def account_scores(self, requests: DataFrame) -> DataFrame:
         """The model's scores, once per requested id. Unknown ids score as all-zero features."""
-        matrix = scoring_matrix(self.features, requests, self.model.imputation)
+        matrix = scoring_matrix(self.table.rows, requests, self.model.imputation)
         return self.model.score(matrix).drop(*self.model.imputation)
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -60,7 +110,8 @@ def write_submission(
 ) -> Location:
     """Commit `id,predicted` in request order as the folder's submission, and say where it is.
 
-    It takes over from an earlier submission only once it is complete.
+    It takes over from an earlier submission only once it is complete: the file `CURRENT` in the
+    folder then names the subfolder with its CSV files, where `_COMMIT` holds the note as JSON.
     """
     lines = answers.select("row_id", "id", "predicted")
     return Store(folder).commit(note, write=lambda path: write_csv(lines, path, single_file))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.errors import InputError
+from encore.features.addresses import with_indicators
 from encore.features.labels import label_block
 from encore.features.records import ACCOUNT, Records
-from encore.features.table import candidate_features
+from encore.features.table import FeatureTable, account_features, candidate_features
 from encore.models.ensemble import RidgeBaseline
 from encore.models.folds import NO_FOLD, stratified_folds
 from encore.models.imputation import Imputation, fit_imputation, scoring_matrix, training_matrix
@@ -38,27 +41,52 @@ class Study:
     def open(cls, spark: SparkSession, folder: PathLike, settings: Settings = DEFAULT) -> Study:
         return cls(Records.open(spark, folder), settings)
 
+    @cached_property
+    def table(self) -> FeatureTable:
+        """The candidate features, or all features if the settings name some, with a `label`."""
+        build = account_features if self.settings.features else candidate_features
+        return build(self.records, self.settings, [label_block(self.records.labels)])
+
+    @cached_property
+    def _with_indicators(self) -> tuple[DataFrame, dict[str, str]]:
+        unknown = [name for name in self.settings.features if name not in self.candidates]
+        return with_indicators(self.table.rows, unknown) if unknown else (self.table.rows, {})
+
     @cached_property
     def features(self) -> DataFrame:
-        """Every known account's candidate features, and its `label` if it has one."""
-        return candidate_features(self.records, self.settings, [label_block(self.records.labels)])
+        """Every known account's features, and its `label` if it has one."""
+        return self._with_indicators[0]
 
     @cached_property
     def candidates(self) -> list[str]:
-        return numeric_columns(self.features, exclude=["label"])
+        return numeric_columns(self.table.rows, exclude=["label"])
 
     @cached_property
     def training(self) -> DataFrame:
         return self.features.where("label IS NOT NULL")
 
+    @cached_property
+    def correlations(self) -> dict[str, float]:
+        """All candidates, strongest first, with their correlation with the label."""
+        return top_k_features(self.training, self.candidates, len(self.candidates))
+
     @cached_property
     def ranking(self) -> dict[str, float]:
-        """The chosen features, strongest first, with their correlation with the label."""
-        return top_k_features(self.training, self.candidates, self.settings.top_k)
+        """The `top_k` strongest of the `correlations`."""
+        return dict(islice(self.correlations.items(), self.settings.top_k))
+
+    @cached_property
+    def columns(self) -> dict[str, str]:
+        """The column of each chosen feature: the usable named ones, or else the strongest."""
+        usable = {**self._with_indicators[1], **dict(zip(self.candidates, self.candidates))}
+        names = self.settings.features or self.ranking
+        if not (columns := {name: usable[name] for name in names if name in usable}):
+            raise InputError(f"no usable feature among those named: {', '.join(names)}")
+        return columns
 
     @cached_property
     def chosen(self) -> list[str]:
-        return list(self.ranking)
+        return list(self.columns.values())
 
     @cached_property
     def imputation(self) -> Imputation:
@@ -110,16 +138,10 @@ class Study:
         scalers, sums = concurrently(
             self.records.spark, lambda: self.fold_scalers, lambda: self._sums(folded, F.col("fold"))
         )
-        penalty = self.settings.ridge_penalty
-        return {
-            fold: sums.solve((other for other in folds if other != fold), scalers[fold], penalty)
-            for fold in folds
-        }
+        return sums.solve_folds(folds, scalers, self.settings.ridge_penalty)
 
     def _unfilled(self) -> DataFrame:
         return self.training.select(ACCOUNT, "label", *self.chosen)
 
     def _sums(self, matrix: DataFrame, by: Column) -> CrossProducts:
-        medians = {name: fill.median for name, fill in self.imputation.items() if fill.value_count}
-        centred = Scaler(medians, dict.fromkeys(medians, 1.0))
-        return CrossProducts.of(matrix, self.chosen, centred, by)
+        return CrossProducts.about_medians(matrix, self.imputation, by)

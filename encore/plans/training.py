@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.features.records import ACCOUNT, Records
-from encore.models.boosting import boost, weighted_examples
+from encore.models.boosting import Boosted, boost, weighted_examples
 from encore.models.ensemble import Ensemble, FoldModels
 from encore.models.folds import NO_FOLD
 from encore.models.imputation import Imputation, imputation_from_dict
 from encore.models.ridge import Ridge
 from encore.models.scaling import Scaler
-from encore.plans.scoring import Scorer
+from encore.models.trees import Forest
+from encore.plans.scoring import Scorer, load_features, save_features
 from encore.plans.study import Study
 from encore.session import concurrently, for_each
-from encore.settings import DEFAULT, Settings
+from encore.settings import DEFAULT, Boosting, Settings
 from encore.sources.folder import SourceFolder
 from encore.storage.locations import Location
+from encore.storage.scratch import materialize, scratch_scope
 from encore.storage.store import Store, StoredTable
 
 TRAINING_SOURCES = ("accounts", "subscriptions", "tickets", "concerts", "zipcodes", "train_labels")
@@ -35,7 +37,8 @@ TRAINING_SOURCES = ("accounts", "subscriptions", "tickets", "concerts", "zipcode
 class Preparation:
     """What is fitted before any tree. Scalers and ridge models are keyed by held-out fold."""
 
-    ranking: Mapping[str, float]
+    correlations: Mapping[str, float]
+    names: Sequence[str]
     imputation: Imputation
     scalers: Mapping[int, Scaler]
     ridges: Mapping[int, Ridge]
@@ -43,7 +46,8 @@ class Preparation:
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Preparation:
         return cls(
-            stored["ranking"],
+            stored["correlations"],
+            stored["names"],
             imputation_from_dict(stored["imputation"]),
             {int(fold): Scaler(**scaler) for fold, scaler in stored["scalers"].items()},
             {int(fold): Ridge(**ridge) for fold, ridge in stored["ridges"].items()},
@@ -51,7 +55,14 @@ class Preparation:
 
     @property
     def chosen(self) -> list[str]:
-        return list(self.ranking)
+        return list(self.imputation)
+
+    def ensemble(self, settings: Settings, folds: Sequence[FoldModels]) -> Ensemble:
+        return Ensemble(settings, self.imputation, self.scalers[NO_FOLD], folds, self.names)
+
+
+def _digest(description: Any) -> str:
+    return hashlib.sha256(json.dumps(description).encode()).hexdigest()[:16]
 
 
 class TrainingRun:
@@ -65,9 +76,8 @@ class TrainingRun:
     def __init__(self, sources: SourceFolder, work: Location, settings: Settings = DEFAULT) -> None:
         self.sources = sources
         self.settings = settings
-        identity = json.dumps([asdict(settings), sources.fingerprint(TRAINING_SOURCES)])
-        folder = work / hashlib.sha256(identity.encode()).hexdigest()[:16]
-        self.features = StoredTable(folder / "features")
+        folder = work / _digest([asdict(settings), sources.fingerprint(TRAINING_SOURCES)])
+        self._features = folder / "features"
         self.matrix = StoredTable(folder / "matrix")
         self._steps = Store(folder / "steps")
         self.attempt = 1 + sum(step.startswith("attempt-") for step in self._steps.current())
@@ -76,8 +86,9 @@ class TrainingRun:
     @cached_property
     def preparation(self) -> Preparation:
         """The stored preparation. Once it exists, so do the `features` and the `matrix`."""
-        if "preparation" not in self._steps.current():
-            self._steps.commit(asdict(self._prepare()), "preparation")
+        if not self._steps.has("preparation"):
+            with scratch_scope(self.sources.spark):
+                self._steps.commit(asdict(self._prepare()), "preparation")
         return Preparation.from_dict(self._steps.note("preparation"))
 
     def _prepare(self) -> Preparation:
@@ -85,42 +96,53 @@ class TrainingRun:
         folded = study.folded
         if not any(fill.value_count for fill in study.imputation.values()):
             raise InputError("no usable feature: no labelled account has a value in a chosen one")
-        ridges, *_ = concurrently(
+        chosen = replace(study.table, rows=study.features.select(ACCOUNT, *study.chosen))
+        ridges, correlations, *_ = concurrently(
             self.sources.spark,
             lambda: study.fold_ridges,
+            lambda: study.correlations,
             lambda: self.matrix.write(folded),
-            lambda: self.features.write(study.features.select(ACCOUNT, *study.chosen)),
+            lambda: save_features(chosen, self._features),
         )
-        return Preparation(study.ranking, study.imputation, study.fold_scalers, ridges)
-
-    def fit_folds(self, folds: Iterable[int]) -> list[FoldModels]:
-        """The stored models of these folds. Those not stored yet are fitted, side by side."""
-        prepared, finished = self.preparation, self._steps.current()
-
-        def fitted(fold: int) -> FoldModels:
-            step = f"fold-{fold}"
-            if step not in finished:
-                models = self._fit(prepared, fold)
-                self._steps.commit({"attempt": self.attempt, **asdict(models)}, step)
-            return FoldModels.from_dict(self._steps.note(step))
-
-        return list(for_each(self.sources.spark, folds, fitted).values())
-
-    def _fit(self, prepared: Preparation, fold: int) -> FoldModels:
-        scaler, ridge = prepared.scalers[fold], prepared.ridges[fold]
-        inputs, held_out = scaler.array(prepared.chosen), F.col("fold") == fold
-        examples = weighted_examples(self.matrix.read(), inputs, held_out)
-        boosted = boost(examples, self.settings.boosting, self.settings.seed)
-        return FoldModels(fold, scaler, ridge, boosted.trees, len(boosted.trees), boosted.curve)
+        names = list(study.columns)
+        return Preparation(correlations, names, study.imputation, study.fold_scalers, ridges)
+
+    def examples(self, fold: int) -> DataFrame:
+        """What the trees of a fold are fitted on and, where `held_out`, judged by."""
+        inputs = self.preparation.scalers[fold].array(self.preparation.chosen)
+        return weighted_examples(self.matrix.read(), inputs, F.col("fold") == fold)
+
+    def _step(self, fold: int, boosting: Boosting | None) -> str:
+        return f"fold-{fold}-{_digest(asdict(boosting or self.settings.boosting))}"
+
+    def boosted(self, fold: int, boosting: Boosting | None = None) -> Boosted:
+        """The stored boosting of a fold, by default on the run's schedule; done if not stored."""
+        step = self._step(fold, boosting)
+        if not self._steps.has(step):
+            with scratch_scope(self.sources.spark):
+                examples = materialize(self.examples(fold))
+                result = boost(examples, boosting or self.settings.boosting, self.settings.seed)
+            self._steps.commit({"attempt": self.attempt, **asdict(result)}, step)
+        stored = self._steps.note(step)
+        return Boosted(Forest(**stored["grown"]), stored["valid_aucs"])
+
+    def fit_folds(self, folds: Iterable[int], boosting: Boosting | None = None) -> list[FoldModels]:
+        """The models of these folds. Those not stored yet are fitted, side by side."""
+        scalers, ridges = self.preparation.scalers, self.preparation.ridges
+        results = for_each(self.sources.spark, folds, lambda fold: self.boosted(fold, boosting))
+        return [
+            FoldModels(fold, scalers[fold], ridges[fold], boosted.model, boosted.best_round)
+            for fold, boosted in results.items()
+        ]
 
     @cached_property
     def ensemble(self) -> Ensemble:
         """The finished ensemble. Asking for it does whatever work is left."""
-        prepared, folds = self.preparation, self.fit_folds(self.settings.fold_numbers)
-        return Ensemble(self.settings, prepared.imputation, prepared.scalers[NO_FOLD], folds)
+        return self.preparation.ensemble(self.settings, self.fit_folds(self.settings.fold_numbers))
 
-    def scorer(self) -> Scorer:
-        return Scorer(self.ensemble, self.features.read())
+    def scorer(self, ensemble: Ensemble | None = None) -> Scorer:
+        """The run's features with its own ensemble, or with another one fitted on its matrix."""
+        return Scorer(ensemble or self.ensemble, load_features(self._features)[0])
 
     def out_of_fold(self) -> DataFrame:
         """Every training account's held-out scores."""
@@ -131,4 +153,4 @@ class TrainingRun:
         return self.ensemble.report(self.out_of_fold())
 
     def attempt_that_fitted(self, fold: int) -> int:
-        return self._steps.note(f"fold-{fold}")["attempt"]
+        return self._steps.note(self._step(fold, None))["attempt"]

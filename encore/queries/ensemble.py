@@ -2,32 +2,62 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from itertools import count, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, Records
+from encore.models.boosting import aucs_by_round
+from encore.models.calibration import Calibration
 from encore.models.ensemble import SCORES
-from encore.models.trees import probability
+from encore.models.imputation import scoring_matrix
+from encore.models.reasons import feature_effects
 from encore.operators.columns import small_table
-from encore.operators.keyed import top_per_group
-from encore.plans.propensity import train_and_score
+from encore.operators.keyed import union_all
+from encore.plans.propensity import preview, read_published, train_and_score
 from encore.plans.scoring import Scorer
 from encore.plans.training import TrainingRun
+from encore.plans.tuning import Trial, try_candidates
+from encore.queries.ridge import ridge_submission_file
 from encore.settings import QUICK, Settings
 from encore.sources.folder import SourceFolder
-from encore.storage.scratch import output_folder
+from encore.storage.locations import Location
+from encore.storage.scratch import materialize, output_folder
+from encore.storage.store import Store
 
 HELD_OUT_FOLD = 1
-PREVIEW_ACCOUNTS = 10
+
+# Pairs of a leaf limit and a ridge penalty.
+CANDIDATES = tuple(product((7, 31), (0.01, 1.0, 100.0, 10_000.0)))
+
+# An analyst's list. The last two names are text and unknown, and are skipped.
+NAMED_FEATURES = (
+    "sub_months_since_last",
+    "sub_counts",
+    "tkt_season_year_count",
+    "don_count_lifetime",
+    "inc_tier_very_high",
+    "pop_tier_rural",
+    "zip_other",
+    "city_other",
+    "sub_package_mode",
+    "no_such_feature",
+)
 
 
 def _training(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> TrainingRun:
     work = output_folder(spark, output_dir) / "work"
-    return TrainingRun(SourceFolder(spark, data_dir), work, settings)
+    return TrainingRun(SourceFolder(spark, data_dir, settings.single_line_sources), work, settings)
+
+
+def _stored(scorer: Scorer, output: Location) -> Scorer:
+    scorer.save(output / "model")
+    return Scorer.load(output / "model")
 
 
 def propensity_scores(
@@ -56,9 +86,7 @@ def prediction_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
 ) -> DataFrame:
     """The three scores side by side for the first ten held-out accounts of each fold."""
-    scores = cross_validated_ensemble(spark, data_dir, output_dir, settings)
-    first = top_per_group(scores, "fold", [ACCOUNT], PREVIEW_ACCOUNTS, "preview_no")
-    return first.select("fold", "preview_no", ACCOUNT, *SCORES)
+    return preview(cross_validated_ensemble(spark, data_dir, output_dir, settings))
 
 
 def saved_ensemble_scores(
@@ -66,9 +94,8 @@ def saved_ensemble_scores(
 ) -> DataFrame:
     """The requested accounts scored by an ensemble that was stored and loaded again."""
     output = output_folder(spark, output_dir)
-    _training(spark, data_dir, output.path, settings).scorer().save(output / "model")
-    scores = Scorer.load(output / "model").account_scores(Records.open(spark, data_dir).requests)
-    return scores.select(ACCOUNT, *SCORES)
+    scorer = _stored(_training(spark, data_dir, output.path, settings).scorer(), output)
+    return scorer.account_scores(Records.open(spark, data_dir).requests).select(ACCOUNT, *SCORES)
 
 
 def resumed_ensemble_training(
@@ -90,12 +117,11 @@ def boosted_tree_scores(
     """Every training account's probability from one tree model, with fold 1 held out."""
     training = _training(spark, data_dir, output_dir, settings)
     (models,) = training.fit_folds([HELD_OUT_FOLD])
-    inputs = models.scaler.array(training.preparation.chosen)
     return training.matrix.read().select(
         ACCOUNT,
         "label",
         (F.col("fold") == HELD_OUT_FOLD).alias("held_out"),
-        probability(models.trees, inputs).alias("probability"),
+        models.tree_score(training.preparation.chosen).alias("probability"),
     )
 
 
@@ -103,12 +129,89 @@ def boosting_early_stopping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
 ) -> DataFrame:
     """The AUCs after each boosting round, until the held-out fold stopped improving."""
-    (models,) = _training(spark, data_dir, output_dir, settings).fit_folds([HELD_OUT_FOLD])
+    training = _training(spark, data_dir, output_dir, settings)
+    boosted = training.boosted(HELD_OUT_FOLD)
+    fitted = training.examples(HELD_OUT_FOLD).where("NOT held_out")
+    curve = zip(count(1), aucs_by_round(fitted, boosted.grown), boosted.valid_aucs)
     schema = "round_no int, train_auc double, valid_auc double"
-    return small_table(spark, map(astuple, models.curve), schema).withColumns(
+    return small_table(spark, curve, schema).withColumns(
         {
-            "is_best": F.col("round_no") == models.best_round,
+            "is_best": F.col("round_no") == boosted.best_round,
             "patience": F.lit(settings.boosting.patience),
             "max_rounds": F.lit(settings.boosting.max_rounds),
         }
     )
+
+
+def published_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
+    """What a reader finds at the fixed paths once a full run has replaced the ridge baseline."""
+    output = output_folder(spark, output_dir)
+    ridge_submission_file(spark, data_dir, output.path)
+    train_and_score(spark, data_dir, output, settings)
+    return read_published(output)
+
+
+def named_feature_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = replace(QUICK, features=NAMED_FEATURES),
+) -> DataFrame:
+    """The requested accounts scored by an ensemble on the features that the settings name."""
+    output = output_folder(spark, output_dir)
+    scorer = _stored(_training(spark, data_dir, output.path, settings).scorer(), output)
+    used = F.lit(list(scorer.model.names)).alias("features_used")
+    scores = scorer.account_scores(Records.open(spark, data_dir).requests)
+    return scores.select(ACCOUNT, "is_known", used, *SCORES)
+
+
+def calibrated_probabilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
+    """Probabilities for training and requested accounts, learned from out-of-fold scores."""
+    output = output_folder(spark, output_dir)
+    training = _training(spark, data_dir, output.path, settings)
+    held_out = materialize(training.out_of_fold())
+    scorer = _stored(replace(training.scorer(), calibration=Calibration.fit(held_out)), output)
+    requested = scorer.account_scores(Records.open(spark, data_dir).requests)
+    both = union_all(
+        scores.withColumn("population", F.lit(name))
+        for name, scores in (("training", held_out), ("requested", requested))
+    )
+    calibrated = scorer.calibration.apply(both)
+    return calibrated.select("population", ACCOUNT, "label", "score", "probability")
+
+
+def score_reasons(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
+    """How much each feature raises or lowers each requested account's score."""
+    output = output_folder(spark, output_dir)
+    scorer = _stored(_training(spark, data_dir, output.path, settings).scorer(), output)
+    requests = Records.open(spark, data_dir).requests
+    matrix = scoring_matrix(scorer.table.rows, requests, scorer.model.imputation)
+    return feature_effects(scorer.model, matrix)
+
+
+def ensemble_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = QUICK,
+    candidates: Sequence[tuple[int, float]] = CANDIDATES,
+) -> DataFrame:
+    """The pooled AUCs of each leaf limit and ridge penalty. The best ensemble is stored."""
+    output = output_folder(spark, output_dir)
+    training = _training(spark, data_dir, output.path, settings)
+    trials = try_candidates(training, candidates)
+    best = max(trials, key=Trial.merit)
+    training.scorer(best.ensemble).save(output / "model")
+    results = [{**trial.summary(), "is_best": trial is best} for trial in trials]
+    Store(output / "search").commit({"settings": asdict(settings), "candidates": results})
+    schema = (
+        "max_leaves int, ridge_penalty double, account_count bigint,"
+        " tree_auc double, ridge_auc double, blend_auc double, is_best boolean"
+    )
+    return small_table(spark, (result.values() for result in results), schema)
