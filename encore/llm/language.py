@@ -64,10 +64,12 @@ class LanguageModel:
         """How much worse than the best each language (row) explains each word (column)."""
         is_candidate = self.writes.take(words.script, axis=1)
         scores = np.zeros(is_candidate.shape, np.int64)
+        by_character = np.zeros(words.features.shape[1] + 1, np.int64)
+        edges = np.column_stack([words.start, words.end]).ravel()
         for language in np.flatnonzero(is_candidate.any(axis=1)):
             alone, trigram = self.weights[language].take(words.features)
-            by_letter = (alone.astype(np.int16) + trigram) * (words.character_script > 0)
-            scores[language] = np.add.reduceat(by_letter.astype(np.int64), words.start)
+            np.add(alone, trigram, out=by_character[:-1], dtype=np.int64)
+            scores[language] = np.add.reduceat(by_character, edges)[::2]
         best = np.where(is_candidate, scores, scores.min(initial=0)).max(axis=0)
         relative = np.maximum(scores - best, -MAX_WORD_NATS * UNITS)
         return np.where(is_candidate, relative, ruled_out).astype(np.int32)
