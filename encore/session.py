@@ -19,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's oversized partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tallying multiplies a shuffle's rows, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams keep a row of state per account, which is more than executors' heaps should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
