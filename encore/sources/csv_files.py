@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from encore.errors import InputError
 from encore.operators.columns import clean_headers, small_table
 from encore.operators.ordering import number_in_place
-from encore.operators.partitioning import look_up
 from encore.storage.locations import PathLike
 
 UTF_8 = "UTF-8"
@@ -58,8 +57,9 @@ def read_csv(
     files = _describe_files(rows, cells)
     _check_quotes(spark, files, line_breaks)
     skipped = [(file.file, file.first_row, number) for number, file in enumerate(files, start=1)]
-    headers = small_table(spark, skipped, "file string, header_row bigint, headers_so_far bigint")
-    marked = look_up(rows, headers, "file")
+    schema = "file string, header_row bigint, headers_so_far bigint"
+    one_row_per_file = F.broadcast(small_table(spark, skipped, schema))
+    marked = rows.join(one_row_per_file, "file")
     for file, *header in marked.where("row_id = header_row").select("file", *cells).collect():
         if _names(header, file) != names:
             raise InputError(f"the files of {path} have different headers: see {file}")
