@@ -62,13 +62,18 @@ def per_key(
 
 
 def join_per_key(
-    rows: DataFrame, details: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
-    """Join rows to a table of any size that has one row per key.
+    """Join rows to a table of any size that has one row per key, or few for the `heavy` ones.
 
     The rows of heavy keys stay where they are, and their few details are broadcast to them.
+    `heavy` is probed for unless it is given.
     """
-    heavy = heavy_keys(rows, key)
+    heavy = heavy_keys(rows, key) if heavy is None else heavy
     if not heavy:
         return rows.join(details, key, how)
     is_heavy = F.col(key).isin(list(heavy))
