@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.partitioning import HeavyKeys, heavy_keys, join_per_key
 from encore.storage.scratch import materialize
 
 
-def relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """Replace each `component` that `merged` lists as a `node` by that node's component."""
+def relabel(labels: DataFrame, merged: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+    """Replace each `component` that `merged` lists as a `node` by that node's component.
+
+    The rows of `heavy` components, which are probed for unless given, stay in their tasks.
+    """
     renames = merged.select(F.col("node").alias("component"), F.col("component").alias("_merged"))
-    joined = labels.join(renames, "component", "left")
+    joined = join_per_key(labels, renames, "component", "left", heavy)
     return joined.withColumn("component", F.coalesce("_merged", "component")).select(labels.columns)
 
 
@@ -20,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes. Each round moves every node to the smallest in its
     neighbourhood and keeps only links between different groups. When nodes are hashes, the graph
-    shrinks by a constant factor per round, chains included. Minima are pre-aggregated and all
-    joins are between stored tables, which lets Spark split the links of a hub among tasks.
+    shrinks by a constant factor per round, chains included. Minima are pre-aggregated, and the
+    links of a hub are never brought together in one task.
     """
     links, rounds = materialize(links.select("node", "other")), []
     while not links.isEmpty():
@@ -30,8 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         groups = materialize(ends.groupBy("node").agg(F.min("low").alias("component")))
         rounds.append(groups)
+        hubs = heavy_keys(ends, "node")
         for _ in ("node", "other"):
-            links = links.join(groups, "node").selectExpr("other AS node", "component AS other")
+            moved = join_per_key(links, groups, "node", heavy=hubs)
+            links = moved.selectExpr("other AS node", "component AS other")
         between = links.where("node != other")
         ordered = between.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         links = materialize(ordered.distinct())

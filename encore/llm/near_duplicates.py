@@ -174,7 +174,8 @@ def _groups(documents: DataFrame, minhash: MinHash, block_shingles: int) -> Data
 
     spokes = members.where("node != hub").withColumn("component", F.col("node"))
     around_hubs = connected_components(_hub_links(spokes, sets, minhash))
-    tiled = _open_tiles(materialize(relabel(spokes.drop("hub"), around_hubs)), block_shingles)
+    grouped = materialize(relabel(spokes.drop("hub"), around_hubs, heavy={}))
+    tiled = _open_tiles(grouped, block_shingles)
     tiles = tiled.join(sets, "node").selectExpr("explode(tiles) AS tile", "component", "shingles")
     across_hubs = connected_components(
         map_batches(
@@ -185,7 +186,7 @@ def _groups(documents: DataFrame, minhash: MinHash, block_shingles: int) -> Data
     )
 
     alone = nodes.select("node", "first", F.col("node").alias("component"))
-    labels = materialize(relabel(relabel(alone, around_hubs), across_hubs))
+    labels = materialize(relabel(materialize(relabel(alone, around_hubs, heavy={})), across_hubs))
     firsts = labels.groupBy("component").agg(F.min("first").alias("first"))
     keepers = join_per_key(labels.drop("first"), materialize(firsts), "component")
     first = F.coalesce("first", precedence)
