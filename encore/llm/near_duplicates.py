@@ -8,6 +8,8 @@ expanded into pairs:
    others over all bands. That connects a family of near copies in linear work.
 3. Only buckets whose other members still lie in different groups are looked at again. They are
    cut into tiles of bounded size, each of which returns a spanning forest of its links.
+4. Pages of one template crowd a bucket without being linked. Counting the shingles that each has
+   to itself proves so in linear work, and they are spared the tiles in which they would meet.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -40,6 +42,8 @@ from encore.storage.scratch import materialize
 BLOCK_SHINGLES = 1 << 19
 NODE_SHINGLES = 1 << 9
 SHINGLES_PER_PRODUCT = 1 << 10
+# With more blocks of unlinked nodes in a bucket, counting shingles costs less than their tiles.
+CROWDED_BLOCKS = 4
 
 _SKETCHES = "key binary, doc_id bigint, n_shingles bigint, node binary, buckets array<bigint>"
 
@@ -122,18 +126,50 @@ def _hub_links(spokes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFram
     return with_hub.join(sets, "node").where(linked)
 
 
+def _load() -> Column:
+    return F.sum(F.col("n_shingles") + NODE_SHINGLES).alias("load")
+
+
+def _aloof(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Nodes of which no two are linked, as each has too many shingles that no other set has.
+
+    Such a node would miss the threshold even with a set of its size that has all its other
+    shingles. Of two of them, the overlap is at most, and the union at least, the mean of theirs.
+    """
+    held = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+    )
+    own, size = holders.where("holders = 1").groupBy("node", "size").count(), F.col("size")
+    return own.where(~minhash.links(size - F.col("count"), size, size)).select("node")
+
+
+def _with_sides(
+    spokes: DataFrame, linked: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int
+) -> DataFrame:
+    """Add a `side`, within which no link is left to find: the component, or one for the aloof."""
+    loners = spokes.where("node = component")
+    loads = loners.groupBy("bucket").agg(_load())
+    crowded = materialize(loads.where(F.col("load") > CROWDED_BLOCKS * block_shingles))
+    if crowded.isEmpty():
+        return spokes.withColumn("side", F.col("component"))
+    crowd = join_per_key(loners, crowded, "bucket").join(linked, "node", "left_anti")
+    aloof = _aloof(sets.join(crowd, "node", "left_semi"), minhash).withColumn("side", F.lit(b""))
+    sided = spokes.join(aloof, "node", "left")
+    return materialize(sided.withColumn("side", F.coalesce("side", "component")))
+
+
 def _open_tiles(spokes: DataFrame, block_shingles: int) -> DataFrame:
-    """`node`, `component` and `tiles`, such that bucket mates of different components share one.
+    """`node`, `component` and `tiles`, such that bucket mates of different sides share one.
 
-    A bucket's largest component fills blocks of its own, which need not meet each other.
+    A bucket's largest side fills blocks of its own, which need not meet each other.
     """
-    shares = spokes.groupBy("bucket", "component").agg(
-        F.sum(F.col("n_shingles") + NODE_SHINGLES).alias("load"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
+    shares = spokes.groupBy("bucket", "side").agg(
+        _load(), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     buckets = shares.groupBy("bucket").agg(
         F.bit_xor("roster").alias("roster"),
-        F.max(F.struct("load", "component")).component.alias("largest"),
+        F.max(F.struct("load", "side")).side.alias("largest"),
         F.ceil(F.max("load") / block_shingles).alias("major"),
         F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("minor"),
     )
@@ -142,7 +178,7 @@ def _open_tiles(spokes: DataFrame, block_shingles: int) -> DataFrame:
     unsettled = materialize(distinct.agg(F.min("bucket").alias("bucket")))
 
     major, minor, spread = F.col("major"), F.col("minor"), F.xxhash64("node")
-    in_largest = F.col("component") == F.col("largest")
+    in_largest = F.col("side") == F.col("largest")
     block = F.when(in_largest, minor + F.pmod(spread, major)).otherwise(F.pmod(spread, minor))
     partners = F.sequence(F.lit(0), F.when(in_largest, minor).otherwise(minor + major) - 1)
     tiles = F.transform(
@@ -175,7 +211,8 @@ def _groups(documents: DataFrame, minhash: MinHash, block_shingles: int) -> Data
     spokes = members.where("node != hub").withColumn("component", F.col("node"))
     around_hubs = connected_components(_hub_links(spokes, sets, minhash))
     grouped = materialize(relabel(spokes.drop("hub"), around_hubs, heavy={}))
-    tiled = _open_tiles(grouped, block_shingles)
+    sided = _with_sides(grouped, around_hubs, sets, minhash, block_shingles)
+    tiled = _open_tiles(sided, block_shingles)
     tiles = tiled.join(sets, "node").selectExpr("explode(tiles) AS tile", "component", "shingles")
     across_hubs = connected_components(
         map_batches(

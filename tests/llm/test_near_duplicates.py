@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from encore.llm import near_duplicates
 from encore.llm.components import connected_components
 from encore.llm.minhash import UNIVERSE, MinHash, permutations, shingle_sets, signatures
 from encore.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -72,6 +73,26 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert rows_of(groups) == in_order(all_pairs_groups(rows, 2))
 
 
+def test_pages_of_a_template_do_not_meet_each_other_and_lose_no_link(spark, monkeypatch):
+    open_tiles, tiles_joined = near_duplicates._open_tiles, []
+
+    def watched(*arguments):
+        tiled = open_tiles(*arguments)
+        tiles_joined.extend(len(row.tiles) for row in tiled.collect())
+        return tiled
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", watched)
+    endings = [prose(13 + seed % 5, seed) for seed in range(1, 200)]
+    # A near copy of one page, and a short page that is just linked with those of 13 words.
+    endings += [f"{endings[3]} more", prose(11, 0)]
+    rows = [(at, f"{prose(100, 500)} {ending}") for at, ending in enumerate(endings)]
+    groups = near_duplicate_groups(documents(spark, rows), block_shingles=4000)
+    expected = all_pairs_groups(rows, 5)
+    assert rows_of(groups) == in_order(expected)
+    assert sum(not kept for *_, kept in expected) == 40
+    assert np.median(tiles_joined) <= 3
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(100, 1)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, None), (5, None), (6, "short")]
