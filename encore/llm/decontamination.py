@@ -9,6 +9,9 @@ longer than the number of shingles a match may lack, so a match always shows in
 none is missed. A document probes only the partitions that it is large enough to contain, with
 only the hashes up to the largest in their sketches. Candidates are then verified on the shingles
 themselves.
+
+Shingles that many items share, as in a prompt template, are ranked after all others. Any k shingles
+keep the guarantee, and a document that quotes the template does not become every item's candidate.
 """
 
 from __future__ import annotations
@@ -21,12 +24,15 @@ from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.llm.frames import document_key, let, spare_name, stepwise, with_findings
+from encore.operators.partitioning import heavy_keys, join_per_key
 from encore.storage.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A sketch entry takes about 80 bytes in a hash table. A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 2_000_000
+# A shingle of more items than this is a stock phrase.
+STOCK_PHRASE_ITEMS = 8
 
 
 @dataclass(frozen=True)
@@ -68,6 +74,17 @@ def _spelled(words: Column) -> Column:
     return F.array_join(words, " ")
 
 
+def _with_ranked_hashes(items: DataFrame) -> DataFrame:
+    """Sort each item's `hashes`: the smallest first, but stock phrases last, by their spread."""
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    stock = materialize(held.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS))
+    by_spread = F.sort_array(F.collect_list(F.struct("count", "hash"))).hash
+    quoted = join_per_key(held, stock, "hash").groupBy("item").agg(by_spread.alias("stock"))
+    last = F.coalesce("stock", F.array())
+    ranked = F.concat(F.sort_array(F.array_except("hashes", last)), last)
+    return items.join(quoted, "item", "left").withColumn("hashes", ranked).drop("stock")
+
+
 def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     """Each distinct item with its `shingles`, size `partition`, `sketch` and `min_hits`."""
     items = benchmark.select("item_id", "text").distinct()
@@ -77,11 +94,12 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
         F.array_distinct(_shingles(rule.shingle_words, _spelled)).alias("shingles"),
         F.array_distinct(_shingles(rule.shingle_words, F.xxhash64)).alias("hashes"),
     )
+    ranked = _with_ranked_hashes(materialize(shingled).where(F.isnotnull("shingles")))
     size = F.size("shingles")
     # Partition bounds grow by a factor of the square root of two.
     partition = F.greatest(F.ceil(F.pow(2, F.ceil(2 * F.log2(size)) / 2)), size)
-    sketch = F.slice(F.sort_array("hashes"), 1, rule.may_lack(partition) + rule.spare_hashes)
-    return shingled.where(F.isnotnull("shingles")).select(
+    sketch = F.slice("hashes", 1, rule.may_lack(partition) + rule.spare_hashes)
+    return ranked.select(
         "item_id",
         "item",
         "shingles",
@@ -91,6 +109,13 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     )
 
 
+def _shuffled_hits(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join by a shuffle, but broadcast the entries of very common hashes if they are few."""
+    heavy = heavy_keys(probes, "hash")
+    are_few = index.where(F.col("hash").isin(list(heavy))).count() <= MAX_BROADCAST_ENTRIES
+    return join_per_key(probes, index, "hash", heavy=heavy if are_few else {})
+
+
 def _candidates(
     texts: DataFrame, items: DataFrame, rule: Containment, max_broadcast_entries: int
 ) -> DataFrame:
@@ -109,10 +134,12 @@ def _candidates(
         return let(ceiling, lambda top: F.array_distinct(F.filter(hashes, lambda it: it <= top)))
 
     index = items.select("item", "min_hits", F.explode("sketch").alias("hash"))
-    if sum(partition.entries for partition in bounds) <= max_broadcast_entries:
-        index = F.broadcast(index)
     sketch = let(_shingles(rule.shingle_words, F.xxhash64), probes)
-    hits = texts.select("key", F.explode(sketch).alias("hash")).join(index, "hash")
+    probing = texts.select("key", F.explode(sketch).alias("hash"))
+    if sum(partition.entries for partition in bounds) <= max_broadcast_entries:
+        hits = probing.join(F.broadcast(index), "hash")
+    else:
+        hits = _shuffled_hits(materialize(probing), index)
     counted = hits.groupBy("key", "item", "min_hits").count()
     return counted.where("count >= min_hits").select("key", "item")
 
@@ -122,9 +149,9 @@ def _matches(
 ) -> DataFrame:
     items = materialize(_sketched_items(benchmark, rule))
     texts = documents.select(document_key().alias("key"), "doc_id", "text")
+    candidates = materialize(_candidates(texts, items, rule, max_broadcast_entries))
     suspects = (
-        _candidates(texts, items, rule, max_broadcast_entries)
-        .join(items, "item")
+        join_per_key(candidates, items, "item")
         .groupBy("key")
         .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     )

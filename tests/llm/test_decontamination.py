@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from encore.llm import decontamination
 from encore.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import documents, prose, shingles, words
 from tests.support import assert_close, rows_of
@@ -43,6 +44,30 @@ def test_matches_are_those_of_checking_every_pair(spark, max_broadcast_entries):
     assert_close(found.collect(), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_entries", [0, 1_000_000])
+def test_a_quoted_template_is_no_candidate_for_the_items_that_use_it(
+    spark, hot_keys, monkeypatch, max_broadcast_entries
+):
+    search, candidates = decontamination._candidates, []
+
+    def watched(*arguments):
+        found = search(*arguments)
+        candidates.extend(found.collect())
+        return found
+
+    monkeypatch.setattr(decontamination, "_candidates", watched)
+    template = prose(25, 0)
+    items = [(0, template), *((at, f"{template} {prose(25, at)}") for at in range(1, 40))]
+    rows = [(at, f"{prose(30, at)} {template}") for at in range(100, 140)]
+    rows.append((140, f"{items[7][1]} {prose(30, 140)}"))
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items), max_broadcast_entries=max_broadcast_entries
+    )
+    expected = list(every_containment(rows, items))
+    assert_close(found.collect(), expected)
+    assert len(candidates) == len(expected) == 42
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     item = prose(20, 1)
     rows = [(1, f"before {item} after"), (1, prose(20, 2)), (2, None), (3, ""), (3, "")]
