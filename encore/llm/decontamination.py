@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.llm.frames import document_key, let, spare_name, stepwise, with_findings
-from encore.operators.partitioning import heavy_keys, join_per_key
+from encore.llm.frames import document_key, join_bulky, let, spare_name, stepwise, with_findings
+from encore.operators.partitioning import join_per_key
 from encore.storage.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# A sketch entry takes about 80 bytes in a hash table. A larger index is joined by a shuffle.
+# About what a sketch entry takes in a hash table.
+ENTRY_BYTES = 80
+# A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 2_000_000
 # A shingle of more items than this is a stock phrase.
 STOCK_PHRASE_ITEMS = 8
@@ -109,13 +111,6 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     )
 
 
-def _shuffled_hits(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Join by a shuffle, but broadcast the entries of very common hashes if they are few."""
-    heavy = heavy_keys(probes, "hash")
-    are_few = index.where(F.col("hash").isin(list(heavy))).count() <= MAX_BROADCAST_ENTRIES
-    return join_per_key(probes, index, "hash", heavy=heavy if are_few else {})
-
-
 def _candidates(
     texts: DataFrame, items: DataFrame, rule: Containment, max_broadcast_entries: int
 ) -> DataFrame:
@@ -139,7 +134,7 @@ def _candidates(
     if sum(partition.entries for partition in bounds) <= max_broadcast_entries:
         hits = probing.join(F.broadcast(index), "hash")
     else:
-        hits = _shuffled_hits(materialize(probing), index)
+        hits = join_bulky(materialize(probing), index, "hash", F.lit(ENTRY_BYTES))
     counted = hits.groupBy("key", "item", "min_hits").count()
     return counted.where("count >= min_hits").select("key", "item")
 
@@ -150,8 +145,9 @@ def _matches(
     items = materialize(_sketched_items(benchmark, rule))
     texts = documents.select(document_key().alias("key"), "doc_id", "text")
     candidates = materialize(_candidates(texts, items, rule, max_broadcast_entries))
+    spelled_bytes = F.octet_length(F.array_join("shingles", ""))
     suspects = (
-        join_per_key(candidates, items, "item")
+        join_bulky(candidates, items, "item", spelled_bytes + ENTRY_BYTES * F.col("partition"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     )

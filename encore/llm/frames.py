@@ -8,8 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.partitioning import heavy_keys, join_per_key
 from encore.storage.scratch import releasing_shuffles, scratch_scope
 
+MAX_HEAVY_DETAIL_BYTES = 128 << 20
+
 
 def document_key() -> Column:
     """Sixteen bytes that name a row by its `doc_id` and `text`, even if ids repeat or are null.
@@ -44,6 +47,23 @@ def with_findings(documents: DataFrame, findings: DataFrame, name: str) -> DataF
     return documents.withColumn(key, document_key()).join(packed, key, "left").drop(key)
 
 
+def join_bulky(rows: DataFrame, details: DataFrame, key: str, size: Column) -> DataFrame:
+    """`join_per_key` where a key's details may be many or long; `size` is the bytes of one.
+
+    They are broadcast for the heaviest keys first, up to `MAX_HEAVY_DETAIL_BYTES` as measured. All
+    other keys are joined by a shuffle, whose oversized partitions Spark splits.
+    """
+    heavy, room = dict(heavy_keys(rows, key)), MAX_HEAVY_DETAIL_BYTES
+    if heavy:
+        sizes = details.where(F.col(key).isin(list(heavy))).groupBy(key).agg(F.sum(size))
+        for value, needed in sorted(sizes.collect(), key=lambda row: -heavy[row[key]]):
+            if needed <= room:
+                room -= needed
+            else:
+                del heavy[value]
+    return join_per_key(rows, details, key, heavy=heavy)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often the array functions in `body` read it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -32,7 +32,7 @@ from encore.llm.batches import (
     whole_groups,
 )
 from encore.llm.components import connected_components, relabel
-from encore.llm.frames import document_key, spare_name, stepwise
+from encore.llm.frames import document_key, join_bulky, spare_name, stepwise
 from encore.llm.minhash import MinHash, band_buckets, shingle_sets
 from encore.operators.partitioning import join_per_key
 from encore.storage.scratch import materialize
@@ -120,7 +120,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _hub_links(spokes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     pairs = materialize(spokes.select("node", F.col("hub").alias("other")).distinct())
-    with_hub = join_per_key(pairs, sets.toDF("other", "other_shingles"), "other")
+    hubs = sets.toDF("other", "other_shingles")
+    with_hub = join_bulky(pairs, hubs, "other", 8 * F.size("other_shingles").cast("bigint"))
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     linked = minhash.links(shared, F.size("shingles").cast("bigint"), F.size("other_shingles"))
     return with_hub.join(sets, "node").where(linked)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from encore.llm import frames
 from encore.llm.components import relabel
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.repeats import find_repeats
@@ -27,6 +28,18 @@ def test_a_large_component_is_relabelled_where_its_rows_are(spark, hot_keys, man
     assert (len(placed), len(tasks), len(set(tasks))) == (900, 300, 4)
 
 
+def test_bulky_details_are_broadcast_only_as_far_as_they_fit(
+    spark, hot_keys, many_tasks, monkeypatch
+):
+    monkeypatch.setattr(frames, "MAX_HEAVY_DETAIL_BYTES", 100)
+    rows = spark.range(900, numPartitions=4).selectExpr("least(id % 5, 2) AS key")
+    details = spark.createDataFrame([(0, 500), (1, 60), (2, 30), (2, 30)], "key bigint, size int")
+    joined = frames.join_bulky(rows, details, "key", F.col("size"))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    tasks = [[row.task for row in placed if row.key == key] for key in range(3)]
+    assert [(len(own), len(set(own))) for own in tasks] == [(180, 1), (180, 1), (1080, 4)]
+
+
 def test_large_groups_of_copies_and_near_copies(spark, hot_keys):
     groups = near_duplicate_groups(documents(spark, ROWS))
     assert rows_of(groups) == in_order(all_pairs_groups(ROWS, 5))
