@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm.bpe import Tokenizer
-from encore.storage.scratch import materialize
+from encore.storage import scratch
+from encore.storage.scratch import SHUFFLE_CLEANUP_OPTION, materialize
 from tests.llm.support import DOCUMENTS, documents, frame, prose
 from tests.support import rows_of
 
@@ -59,6 +60,23 @@ def test_the_run_gives_the_tokens_of_the_cleaned_texts(spark, corpus):
     assert rows_of(result, "lang", "round_trips") == [("xx", True)] * 5
 
 
+def test_every_step_gives_the_same_rows_after_its_shuffles_are_lost(spark, corpus, monkeypatch):
+    store, environment = scratch._stored, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def store_after_a_loss(rows, folder):
+        cleanup = spark.conf.get(SHUFFLE_CLEANUP_OPTION)
+        spark.conf.set(SHUFFLE_CLEANUP_OPTION, "false")
+        before = sorted(map(repr, rows.collect()))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(map(repr, rows.collect())) == before
+        spark.conf.set(SHUFFLE_CLEANUP_OPTION, cleanup)
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_stored", store_after_a_loss)
+    kept = corpus_pipeline.run(spark, corpus).collect()
+    assert sorted(row.doc_id or 0 for row in kept) == [0, 1, 4, 5, 10]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, corpus, name, stage):
     assert stage(spark, frame(spark, SCHEMA, []), corpus).collect() == []
