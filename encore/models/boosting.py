@@ -3,14 +3,16 @@
 Boosting starts from the base log-odds. In each round, MLlib's regression tree finds splits for the
 residuals on a seeded share of the features. One aggregation of gradients by leaf then says which
 splits are worth keeping, and gives the penalised and shrunk leaf values. Each example's margin is
-carried from round to round in a table on shared storage, so no round is fitted twice.
+carried forward, so no round is fitted twice. Examples are laid out and cached for several rounds at
+a time, after which their margins go to shared storage; a lost executor costs only its own share.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Generator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import islice
 
@@ -27,6 +29,7 @@ from encore.settings import Boosting
 from encore.storage.scratch import Stored, rolling_table
 
 EXAMPLES_PER_TASK = 250_000
+ROUNDS_PER_LAYOUT = 5
 
 # Gradients are rounded to multiples of a power of two, so their sums are the same in any order.
 _GRID = 2.0**20
@@ -119,8 +122,11 @@ def _split_finder(boosting: Boosting, accounts: int, seed: int) -> DecisionTreeR
 
 def grow_trees(
     examples: DataFrame, boosting: Boosting, seed: int, store: Stored
-) -> tuple[float, Iterator[Tree]]:
-    """The base log-odds, and trees without end, each fitted when it is asked for."""
+) -> tuple[float, Generator[Tree, None, None]]:
+    """The base log-odds, and trees without end, each fitted when it is asked for.
+
+    Closing the trees frees the cached examples.
+    """
     totals = ["count(*)", "sum(weight)", "sum(weight * label)", "max(size(inputs))"]
     distinct, accounts, positives, width = examples.selectExpr(*totals).first()
     if not distinct:
@@ -129,20 +135,28 @@ def grow_trees(
     finder, draw = _split_finder(boosting, accounts, seed), random.Random(seed)
     per_tree = max(round(boosting.feature_fraction * width), 1)
 
-    def trees() -> Iterator[Tree]:
+    def next_tree(rows: DataFrame) -> Tree:
+        features, graded = sorted(draw.sample(range(width), per_tree)), _with_gradients(rows)
+        picked = ", ".join(f"inputs[{at}]" for at in features)
+        vector = array_to_vector(F.expr(f"array({picked})"))
+        splits = splits_of(finder.fit(graded.withColumn("features", vector)), features)
+        by_leaf = graded.groupBy(F.expr(leaf_sql(splits, "inputs")).alias("leaf"))
+        sums = by_leaf.agg(F.expr("array(sum(weight * residual), sum(weight * curvature))"))
+        return finish_tree(splits, dict(sums.collect()), boosting)
+
+    def trees() -> Generator[Tree, None, None]:
         rows = examples.select("inputs", "label", "weight", F.lit(base).alias("margin"))
         while True:
-            features, graded = sorted(draw.sample(range(width), per_tree)), _with_gradients(rows)
             # MLlib samples its candidate splits per partition, so the layout follows from the data.
-            dealt = graded.repartition(math.ceil(distinct / EXAMPLES_PER_TASK), "inputs")
-            picked = ", ".join(f"inputs[{at}]" for at in features)
-            vector = array_to_vector(F.expr(f"array({picked})"))
-            laid_out = dealt.sortWithinPartitions("inputs", "label").withColumn("features", vector)
-            splits = splits_of(finder.fit(laid_out), features)
-            by_leaf = graded.groupBy(F.expr(leaf_sql(splits, "inputs")).alias("leaf"))
-            sums = by_leaf.agg(F.expr("array(sum(weight * residual), sum(weight * curvature))"))
-            yield (tree := finish_tree(splits, dict(sums.collect()), boosting))
-            rows = store(rows.withColumn("margin", F.expr(f"margin + {leaf_sql(tree, 'inputs')}")))
+            dealt = rows.repartition(math.ceil(distinct / EXAMPLES_PER_TASK), "inputs")
+            rows = laid_out = dealt.sortWithinPartitions("inputs", "label").persist()
+            try:
+                for _ in range(ROUNDS_PER_LAYOUT):
+                    yield (tree := next_tree(rows))
+                    rows = rows.withColumn("margin", F.expr(f"margin + {leaf_sql(tree, 'inputs')}"))
+                rows = store(rows)
+            finally:
+                laid_out.unpersist()
 
     return base, trees()
 
@@ -165,11 +179,12 @@ def boost(examples: DataFrame, boosting: Boosting, seed: int) -> Boosted:
     with rolling_table(examples.sparkSession) as store:
         base, trees = grow_trees(examples.where("NOT held_out"), boosting, seed, store)
         boosted = Boosted(Forest(base, []), [])
-        while True:
-            done = len(boosted.valid_aucs)
-            needed = min(boosted.best_round + boosting.patience, boosting.max_rounds) - done
-            if needed <= 0:
-                return boosted
-            grown = Forest(base, [*boosted.grown.trees, *islice(trees, needed)])
-            scores = aucs_by_round(examples.where("held_out"), grown, done + 1)
-            boosted = Boosted(grown, boosted.valid_aucs + scores)
+        with closing(trees):
+            while True:
+                done = len(boosted.valid_aucs)
+                needed = min(boosted.best_round + boosting.patience, boosting.max_rounds) - done
+                if needed <= 0:
+                    return boosted
+                grown = Forest(base, [*boosted.grown.trees, *islice(trees, needed)])
+                scores = aucs_by_round(examples.where("held_out"), grown, done + 1)
+                boosted = Boosted(grown, boosted.valid_aucs + scores)

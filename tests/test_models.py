@@ -173,6 +173,28 @@ def test_boosting_stops_by_exact_auc_and_fits_each_round_once(matrix, sample, mo
     assert boosted.model.trees == trees[: 1 + np.argmax(valid)]
 
 
+def test_trees_survive_the_loss_of_cached_examples_and_leave_none_behind(
+    spark, matrix, monkeypatch
+):
+    fit, environment = DecisionTreeRegressor.fit, spark._jvm.org.apache.spark.SparkEnv.get()
+    cached, lost = spark.sparkContext._jsc.getPersistentRDDs, []
+
+    def fit_after_a_loss(*call):
+        for number in set(cached()) - before:
+            environment.blockManager().master().removeRdd(number, True)
+            lost.append(number)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return fit(*call)
+
+    schedule, before = replace(SHORT, max_rounds=4, patience=4), set(cached())
+    monkeypatch.setattr(boosting, "ROUNDS_PER_LAYOUT", 1)
+    undisturbed = boosting.boost(examples_of(matrix), schedule, seed=42)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_LAYOUT", 3)
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", fit_after_a_loss)
+    assert boosting.boost(examples_of(matrix), schedule, seed=42) == undisturbed
+    assert lost and set(cached()) <= before
+
+
 def test_calibration_pools_violators_and_interpolates(spark):
     known = table(spark, "predicted double, label int", (1, 0), (2, 1), (3, 0), (4, 1), (4, 1))
     asked = table(spark, "predicted double", *zip([0, 1, 1.5, 2, 3, 3.5, 9]))
