@@ -56,6 +56,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Events apply in order of `seq`, null last; ties go by kind as listed above, then by role and
     text. An event that was delivered twice applies once. A message has the first role that its
     events name, and events that precede any `message` of their turn make a message of their own.
+    Deltas may cut a character in two; bytes that are still no UTF-8 once joined become U+FFFD.
 
     A null text or role is empty, and a null kind is `message`. An unknown kind fails the job. Null
     turns make a last part, whose number is null, and null conversation ids one conversation. An
@@ -93,8 +94,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         *_PART,
         "turn",
         "message",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(current.text, "").alias("text"),
+        F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
+        F.make_valid_utf8(F.array_join(current.text, "")).alias("text"),
     )
 
 
