@@ -12,6 +12,7 @@ themselves.
 
 Shingles that many items share, as in a prompt template, are ranked after all others. Any k shingles
 keep the guarantee, and a document that quotes the template does not become every item's candidate.
+Items with the same words are searched for once, and get their ids back after verification.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ class Containment:
         return F.floor(shingles.cast("bigint") * (100 - self.min_percent) / 100).cast("int")
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
 def _shingles(width: int, form: Callable[[Column], Column]) -> Column:
     """`form` of each run of `width` words of `text`, or of all its words if it has fewer."""
 
@@ -69,13 +74,18 @@ def _shingles(width: int, form: Callable[[Column], Column]) -> Column:
         shingles = F.transform(starts, lambda start: form(F.slice(words, start, width)))
         return F.when(F.size(words) > 0, shingles)
 
-    return let(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), of)
+    return let(_words(), of)
 
 
 def _spelled(words: Column) -> Column:
     return F.array_join(words, " ")
 
 
+def _item_key() -> Column:
+    """Sixteen bytes that all items with the same words share."""
+    return F.unhex(F.md5(_spelled(_words()))).alias("item")
+
+
 def _with_ranked_hashes(items: DataFrame) -> DataFrame:
     """Sort each item's `hashes`: the smallest first, but stock phrases last, by their spread."""
     held = items.select("item", F.explode("hashes").alias("hash"))
@@ -89,10 +99,9 @@ def _with_ranked_hashes(items: DataFrame) -> DataFrame:
 
 def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     """Each distinct item with its `shingles`, size `partition`, `sketch` and `min_hits`."""
-    items = benchmark.select("item_id", "text").distinct()
+    items = benchmark.select(_item_key(), "text").dropDuplicates(["item"])
     shingled = items.select(
-        "item_id",
-        F.unhex(F.md5(F.to_json(F.struct("item_id", "text")))).alias("item"),
+        "item",
         F.array_distinct(_shingles(rule.shingle_words, _spelled)).alias("shingles"),
         F.array_distinct(_shingles(rule.shingle_words, F.xxhash64)).alias("hashes"),
     )
@@ -102,7 +111,6 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     partition = F.greatest(F.ceil(F.pow(2, F.ceil(2 * F.log2(size)) / 2)), size)
     sketch = F.slice("hashes", 1, rule.may_lack(partition) + rule.spare_hashes)
     return ranked.select(
-        "item_id",
         "item",
         "shingles",
         partition.alias("partition"),
@@ -149,14 +157,14 @@ def _matches(
     suspects = (
         join_bulky(candidates, items, "item", spelled_bytes + ENTRY_BYTES * F.col("partition"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+        .agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
     )
 
     def overlaps(present: Column) -> Column:
         return F.transform(
             "items",
             lambda item: F.struct(
-                item.item_id.alias("item_id"),
+                item["item"].alias("item"),
                 F.size(item.shingles).alias("item_shingles"),
                 F.size(F.array_intersect(present, item.shingles)).alias("shared_shingles"),
             ),
@@ -186,8 +194,12 @@ def find_contamination(
     document is reported once per row, and a repeated item once. If either table is empty, so is
     the result. Other columns are ignored.
     """
+    ids = benchmark.select(_item_key(), "item_id").distinct()
+    measures = ["item_shingles", "shared_shingles", "containment"]
     with stepwise(documents.sparkSession) as keep:
-        return keep(_matches(documents, benchmark, rule, max_broadcast_entries).drop("key"))
+        matches = _matches(documents, benchmark, rule, max_broadcast_entries).drop("key")
+        named = join_bulky(materialize(matches), ids, "item", F.lit(ENTRY_BYTES))
+        return keep(named.select("doc_id", "item_id", *measures))
 
 
 def drop_contaminated(

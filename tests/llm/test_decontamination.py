@@ -44,18 +44,24 @@ def test_matches_are_those_of_checking_every_pair(spark, max_broadcast_entries):
     assert_close(found.collect(), expected)
 
 
-@pytest.mark.parametrize("max_broadcast_entries", [0, 1_000_000])
-def test_a_quoted_template_is_no_candidate_for_the_items_that_use_it(
-    spark, hot_keys, monkeypatch, max_broadcast_entries
-):
-    search, candidates = decontamination._candidates, []
+@pytest.fixture
+def candidates(monkeypatch):
+    """The pairs that the sketches hand on for verification."""
+    search, seen = decontamination._candidates, []
 
     def watched(*arguments):
         found = search(*arguments)
-        candidates.extend(found.collect())
+        seen.extend(found.collect())
         return found
 
     monkeypatch.setattr(decontamination, "_candidates", watched)
+    return seen
+
+
+@pytest.mark.parametrize("max_broadcast_entries", [0, 1_000_000])
+def test_a_quoted_template_is_no_candidate_for_the_items_that_use_it(
+    spark, hot_keys, candidates, max_broadcast_entries
+):
     template = prose(25, 0)
     items = [(0, template), *((at, f"{template} {prose(25, at)}") for at in range(1, 40))]
     rows = [(at, f"{prose(30, at)} {template}") for at in range(100, 140)]
@@ -68,6 +74,15 @@ def test_a_quoted_template_is_no_candidate_for_the_items_that_use_it(
     assert len(candidates) == len(expected) == 42
 
 
+def test_copies_of_an_item_are_verified_once_and_all_reported(spark, hot_keys, candidates):
+    item = prose(20, 1)
+    items = [(at, item.upper() + "?" * (at % 3)) for at in range(60)] + [(60, prose(20, 2))]
+    rows = [(at, f"{prose(30, at)} {item}") for at in range(100, 130)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_close(found.collect(), every_containment(rows, items))
+    assert (len(candidates), found.count()) == (30, 30 * 60)
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     item = prose(20, 1)
     rows = [(1, f"before {item} after"), (1, prose(20, 2)), (2, None), (3, ""), (3, "")]
