@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from encore.operators import partitioning
 from encore.session import start_session
 from encore.storage.locations import Location
 from tests.awkward import write_awkward_sources
@@ -66,3 +67,12 @@ def configure(spark):
 def many_tasks(configure):
     """Keep small shuffles in many partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def large_lookups(configure, many_tasks, monkeypatch):
+    """Treat every vocabulary as too large to broadcast, and a key of 500 rows as heavy."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(partitioning, "MAX_LOOKUP_BYTES", 0)
+    monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
+    monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", 500)

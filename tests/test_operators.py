@@ -227,11 +227,7 @@ def test_medians_are_the_same_on_every_route(spark, chance, skewed, route):
     assert_close(median_by_key(frame, "key", ["v", "empty"]).collect(), expected)
 
 
-def test_a_dominant_level_is_not_gathered_in_one_task(spark, configure, many_tasks, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(partitioning, "MAX_LOOKUP_BYTES", 0)
-    monkeypatch.setattr(partitioning, "PROBE_FRACTION", 0.5)
-    monkeypatch.setattr(partitioning, "HEAVY_KEY_ROWS", 500)
+def test_a_dominant_level_is_not_gathered_in_one_task(spark, large_lookups):
     city = "IF(id % 3 = 0, 'capital', IF(id % 3 = 1, string(id % 30), string(-id))) AS city"
     collapsed = collapse_rare(spark.range(3000, numPartitions=4).selectExpr(city), ["city"], 10)
     placed = collapsed.select("city", F.spark_partition_id()).collect()
