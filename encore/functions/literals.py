@@ -14,6 +14,12 @@ def constant(values: Sequence | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
+def by_number(values: Mapping[int, object], column: str, data_type: str) -> Column:
+    """The value for the small number in a column. Other values leave the compiled code the same."""
+    listed = [values.get(number) for number in range(max(values) + 1)]
+    return F.get(constant(listed, f"array<{data_type}>"), F.col(column))
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, dots and spaces included."""
     return "`" + name.replace("`", "``") + "`"

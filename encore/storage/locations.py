@@ -58,9 +58,12 @@ class Location:
             yield file.getPath().toString(), file.getLen(), file.getModificationTime()
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

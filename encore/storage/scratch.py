@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ Stored = Callable[[DataFrame], DataFrame]
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
+# By session, the clean-up option as each job that is releasing shuffles found it.
+_releasing: dict[SparkSession, list[str]] = {}
+_releasing_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode can do without one."""
@@ -71,13 +76,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each statement's shuffle files when it ends, not at a later collection.
 
     For jobs that store every step: their peak disk use is then one step's shuffles, not the sum.
+    The option belongs to the session, so the last of any overlapping jobs to end puts it back.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_OPTION)
-    spark.conf.set(SHUFFLE_CLEANUP_OPTION, "true")
+    with _releasing_lock:
+        _releasing.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP_OPTION))
+        spark.conf.set(SHUFFLE_CLEANUP_OPTION, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_OPTION, before)
+        with _releasing_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_OPTION, _releasing[spark].pop())
 
 
 def output_folder(spark: SparkSession, path: PathLike | None) -> Location:
@@ -98,15 +106,15 @@ def rolling_table(spark: SparkSession) -> Iterator[Stored]:
         yield store
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute the rows once, into a Parquet table that outlives any executor.
 
     Unlike a checkpoint, the table is read column by column and has a measured size, from which
-    Spark decides whether a join may broadcast it.
+    Spark decides whether a join may broadcast it. `options` go to the writer.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession))
+    return _stored(rows, scratch_folder(rows.sparkSession), **options or {})
 
 
-def _stored(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _stored(rows: DataFrame, folder: Location, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
