@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.errors import InputError
 from encore.operators.columns import clean_headers, small_table
 from encore.operators.ordering import number_in_place
+from encore.operators.partitioning import look_up
 from encore.storage.locations import PathLike
 
 UTF_8 = "UTF-8"
@@ -21,51 +23,97 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Columns read beyond the header's, to notice records that have more fields than it.
-SPARE_COLUMNS = 16
+# Spark's parser needs a limit. A record of a whole file with more fields is an error.
+MAX_FIELDS = 1 << 20
 
-_ENDS_IN_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+$'
+TOO_MANY_FIELDS = "too_many_fields"
+BAD_QUOTES = "bad_quotes"
+
+# A quoted field, or a bare one that does not start with a quote.
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+
+
+@dataclass(frozen=True)
+class CsvScan:
+    """The sound `records` of a CSV source, and those that were `rejected`.
+
+    A rejected record has its `file`, its `record_no` there, the `reason`, its text as `raw_record`
+    and the `row_id` that it leaves unused.
+    """
+
+    records: DataFrame
+    rejected: DataFrame
+    rejected_count: int
+
+    def complaint(self) -> str:
+        """Where the first rejected record is, and what is wrong with it."""
+        first = self.rejected.drop("raw_record").orderBy("row_id").first()
+        return f"record {first.record_no} of {first.file} has {first.reason.replace('_', ' ')}"
 
 
 def read_csv(
     spark: SparkSession, path: PathLike, encoding: str = UTF_8, line_breaks: bool = True
 ) -> DataFrame:
-    """A `row_id` that counts records from 1, and their text cells under cleaned headers.
+    """The records of `scan_csv`, where a single rejected record is an error."""
+    scan = scan_csv(spark, path, encoding, line_breaks)
+    if scan.rejected_count:
+        raise InputError(scan.complaint())
+    return scan.records
+
+
+def scan_csv(
+    spark: SparkSession, path: PathLike, encoding: str = UTF_8, line_breaks: bool = True
+) -> CsvScan:
+    """Records with a `row_id` that counts them from 1, and text cells under cleaned headers.
 
     `path` is a file, or a folder of files that are taken in name order and have the same cleaned
     header. `line_breaks` says whether quoted cells may hold them. If so, a task reads a whole
     file, and a large source should come as many files. If not, Spark splits files of any size.
 
-    Blank lines are skipped and short records filled with nulls. A value beyond the header's
-    columns, or a quote that is out of place or swallows the following lines, is an error.
+    Blank lines are skipped and short records filled with nulls. A record with a value anywhere
+    beyond the header's columns is rejected. So is a line with a quote that is out of place or never
+    closed; but where cells may hold line breaks, such a quote hides where the following records
+    begin, and is an error.
     """
     reader = spark.read.options(
         **CSV_DIALECT,
         encoding=encoding,
         multiLine=line_breaks,
+        maxColumns=MAX_FIELDS,
         unescapedQuoteHandling="RAISE_ERROR",
     )
     try:
-        names, rows = _numbered_rows(reader, str(path))
+        names = _header(reader, str(path))
+        cells = [f"cell_{at}" for at in range(len(names))]
+        if line_breaks:
+            parsed = _parsed_files(reader, str(path), cells)
+        else:
+            parsed = _parsed_lines(spark.read.text(str(path)), encoding, cells)
+        numbered = number_in_place(parsed, F.col("split"), "row_id")
     except Py4JJavaError as error:
-        if "Unescaped quote" not in str(error):
+        if "TextParsingException" not in str(error):
             raise
-        where = error.java_exception.getMessage()
-        raise InputError(f"{path} has a quote out of place: {where}") from error
+        fault = "a quote out of place" if "Unescaped quote" in str(error) else "far too many fields"
+        raise InputError(f"{path} has {fault}: {error.java_exception.getMessage()}") from error
 
-    cells = [f"cell_{at}" for at in range(len(names))]
+    rows = numbered.withColumn("file", F.col("split.file_path"))
     files = _describe_files(rows, cells)
-    _check_quotes(spark, files, line_breaks)
+    _check_last_quotes(spark, [file.file for file in files if file.ends_in_lines])
     skipped = [(file.file, file.first_row, number) for number, file in enumerate(files, start=1)]
     schema = "file string, header_row bigint, headers_so_far bigint"
-    one_row_per_file = F.broadcast(small_table(spark, skipped, schema))
-    marked = rows.join(one_row_per_file, "file")
-    for file, *header in marked.where("row_id = header_row").select("file", *cells).collect():
-        if _names(header, file) != names:
+    placed = look_up(rows, small_table(spark, skipped, schema), "file").withColumns(
+        {"record_no": F.expr("row_id - header_row"), "row_id": F.expr("row_id - headers_so_far")}
+    )
+    spellings = placed.where("record_no = 0").groupBy("reason", *cells).agg(F.min("file"))
+    for reason, *header, file in spellings.collect():
+        if reason or _names(header, file) != names:
             raise InputError(f"the files of {path} have different headers: see {file}")
-    return marked.where("row_id > header_row").select(
-        (F.col("row_id") - F.col("headers_so_far")).alias("row_id"),
-        *(F.col(cell).alias(name) for cell, name in zip(cells, names) if name != "row_id"),
+    named = [F.col(cell).alias(name) for cell, name in zip(cells, names) if name != "row_id"]
+    rejected = placed.where("reason IS NOT NULL")
+    return CsvScan(
+        placed.where("record_no > 0 AND reason IS NULL").select("row_id", *named),
+        rejected.select("file", "record_no", "reason", "raw_record", "row_id"),
+        sum(file.rejected for file in files),
     )
 
 
@@ -73,57 +121,84 @@ def _names(header: Sequence[str | None], origin: str) -> list[str]:
     return clean_headers((name or f"unnamed_{at}" for at, name in enumerate(header)), origin)
 
 
+def _header(reader: DataFrameReader, path: str) -> list[str]:
+    header = reader.csv(path).first()
+    if header is None:
+        raise InputError(f"{path} has no header")
+    return _names(header, path)
+
+
 def _split() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
 
 
-def _numbered_rows(reader: DataFrameReader, path: str) -> tuple[list[str], DataFrame]:
-    """The cleaned header, and all records, headers included, numbered in file order."""
-    header = reader.csv(path).first()
-    if header is None:
-        raise InputError(f"{path} has no header")
-    names = _names(header, path)
-    columns = [f"cell_{at}" for at in range(len(names) + SPARE_COLUMNS)]
-    # With a column left unread, Spark pads short records instead of raising an exception for each.
-    records = reader.csv(path, ", ".join(f"{name} string" for name in (*columns, "unread")))
-    surplus = F.coalesce(*columns[len(names) :]).isNotNull().alias("surplus")
-    rows = records.select(_split(), *columns[: len(names)], surplus)
-    numbered = number_in_place(rows, F.col("split"), "row_id")
-    return names, numbered.withColumn("file", F.col("split.file_path"))
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+def _leading_fields(width: int) -> str:
+    return rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+"
+
+
+def _fits(record: Column, width: int) -> Column:
+    """Whether a record is well quoted and has only empty fields after the first `width`."""
+    return record.rlike(rf'{_leading_fields(width)}(?:,(?:"")?+)*+\z')
+
+
+def _judged(cells: Sequence[Column | str], record: Column, reason: Column) -> list[Column | str]:
+    kept_text = F.when(reason.isNotNull(), record)
+    return [*cells, reason.alias("reason"), kept_text.alias("raw_record")]
+
+
+def _parsed_files(reader: DataFrameReader, path: str, cells: Sequence[str]) -> DataFrame:
+    """All records of whole files. Spark hands over the text of those of another width."""
+    schema = _text_schema([*cells, "uneven"])
+    records, uneven = reader.csv(path, schema, columnNameOfCorruptRecord="uneven"), F.col("uneven")
+    reason = F.when(~_fits(uneven, len(cells)), TOO_MANY_FIELDS)
+    return records.select(_split(), *_judged(cells, uneven, reason))
+
+
+def _parsed_lines(lines: DataFrame, encoding: str, cells: Sequence[str]) -> DataFrame:
+    """A record per line. Each is judged alone, so a broken one harms no other."""
+    text = F.make_valid_utf8("value") if encoding == UTF_8 else F.decode("value", encoding)
+    line, reason = F.col("line"), F.col("reason")
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fault = F.when(is_well_quoted, TOO_MANY_FIELDS).otherwise(BAD_QUOTES)
+    wanted = F.regexp_substr(line, F.lit(_leading_fields(len(cells))))
+    fields = F.when(reason.isNull(), F.from_csv(wanted, _text_schema(cells), CSV_DIALECT))
+    return (
+        lines.where("value != ''")
+        .select(_split(), text.alias("line"))
+        .withColumn("reason", F.when(~_fits(line, len(cells)), fault))
+        .withColumn("fields", fields)
+        .select("split", *_judged(["fields.*"], line, reason))
+    )
 
 
 def _describe_files(rows: DataFrame, cells: Sequence[str]) -> list[Row]:
-    """Each `file`, its `first_row`, and whether it `ends_in_lines`. Fails on surplus fields."""
-    row_id, last_cell = F.col("row_id"), F.coalesce(*reversed(cells))
+    """Each `file`, its `first_row`, its `rejected` records and whether it `ends_in_lines`."""
+    row_id, last_cell = F.col("row_id"), F.coalesce("raw_record", *reversed(cells))
     spans_lines = last_cell.contains("\n") | last_cell.contains("\r")
     described = rows.groupBy("file").agg(
         F.min(row_id).alias("first_row"),
-        (F.min(F.when(F.col("surplus"), row_id)) - F.min(row_id)).alias("too_long"),
+        F.count("reason").alias("rejected"),
         (F.max(F.when(spans_lines, row_id)) == F.max(row_id)).alias("ends_in_lines"),
     )
-    files = sorted(described.collect())
-    for file in files:
-        if file.too_long is not None:
-            raise InputError(f"record {file.too_long} of {file.file} has too many fields")
-    return files
+    return sorted(described.collect())
 
 
-def _check_quotes(spark: SparkSession, files: Sequence[Row], line_breaks: bool) -> None:
-    """Spark's reader ends an open quote at the end of its input, be that a line or a file.
+def _check_last_quotes(spark: SparkSession, files: Sequence[str]) -> None:
+    """Spark's reader ends an open quote at the end of the file, whatever it has swallowed.
 
     A file's last cell may span lines only if its closing quote stands on the file's last line.
     """
-    suspects = [unquote(file.file) for file in files if file.ends_in_lines or not line_breaks]
-    if not suspects:
+    if not files:
         return
     place = F.struct(_split(), F.monotonically_increasing_id()).alias("place")
-    lines = spark.read.text(suspects).select("_metadata.file_path", "value", place)
-    if line_breaks:
-        filled = lines.where(F.trim("value") != "").groupBy("file_path")
-        last_lines = filled.agg(F.max_by("value", "place").alias("value"))
-        cut_off = last_lines.where(F.regexp_count("value", F.lit('"')) % 2 == 0)
-    else:
-        cut_off = lines.where(F.col("value").rlike(_ENDS_IN_OPEN_QUOTE))
+    lines = spark.read.text(list(map(unquote, files))).select("_metadata.file_path", "value", place)
+    filled = lines.where(F.trim("value") != "").groupBy("file_path")
+    last_lines = filled.agg(F.max_by("value", "place").alias("value"))
+    cut_off = last_lines.where(F.regexp_count("value", F.lit('"')) % 2 == 0)
     if found := cut_off.select("file_path").first():
         raise InputError(f"{found.file_path} has a quote that is never closed")
 

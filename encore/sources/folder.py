@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.errors import InputError
 from encore.operators.columns import conform_columns
-from encore.sources.csv_files import read_csv
+from encore.sources.csv_files import read_csv, scan_csv
+from encore.sources.quarantine import Quarantine
 from encore.sources.schemas import SOURCES
 from encore.storage.locations import Location, PathLike
 from encore.storage.store import Store
@@ -24,15 +25,21 @@ class SourceFolder:
     tables that `load_sources` stored make an input folder too.
 
     `single_line` names the CSV sources in which no cell holds a line break. Spark can split their
-    files among tasks; the others are read a file per task.
+    files among tasks; the others are read a file per task. Malformed CSV records go to the
+    `quarantine`; without one, the first is an error.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: PathLike, single_line: Collection[str] = ()
+        self,
+        spark: SparkSession,
+        folder: PathLike,
+        single_line: Collection[str] = (),
+        quarantine: Quarantine | None = None,
     ) -> None:
         if unknown := sorted(set(single_line) - set(SOURCES)):
             raise InputError(f"there are no such sources: {', '.join(unknown)}")
         self.spark = spark
+        self.quarantine = quarantine
         self._single_line = single_line
         # Opened tables are kept, so they must not land in the scratch scope of their first user.
         self._context = copy_context()
@@ -63,9 +70,12 @@ class SourceFolder:
 
     def _open(self, name: str) -> DataFrame:
         source, location = SOURCES[name], self.locate(name)
-        if location.path.endswith(".csv"):
-            rows = read_csv(self.spark, location, source.encoding, name not in self._single_line)
-        else:
+        as_csv = (self.spark, location, source.encoding, name not in self._single_line)
+        if not location.path.endswith(".csv"):
             rows = self.spark.read.parquet(location.path)
+        elif self.quarantine:
+            rows = self.quarantine.screen(name, scan_csv(*as_csv))
+        else:
+            rows = read_csv(*as_csv)
         columns = {"row_id": "bigint", **source.columns}
         return conform_columns(rows, columns, source.optional, source.renames, location.path)

@@ -1,14 +1,16 @@
 """Reading CSV sources and export lines. All file contents are made up for the tests."""
 
 import csv
+import random
 from pathlib import Path
 
 import pytest
 
 from encore.errors import InputError
 from encore.plans.loading import ExportArchive
-from encore.sources.csv_files import read_csv, write_csv
+from encore.sources.csv_files import read_csv, scan_csv, write_csv
 from encore.sources.folder import SourceFolder
+from encore.sources.quarantine import Quarantine
 from tests.awkward import export_lines
 from tests.support import raw, rows_of, table
 
@@ -82,8 +84,9 @@ def test_stray_quotes_around_a_cell_with_a_line_break_tear_no_record(spark, tmp_
 @pytest.mark.parametrize(
     "content, complaint",
     [
-        ('a,b\n1,"cut off\n2,y\n3,z\n', "t.csv has a quote that is never closed"),
-        ('a,b\n1,"cut off\n2,"y"\n3,z\n', "t.csv has a quote"),
+        ('a,b\n1,"cut off\n2,y\n3,z\n', "t.csv has (a quote that is never closed|bad quotes)"),
+        ('a,b\n1,x,"cut off\n2,y\n', "t.csv has (a quote that is never closed|bad quotes)"),
+        ('a,b\n1,"cut off\n2,"y"\n3,z\n', "t.csv has (a quote|bad quotes)"),
         ("a,b\n1,x\n2,y,,surplus\n", "record 2 of .*t.csv has too many fields"),
     ],
 )
@@ -93,6 +96,55 @@ def test_malformed_records_are_reported(spark, tmp_path, line_breaks, content, c
         read_csv(spark, tmp_path / "t.csv", line_breaks=line_breaks)
 
 
+def test_a_surplus_value_is_found_after_any_number_of_empty_fields(spark, tmp_path, line_breaks):
+    gaps = [0, 15, 16, 17, 500, 30_000]
+    bad = [f'"b,{gap}",x{"," * gap},value' for gap in gaps]
+    sound = [f'"s,{gap}",x{"," * gap},""' for gap in gaps]
+    lines = ["a,b", *(line for pair in zip(bad, sound) for line in pair), "short"]
+    (tmp_path / "t.csv").write_text("\r\n".join(lines), newline="")
+    scan = scan_csv(spark, tmp_path / "t.csv", line_breaks=line_breaks)
+    kept = [(2 * at, f"s,{gap}", "x") for at, gap in enumerate(gaps, start=1)]
+    assert records(scan.records, "*") == [*kept, (13, "short", None)]
+    rejected = [(2 * at + 1, "too_many_fields", line) for at, line in enumerate(bad)]
+    assert records(scan.rejected, "record_no", "reason", "raw_record") == rejected
+    assert scan.rejected_count == len(bad)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_uneven_records_of_a_large_file_are_judged_as_by_a_plain_reader(spark, tmp_path, line_end):
+    draw, cells = random.Random(0), ["", "", "", "v", "a,b", 'q"', "x\ny", " ", "long" * 50]
+    rows = [["id", *draw.choices(cells, k=draw.randrange(5))] for _ in range(40_000)]
+    with (tmp_path / "t.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["a", "b", "c"], *rows])
+    scan, numbered = scan_csv(spark, tmp_path / "t.csv"), list(enumerate(rows, start=1))
+    assert records(scan.rejected, "row_id") == [(at,) for at, row in numbered if any(row[3:])]
+    padded = [(at, *row, "", "")[:4] for at, row in numbered if not any(row[3:])]
+    assert records(scan.records.fillna(""), "*") == padded
+
+
+def test_bad_lines_go_to_the_quarantine_until_they_are_mended(spark, tmp_path, folder):
+    header = "account.id,amount.donated.2013,amount.donated.lifetime,no.donations.lifetime\n"
+    lines = ["José,1", '"cut off,1', '"A"2,1', "É,1,2,3,4", '"A,5",1']
+
+    def accounts(max_records):
+        (tmp_path / "account.csv").write_text(header + "\n".join(lines), encoding="latin-1")
+        sources = SourceFolder(spark, tmp_path, ["accounts"], Quarantine(folder, max_records))
+        return records(sources["accounts"], "row_id", "account_id")
+
+    with pytest.raises(InputError, match="record 2 of .* has bad quotes; accounts has 3 bad"):
+        accounts(max_records=2)
+    assert records(Quarantine(folder).read(), "source", "reason", "raw_record") == [
+        ("accounts", "bad_quotes", lines[1]),
+        ("accounts", "bad_quotes", lines[2]),
+        ("accounts", "too_many_fields", lines[3]),
+    ]
+    assert accounts(max_records=3) == [(1, "José"), (5, "A,5")]
+    assert Quarantine(folder).counts() == {"accounts": 3}
+    del lines[1:4]
+    assert accounts(max_records=0) == [(1, "José"), (2, "A,5")]
+    assert Quarantine(folder).counts() == {}
+
+
 def test_a_byte_order_mark_and_an_unnamed_column_are_tolerated(spark, tmp_path):
     (tmp_path / "train.csv").write_text("\ufeffaccount.id,,label\nA1,0,1.0\nA2,1,NA\n")
     labels = SourceFolder(spark, tmp_path)["train_labels"]
