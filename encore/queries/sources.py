@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.features import labels, records
 from encore.features.records import ACCOUNT, Records
 from encore.operators.keyed import key_universe
-from encore.operators.partitioning import join_per_key
+from encore.operators.membership import restrict_to
 from encore.plans import audits
 from encore.plans.loading import ExportArchive, store_purchase_history
 from encore.settings import DEFAULT
@@ -66,9 +66,8 @@ def listed_account_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket purchases of accounts on the training or the scoring list."""
     tables = Records.open(spark, data_dir)
     listed = key_universe({"train": tables.labels, "requests": tables.requests}, ACCOUNT)
-    return join_per_key(tables.tickets, listed, ACCOUNT).select(
-        "row_id", ACCOUNT, "season_year", "no_seats", "in_train", "in_requests"
-    )
+    tickets = restrict_to(tables.tickets, listed, ACCOUNT, tables.heavy_accounts("tickets"))
+    return tickets.select("row_id", ACCOUNT, "season_year", "no_seats", "in_train", "in_requests")
 
 
 def purchase_history(

@@ -103,6 +103,18 @@ def rows_scanned(frame) -> int:
     return sum(metric.get().value() for metric in metrics if metric.isDefined())
 
 
+def rows_shuffled(frame) -> int:
+    """How many rows are shuffled while the frame is computed, with adaptive planning off."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written = own.get().value() if own.isDefined() else 0
+        return written + sum(below(children.apply(at)) for at in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def pair_auc(scores, labels):
     """AUC by comparing every positive with every negative."""
     scores, labels = np.asarray(scores, dtype=float), np.asarray(labels)
