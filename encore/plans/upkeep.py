@@ -27,14 +27,13 @@ class RunningProfile:
 
     `tally` reduces rows to additive counts `n`, and `finish` turns an account's counts into its
     profile. A delivery's tallies are stored first. Then the stored tallies of just the accounts it
-    touches are looked up, finished again and upserted. See `KeyedTable` for `buckets`.
+    touches are looked up by key range, finished again and upserted. For many small deliveries
+    whose accounts lie all over the table, a `ProfileStream` is cheaper.
     """
 
-    def __init__(
-        self, folder: Location, tally: Step, finish: Step, buckets: int | None = None
-    ) -> None:
-        self._tallies = KeyedTable(folder / "tallies", ACCOUNT, merge_tallies, buckets)
-        self._profiles = KeyedTable(folder / "profiles", ACCOUNT, buckets=buckets)
+    def __init__(self, folder: Location, tally: Step, finish: Step) -> None:
+        self._tallies = KeyedTable(folder / "tallies", ACCOUNT, merge_tallies)
+        self._profiles = KeyedTable(folder / "profiles", ACCOUNT)
         self._tally = tally
         self._finish = finish
 

@@ -1,45 +1,38 @@
 """A stored table that takes many small writes, and is read and compacted by key.
 
-Keys are hashed into buckets. Every write adds a layer, with files only in the buckets that it
-touches, sorted by key and cut into small row groups:
+Every write adds a layer that is clustered by key, so that a lookup opens few of its files:
 
-    tallies/layers/<name>/_bucket=7/part-*.parquet
-    tallies/manifest/             the layers that make up each bucket
+    tallies/layers/<name>/        part-*.parquet, _ZONES
+    tallies/manifest/             the layers that make up the table
     tallies/written/march         marks a part as written
 
-Looking up keys opens just their buckets, and skips the row groups that lack them. Compaction
-merges just the recent layers of the buckets that have too many. Nothing is changed in place or
+Compaction merges just the recent layers once there are too many. Nothing is changed in place or
 deleted. A table has one writing job at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.errors import InputError
+from encore.storage.clustered import ClusteredTables, write_clustered
 from encore.storage.locations import Location
 from encore.storage.store import Store, checked_part
 
 MAX_LAYERS = 16
-ROW_GROUP_BYTES = 4 << 20
-# Up to this many keys are handed to the Parquet reader as a filter; more are joined.
-MAX_FILTER_KEYS = 2_000
-
-Layers = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """`layers` has each bucket's layer names, oldest first. The rest describes the last write."""
+    """`layers` has the layer names, oldest first. The rest describes the last write."""
 
-    buckets: int
-    layers: Layers
+    layers: Sequence[str] = ()
     version: int = 0
     part: str | None = None
     layer: str | None = None
@@ -49,25 +42,17 @@ class _Manifest:
 class KeyedTable:
     """Rows by `key`, where a write replaces the older rows of its keys.
 
-    With `merge`, rows accumulate instead, and that function combines them. `buckets` is fixed by
-    the first write, and defaults to the cores of the cluster.
+    With `merge`, rows accumulate instead, and that function combines them.
     """
 
     def __init__(
-        self,
-        folder: Location,
-        key: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        buckets: int | None = None,
+        self, folder: Location, key: str, merge: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
         self._folder, self._key, self._merge = folder, key, merge
-        self._buckets = buckets or folder.spark.sparkContext.defaultParallelism
         self._manifests = Store(folder / "manifest")
 
     def _manifest(self) -> _Manifest:
-        if self._manifests.has():
-            return _Manifest(**self._manifests.note())
-        return _Manifest(self._buckets, {})
+        return _Manifest(**self._manifests.note()) if self._manifests.has() else _Manifest()
 
     @property
     def last_part(self) -> str | None:
@@ -84,11 +69,9 @@ class KeyedTable:
         if old.part:
             (self._folder / "written" / old.part).replace_text("")
         versioned = rows.withColumn("_version", F.lit(old.version + 1))
-        layer, touched = self._write_layer(versioned, old)
-        kept = {} if afresh else old.layers
-        layers = {**kept, **{bucket: [*kept.get(bucket, ()), layer] for bucket in touched}}
-        schema = versioned.schema.jsonValue()
-        new = _Manifest(old.buckets, layers, old.version + 1, part, layer, schema)
+        layer = self._write_layer(versioned)
+        layers = [layer] if afresh else [*old.layers, layer]
+        new = _Manifest(layers, old.version + 1, part, layer, versioned.schema.jsonValue())
         self._manifests.commit(asdict(new))
 
     def write_once(self, rows: DataFrame, part: str) -> None:
@@ -98,8 +81,7 @@ class KeyedTable:
     def last_written(self) -> DataFrame:
         """The rows of the last write."""
         manifest = self._manifest()
-        layers = dict.fromkeys(self._buckets_of(manifest.layer), [manifest.layer])
-        return self._scan(manifest, layers).drop("_version")
+        return self._tables(manifest, [manifest.layer]).read().drop("_version")
 
     def read(self, keys: DataFrame | None = None, merged: bool = True) -> DataFrame:
         """The table as of its last finished write, or just its rows for the keys in `keys`.
@@ -107,100 +89,52 @@ class KeyedTable:
         Unless `merged`, the rows of all layers come as they are stored.
         """
         manifest = self._manifest()
-        layers, restrict = manifest.layers, lambda rows: rows
-        if keys is not None:
-            layers, restrict = self._narrowed(manifest, keys)
         if merged:
-            return self._combined(manifest, layers, restrict)
-        return restrict(self._scan(manifest, layers)).drop("_version")
+            return self._combined(manifest, manifest.layers, keys)
+        return self._tables(manifest, manifest.layers).read(keys).drop("_version")
 
     def compact(self) -> None:
-        """Merge the recent layers of each bucket that has more than `MAX_LAYERS`."""
+        """Merge the newest layers, back to a much larger one, if there are over `MAX_LAYERS`."""
         manifest = self._manifest()
-        recent = {
-            bucket: self._recent(bucket, names)
-            for bucket, names in manifest.layers.items()
-            if len(names) > MAX_LAYERS
-        }
-        if not recent:
+        if len(manifest.layers) <= MAX_LAYERS:
             return
-        rows = self._combined(manifest, recent, lambda rows: rows)
-        layer, _ = self._write_layer(rows.withColumn("_version", F.lit(manifest.version)), manifest)
-        shortened = {
-            bucket: [*manifest.layers[bucket][: -len(names)], layer]
-            for bucket, names in recent.items()
-        }
-        self._manifests.commit(asdict(replace(manifest, layers={**manifest.layers, **shortened})))
-
-    def superseded(self) -> list[Location]:
-        """Merged and unfinished layers and old manifests, which the owner may remove."""
-        manifest, layers = self._manifest(), self._folder / "layers"
-        in_use = {manifest.layer}.union(*manifest.layers.values())
-        unused = [layers / name for name in layers.names() if name not in in_use]
-        return unused + self._manifests.superseded()
-
-    def _recent(self, bucket: str, names: Sequence[str]) -> Sequence[str]:
-        """The newest layers, back to one that is much larger than those after it."""
-        sizes, start = [self._files(name, bucket).size() for name in names], len(names) - 2
+        sizes = [self._layer(name).size() for name in manifest.layers]
+        start = len(sizes) - 2
         while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        return names[start:]
+        rows = self._combined(manifest, manifest.layers[start:])
+        layer = self._write_layer(rows.withColumn("_version", F.lit(manifest.version)))
+        self._manifests.commit(asdict(replace(manifest, layers=[*manifest.layers[:start], layer])))
 
-    def _narrowed(self, manifest: _Manifest, keys: DataFrame):
-        """The layers of the keys' buckets, and a function that keeps only the keys' rows."""
-        distinct, bucket = keys.select(self._key).distinct(), self._bucket(manifest).cast("string")
-        listed = dict(distinct.select(self._key, bucket).limit(MAX_FILTER_KEYS + 1).collect())
-        is_short = len(listed) <= MAX_FILTER_KEYS
-        if is_short:
-            buckets = set(listed.values())
-        else:
-            buckets = {row[0] for row in keys.select(bucket).distinct().collect()}
-
-        def restrict(rows: DataFrame) -> DataFrame:
-            if is_short:
-                return rows.where(F.col(self._key).isin(list(listed)))
-            return rows.join(distinct, self._key, "left_semi").select(rows.columns)
-
-        return {at: names for at, names in manifest.layers.items() if at in buckets}, restrict
+    def superseded(self) -> list[Location]:
+        """Merged and unfinished layers and old manifests, which the owner may remove."""
+        manifest = self._manifest()
+        unused = set((self._folder / "layers").names()) - {manifest.layer, *manifest.layers}
+        return [*map(self._layer, sorted(unused)), *self._manifests.superseded()]
 
     def _combined(
-        self, manifest: _Manifest, layers: Layers, restrict: Callable[[DataFrame], DataFrame]
+        self, manifest: _Manifest, layers: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
-        def scan(which: slice) -> DataFrame:
-            return restrict(self._scan(manifest, {at: own[which] for at, own in layers.items()}))
-
-        if all(len(names) == 1 for names in layers.values()):
-            return scan(slice(None)).drop("_version")
-        if self._merge:
-            return self._merge(scan(slice(None)).drop("_version"))
+        if len(layers) <= 1 or self._merge:
+            rows = self._tables(manifest, layers).read(keys).drop("_version")
+            return self._merge(rows) if len(layers) > 1 else rows
         # The oldest layer is the large one, and is not sorted again.
-        oldest, changes = scan(slice(1)), scan(slice(1, None))
+        oldest = self._tables(manifest, layers[:1]).read(keys)
+        changes = self._tables(manifest, layers[1:]).read(keys)
         age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_version")))
         latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
         return latest.unionByName(oldest.join(changes, self._key, "left_anti")).drop("_version")
 
-    def _bucket(self, manifest: _Manifest) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(manifest.buckets))
+    def _layer(self, name: str) -> Location:
+        return self._folder / f"layers/{name}"
 
-    def _files(self, layer: str, bucket: str) -> Location:
-        return self._folder / f"layers/{layer}/_bucket={bucket}"
-
-    def _buckets_of(self, layer: str) -> list[str]:
-        names = (self._folder / f"layers/{layer}").names()
-        return [name.removeprefix("_bucket=") for name in names if name.startswith("_bucket=")]
-
-    def _scan(self, manifest: _Manifest, layers: Layers) -> DataFrame:
+    def _tables(self, manifest: _Manifest, layers: Sequence[str]) -> ClusteredTables:
         if manifest.schema is None:
             raise InputError(f"{self._folder} holds no finished table")
-        paths = [self._files(name, at).path for at, names in layers.items() for name in names]
-        return self._folder.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
-
-    def _write_layer(self, rows: DataFrame, manifest: _Manifest) -> tuple[str, list[str]]:
-        layer = uuid4().hex
-        dealt = rows.withColumn("_bucket", self._bucket(manifest)).hint("rebalance", "_bucket")
-        writer = dealt.sortWithinPartitions("_bucket", self._key).write.partitionBy("_bucket")
-        writer.option("parquet.block.size", ROW_GROUP_BYTES)
-        writer.option(f"parquet.bloom.filter.enabled#{self._key}", "true")
-        writer.option("parquet.bloom.filter.adaptive.enabled", "true")
-        writer.parquet((self._folder / f"layers/{layer}").path)
-        return layer, self._buckets_of(layer)
+        folders, schema = list(map(self._layer, layers)), StructType.fromJson(manifest.schema)
+        return ClusteredTables(self._folder.spark, folders, self._key, schema)
+
+    def _write_layer(self, rows: DataFrame) -> str:
+        name = uuid4().hex
+        write_clustered(rows, self._key, self._layer(name))
+        return name

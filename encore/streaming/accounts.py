@@ -45,7 +45,8 @@ class FirstRecordStream:
 
     def _upsert(self, changed: DataFrame, batch: str) -> None:
         # A replayed batch is written again: the state only advances when its rows are read.
-        self._table.write(changed, batch)
+        # The shuffle lets the write sample and then sort them from one pass over the state.
+        self._table.write(changed.hint("rebalance"), batch)
         self._table.compact()
 
     def read(self) -> DataFrame:

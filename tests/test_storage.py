@@ -1,5 +1,6 @@
 """Stored tables under repeats and stops, and the choice of scratch folder."""
 
+from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.session import concurrently
-from encore.storage import keyed_table
+from encore.storage import clustered, keyed_table, scratch
+from encore.storage.clustered import ClusteredTables, write_clustered
 from encore.storage.keyed_table import KeyedTable
 from encore.storage.locations import Location
 from encore.storage.scratch import materialize, rolling_table, scratch_scope, shared_folder
 from encore.storage.store import StoredTable
-from tests.support import rows_of, table
+from tests.support import rows_of, rows_scanned, table
 
 
 def pairs(spark, **values):
@@ -32,10 +34,10 @@ def test_a_part_replaces_only_itself_and_a_whole_write_everything(spark, folder)
     assert rows_of(stored.read()) == []
 
 
-@pytest.mark.parametrize("filter_keys", [1, 100])
-def test_a_keyed_table_keeps_the_latest_rows(spark, folder, monkeypatch, filter_keys):
+@pytest.mark.parametrize("page_rows", [1, 100])
+def test_a_keyed_table_keeps_the_latest_rows(spark, folder, monkeypatch, page_rows):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
-    monkeypatch.setattr(keyed_table, "MAX_FILTER_KEYS", filter_keys)
+    monkeypatch.setattr(clustered, "PAGE_ROWS", page_rows)
     stored = KeyedTable(folder, "key")
     stored.write(pairs(spark, a=1, b=1, c=1), "z")
     stored.write(pairs(spark, a=2, b=2), "y")
@@ -49,9 +51,30 @@ def test_a_keyed_table_keeps_the_latest_rows(spark, folder, monkeypatch, filter_
     assert rows_of(stored.read(keys=pairs(spark, a=0, b=0, absent=0))) == expected[:2]
 
 
+@pytest.mark.parametrize("max_ranges, max_zones, share", [(1024, 1 << 16, 0.15), (2, 50, 1)])
+def test_a_lookup_of_any_size_skips_files_and_pages(
+    spark, folder, configure, monkeypatch, max_ranges, max_zones, share
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(clustered, "MAX_RANGES", max_ranges)
+    monkeypatch.setattr(clustered, "MAX_ZONES", max_zones)
+    monkeypatch.setattr(clustered, "RANGES_PER_SCAN", 4)
+    named = "IF(id = 7, NULL, concat('é', lpad(least(id, 195000), 6, '0'))) AS key"
+    rows = spark.range(200_000).selectExpr(named, "id")
+    write_clustered(rows, "key", folder / "a table")
+    stored = ClusteredTables(spark, [folder / "a table"], "key", rows.schema)
+    wanted = [*range(20_000, 26_000), *range(50_001, 100_000, 5000), *range(195_000, 200_000)]
+    keys = table(spark, "id int", *zip([*wanted, 7, -1])).selectExpr(named)
+    found = stored.read(keys)
+    assert rows_scanned(found) - len(wanted) < share * rows.count()
+    assert sorted(row.id for row in found.collect()) == wanted
+    assert len(found.inputFiles()) < len(stored.read().inputFiles())
+    assert stored.read(keys.limit(0)).collect() == []
+
+
 def test_compaction_rewrites_only_what_changed(spark, folder, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
-    stored = KeyedTable(folder, "key", buckets=4)
+    stored = KeyedTable(folder, "key")
     stored.write(spark.range(40_000).selectExpr("md5(string(id)) AS key", "int(id) AS v"))
     opening = set(stored.read().inputFiles())
     for value in (1, 2):
@@ -135,6 +158,15 @@ def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
     assert exists(earlier) and not exists(own) and result.count() == 3
 
 
+def test_overlapping_jobs_leave_the_clean_up_option_as_it_was(spark):
+    before = spark.conf.get(scratch.SHUFFLE_CLEANUP_OPTION)
+    with ExitStack() as second:
+        with scratch.releasing_shuffles(spark):
+            second.enter_context(scratch.releasing_shuffles(spark))
+        assert spark.conf.get(scratch.SHUFFLE_CLEANUP_OPTION) == "true"
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP_OPTION) == before == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -41,10 +41,12 @@ def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, fo
     assert_matches_sql(profiles.read(), "subscription_statistics", awkward)
 
 
-@pytest.mark.parametrize("kind", ["statistics", "favorites"])
-def test_a_small_delivery_reads_little(spark, records, folder, configure, monkeypatch, kind):
+@pytest.mark.parametrize(
+    "kind, accounts",
+    [("statistics", "account_id % 4000 = 0"), ("favorites", "account_id BETWEEN 30000 AND 33000")],
+)
+def test_a_delivery_reads_little(spark, records, folder, configure, monkeypatch, kind, accounts):
     configure({"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(keyed_table, "ROW_GROUP_BYTES", 4096)
     if kind == "statistics":
         profiles = upkeep.RunningProfile.of_history(folder, SUBSCRIPTION_SUMMARY, 2014)
     else:
@@ -62,8 +64,10 @@ def test_a_small_delivery_reads_little(spark, records, folder, configure, monkey
         return finish(tallies)
 
     monkeypatch.setattr(profiles, "_finish", measured)
-    profiles.apply(everyone.where("account_id % 4000 = 0"), "small")
-    assert 0 < sum(scanned) < profiles._tallies.read(merged=False).count() / 10
+    profiles.apply(everyone.where(accounts), "later")
+    # The delivery's own tallies are read as keys and as rows.
+    own = 2 * profiles._tallies.last_written().count()
+    assert 0 < sum(scanned) - own < profiles._tallies.read(merged=False).count() / 10
 
 
 def test_seasons_roll_over_once_and_in_order(records, awkward, folder):
