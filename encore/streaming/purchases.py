@@ -1,55 +1,161 @@
-"""Streams of ticket and subscription purchases."""
+"""Streams of ticket and subscription purchases, whose batches cost what they bring.
+
+An exact mode needs a count for every value that an account ever had. Those counts lie in Spark's
+state store, an entry each, so a batch looks up just the ones it adds to, however its accounts are
+scattered. Tasks add up their own rows first, which spares a very large account a task of its own.
+
+Counts only grow, so a mode is either the old one or among the counts that changed. Each batch
+therefore stores one *standing* per account from its changed counts alone. Standings merge by
+taking the best, and no batch reads what earlier ones stored.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.features import affinity
-from encore.features.purchases import TICKET_SUMMARY
-from encore.features.records import clean_subscriptions, clean_tickets
-from encore.plans.upkeep import RunningProfile
+from encore.features.purchases import SUBSCRIPTION_SUMMARY, TICKET_SUMMARY
+from encore.features.records import ACCOUNT, clean_subscriptions, clean_tickets, history_before
+from encore.operators.summaries import Summary
+from encore.plans.upkeep import Step
+from encore.storage.keyed_table import KeyedTable
 from encore.storage.locations import Location
 from encore.storage.scratch import materialize
 from encore.streaming.sinks import AVAILABLE_NOW, Trigger, each_batch
 
+# The statistics that need no count per value, as aggregates of an account's rows.
+_PLAIN = {
+    "count": "count({})",
+    "min": "min({})",
+    "max": "max({})",
+    "sum": "coalesce(sum({}), 0)",
+    "mean": "avg({})",
+}
 
-class ProfileStream:
-    """Merges every batch of purchases into a stored per-account table as one delivery.
 
-    An exact mode needs a count for every value that an account ever had. Those counts are kept
-    as rows of a table, not as one state entry per account that would grow without bound.
-    """
+@dataclass(frozen=True)
+class _SummaryStandings:
+    """A `Summary` of the purchases before `cutoff`."""
+
+    clean: Step
+    summary: Summary
+    cutoff: int
+
+    def _of_kind(self, *kinds: str) -> dict[str, str]:
+        return {name: value for name, (value, of) in self.summary.statistics.items() if of in kinds}
+
+    def counts(self, purchases: DataFrame) -> DataFrame:
+        """An entry for each account and value, and one with `input` -1 for its plain `totals`."""
+        inputs = list(dict.fromkeys(self._of_kind("mode", "nunique").values()))
+        rows = history_before(self.clean(purchases), self.cutoff).where(F.isnotnull(ACCOUNT))
+        copies = rows.withColumn("batch_time", F.current_timestamp()).selectExpr(
+            "*", f"explode(sequence(-1, {len(inputs) - 1})) AS input"
+        )
+        values = [F.expr(f"IF(input = {at}, {of}, NULL) AS _{of}") for at, of in enumerate(inputs)]
+        totals = [
+            F.expr(_PLAIN[kind].format(f"IF(input = -1, {value}, NULL)")).alias(name)
+            for name, (value, kind) in self.summary.statistics.items()
+            if kind in _PLAIN
+        ]
+        return copies.groupBy(ACCOUNT, "input", *values).agg(
+            F.count("*").alias("n"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.struct(*totals).alias("totals"),
+        )
+
+    def standings(self, changed: DataFrame) -> DataFrame:
+        mode = "IF(_{1} IS NULL, NULL, struct(-n AS rarity, _{1} AS value)) AS {0}"
+        distinct = "bigint(is_new AND _{1} IS NOT NULL) AS {0}"
+        candidates = changed.selectExpr(
+            ACCOUNT,
+            "IF(input = -1, struct(n, totals), NULL) AS latest",
+            *starmap(mode.format, self._of_kind("mode").items()),
+            *starmap(distinct.format, self._of_kind("nunique").items()),
+        )
+        return self.merge(candidates)
+
+    def merge(self, standings: DataFrame) -> DataFrame:
+        return standings.groupBy(ACCOUNT).agg(
+            F.max("latest").alias("latest"),
+            *(F.min(name).alias(name) for name in self._of_kind("mode")),
+            *(F.sum(name).alias(name) for name in self._of_kind("nunique")),
+        )
+
+    def finish(self, standings: DataFrame) -> DataFrame:
+        sources = {"mode": "{}.value", "nunique": "{}", **dict.fromkeys(_PLAIN, "latest.totals.{}")}
+        kinds = self.summary.statistics.items()
+        columns = (f"{sources[kind].format(name)} AS {name}" for name, (_, kind) in kinds)
+        return standings.selectExpr(ACCOUNT, *columns)
+
 
-    def __init__(
-        self, folder: Location, clean: Callable[[DataFrame], DataFrame], profile: RunningProfile
-    ) -> None:
-        self._folder = folder
-        self._clean = clean
-        self._profile = profile
+@dataclass(frozen=True)
+class _FavoriteStandings:
+    """Favorite performers and halls under a fixed `affinity.programme`."""
+
+    played: DataFrame
+
+    def counts(self, subscriptions: DataFrame) -> DataFrame:
+        """An entry for each account and musician, which also counts the halls where they met."""
+        exposed = affinity.performer_exposure(clean_subscriptions(subscriptions), self.played)
+        singly = exposed.withColumn("exposure", F.expr("explode(sequence(1, exposures))"))
+        return singly.groupBy(ACCOUNT, "musician").agg(
+            F.count("*").alias("n"), F.mode("location_key", deterministic=True).alias("hall")
+        )
+
+    def standings(self, changed: DataFrame) -> DataFrame:
+        rank = "struct(musician IS NULL AS is_unnamed, -n AS rarity, musician, hall) AS best"
+        return self.merge(changed.selectExpr(ACCOUNT, rank))
+
+    def merge(self, standings: DataFrame) -> DataFrame:
+        return standings.groupBy(ACCOUNT).agg(F.min("best").alias("best"))
+
+    def finish(self, standings: DataFrame) -> DataFrame:
+        return standings.selectExpr(
+            ACCOUNT,
+            "best.musician AS musician_mode",
+            "IF(best.is_unnamed, 0, -best.rarity) AS exposures",
+            "best.hall AS location_mode",
+        )
+
+
+class ProfileStream:
+    """Keeps a stored per-account table current with a stream of raw purchases."""
+
+    def __init__(self, folder: Location, kind: _SummaryStandings | _FavoriteStandings) -> None:
+        self._folder, self._kind = folder, kind
+        self._table = KeyedTable(folder / "standings", ACCOUNT, kind.merge)
 
     @classmethod
     def of_tickets(cls, folder: Location, cutoff: int) -> ProfileStream:
         """Ticket profiles over the seasons before `cutoff`, from a stream of tickets."""
-        return cls(folder, clean_tickets, RunningProfile.of_history(folder, TICKET_SUMMARY, cutoff))
+        return cls(folder, _SummaryStandings(clean_tickets, TICKET_SUMMARY, cutoff))
+
+    @classmethod
+    def of_subscriptions(cls, folder: Location, cutoff: int) -> ProfileStream:
+        """Subscription statistics over the seasons before `cutoff`, from a stream of them."""
+        return cls(folder, _SummaryStandings(clean_subscriptions, SUBSCRIPTION_SUMMARY, cutoff))
 
     @classmethod
     def of_favorites(cls, folder: Location, concerts: DataFrame) -> ProfileStream:
         """Favorite performers and halls, from a stream of subscriptions."""
-        played = materialize(affinity.programme(concerts))
-        profile = RunningProfile(
-            folder, lambda rows: affinity.exposure_tallies(rows, played), affinity.pick_favorites
-        )
-        return cls(folder, clean_subscriptions, profile)
+        return cls(folder, _FavoriteStandings(materialize(affinity.programme(concerts))))
 
     def start(self, raw_purchases: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        def merge(rows: DataFrame, batch: str) -> None:
-            # Cleaning within the batch lets each pass over it skip the columns it does not use.
-            self._profile.apply(self._clean(rows), batch)
+        return each_batch(self._kind.counts(raw_purchases), self._folder, trigger, self._store)
 
-        return each_batch(raw_purchases, self._folder, trigger, merge)
+    def _store(self, changed: DataFrame, batch: str) -> None:
+        if self._table.has(batch):
+            # A replayed batch is stored already, but the state only advances when it is read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._table.write(self._kind.standings(changed), batch)
+        self._table.compact()
 
-    def read(self) -> DataFrame:
-        return self._profile.read()
+    def read(self, accounts: DataFrame | None = None) -> DataFrame:
+        """The profiles so far, of everyone or of the accounts in a table."""
+        return self._kind.finish(self._table.read(accounts))
