@@ -13,11 +13,12 @@ from pyspark.sql import SparkSession
 
 from encore.errors import InputError
 from encore.plans.loading import load_sources
-from encore.plans.propensity import score_with_stored_model, train_and_score
+from encore.plans.propensity import check_drift, score_with_stored_model, train_and_score
 from encore.queries import by_name
 from encore.session import start_session
 from encore.settings import DEFAULT, QUICK, Settings
 from encore.sources.folder import SourceFolder
+from encore.sources.quarantine import Quarantine
 from encore.storage.locations import Location
 
 
@@ -42,11 +43,21 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(score_with_stored_model(spark, args.input, args.output, args.single_file, args.fresh))
 
 
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Say how far each feature of the input has moved since the stored model was trained."""
+    report = check_drift(spark, args.input, args.output)
+    rows = report.orderBy(report.distance.desc(), "feature").collect()
+    print(json.dumps([row.asDict() for row in rows], indent=2))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the CSV sources as cleaned tables, which can then serve as an input folder."""
-    sources = SourceFolder(spark, args.input, args.single_line)
-    for name, rows in load_sources(sources, Location(spark, args.output)).items():
-        print(f"{name}: {rows.count()} rows")
+    output = Location(spark, args.output)
+    quarantine = Quarantine(output / "quarantine", args.max_bad_records)
+    loaded = load_sources(SourceFolder(spark, args.input, args.single_line, quarantine), output)
+    set_aside = quarantine.counts()
+    for name, rows in loaded.items():
+        print(f"{name}: {rows.count()} rows, {set_aside.get(name, 0)} set aside")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,10 +74,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    run, score = add("run", _run), add("score", _score)
+    run, score, drift = add("run", _run), add("score", _score), add("drift", _drift)
     load, query = add("load", _load), add("query", _query)
     query.add_argument("name", choices=sorted(by_name()), metavar="name", help="%(choices)s")
-    for command in (run, score, load, query):
+    for command in (run, score, drift, load, query):
         command.add_argument("input", help="folder with the source tables")
         command.add_argument("output", help="folder for the results")
     run.add_argument("--settings", type=Path, help="JSON file with settings to override")
@@ -75,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--single-line", nargs="+", default=(), help="sources with no line break in any cell"
     )
+    load.add_argument(
+        "--max-bad-records", type=int, default=0, help="malformed records that a source may have"
+    )
     for command in (run, score):
         command.add_argument("--single-file", action="store_true", help="write one CSV file")
     return parser

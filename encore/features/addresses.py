@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,26 +113,35 @@ def address_levels(records: Records, min_accounts: int) -> DataFrame:
     return collapse_rare(materialize(everyone), LEVELS, min_accounts)
 
 
+def indicator_of(level: str) -> Column:
+    """The name of the indicator that stands for a row's value in one of the `LEVELS`."""
+    return F.concat(F.lit(level.removesuffix("level")), level)
+
+
 def active_indicators(levels: DataFrame) -> DataFrame:
     """The one-hot encoding in sparse form: a row for each `indicator` that is 1 for an account."""
-    both = "array(concat('zip_', zip_level), concat('city_', city_level))"
-    return levels.selectExpr("*", f"explode({both}) AS indicator").drop(*LEVELS)
+    both = F.array(*map(indicator_of, LEVELS))
+    return levels.withColumn("indicator", F.explode(both)).drop(*LEVELS)
 
 
-def with_indicators(levels: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Add a 0/1 column for each of the names that is an indicator, and say which column.
+def indicator_columns(levels: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """A column name for each of the names that is an indicator of some account.
 
     Indicators are free text and may differ only in case, so the columns are numbered instead.
     """
     active = active_indicators(levels.select(*LEVELS)).where(F.col("indicator").isin(list(names)))
     found = sorted(row.indicator for row in active.distinct().collect())
-    columns = {name: f"indicator_{at}" for at, name in enumerate(found)}
+    return {name: f"indicator_{at}" for at, name in enumerate(found)}
+
+
+def with_indicators(levels: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add a 0/1 column for each of the `indicator_columns`."""
 
     def flag(name: str) -> Column:
         kind, _, level = name.partition("_")
         return (F.col(f"{kind}_level") == level).cast("int")
 
-    return levels.select("*", *(flag(name).alias(columns[name]) for name in found)), columns
+    return levels.select("*", *(flag(name).alias(column) for name, column in columns.items()))
 
 
 def number_indicators(active: DataFrame) -> DataFrame:

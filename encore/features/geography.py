@@ -26,6 +26,9 @@ AREA_FEATURES = ("pop", "wages", "taxreturns", *RATIOS, "lat", "lon")
 INCOME_TIERS = ("low", "mid", "high", "very_high")
 POPULATION_TIERS = ("rural", "suburban", "urban", "dense_urban")
 
+# The measure and the labels behind each column of tiers.
+TIERS = {"income_tier": (INCOME, INCOME_TIERS), "pop_tier": ("pop", POPULATION_TIERS)}
+
 
 def zip_demographics(zipcodes: DataFrame) -> DataFrame:
     """One row per ZIP: the median of each figure over its listings, and ratios of the medians."""
@@ -94,18 +97,52 @@ def tiers(located: DataFrame) -> dict[str, Column]:
     return {"income_tier": income, "pop_tier": population}
 
 
+def tier_floors(tiered: DataFrame) -> DataFrame:
+    """The `lowest` value in each column (`field`) and `tier`, of accounts with their `tiers`."""
+    pairs = (
+        F.expr(f"struct('{name}' AS field, {name} AS tier, {measure} AS value)")
+        for name, (measure, _) in TIERS.items()
+    )
+    ranked = tiered.select(F.inline(F.array(*pairs))).where(F.col("tier") != UNKNOWN_TIER)
+    return ranked.groupBy("field", "tier").agg(F.min("value").alias("lowest"))
+
+
+def with_stored_tiers(located: DataFrame, earlier: DataFrame, floors: DataFrame) -> DataFrame:
+    """Add the `tiers` of an earlier ranking, given as each account's tiers and the `tier_floors`.
+
+    Accounts that were ranked keep their tiers. Others take the highest tier that held a value at or
+    below theirs, else the lowest. A measure that had no tiers stays "unknown" for everyone.
+    """
+    lowest = {(field, tier): value for field, tier, value in floors.collect()}
+
+    def placed(name: str) -> Column:
+        measure, labels = TIERS[name]
+        if (name, labels[0]) not in lowest:
+            return F.when(F.isnotnull("row_id"), UNKNOWN_TIER)
+        tier = F.when(F.isnotnull(measure), labels[0])
+        for label in (label for label in labels[1:] if (name, label) in lowest):
+            tier = F.when(F.col(measure) >= lowest[name, label], label).otherwise(tier)
+        return tier
+
+    kept = earlier.select(ACCOUNT, F.struct(*TIERS).alias("_ranked"))
+    ranked = F.col("_ranked")
+    both = {name: F.when(ranked.isNull(), placed(name)).otherwise(ranked[name]) for name in TIERS}
+    return located.join(kept, ACCOUNT, "left").withColumns(both).drop("_ranked")
+
+
 def area_features() -> dict[str, Column]:
     """The figures of a located account, with 0 for gaps."""
     return {name: F.coalesce(name, F.lit(0.0)) for name in AREA_FEATURES}
 
 
-def geo_features() -> dict[str, Column]:
-    """The area figures and a flag per tier, for located accounts with their `tiers`.
-
-    An account with a gap has no tier, and so none of that tier's flags.
-    """
+def tier_flags() -> dict[str, Column]:
+    """A flag per tier, for accounts with their `tiers`. A gap gives no tier, and so no flag."""
     return {
-        **area_features(),
         **one_hot(F.col("income_tier"), (*INCOME_TIERS, UNKNOWN_TIER), "inc_tier"),
         **one_hot(F.col("pop_tier"), (*POPULATION_TIERS, UNKNOWN_TIER), "pop_tier"),
     }
+
+
+def geo_features() -> dict[str, Column]:
+    """The area figures and tier flags, for located accounts with their `tiers`."""
+    return area_features() | tier_flags()

@@ -12,7 +12,7 @@ affinity codes and "other" as its address levels.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from encore.features import addresses, affinity, geography, purchases
 from encore.features.donors import donor_features, major_donor_threshold
 from encore.features.records import ACCOUNT, Records
-from encore.operators.encoding import collapse_rare, label_codes, label_encode
+from encore.operators.encoding import frequent_levels, keep_levels, label_codes, label_encode
 from encore.session import concurrently
 from encore.settings import DEFAULT, Settings
 from encore.sources.schemas import DONATION_CELLS
+from encore.storage.clustered import ClusteredTables
 from encore.storage.scratch import materialize
 
 _FIRST_RECORD = ("row_id", *DONATION_CELLS, *geography.AREA_FEATURES)
@@ -31,21 +32,38 @@ _FIRST_RECORD = ("row_id", *DONATION_CELLS, *geography.AREA_FEATURES)
 
 @dataclass(frozen=True)
 class FeatureBasis:
-    """What gives the candidate features their meaning, so that they can be built again to match.
-
-    `codes` is the table of `label_codes` for the favorite performer and hall.
+    """What gives the features their meaning, so that they can be built again to match.
+
+    Attributes:
+        codes: The `label_codes` of the favorite performer and hall.
+        levels: The `frequent_levels` of ZIP and city. Like the next two, it is absent from a table
+            of just the candidate features.
+        tiers: Both tiers of every account that had a record.
+        tier_floors: The lowest value in each tier.
+        indicators: The column of each address indicator that a model reads.
     """
 
     target_season: int
     history_only_affinity: bool
     major_donor_threshold: float
     codes: DataFrame
+    levels: DataFrame | None = None
+    tiers: DataFrame | None = None
+    tier_floors: DataFrame | None = None
+    indicators: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class FeatureTable:
+    """Features and their basis. Rows that were read from storage can be looked up in `stored`."""
+
     rows: DataFrame
     basis: FeatureBasis
+    stored: ClusteredTables | None = None
+
+    def narrowed_to(self, accounts: DataFrame) -> FeatureTable:
+        """A table that has at least these accounts' rows, and reads as few others as it can."""
+        return FeatureTable(self.stored.read(accounts), self.basis) if self.stored else self
 
 
 def _own_facts(
@@ -122,27 +140,47 @@ def candidate_features(
     return FeatureTable(_finished(facts, basis, geography.area_features()), basis)
 
 
+def _usual_address(records: Records) -> DataFrame:
+    usual = addresses.canonical_address(records.accounts, records.zipcodes)
+    return usual.toDF(ACCOUNT, *addresses.LEVELS)
+
+
 def matching_features(records: Records, basis: FeatureBasis) -> DataFrame:
-    """The candidate features of other records, on an earlier basis.
+    """The numeric features of other records, on an earlier basis.
 
+    If the basis has tiers and address levels, so has the result, with their flags and indicators.
     Nothing is fitted, so no account's features depend on another account's rows.
     """
-    facts = _own_facts(records, basis, purchases.TEXT_HABITS)
-    return _finished(facts, basis, geography.area_features())
+    if basis.levels is None:
+        facts = _own_facts(records, basis, purchases.TEXT_HABITS)
+        return _finished(facts, basis, geography.area_features())
+    facts = _own_facts(records, basis, purchases.TEXT_HABITS, [_usual_address(records)])
+    levelled = keep_levels(facts, addresses.LEVELS, basis.levels)
+    tiered = geography.with_stored_tiers(levelled, basis.tiers, basis.tier_floors)
+    rows = _finished(tiered, basis, geography.geo_features())
+    return addresses.with_indicators(rows, basis.indicators)
 
 
 def account_features(
     records: Records, settings: Settings = DEFAULT, further_blocks: Sequence[DataFrame] = ()
 ) -> FeatureTable:
     """All features: subscriptions, tickets, giving, area and tiers, affinity and address levels."""
-    usual = addresses.canonical_address(records.accounts, records.zipcodes)
-    blocks = [usual.toDF(ACCOUNT, *addresses.LEVELS), *further_blocks]
+    blocks = [_usual_address(records), *further_blocks]
     facts, threshold = _fitted_facts(records, settings, (), blocks)
-    basis, levelled, tiers = concurrently(
+
+    def with_levels() -> tuple[DataFrame, DataFrame]:
+        frequent = frequent_levels(facts, addresses.LEVELS, settings.min_level_accounts)
+        levels = materialize(frequent)
+        return keep_levels(facts, addresses.LEVELS, levels), levels
+
+    basis, (levelled, levels), tiers = concurrently(
         records.spark,
         lambda: _basis(facts, settings, threshold),
-        lambda: collapse_rare(facts, addresses.LEVELS, settings.min_level_accounts),
+        with_levels,
         lambda: geography.tiers(facts),
     )
+    ranked = facts.where("row_id IS NOT NULL").withColumns(tiers)
+    floors, own_tiers = geography.tier_floors(ranked), ranked.select(ACCOUNT, *tiers)
+    basis = replace(basis, levels=levels, tiers=own_tiers, tier_floors=floors)
     rows = _finished(levelled.withColumns(tiers), basis, geography.geo_features())
     return FeatureTable(rows.drop(*tiers), basis)

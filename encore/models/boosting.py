@@ -1,190 +1,298 @@
 """Gradient boosting with logistic loss, stopped early by exact AUC on held-out accounts.
 
-Boosting starts from the base log-odds. In each round, MLlib's regression tree finds splits for the
-residuals on a seeded share of the features. One aggregation of gradients by leaf then says which
-splits are worth keeping, and gives the penalised and shrunk leaf values. Each example's margin is
-carried forward, so no round is fitted twice. Examples are laid out and cached for several rounds at
-a time, after which their margins go to shared storage; a lost executor costs only its own share.
+All folds are boosted together, on examples that were binned and merged beforehand. One MLlib fit
+finds every fold's splits for the residuals, on a seeded share of the features; at very small
+learning rates it does so for several rounds. For each round, one aggregation of gradients by leaf
+then says which splits are worth keeping, and gives the penalised and shrunk leaf values.
+
+Each example's margin is carried forward on shared storage, so a lost executor costs only its share
+of one search. Trees reach Spark as data, so all rounds run the same compiled code. After each short
+block of rounds they are scored together, and the caller can store them: a stop loses one block.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Generator, Mapping, Sequence
-from contextlib import closing
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import cache
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.models.trees import Forest, Tree, leaf_sql, splits_of, staged_log_odds
-from encore.operators.auc import roc_auc
+from encore.functions.literals import by_number
+from encore.models.splits import find_splits
+from encore.models.trees import Forest, Tree, reached_leaves, staged_log_odds
+from encore.operators.auc import auc_from_counts
+from encore.operators.keyed import union_all
+from encore.session import concurrently
 from encore.settings import Boosting
-from encore.storage.scratch import Stored, rolling_table
+from encore.storage.scratch import rolling_table
 
+ROUNDS_PER_BLOCK = 5
+
+# A task takes many examples, but even few are spread over a handful of tasks.
 EXAMPLES_PER_TASK = 250_000
-ROUNDS_PER_LAYOUT = 5
+SMALL_TASK_EXAMPLES = 12_000
+SMALL_TASKS = 8
 
 # Gradients are rounded to multiples of a power of two, so their sums are the same in any order.
 _GRID = 2.0**20
+_EXAMPLE = ("fold", "held_out", "bins", "accounts", "positives")
+
+
+class Round(NamedTuple):
+    """A tree, and after it the fitted accounts' mean loss and the held-out AUC, if there is one."""
+
+    tree: Tree
+    train_loss: float
+    valid_auc: float | None
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """Every tree up to the stop, with the held-out AUC after it (None with only one class)."""
+    """The base log-odds of a fold, and its rounds so far."""
 
-    grown: Forest
-    valid_aucs: list[float | None]
+    base: float
+    rounds: Sequence[Round] = ()
 
     @property
     def best_round(self) -> int:
         """The first round with the highest AUC."""
-        aucs = [auc or 0 for auc in self.valid_aucs]
+        aucs = [one.valid_auc or 0 for one in self.rounds]
         return 1 + aucs.index(max(aucs)) if aucs else 1
 
+    @property
+    def grown(self) -> Forest:
+        return Forest(self.base, [one.tree for one in self.rounds])
+
     @property
     def model(self) -> Forest:
         return self.grown.cut(self.best_round)
 
+    def rounds_due(self, boosting: Boosting) -> int:
+        """How many more rounds are needed whatever they score; 0 once the fold has stopped."""
+        return min(self.best_round + boosting.patience, boosting.max_rounds) - len(self.rounds)
 
-def weighted_examples(matrix: DataFrame, inputs: Column, held_out: Column) -> DataFrame:
-    """The distinct (`inputs`, `label`, `held_out`), with their accounts counted in `weight`.
-
-    Trees cannot tell such accounts apart, and boosting reads its input several times per round.
-    """
-    keys = [inputs.alias("inputs"), "label", held_out.alias("held_out")]
-    return matrix.groupBy(*keys).agg(F.count("*").alias("weight"))
-
-
-def _with_gradients(examples: DataFrame) -> DataFrame:
-    chance = "(1 / (1 + exp(-margin)))"
-    return examples.selectExpr(
-        "*",
-        f"rint((label - {chance}) * {_GRID}D) / {_GRID}D AS residual",
-        f"rint({chance} * (1 - {chance}) * {_GRID}D) / {_GRID}D AS curvature",
-    )
+    def extended(self, rounds: Sequence[Round], boosting: Boosting) -> Boosted:
+        """The fold after these rounds, or after those of them that come before its stop."""
+        if not rounds or not self.rounds_due(boosting):
+            return self
+        return Boosted(self.base, (*self.rounds, rounds[0])).extended(rounds[1:], boosting)
 
 
 def finish_tree(splits: Tree, sums: Mapping[int, Sequence[float]], boosting: Boosting) -> Tree:
     """Keep the best splits up to `max_leaves`, and give each leaf its shrunk Newton step.
 
-    `sums` has the summed residual and curvature of each numbered leaf of `splits`.
+    `sums` has the summed residual, curvature and accounts of each numbered leaf of `splits`.
     """
 
-    def summed(node: Tree) -> np.ndarray:
-        is_split = isinstance(node, list)
-        return summed(node[2]) + summed(node[3]) if is_split else np.array(sums[node])
+    # A node is named by the sides, 2 for left and 3 for right, that lead to it from the root.
+    def node(path: tuple[int, ...]) -> Tree:
+        return node(path[:-1])[path[-1]] if path else splits
 
-    def step_and_worth(node: Tree) -> tuple[float, float]:
-        residual, curvature = summed(node).tolist()
+    def sides(path: tuple[int, ...]) -> list[tuple[int, ...]]:
+        return [(*path, 2), (*path, 3)] if isinstance(node(path), list) else []
+
+    @cache
+    def summed(path: tuple[int, ...]) -> Sequence[float]:
+        if not sides(path):
+            return sums.get(node(path), (0, 0, 0))
+        return list(map(sum, zip(*map(summed, sides(path)))))
+
+    def step_and_worth(path: tuple[int, ...]) -> tuple[float, float]:
+        residual, curvature, _ = summed(path)
         pull = math.copysign(max(abs(residual) - boosting.l1_penalty, 0), residual)
         step = pull / max(curvature + boosting.l2_penalty, 1 / _GRID)
         return step, step * pull
 
-    def gain(node: Tree) -> float:
-        if not isinstance(node, list):
+    @cache
+    def gain(path: tuple[int, ...]) -> float:
+        if min((summed(side)[2] for side in sides(path)), default=0) < boosting.min_leaf_accounts:
             return -math.inf
-        return sum(step_and_worth(side)[1] for side in node[2:]) - step_and_worth(node)[1]
+        return sum(step_and_worth(side)[1] for side in sides(path)) - step_and_worth(path)[1]
 
-    leaves, kept = [splits], []
+    leaves = [()]
     while len(leaves) < boosting.max_leaves and gain(best := max(leaves, key=gain)) > 0:
         leaves.remove(best)
-        leaves += best[2:]
-        kept.append(best)
-
-    def finished(node: Tree) -> Tree:
-        if node in kept:
-            return [*node[:2], finished(node[2]), finished(node[3])]
-        return boosting.learning_rate * step_and_worth(node)[0]
-
-    return finished(splits)
-
-
-def _split_finder(boosting: Boosting, accounts: int, seed: int) -> DecisionTreeRegressor:
-    # MLlib compares a leaf's weight as a share of the total.
-    leaf_share = (boosting.min_leaf_accounts - 0.5) / accounts
-    can_split = leaf_share < 0.5
-    return DecisionTreeRegressor(
-        labelCol="residual",
-        weightCol="weight",
-        maxDepth=min(boosting.max_depth, boosting.max_leaves - 1) if can_split else 0,
-        minWeightFractionPerNode=leaf_share if can_split else 0.0,
-        maxBins=boosting.max_bins,
-        seed=seed,
+        leaves += sides(best)
+
+    def finished(path: tuple[int, ...]) -> Tree:
+        if path in leaves:
+            return boosting.learning_rate * step_and_worth(path)[0]
+        return [*node(path)[:2], *map(finished, sides(path))]
+
+    return finished(())
+
+
+def _leaf_values(splits: Tree, finished: Tree) -> list[float]:
+    """What the finished tree says for each leaf of the splits that it was cut from."""
+    if not isinstance(splits, list):
+        return [finished]
+    left, right = finished[2:] if isinstance(finished, list) else (finished, finished)
+    return _leaf_values(splits[2], left) + _leaf_values(splits[3], right)
+
+
+def rounds_per_search(boosting: Boosting) -> int:
+    return min(1 + int(boosting.look_ahead / boosting.learning_rate), ROUNDS_PER_BLOCK)
+
+
+def drawn_features(width: int, round_no: int, boosting: Boosting, seed: int) -> list[int]:
+    """The features of one round. They follow from its number, so a restart draws the same."""
+    count = max(round(boosting.feature_fraction * width), 1)
+    return sorted(random.Random(f"{seed}:{round_no}").sample(range(width), count))
+
+
+def _fitted(examples: DataFrame) -> DataFrame:
+    return examples.where("NOT held_out").selectExpr("*", "1 / (1 + exp(-margin)) AS chance")
+
+
+def _leaf_sums(examples: DataFrame, leaf: Column) -> dict[int, dict[int, list[float]]]:
+    """By fold and leaf, the fitted examples' summed residual, curvature and accounts."""
+    summed = _fitted(examples).groupBy("fold", leaf).agg(
+        F.expr(f"sum(positives - accounts * rint(chance * {_GRID}D) / {_GRID}D)"),
+        F.expr(f"sum(accounts * rint(chance * (1 - chance) * {_GRID}D) / {_GRID}D)"),
+        F.sum("accounts"),
+    )
+    sums = defaultdict(dict)
+    for fold, number, *figures in summed.collect():
+        sums[fold][number] = figures
+    return sums
+
+
+def _add_trees(
+    examples: DataFrame, splits: Mapping[int, Sequence[Tree]], at: int, boosting: Boosting
+) -> tuple[DataFrame, dict[int, Tree]]:
+    """Finish each fold's tree number `at`, and add it to the `margin` of examples with `leaves`."""
+    leaf = F.col("leaves")[at]
+    sums = _leaf_sums(examples, leaf)
+    trees = {fold: finish_tree(own[at], sums[fold], boosting) for fold, own in splits.items()}
+    values = {fold: _leaf_values(own[at], trees[fold]) for fold, own in splits.items()}
+    step = by_number(values, "fold", "array<double>")[leaf]
+    return examples.withColumn("margin", F.col("margin") + step), trees
+
+
+def _aucs(staged: DataFrame, tasks: int | None = None) -> dict[tuple[int, int], float | None]:
+    counts = staged.withColumn("negatives", F.expr("accounts - positives"))
+    aucs = auc_from_counts(counts, "margin", ["fold", "step"], tasks)
+    return {(row.fold, row.step): row.auc for row in aucs.collect()}
+
+
+def _losses(staged: DataFrame) -> dict[tuple[int, int], float]:
+    summed = "accounts * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - positives * margin"
+    losses = staged.groupBy("fold", "step").agg(F.expr(f"sum({summed}) / sum(accounts)"))
+    return {(fold, step): loss for fold, step, loss in losses.collect()}
+
+
+def aucs_by_round(examples: DataFrame, forest: Forest) -> list[float | None]:
+    """The exact AUC of one fold's examples after each of its rounds, in one job."""
+    margins = F.posexplode(staged_log_odds(forest, F.col("bins"))).alias("step", "margin")
+    by_step = {step: auc for (_, step), auc in _aucs(examples.select("*", margins)).items()}
+    return [by_step.get(step) for step in range(len(forest.trees))]
+
+
+def _scored_rounds(
+    examples: DataFrame, block: Sequence[Mapping[int, Tree]], tasks: int
+) -> dict[int, list[Round]]:
+    """Each fold's rounds, from its trees in the block and the examples' margins after them."""
+    margins = F.array(*(f"margin_{at}" for at in range(len(block))))
+    staged = examples.select(*_EXAMPLE, F.posexplode(margins).alias("step", "margin"))
+    losses, aucs = concurrently(
+        examples.sparkSession,
+        lambda: _losses(staged.where("NOT held_out")),
+        lambda: _aucs(staged.where("held_out"), tasks),
     )
 
+    def scored(fold: int, at: int) -> Round:
+        return Round(block[at][fold], losses[fold, at], aucs.get((fold, at)))
+
+    return {fold: [scored(fold, at) for at in range(len(block))] for fold in block[0]}
+
+
+def _fitted_totals(examples: DataFrame) -> dict[int, Row]:
+    totals = examples.where("NOT held_out").groupBy("fold").agg(
+        F.count("*").alias("examples"),
+        F.sum("accounts").alias("accounts"),
+        F.sum("positives").alias("positives"),
+        F.max(F.size("bins")).alias("width"),
+    )
+    return {row.fold: row for row in totals.collect()}
+
+
+def _base_log_odds(totals: Row) -> float:
+    return math.log(max(totals.positives, 0.5) / max(totals.accounts - totals.positives, 0.5))
 
-def grow_trees(
-    examples: DataFrame, boosting: Boosting, seed: int, store: Stored
-) -> tuple[float, Generator[Tree, None, None]]:
-    """The base log-odds, and trees without end, each fitted when it is asked for.
 
-    Closing the trees frees the cached examples.
+def _with_margins(examples: DataFrame, folds: Mapping[int, Boosted]) -> DataFrame:
+    """The examples of these folds, each with the `margin` that its fold's rounds so far give."""
+    bases = by_number({fold: folds[fold].base for fold in folds}, "fold", "double")
+    fresh = examples.where(F.col("fold").isin([fold for fold in folds if not folds[fold].rounds]))
+    resumed = (
+        examples.where(F.col("fold") == fold).withColumn(
+            "margin", staged_log_odds(boosted.grown, F.col("bins"), len(boosted.rounds))[0]
+        )
+        for fold, boosted in folds.items()
+        if boosted.rounds
+    )
+    return union_all([fresh.withColumn("margin", bases), *resumed])
+
+
+def _task_count(examples: int) -> int:
+    few = min(math.ceil(examples / SMALL_TASK_EXAMPLES), SMALL_TASKS)
+    return max(math.ceil(examples / EXAMPLES_PER_TASK), few)
+
+
+def boost(
+    examples: DataFrame,
+    done: Mapping[int, Sequence[Round]],
+    boosting: Boosting,
+    seed: int,
+    record: Callable[[Mapping[int, Boosted]], None] = lambda folds: None,
+    pause_at: int | None = None,
+) -> dict[int, Boosted]:
+    """Add trees to each fold until its held-out AUC has not risen for `patience` rounds.
+
+    `examples` is a stored table of `binned_examples`. `done` names the folds, with the rounds that
+    each already has. `record` gets all folds after every block. With `pause_at`, boosting ends
+    early after the block in which a fold reaches that round.
     """
-    totals = ["count(*)", "sum(weight)", "sum(weight * label)", "max(size(inputs))"]
-    distinct, accounts, positives, width = examples.selectExpr(*totals).first()
-    if not distinct:
+    totals, per_search = _fitted_totals(examples), rounds_per_search(boosting)
+    if not done.keys() <= totals.keys():
         raise InputError("there are too few labelled accounts to fit trees on")
-    base = math.log(max(positives, 0.5) / max(accounts - positives, 0.5))
-    finder, draw = _split_finder(boosting, accounts, seed), random.Random(seed)
-    per_tree = max(round(boosting.feature_fraction * width), 1)
-
-    def next_tree(rows: DataFrame) -> Tree:
-        features, graded = sorted(draw.sample(range(width), per_tree)), _with_gradients(rows)
-        picked = ", ".join(f"inputs[{at}]" for at in features)
-        vector = array_to_vector(F.expr(f"array({picked})"))
-        splits = splits_of(finder.fit(graded.withColumn("features", vector)), features)
-        by_leaf = graded.groupBy(F.expr(leaf_sql(splits, "inputs")).alias("leaf"))
-        sums = by_leaf.agg(F.expr("array(sum(weight * residual), sum(weight * curvature))"))
-        return finish_tree(splits, dict(sums.collect()), boosting)
-
-    def trees() -> Generator[Tree, None, None]:
-        rows = examples.select("inputs", "label", "weight", F.lit(base).alias("margin"))
-        while True:
-            # MLlib samples its candidate splits per partition, so the layout follows from the data.
-            dealt = rows.repartition(math.ceil(distinct / EXAMPLES_PER_TASK), "inputs")
-            rows = laid_out = dealt.sortWithinPartitions("inputs", "label").persist()
-            try:
-                for _ in range(ROUNDS_PER_LAYOUT):
-                    yield (tree := next_tree(rows))
-                    rows = rows.withColumn("margin", F.expr(f"margin + {leaf_sql(tree, 'inputs')}"))
-                rows = store(rows)
-            finally:
-                laid_out.unpersist()
-
-    return base, trees()
-
-
-def aucs_by_round(examples: DataFrame, forest: Forest, first_round: int = 1) -> list[float | None]:
-    """The exact AUC after each round from `first_round` on, in one job."""
-    staged = staged_log_odds(forest, F.col("inputs"), first_round)
-    scored = examples.select("label", "weight", F.posexplode(staged).alias("at", "score"))
-    aucs = roc_auc(scored, "score", "label", by=["at"], weight="weight")
-    by_round = dict(aucs.select("at", "auc").collect())
-    return [by_round.get(at) for at in range(len(forest.trees) - first_round + 1)]
-
-
-def boost(examples: DataFrame, boosting: Boosting, seed: int) -> Boosted:
-    """Add trees until the held-out AUC has not risen for `patience` rounds.
-
-    `examples` should be a stored table. The rounds up to `patience` after the best so far are
-    needed whatever they score, so they are fitted first and then scored together.
-    """
+    accounts = {fold: totals[fold].accounts for fold in done}
+    folds = {fold: Boosted(_base_log_odds(totals[fold]), tuple(done[fold])) for fold in done}
+
+    def rounds_due() -> dict[int, int]:
+        if pause_at and any(len(boosted.rounds) >= pause_at for boosted in folds.values()):
+            return {}
+        return {fold: due for fold in folds if (due := folds[fold].rounds_due(boosting))}
+
+    def draws(fold: int, unrecorded: int) -> list[list[int]]:
+        first = len(folds[fold].rounds) + unrecorded + 1
+        rounds = range(first, first + per_search)
+        return [drawn_features(totals[fold].width, number, boosting, seed) for number in rounds]
+
+    tasks = _task_count(sum(totals[fold].examples for fold in folds))
     with rolling_table(examples.sparkSession) as store:
-        base, trees = grow_trees(examples.where("NOT held_out"), boosting, seed, store)
-        boosted = Boosted(Forest(base, []), [])
-        with closing(trees):
-            while True:
-                done = len(boosted.valid_aucs)
-                needed = min(boosted.best_round + boosting.patience, boosting.max_rounds) - done
-                if needed <= 0:
-                    return boosted
-                grown = Forest(base, [*boosted.grown.trees, *islice(trees, needed)])
-                scores = aucs_by_round(examples.where("held_out"), grown, done + 1)
-                boosted = Boosted(grown, boosted.valid_aucs + scores)
+        rows = store(_with_margins(examples, folds).repartition(tasks, "bins"))
+        while due := rounds_due():
+            rows = rows.where(F.col("fold").isin(list(due))).select(*_EXAMPLE, "margin")
+            block = []
+            while len(block) < max(due.values()) and len(block) + per_search <= ROUNDS_PER_BLOCK:
+                residuals = _fitted(rows).selectExpr("*", "positives / accounts - chance residual")
+                drawn = {fold: draws(fold, len(block)) for fold in due}
+                splits = find_splits(residuals, drawn, accounts, boosting)
+                routed = rows.withColumn("leaves", reached_leaves(splits, "fold", "bins"))
+                rows = store(routed).coalesce(tasks)
+                for at in range(per_search):
+                    rows, trees = _add_trees(rows, splits, at, boosting)
+                    rows = rows.withColumn(f"margin_{len(block)}", F.col("margin"))
+                    block.append(trees)
+            for fold, rounds in _scored_rounds(rows, block, tasks).items():
+                folds[fold] = folds[fold].extended(rounds, boosting)
+            record(folds)
+    return folds

@@ -99,7 +99,9 @@ class Ensemble:
             mean_of(models.ridge.score(by) for models, by in zip(self.folds, cycle(scalers))),
         )
 
-    def out_of_fold(self, folded: DataFrame) -> DataFrame:
+    def out_of_fold(
+        self, folded: DataFrame, keep: Sequence[str] = (ACCOUNT, "label", "fold")
+    ) -> DataFrame:
         """Score every training account with the models that were not fitted on it."""
         scored = union_all(
             _blended(
@@ -109,7 +111,7 @@ class Ensemble:
             )
             for models in self.folds
         )
-        return scored.select(ACCOUNT, "label", "fold", *SCORES)
+        return scored.select(*keep, *SCORES)
 
     def report(self, out_of_fold: DataFrame) -> DataFrame:
         """Sizes, exact AUCs and the best round per fold; fold 0 pools all scores."""

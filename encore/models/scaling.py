@@ -38,12 +38,9 @@ class Scaler:
         return F.array(*(without_noise(F.expr(self.sql(name))) for name in features))
 
 
-def _fit(values: DataFrame, groups: Iterable[int], weight: str | None = None) -> dict[int, Scaler]:
-    quartiles = (
-        distribution(values, "value", ["group", "feature"], weight)
-        .groupBy("group", "feature")
-        .agg(quantile(0.25), quantile(0.5), quantile(0.75))
-    )
+def scalers_of(values: DataFrame, groups: Iterable[int]) -> dict[int, Scaler]:
+    """The scaler of each of the groups, from a `distribution` by `group` and `feature`."""
+    quartiles = values.groupBy("group", "feature").agg(*map(quantile, (0.25, 0.5, 0.75)))
     rows = sorted(quartiles.collect())
     return {
         wanted: Scaler(
@@ -58,7 +55,8 @@ def fit_scalers_by(
     rows: DataFrame, features: Sequence[str], by: Column, groups: Iterable[int]
 ) -> dict[int, Scaler]:
     """One scaler for each of the `groups`, fitted on the rows where `by` has that value."""
-    return _fit(melt(rows.withColumn("group", by), features, keep=["group"]), groups)
+    values = melt(rows.withColumn("group", by), features, keep=["group"])
+    return scalers_of(distribution(values, "value", ["group", "feature"]), groups)
 
 
 def fit_scaler(matrix: DataFrame, features: Sequence[str]) -> Scaler:
@@ -66,11 +64,10 @@ def fit_scaler(matrix: DataFrame, features: Sequence[str]) -> Scaler:
     return fit_scalers_by(matrix, features, F.lit(NO_FOLD), [NO_FOLD])[NO_FOLD]
 
 
-def fit_fold_scalers(
+def fold_distribution(
     folded: DataFrame, features: Sequence[str], folds: Iterable[int]
-) -> dict[int, Scaler]:
-    """In one pass, each fold's scaler from the other folds, and under `NO_FOLD` that of all."""
-    groups = [NO_FOLD, *folds]
+) -> DataFrame:
+    """In one pass, the other folds' values for each fold as `group`, and all under `NO_FOLD`."""
     counts = melt(folded, features, keep=["fold"]).groupBy("fold", "feature", "value").count()
-    others = counts.withColumn("group", F.explode(F.lit(groups))).where("group != fold")
-    return _fit(others, groups, weight="count")
+    others = counts.withColumn("group", F.explode(F.lit([NO_FOLD, *folds]))).where("group != fold")
+    return distribution(others, "value", ["group", "feature"], weight="count")

@@ -6,24 +6,16 @@ values up to the threshold go left.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from encore.functions.literals import sql_double
-
 Tree = float | list
 
-# A split or a leaf in `toDebugString`, PySpark's only public view of a tree's nodes.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: ")
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -36,26 +28,36 @@ class Forest:
         return Forest(self.base, self.trees[:rounds])
 
 
-def splits_of(model: DecisionTreeRegressionModel, features: Sequence[int]) -> Tree:
-    """The model's splits, on the given feature indices, with its leaves numbered from 0."""
-    nodes, numbers = _NODE.finditer(model.toDebugString), count()
+def _leaf_adder() -> Callable:
+    """Adds one tree's leaves to some rows' totals. As a closure it needs no import in tasks."""
+
+    def add_leaves(tree, features, rows, totals):
+        if not isinstance(tree, list):
+            totals[rows] += tree
+        elif len(rows):
+            feature, threshold, left, right = tree
+            goes_left = features[feature][rows] <= threshold
+            add_leaves(left, features, rows[goes_left], totals)
+            add_leaves(right, features, rows[~goes_left], totals)
 
-    def next_tree() -> Tree:
-        feature, threshold = next(nodes).groups()
-        if feature is None:
-            return next(numbers)
-        return [features[int(feature)], float(threshold), next_tree(), next_tree()]
+    return add_leaves
 
-    return next_tree()
 
+def reached_leaves(trees: Mapping[int, Sequence[Tree]], group: str, inputs: str) -> Column:
+    """The numbered leaf that a feature array reaches in each of its group's equally many trees."""
+    add_leaves, width = _leaf_adder(), max(map(len, trees.values()))
 
-def leaf_sql(tree: Tree, inputs: str) -> str:
-    """One tree's leaf for the array column `inputs`, as SQL text."""
-    if not isinstance(tree, list):
-        return sql_double(tree)
-    feature, threshold, left, right = tree
-    goes_left = f"{inputs}[{feature}] <= {sql_double(threshold)}"
-    return f"IF({goes_left}, {leaf_sql(left, inputs)}, {leaf_sql(right, inputs)})"
+    def evaluate(groups: pa.Array, batch: pa.Array) -> pa.Array:
+        features = batch.flatten().to_numpy().reshape(len(batch), -1).T
+        leaves = np.zeros((len(batch), width), np.int32)
+        for number, own in trees.items():
+            rows = np.flatnonzero(groups.to_numpy() == number)
+            for tree, reached in zip(own, leaves.T):
+                add_leaves(tree, features, rows, reached)
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
+        return pa.ListArray.from_arrays(offsets, leaves.ravel())
+
+    return F.arrow_udf(evaluate, "array<int>")(group, inputs)
 
 
 def _last_log_odds(forests: Sequence[Forest], inputs: Sequence[Column], rounds: int) -> Column:
@@ -65,15 +67,7 @@ def _last_log_odds(forests: Sequence[Forest], inputs: Sequence[Column], rounds:
     one SQL expression, so this works on Arrow batches.
     """
     plain, arrays = [(forest.base, forest.trees) for forest in forests], len(inputs)
-
-    def add_leaves(tree, features, rows, totals):
-        if not isinstance(tree, list):
-            totals[rows] += tree
-        elif len(rows):
-            feature, threshold, left, right = tree
-            goes_left = features[feature][rows] <= threshold
-            add_leaves(left, features, rows[goes_left], totals)
-            add_leaves(right, features, rows[~goes_left], totals)
+    add_leaves = _leaf_adder()
 
     def evaluate(batch: pa.Array) -> pa.Array:
         columns = batch.flatten().to_numpy().reshape(len(batch), -1).T

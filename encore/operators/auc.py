@@ -23,17 +23,26 @@ def roc_auc(
     counted within ranges of scores, and then across the ranges from their totals.
     """
     count = weight or "1"
-    by_score = (
-        rows.where(F.isnotnull(score))
-        .groupBy(*by, score)
-        .agg(
-            F.expr(f"sum(IF({label} = 1, {count}, 0)) AS positives"),
-            F.expr(f"sum(IF({label} = 0, {count}, 0)) AS negatives"),
-        )
+    counts = rows.selectExpr(
+        *by,
+        score,
+        f"IF({label} = 1, {count}, 0) AS positives",
+        f"IF({label} = 0, {count}, 0) AS negatives",
     )
+    return auc_from_counts(counts, score, by)
+
+
+def auc_from_counts(
+    rows: DataFrame, score: str, by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """`roc_auc` of rows that each stand for some `positives` and `negatives`.
+
+    A caller that knows how many rows there are can name the `tasks` to spread them over.
+    """
     classes = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("positives", "negatives")]
+    by_score = rows.where(F.isnotnull(score)).groupBy(*by, score).agg(*classes)
     by_range = (
-        in_ranges(by_score, [*by, score])
+        in_ranges(by_score, [*by, score], tasks)
         .withColumn("beaten", sum_before("negatives", [*by, RANGE], score))
         .groupBy(*by, RANGE)
         .agg(*classes, F.expr("sum(positives * (beaten + negatives / 2)) AS wins"))

@@ -32,7 +32,11 @@ def frequent_levels(rows: DataFrame, columns: Sequence[str], min_count: int = 1)
 
 def collapse_rare(rows: DataFrame, columns: Sequence[str], min_count: int) -> DataFrame:
     """Replace nulls, and values on fewer than `min_count` rows, with "other"."""
-    levels = materialize(frequent_levels(rows, columns, min_count))
+    return keep_levels(rows, columns, materialize(frequent_levels(rows, columns, min_count)))
+
+
+def keep_levels(rows: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
+    """Replace nulls, and values that a stored table of `frequent_levels` lacks, with "other"."""
     collapsed = rows
     for name in columns:
         frequent = levels.where(F.col("field") == name).select(

@@ -24,9 +24,10 @@ RANGE = "_range"
 SKETCH_ACCURACY = 10_000
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Add a `_range` number that rises with `order` and cuts the rows into task-sized ranges."""
-    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranged.withColumn(RANGE, F.spark_partition_id())
 
 
 def sum_before(amount: str, within: Sequence[str], order: str) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,74 +16,101 @@ from encore.features.table import FeatureBasis, FeatureTable, matching_features
 from encore.models.calibration import Calibration
 from encore.models.ensemble import Ensemble, RidgeBaseline
 from encore.models.imputation import scoring_features, scoring_matrix
+from encore.operators.drift import compare_distributions, value_counts
 from encore.operators.partitioning import join_per_key
 from encore.session import concurrently
 from encore.sources.csv_files import read_csv, write_csv
+from encore.storage.clustered import ClusteredTables, write_clustered
 from encore.storage.locations import Location
 from encore.storage.store import MARKER, Store
 
 MODEL_KINDS = {kind.__name__: kind for kind in (Ensemble, RidgeBaseline)}
 
 
-def save_features(table: FeatureTable, folder: Location, **note: Any) -> None:
-    """Commit a feature table with its basis, and whatever else belongs to that very build."""
+def save_features(table: FeatureTable, folder: Location, **more: Any) -> None:
+    """Commit a feature table with its basis, and whatever else belongs to that very build.
+
+    The rows are clustered by account. Other tables get a folder each, and the rest is the note.
+    """
+    parts = {**vars(table.basis), **more}
+    tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
 
     def write(path: str) -> None:
         concurrently(
             folder.spark,
-            lambda: table.rows.write.parquet(f"{path}/rows"),
-            lambda: table.basis.codes.write.parquet(f"{path}/codes"),
+            lambda: write_clustered(table.rows, ACCOUNT, Location(folder.spark, path) / "rows"),
+            *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()),
         )
 
-    basis = {name: value for name, value in vars(table.basis).items() if name != "codes"}
-    schemas = {"rows": table.rows.schema.toDDL(), "codes": table.basis.codes.schema.toDDL()}
-    Store(folder).commit({"basis": basis, "schemas": schemas, **note}, write=write)
+    schemas = {name: rows.schema.toDDL() for name, rows in {**tables, "rows": table.rows}.items()}
+    values = {name: part for name, part in parts.items() if name not in tables}
+    Store(folder).commit({**values, "schemas": schemas}, write=write)
 
 
 def load_features(folder: Location) -> tuple[FeatureTable, dict[str, Any]]:
-    """What `save_features` committed last."""
-    commit = Store(folder).location()
-    note = json.loads((commit / MARKER).read_text())
-    rows, codes = (
-        folder.spark.read.schema(note["schemas"][name]).parquet(f"{commit}/{name}")
-        for name in ("rows", "codes")
-    )
-    return FeatureTable(rows, FeatureBasis(**note["basis"], codes=codes)), note
+    """The table that `save_features` committed last, and what else was committed with it."""
+    spark, commit = folder.spark, Store(folder).location()
+    parts = json.loads((commit / MARKER).read_text())
+    schemas = parts.pop("schemas")
+    rows = ClusteredTables(spark, [commit / "rows"], ACCOUNT, schemas.pop("rows"))
+    for name, schema in schemas.items():
+        parts[name] = spark.read.schema(schema).parquet(f"{commit}/{name}")
+    basis = FeatureBasis(**{field.name: parts.pop(field.name) for field in fields(FeatureBasis)})
+    return FeatureTable(rows.read(), basis, rows), parts
 
 
 @dataclass(frozen=True)
 class Scorer:
     """A model with the account features it reads. Scoring needs no label and no source table.
 
-    They are stored in one commit because they belong together: affinity codes and the major donor
-    flag only keep their meaning on the basis that the model was trained with.
+    They are stored in one commit because they belong together: affinity codes, tiers, address
+    levels and the major donor flag only keep their meaning on the basis that the model was trained
+    with. `training_counts` are the feature distributions of a training that watches for drift.
     """
 
     model: Ensemble | RidgeBaseline
     table: FeatureTable
     calibration: Calibration | None = None
+    training_counts: DataFrame | None = None
 
     def save(self, folder: Location) -> None:
         save_features(
-            replace(self.table, rows=self.table.rows.select(ACCOUNT, *self.model.imputation)),
+            FeatureTable(self.table.rows.select(ACCOUNT, *self.model.imputation), self.table.basis),
             folder,
             kind=type(self.model).__name__,
             model=asdict(self.model),
             calibration=self.calibration and asdict(self.calibration),
+            training_counts=self.training_counts,
         )
 
     @classmethod
     def load(cls, folder: Location) -> Scorer:
-        table, note = load_features(folder)
-        model = MODEL_KINDS[note["kind"]].from_dict(note["model"])
-        return cls(model, table, note["calibration"] and Calibration(**note["calibration"]))
+        table, parts = load_features(folder)
+        model = MODEL_KINDS[parts["kind"]].from_dict(parts["model"])
+        calibration = parts["calibration"] and Calibration(**parts["calibration"])
+        return cls(model, table, calibration, parts["training_counts"])
 
     def on_fresh(self, records: Records) -> Scorer:
         """The same model on features built from newer records. Reads no label, fits nothing."""
-        rows = matching_features(records, self.table.basis)
-        if not set(self.model.imputation) <= set(rows.columns):
-            raise InputError("tier flags and address indicators cannot be rebuilt; train again")
-        return replace(self, table=replace(self.table, rows=rows))
+        basis = self.table.basis
+        return replace(self, table=FeatureTable(matching_features(records, basis), basis))
+
+    def narrowed_to(self, requests: DataFrame) -> Scorer:
+        """The same scorer for these requests alone, which skips most features of other accounts."""
+        return replace(self, table=self.table.narrowed_to(requests))
+
+    def drift(self, records: Records) -> DataFrame:
+        """`compare_distributions` of the training accounts and all patrons of newer records.
+
+        `chosen` says whether the model reads the feature. Needs no label and no earlier source.
+        """
+        if self.training_counts is None:
+            raise InputError("the model has no stored distributions; train it with watch_drift")
+        baseline, fresh = self.training_counts, self.on_fresh(records).table.rows
+        watched = sorted(row.feature for row in baseline.select("feature").distinct().collect())
+        compared = compare_distributions(baseline, value_counts(fresh, watched))
+        chosen = F.col("feature").isin(list(self.model.imputation)).alias("chosen")
+        return compared.select("feature", chosen, *compared.columns[1:])
 
     def patron_scores(self) -> DataFrame:
         """The model's scores for every account of the feature table, with its row as `unfilled`."""

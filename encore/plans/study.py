@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import islice
 
@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.features.addresses import with_indicators
+from encore.features.addresses import indicator_columns, with_indicators
+from encore.features.geography import tier_flags
 from encore.features.labels import label_block
 from encore.features.records import ACCOUNT, Records
 from encore.features.table import FeatureTable, account_features, candidate_features
+from encore.models.binning import Edges, fit_edges
 from encore.models.ensemble import RidgeBaseline
 from encore.models.folds import NO_FOLD, stratified_folds
 from encore.models.imputation import Imputation, fit_imputation, scoring_matrix, training_matrix
 from encore.models.ridge import CrossProducts, Ridge
-from encore.models.scaling import Scaler, fit_fold_scalers, fit_scaler
+from encore.models.scaling import Scaler, fit_scaler, fold_distribution, scalers_of
 from encore.models.selection import top_k_features
 from encore.operators.columns import numeric_columns
+from encore.operators.drift import value_counts
 from encore.session import concurrently
 from encore.settings import DEFAULT, Settings
 from encore.storage.locations import PathLike
@@ -42,29 +45,37 @@ class Study:
         return cls(Records.open(spark, folder), settings)
 
     @cached_property
-    def table(self) -> FeatureTable:
-        """The candidate features, or all features if the settings name some, with a `label`."""
+    def _built(self) -> FeatureTable:
         build = account_features if self.settings.features else candidate_features
         return build(self.records, self.settings, [label_block(self.records.labels)])
 
     @cached_property
-    def _with_indicators(self) -> tuple[DataFrame, dict[str, str]]:
+    def candidates(self) -> list[str]:
+        return numeric_columns(self._built.rows, exclude=["label"])
+
+    @cached_property
+    def table(self) -> FeatureTable:
+        """The candidate features with a `label`; if the settings name some, all and those too."""
+        rows, basis = self._built.rows, self._built.basis
         unknown = [name for name in self.settings.features if name not in self.candidates]
-        return with_indicators(self.table.rows, unknown) if unknown else (self.table.rows, {})
+        columns = indicator_columns(rows, unknown) if unknown else {}
+        return FeatureTable(with_indicators(rows, columns), replace(basis, indicators=columns))
 
     @cached_property
     def features(self) -> DataFrame:
         """Every known account's features, and its `label` if it has one."""
-        return self._with_indicators[0]
-
-    @cached_property
-    def candidates(self) -> list[str]:
-        return numeric_columns(self.table.rows, exclude=["label"])
+        return self.table.rows
 
     @cached_property
     def training(self) -> DataFrame:
         return self.features.where("label IS NOT NULL")
 
+    @cached_property
+    def training_counts(self) -> DataFrame:
+        """The training accounts' `value_counts` of all numeric features but the tier flags."""
+        flags = tier_flags()
+        return value_counts(self.training, [name for name in self.candidates if name not in flags])
+
     @cached_property
     def correlations(self) -> dict[str, float]:
         """All candidates, strongest first, with their correlation with the label."""
@@ -78,7 +89,7 @@ class Study:
     @cached_property
     def columns(self) -> dict[str, str]:
         """The column of each chosen feature: the usable named ones, or else the strongest."""
-        usable = {**self._with_indicators[1], **dict(zip(self.candidates, self.candidates))}
+        usable = {**self.table.basis.indicators, **dict(zip(self.candidates, self.candidates))}
         names = self.settings.features or self.ranking
         if not (columns := {name: usable[name] for name in names if name in usable}):
             raise InputError(f"no usable feature among those named: {', '.join(names)}")
@@ -117,10 +128,21 @@ class Study:
     def scaler(self) -> Scaler:
         return fit_scaler(self.matrix, self.chosen)
 
+    @cached_property
+    def fold_values(self) -> DataFrame:
+        """The `fold_distribution` of the chosen features, which scalers and bins share."""
+        return fold_distribution(self.folded, self.chosen, self.settings.fold_numbers)
+
+    @cached_property
+    def fold_edges(self) -> dict[int, Edges]:
+        """By held-out fold, the edges of the bins that its trees are grown on."""
+        folds, max_bins = self.settings.fold_numbers, self.settings.boosting.max_bins
+        return fit_edges(self.fold_values, self.chosen, folds, max_bins)
+
     @cached_property
     def fold_scalers(self) -> dict[int, Scaler]:
         """By held-out fold, with the scaler of all training accounts under `NO_FOLD`."""
-        return fit_fold_scalers(self.folded, self.chosen, self.settings.fold_numbers)
+        return scalers_of(self.fold_values, [NO_FOLD, *self.settings.fold_numbers])
 
     @cached_property
     def baseline(self) -> RidgeBaseline:

@@ -6,24 +6,24 @@ import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.features.records import ACCOUNT, Records
-from encore.models.boosting import Boosted, boost, weighted_examples
+from encore.models.binning import Edges, binned_examples, unbinned
+from encore.models.boosting import boost
 from encore.models.ensemble import Ensemble, FoldModels
 from encore.models.folds import NO_FOLD
 from encore.models.imputation import Imputation, imputation_from_dict
 from encore.models.ridge import Ridge
 from encore.models.scaling import Scaler
-from encore.models.trees import Forest
+from encore.plans.progress import RoundLog
 from encore.plans.scoring import Scorer, load_features, save_features
 from encore.plans.study import Study
-from encore.session import concurrently, for_each
+from encore.session import concurrently
 from encore.settings import DEFAULT, Boosting, Settings
 from encore.sources.folder import SourceFolder
 from encore.storage.locations import Location
@@ -35,13 +35,14 @@ TRAINING_SOURCES = ("accounts", "subscriptions", "tickets", "concerts", "zipcode
 
 @dataclass(frozen=True)
 class Preparation:
-    """What is fitted before any tree. Scalers and ridge models are keyed by held-out fold."""
+    """What is fitted before any tree. Scalers, ridge models and bins are by held-out fold."""
 
     correlations: Mapping[str, float]
     names: Sequence[str]
     imputation: Imputation
     scalers: Mapping[int, Scaler]
     ridges: Mapping[int, Ridge]
+    edges: Mapping[int, Edges]
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Preparation:
@@ -51,6 +52,7 @@ class Preparation:
             imputation_from_dict(stored["imputation"]),
             {int(fold): Scaler(**scaler) for fold, scaler in stored["scalers"].items()},
             {int(fold): Ridge(**ridge) for fold, ridge in stored["ridges"].items()},
+            {int(fold): edges for fold, edges in stored["edges"].items()},
         )
 
     @property
@@ -68,16 +70,16 @@ def _digest(description: Any) -> str:
 class TrainingRun:
     """One attempt at training. Finished steps are stored, and a later attempt skips them.
 
-    The steps are the preparation (features, training matrix, scalers and ridge models) and then
-    each fold's boosting. They are kept in a folder named after the settings and the source files,
-    so work done under other settings or on other data is never picked up.
+    The steps are the preparation (features, training matrix, scalers, ridge models and bins) and
+    then every few rounds of boosting. They are kept in a folder named after the settings and the
+    source files, so work done under other settings or on other data is never picked up.
     """
 
     def __init__(self, sources: SourceFolder, work: Location, settings: Settings = DEFAULT) -> None:
         self.sources = sources
         self.settings = settings
         folder = work / _digest([asdict(settings), sources.fingerprint(TRAINING_SOURCES)])
-        self._features = folder / "features"
+        self._features, self._rounds = folder / "features", folder / "rounds"
         self.matrix = StoredTable(folder / "matrix")
         self._steps = Store(folder / "steps")
         self.attempt = 1 + sum(step.startswith("attempt-") for step in self._steps.current())
@@ -97,43 +99,58 @@ class TrainingRun:
         if not any(fill.value_count for fill in study.imputation.values()):
             raise InputError("no usable feature: no labelled account has a value in a chosen one")
         chosen = replace(study.table, rows=study.features.select(ACCOUNT, *study.chosen))
-        ridges, correlations, *_ = concurrently(
-            self.sources.spark,
-            lambda: study.fold_ridges,
+        counts = study.training_counts if self.settings.watch_drift else None
+        spark = self.sources.spark
+        _, correlations, _ = concurrently(
+            spark,
+            lambda: study.fold_values,
             lambda: study.correlations,
             lambda: self.matrix.write(folded),
-            lambda: save_features(chosen, self._features),
+        )
+        ridges, edges, _ = concurrently(
+            spark,
+            lambda: study.fold_ridges,
+            lambda: study.fold_edges,
+            lambda: save_features(chosen, self._features, training_counts=counts),
         )
         names = list(study.columns)
-        return Preparation(correlations, names, study.imputation, study.fold_scalers, ridges)
+        return Preparation(correlations, names, study.imputation, study.fold_scalers, ridges, edges)
+
+    def examples(self, folds: Iterable[int]) -> DataFrame:
+        """What the trees of these folds are fitted on and, where `held_out`, judged by."""
+        edges = {fold: self.preparation.edges[fold] for fold in folds}
+        return binned_examples(self.matrix.read(), self.preparation.chosen, edges)
+
+    def progress(self, boosting: Boosting | None = None) -> RoundLog:
+        """The rounds that are stored by now, by default those of the run's own schedule."""
+        return RoundLog(self._rounds / _digest(asdict(boosting or self.settings.boosting)))
+
+    def boost(
+        self, folds: Iterable[int], boosting: Boosting | None = None, pause_at: int | None = None
+    ) -> RoundLog:
+        """Carry these folds on from their stored rounds to their stop, or to round `pause_at`.
+
+        Another `boosting` than the run's own keeps the run's bins, and has a log of its own.
+        """
+        boosting, log = boosting or self.settings.boosting, self.progress(boosting)
+        stopped = [fold for fold, boosted in log.folds.items() if not boosted.rounds_due(boosting)]
+        if done := {fold: log.rounds(fold) for fold in folds if fold not in stopped}:
+            with scratch_scope(self.sources.spark):
+                examples = materialize(self.examples(done))
+                record = partial(log.record, attempt=self.attempt)
+                boost(examples, done, boosting, self.settings.seed, record, pause_at)
+        return log
 
-    def examples(self, fold: int) -> DataFrame:
-        """What the trees of a fold are fitted on and, where `held_out`, judged by."""
-        inputs = self.preparation.scalers[fold].array(self.preparation.chosen)
-        return weighted_examples(self.matrix.read(), inputs, F.col("fold") == fold)
+    def fit_folds(self, folds: Sequence[int], boosting: Boosting | None = None) -> list[FoldModels]:
+        """The models of these folds, after whatever boosting they still need."""
+        prepared, log = self.preparation, self.boost(folds, boosting)
 
-    def _step(self, fold: int, boosting: Boosting | None) -> str:
-        return f"fold-{fold}-{_digest(asdict(boosting or self.settings.boosting))}"
+        def models(fold: int) -> FoldModels:
+            boosted, scaler = log.folds[fold], prepared.scalers[fold]
+            forest = unbinned(boosted.model, prepared.chosen, prepared.edges[fold], scaler)
+            return FoldModels(fold, scaler, prepared.ridges[fold], forest, boosted.best_round)
 
-    def boosted(self, fold: int, boosting: Boosting | None = None) -> Boosted:
-        """The stored boosting of a fold, by default on the run's schedule; done if not stored."""
-        step = self._step(fold, boosting)
-        if not self._steps.has(step):
-            with scratch_scope(self.sources.spark):
-                examples = materialize(self.examples(fold))
-                result = boost(examples, boosting or self.settings.boosting, self.settings.seed)
-            self._steps.commit({"attempt": self.attempt, **asdict(result)}, step)
-        stored = self._steps.note(step)
-        return Boosted(Forest(**stored["grown"]), stored["valid_aucs"])
-
-    def fit_folds(self, folds: Iterable[int], boosting: Boosting | None = None) -> list[FoldModels]:
-        """The models of these folds. Those not stored yet are fitted, side by side."""
-        scalers, ridges = self.preparation.scalers, self.preparation.ridges
-        results = for_each(self.sources.spark, folds, lambda fold: self.boosted(fold, boosting))
-        return [
-            FoldModels(fold, scalers[fold], ridges[fold], boosted.model, boosted.best_round)
-            for fold, boosted in results.items()
-        ]
+        return list(map(models, folds))
 
     @cached_property
     def ensemble(self) -> Ensemble:
@@ -142,7 +159,9 @@ class TrainingRun:
 
     def scorer(self, ensemble: Ensemble | None = None) -> Scorer:
         """The run's features with its own ensemble, or with another one fitted on its matrix."""
-        return Scorer(ensemble or self.ensemble, load_features(self._features)[0])
+        model = ensemble or self.ensemble
+        table, parts = load_features(self._features)
+        return Scorer(model, table, training_counts=parts["training_counts"])
 
     def out_of_fold(self) -> DataFrame:
         """Every training account's held-out scores."""
@@ -151,6 +170,3 @@ class TrainingRun:
     def report(self) -> DataFrame:
         """Sizes, AUCs and best round per fold, and pooled as fold 0."""
         return self.ensemble.report(self.out_of_fold())
-
-    def attempt_that_fitted(self, fold: int) -> int:
-        return self._steps.note(self._step(fold, None))["attempt"]

@@ -13,22 +13,23 @@ from encore.features.records import ACCOUNT, Records
 from encore.models.boosting import aucs_by_round
 from encore.models.calibration import Calibration
 from encore.models.ensemble import SCORES
+from encore.models.importance import feature_importance
 from encore.models.imputation import scoring_matrix
 from encore.models.reasons import feature_effects
 from encore.operators.columns import small_table
 from encore.operators.keyed import union_all
-from encore.plans.propensity import preview, read_published, train_and_score
+from encore.plans.propensity import open_sources, preview, read_published, train_and_score
 from encore.plans.scoring import Scorer
 from encore.plans.training import TrainingRun
 from encore.plans.tuning import Trial, try_candidates
 from encore.queries.ridge import ridge_submission_file
-from encore.settings import QUICK, Settings
-from encore.sources.folder import SourceFolder
+from encore.settings import DEFAULT, QUICK, Settings
 from encore.storage.locations import Location
 from encore.storage.scratch import materialize, output_folder
 from encore.storage.store import Store
 
 HELD_OUT_FOLD = 1
+PAUSE_ROUND = 50
 
 # Pairs of a leaf limit and a ridge penalty.
 CANDIDATES = tuple(product((7, 31), (0.01, 1.0, 100.0, 10_000.0)))
@@ -51,8 +52,8 @@ NAMED_FEATURES = (
 def _training(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
 ) -> TrainingRun:
-    work = output_folder(spark, output_dir) / "work"
-    return TrainingRun(SourceFolder(spark, data_dir, settings.single_line_sources), work, settings)
+    output = output_folder(spark, output_dir)
+    return TrainingRun(open_sources(data_dir, output, settings), output / "work", settings)
 
 
 def _stored(scorer: Scorer, output: Location) -> Scorer:
@@ -106,11 +107,30 @@ def resumed_ensemble_training(
     _training(spark, data_dir, output_dir, settings).fit_folds([1, 2])
     resumed = _training(spark, data_dir, output_dir, settings)
     scores = resumed.out_of_fold()
-    attempts = F.lit([resumed.attempt_that_fitted(fold) for fold in settings.fold_numbers])
+    attempts = F.lit(list(map(resumed.progress().last_attempt, settings.fold_numbers)))
     attempt = F.element_at(attempts, F.col("fold")).alias("attempt")
     return scores.select(ACCOUNT, "label", "fold", attempt, "predicted")
 
 
+def full_schedule_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT,
+    pause_at: int = PAUSE_ROUND,
+) -> DataFrame:
+    """Every round of a training on the slow schedule, which is stopped once and started again.
+
+    The finished ensemble is stored, ready for scoring.
+    """
+    output = output_folder(spark, output_dir)
+    first = _training(spark, data_dir, output.path, settings)
+    first.boost(settings.fold_numbers, pause_at=pause_at)
+    resumed = _training(spark, data_dir, output.path, settings)
+    resumed.scorer().save(output / "model")
+    return resumed.progress().read()
+
+
 def boosted_tree_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
 ) -> DataFrame:
@@ -130,9 +150,10 @@ def boosting_early_stopping(
 ) -> DataFrame:
     """The AUCs after each boosting round, until the held-out fold stopped improving."""
     training = _training(spark, data_dir, output_dir, settings)
-    boosted = training.boosted(HELD_OUT_FOLD)
-    fitted = training.examples(HELD_OUT_FOLD).where("NOT held_out")
-    curve = zip(count(1), aucs_by_round(fitted, boosted.grown), boosted.valid_aucs)
+    boosted = training.boost([HELD_OUT_FOLD]).folds[HELD_OUT_FOLD]
+    fitted = training.examples([HELD_OUT_FOLD]).where("NOT held_out")
+    valid_aucs = (one.valid_auc for one in boosted.rounds)
+    curve = zip(count(1), aucs_by_round(fitted, boosted.grown), valid_aucs)
     schema = "round_no int, train_auc double, valid_auc double"
     return small_table(spark, curve, schema).withColumns(
         {
@@ -195,6 +216,14 @@ def score_reasons(
     return feature_effects(scorer.model, matrix)
 
 
+def ensemble_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
+    """Each feature's splits in the stored trees, and the AUC that is lost when it is shuffled."""
+    training = _training(spark, data_dir, output_dir, settings)
+    return feature_importance(training.ensemble, training.matrix.read())
+
+
 def ensemble_settings_search(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,9 @@ from typing import Any
 
 from encore.errors import InputError
 
+MAX_BINS = 1 << 15
+MAX_DEPTH = 20
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -16,7 +19,12 @@ def _require(condition: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The schedule and tree shape of gradient boosting."""
+    """The schedule and tree shape of gradient boosting.
+
+    `look_ahead` lets rounds with very small steps share one search for splits: a round's splits may
+    be found on residuals that lack earlier rounds whose learning rates add up to at most this.
+    Every round still has its own features and tree, with leaves from its own exact gradients.
+    """
 
     learning_rate: float = 0.005
     max_rounds: int = 10_000
@@ -28,6 +36,7 @@ class Boosting:
     max_bins: int = 255
     l1_penalty: float = 0.2
     l2_penalty: float = 0.2
+    look_ahead: float = 0.02
 
     def __post_init__(self) -> None:
         for name in ("learning_rate", "feature_fraction"):
@@ -36,6 +45,9 @@ class Boosting:
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
         for name in ("max_leaves", "max_bins"):
             _require(getattr(self, name) >= 2, f"{name} must be at least 2")
+        _require(self.max_bins <= MAX_BINS, f"max_bins must be at most {MAX_BINS}")
+        _require(self.max_depth <= MAX_DEPTH, f"max_depth must be at most {MAX_DEPTH}")
+        _require(self.look_ahead >= 0, "look_ahead cannot be negative")
         _require(min(self.l1_penalty, self.l2_penalty) >= 0, "a penalty cannot be negative")
 
 
@@ -57,6 +69,8 @@ class Settings:
         scoring_scaler: "full" scales requests by the statistics of all training accounts,
             "fold" by those that each fold's models were fitted with.
         single_line_sources: CSV sources without line breaks in cells, whose files can be split.
+        max_bad_records: Malformed records that a CSV source may have. They are set aside.
+        watch_drift: Store the features' distributions with the model, to check later sources by.
     """
 
     target_season: int = 2014
@@ -70,6 +84,8 @@ class Settings:
     ridge_penalty: float = 1.0
     scoring_scaler: str = "full"
     single_line_sources: Sequence[str] = ()
+    max_bad_records: int = 0
+    watch_drift: bool = False
     boosting: Boosting = Boosting()
 
     def __post_init__(self) -> None:
@@ -78,6 +94,7 @@ class Settings:
             object.__setattr__(self, name, tuple(getattr(self, name)))
         _require(0 <= self.major_donor_quantile <= 1, "major_donor_quantile must lie in 0..1")
         _require(self.top_k >= 1, "top_k must be at least 1")
+        _require(self.max_bad_records >= 0, "max_bad_records cannot be negative")
         _require(self.folds >= 2, "folds must be at least 2")
         _require(self.ridge_penalty > 0, "ridge_penalty must be above 0")
         _require(self.scoring_scaler in ("full", "fold"), "scoring_scaler must be full or fold")

@@ -21,11 +21,14 @@ class ScoringStream:
         self._table = StoredTable(folder / "scores")
 
     def start(self, raw_requests: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
-        """The model and its features are loaded once, and stay fixed while the query runs."""
+        """The model and its features stay fixed while the query runs.
+
+        The features are stored in order of account, so a small batch reads few of them.
+        """
         scorer = Scorer.load(self._model_folder)
 
         def answer(requests: DataFrame, batch: str) -> None:
-            self._table.write_once(scorer.answer(requests), batch)
+            self._table.write_once(scorer.narrowed_to(requests).answer(requests), batch)
 
         return each_batch(clean_requests(raw_requests), self._folder, trigger, answer)
 

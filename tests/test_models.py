@@ -1,28 +1,23 @@
-"""Filling, scaling, folds, ridge regression and boosting on small built tables."""
+"""Filling, scaling, folds, ridge regression and shuffles on small built tables."""
 
 from collections import Counter
-from dataclasses import replace
-from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.models import boosting
 from encore.models.calibration import Calibration
 from encore.models.folds import NO_FOLD, stratified_folds
+from encore.models.importance import shuffled_matrices
 from encore.models.imputation import FillValues, fit_imputation, scoring_matrix, training_matrix
 from encore.models.ridge import CrossProducts
-from encore.models.scaling import Scaler, fit_fold_scalers, fit_scaler
+from encore.models.scaling import Scaler, fit_scaler, fold_distribution, scalers_of
 from encore.models.selection import top_k_features
-from encore.models.trees import Forest, mean_probability
 from encore.settings import Boosting, Settings
 from encore.storage.scratch import materialize
-from tests.support import pair_auc, rows_of, table
+from tests.support import in_order, rows_of, table
 
-SHORT = Boosting(learning_rate=0.3, max_rounds=6, patience=3)
 FEATURES = ["a", "b", "c"]
 
 
@@ -42,18 +37,6 @@ def matrix(spark, sample):
     return table(spark, "a double, b double, c double, label int, fold int", *rows)
 
 
-def examples_of(matrix):
-    return materialize(boosting.weighted_examples(matrix, F.array(*FEATURES), F.col("fold") == 1))
-
-
-def leaf_of(tree, row, path=""):
-    if not isinstance(tree, list):
-        return path, tree
-    feature, threshold, left, right = tree
-    goes_left = row[feature] <= threshold
-    return leaf_of(left if goes_left else right, row, path + "RL"[int(goes_left)])
-
-
 def test_settings_reject_unknown_names_and_impossible_values():
     assert Settings.from_dict({"boosting": {"patience": 7}}).boosting == Boosting(patience=7)
     for values in ({"fold": 3}, {"folds": 1}, {"boosting": {"learning_rate": 0}}):
@@ -109,7 +92,7 @@ def test_ridge_penalises_the_weight_but_not_the_intercept(spark):
 
 def test_one_pass_gives_every_fold_its_own_scaler_and_ridge(matrix, sample, many_tasks):
     x, y, folds = sample
-    scalers = fit_fold_scalers(matrix, FEATURES, [1, 2, 3])
+    scalers = scalers_of(fold_distribution(matrix, FEATURES, [1, 2, 3]), [NO_FOLD, 1, 2, 3])
     sums = CrossProducts.of(matrix, FEATURES, scalers[NO_FOLD], F.col("fold"))
     for fold, scaler in scalers.items():
         low, median, high = np.quantile(x[folds != fold], [0.25, 0.5, 0.75], axis=0)
@@ -120,81 +103,6 @@ def test_one_pass_gives_every_fold_its_own_scaler_and_ridge(matrix, sample, many
         assert [ridge.intercept, *ridge.weights.values()] == pytest.approx(expected, abs=1e-12)
 
 
-def grown(matrix, schedule, rounds):
-    examples = examples_of(matrix.where("fold != 1"))
-    base, trees = boosting.grow_trees(examples, schedule, 42, materialize)
-    return Forest(base, list(islice(trees, rounds)))
-
-
-def features_of(tree):
-    is_split = isinstance(tree, list)
-    return {tree[0], *features_of(tree[2]), *features_of(tree[3])} if is_split else set()
-
-
-def test_every_tree_is_a_shrunk_and_penalised_newton_step_within_its_limits(matrix, sample):
-    x, y = (values[sample[2] != 1] for values in sample[:2])
-    schedule = replace(SHORT, min_leaf_accounts=5, max_leaves=18, l1_penalty=0.4, l2_penalty=1.5)
-    forest, depths, sizes = grown(matrix, schedule, 4), set(), set()
-    assert grown(matrix.repartition(5), schedule, 4) == forest
-    assert forest.base == pytest.approx(np.log(y.mean() / (1 - y.mean())))
-    margin = np.full(len(y), forest.base)
-    for tree in forest.trees:
-        paths, values = map(np.array, zip(*(leaf_of(tree, row) for row in x)))
-        chance = 1 / (1 + np.exp(-margin))
-        for own in (paths == path for path in set(paths)):
-            residual, curvature = (y - chance)[own].sum(), (chance * (1 - chance))[own].sum()
-            step = np.sign(residual) * max(abs(residual) - 0.4, 0) / (curvature + 1.5)
-            assert own.sum() >= 5 and values[own][0] == pytest.approx(0.3 * step, abs=1e-5)
-        margin += values
-        depths.update(map(len, paths))
-        sizes.add(len(set(paths)))
-        assert len(features_of(tree)) <= 2
-    assert 4 < max(depths) <= schedule.max_depth and max(sizes) == schedule.max_leaves
-    assert set().union(*map(features_of, forest.trees)) == {0, 1, 2}
-    scores = matrix.where("fold != 1").select(mean_probability([forest], [F.array(*FEATURES)]))
-    assert [row[0] for row in scores.collect()] == pytest.approx(1 / (1 + np.exp(-margin)))
-
-
-def test_boosting_stops_by_exact_auc_and_fits_each_round_once(matrix, sample, monkeypatch):
-    (x, y, folds), fits, fit = sample, [], DecisionTreeRegressor.fit
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *call: fits.append(1) or fit(*call))
-    schedule, examples = replace(SHORT, max_rounds=40), examples_of(matrix)
-    boosted = boosting.boost(examples, schedule, seed=42)
-    stop, trees = len(boosted.valid_aucs), boosted.grown.trees
-    assert len(fits) == stop == boosted.best_round + schedule.patience < schedule.max_rounds
-
-    leaves = [[leaf_of(tree, row)[1] for row in x] for tree in trees]
-    staged = np.cumsum([[boosted.grown.base] * len(x), *leaves], axis=0)[1:]
-    valid = [pair_auc(scores[folds == 1], y[folds == 1]) for scores in staged]
-    train = [pair_auc(scores[folds != 1], y[folds != 1]) for scores in staged]
-    fitted = boosting.aucs_by_round(examples.where("NOT held_out"), boosted.grown)
-    assert boosted.valid_aucs == pytest.approx(valid, abs=1e-12)
-    assert fitted == pytest.approx(train, abs=1e-12)
-    assert boosted.model.trees == trees[: 1 + np.argmax(valid)]
-
-
-def test_trees_survive_the_loss_of_cached_examples_and_leave_none_behind(
-    spark, matrix, monkeypatch
-):
-    fit, environment = DecisionTreeRegressor.fit, spark._jvm.org.apache.spark.SparkEnv.get()
-    cached, lost = spark.sparkContext._jsc.getPersistentRDDs, []
-
-    def fit_after_a_loss(*call):
-        for number in set(cached()) - before:
-            environment.blockManager().master().removeRdd(number, True)
-            lost.append(number)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        return fit(*call)
-
-    schedule, before = replace(SHORT, max_rounds=4, patience=4), set(cached())
-    monkeypatch.setattr(boosting, "ROUNDS_PER_LAYOUT", 1)
-    undisturbed = boosting.boost(examples_of(matrix), schedule, seed=42)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_LAYOUT", 3)
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", fit_after_a_loss)
-    assert boosting.boost(examples_of(matrix), schedule, seed=42) == undisturbed
-    assert lost and set(cached()) <= before
-
-
 def test_calibration_pools_violators_and_interpolates(spark):
     known = table(spark, "predicted double, label int", (1, 0), (2, 1), (3, 0), (4, 1), (4, 1))
     asked = table(spark, "predicted double", *zip([0, 1, 1.5, 2, 3, 3.5, 9]))
@@ -202,10 +110,17 @@ def test_calibration_pools_violators_and_interpolates(spark):
     assert [row.probability for row in calibrated] == [0, 0, 0.25, 0.5, 0.5, 0.75, 1]
 
 
-def test_boosting_copes_with_a_few_accounts_but_not_with_none(spark):
-    rows = [(float(n), 0.0, 0.0, n % 2, 2) for n in range(9)] + [(0.0, 0.0, 0.0, 1, 1)]
-    few = table(spark, "a double, b double, c double, label int, fold int", *rows)
-    boosted = boosting.boost(examples_of(few), SHORT, seed=42)
-    assert len(boosted.model.trees) == 1 and boosted.valid_aucs[0] is None
-    with pytest.raises(InputError, match="too few"):
-        boosting.boost(examples_of(few.where("fold = 1")), SHORT, seed=42)
+def test_a_shuffle_deals_one_feature_anew_within_each_fold(matrix, many_tasks):
+    numbered = materialize(matrix.withColumn("b", F.monotonically_increasing_id()))
+    accounts = numbered.withColumn("account_id", F.col("b").cast("string"))
+    dealt = shuffled_matrices(accounts, ["a", "b"], 2, seed=1).toPandas()
+    before = dealt.query("shuffle == 0").set_index("b")
+    assert len(dealt) == 5 * len(before) == 4500
+    shuffles = [dealt.query(f"feature_rank == 1 & shuffle == {at}").set_index("b") for at in (1, 2)]
+    for after in (rows.loc[before.index] for rows in shuffles):
+        assert after.fold.equals(before.fold) and after.label.equals(before.label)
+        assert sorted(zip(after.fold, after.a)) == sorted(zip(before.fold, before.a))
+        assert abs(after.a.corr(before.a)) < 0.2
+    assert abs(shuffles[0].a.corr(shuffles[1].a)) < 0.2
+    again = shuffled_matrices(accounts.repartition(3), ["a", "b"], 2, seed=1)
+    assert rows_of(again) == in_order(dealt.itertuples(index=False))

@@ -2,17 +2,24 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from encore.features.records import Records
+from encore.features.table import FeatureBasis, FeatureTable
+from encore.models.ensemble import RidgeBaseline
+from encore.models.imputation import FillValues
+from encore.models.ridge import Ridge
+from encore.models.scaling import Scaler
 from encore.plans.scoring import Scorer
 from encore.plans.study import Study
 from encore.storage import keyed_table
+from encore.storage.clustered import ClusteredTables
 from encore.streaming.accounts import AddressRepairStream, FirstRecordStream
 from encore.streaming.exports import ExportStream
 from encore.streaming.purchases import ProfileStream
 from encore.streaming.requests import ScoringStream
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, raw, rows_of, rows_scanned
 
 IN_ORDER = ["row_id < 2", "row_id BETWEEN 2 AND 18", "row_id > 18"]
 LATEST_FIRST = ["row_id > 250", "row_id BETWEEN 100 AND 250", "row_id < 100"]
@@ -69,6 +76,53 @@ def test_ticket_profiles_stay_exact(feed, folder, awkward):
     assert_matches_sql(result, "ticket_profile", awkward)
 
 
+def test_subscription_statistics_stay_exact(feed, folder, awkward):
+    result = feed(ProfileStream.of_subscriptions(folder, 2014), "subscriptions", LATEST_FIRST)
+    assert_matches_sql(result, "subscription_statistics", awkward)
+
+
+def test_a_batch_of_scattered_accounts_touches_only_their_counts(spark, folder, monkeypatch):
+    purchase = raw(spark, "tickets", [{"season": "2012"}])
+    job, inbox = ProfileStream.of_tickets(folder, 2014), (folder / "inbox").path
+
+    def deliver(step, price):
+        accounts = purchase.withColumn("id", F.expr(f"explode(sequence(1, 30000, {step}))"))
+        cells = {"account_id": F.expr("string(id)"), "price_level": F.lit(price)}
+        accounts.withColumns(cells).write.mode("append").parquet(inbox)
+        query = job.start(spark.readStream.schema(purchase.schema).parquet(inbox))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    with monkeypatch.context() as patch:
+        patch.delattr(ClusteredTables, "read")
+        assert deliver(1, "5") == 10 * deliver(10, "3")
+    found = job.read().groupBy("tkt_season_year_count", "tkt_price_level_mode").count()
+    assert rows_of(found) == [(1, 5.0, 27_000), (2, 3.0, 3000)]
+
+
+def test_a_small_batch_of_requests_reads_few_features(spark, folder, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("string(id) AS account_id", "double(id) AS x")
+    features = FeatureTable(rows, FeatureBasis(2014, False, 0.0, codes=spark.range(0)))
+    model = RidgeBaseline({"x": FillValues()}, Scaler({"x": 0}, {"x": 1}), Ridge(0.5, {"x": 1}))
+    Scorer(model, features).save(folder / "model")
+    wanted = range(7, 100_000, 10_000)
+    requests = raw(spark, "score_requests", [{"id": str(who)} for who in (*wanted, "ghost")])
+    requests.write.parquet((folder / "inbox").path)
+    answer, scanned = Scorer.answer, []
+
+    def measured(scorer, batch):
+        scanned.append(rows_scanned(scorer.table.rows))
+        return answer(scorer, batch)
+
+    monkeypatch.setattr(Scorer, "answer", measured)
+    job = ScoringStream(folder, folder / "model")
+    stream = spark.readStream.schema(requests.schema).parquet((folder / "inbox").path)
+    job.start(stream).awaitTermination()
+    scores = sorted(row.predicted for row in job.read().collect())
+    assert scores == [0.5, *(who + 0.5 for who in wanted)] and 0 < sum(scanned) < 10_000
+
+
 def test_favorites_stay_exact(feed, folder, records, awkward):
     job = ProfileStream.of_favorites(folder, records.concerts)
     result = feed(job, "subscriptions", LATEST_FIRST)
