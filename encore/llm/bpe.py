@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from encore.errors import InputError
 from encore.llm.automaton import TokenAutomaton, compile_merges
 from encore.llm.batches import flat_bytes, list_array, map_column, offsets_of, slices, struct_array
-from encore.llm.words import word_starts
+from encore.llm.words import character_classes, word_starts
 from encore.storage.locations import Location, PathLike
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -31,11 +31,15 @@ BYTES_PER_PASS = 8 << 20
 
 
 class Vocabulary(NamedTuple):
-    """A compiled tokenizer file: the automaton, the tokens that bypass it, and all labels by id."""
+    """A compiled tokenizer file: the automaton, the tokens that bypass it, and all labels by id.
+
+    The pre-split's character classes travel with it, so that all tasks use the same.
+    """
 
     automaton: TokenAutomaton
     added: dict[str, int]
     labels: pa.Array
+    classes: np.ndarray
 
 
 def _unsupported(definition: dict) -> list[str]:
@@ -73,17 +77,17 @@ def compile_vocabulary(tokenizer_json: str) -> Vocabulary:
     labels = {at: label for label, at in ids.items()}
     labels |= {at: content.encode() for content, at in added.items()}
     by_id = pa.array([labels.get(at, b"") for at in range(max(labels) + 1)], pa.large_binary())
-    return Vocabulary(automaton, added, by_id)
+    return Vocabulary(automaton, added, by_id, character_classes())
 
 
-def _split(texts: pa.Array, added: Collection[str]) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, where an added token is a word, and how many each text has."""
     data, offsets = flat_bytes(texts)
-    longest_first = sorted((content.encode() for content in added), key=len, reverse=True)
+    longest_first = sorted(map(str.encode, vocabulary.added), key=len, reverse=True)
     any_added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
     matches = (match for text in pairwise(offsets) for match in any_added.finditer(data, *text))
     edges = np.array([edge for match in matches for edge in match.span()], np.int64)
-    starts = word_starts(data, np.concatenate([offsets, edges]))
+    starts = word_starts(data, np.concatenate([offsets, edges]), vocabulary.classes)
     if len(edges):
         is_inside = edges.searchsorted(starts, "left") & edges.searchsorted(starts, "right") & 1
         starts = np.union1d(starts[is_inside == 0], edges[::2])
@@ -92,9 +96,9 @@ def _split(texts: pa.Array, added: Collection[str]) -> tuple[pa.Array, np.ndarra
     return words, np.diff(starts.searchsorted(offsets))
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[pa.ListArray]:
-    """The token ids of the texts, a slice of them at a time."""
-    words, counts = zip(*(_split(some, vocabulary.added) for some in slices(texts)))
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The token ids for each of the `slices` of the texts."""
+    words, counts = zip(*(_split(some, vocabulary) for some in slices(texts)))
     # Added tokens are put first among the distinct words, and bypass the automaton.
     added = pa.array([b"", *vocabulary.added], pa.binary())
     coded = pa.chunked_array([added, *words]).dictionary_encode()
@@ -117,6 +121,15 @@ def _decode(labels: pa.Array, token_ids: pa.ListArray) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def tokenizer_file(spark: SparkSession, path: PathLike | None, default: str) -> Location:
+    """The given file, or else the default one in the local folder that TOKENIZER_DIR names."""
+    if path is not None:
+        return Location(spark, path)
+    if "TOKENIZER_DIR" not in os.environ:
+        raise InputError("name a tokenizer file, or set TOKENIZER_DIR")
+    return Location(spark, f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{default}")
+
+
 class Tokenizer:
     """Column functions that give the same results as the `tokenizers` library.
 
@@ -130,11 +143,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: PathLike | None = None) -> None:
-        if path is None:
-            if "TOKENIZER_DIR" not in os.environ:
-                raise InputError("name a tokenizer file, or set TOKENIZER_DIR")
-            path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
-        vocabulary = compile_vocabulary(Location(spark, path).read_text())
+        vocabulary = compile_vocabulary(tokenizer_file(spark, path, DEFAULT_TOKENIZER).read_text())
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def _from_ids(self, text: Column, finish: Callable, result_type: str) -> Column:
@@ -143,7 +152,7 @@ class Tokenizer:
         def transform(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for texts in slices(batch, limit=BYTES_PER_PASS):
-                    for ids in _encode(vocabulary.value, texts):
+                    for ids in encode_texts(vocabulary.value, texts):
                         yield finish(vocabulary.value.labels, ids)
 
         return map_column(F.make_valid_utf8(text), transform, result_type)

@@ -14,28 +14,33 @@ import sys
 from functools import cache
 
 import numpy as np
-import regex
+from tokenizers import Regex, decoders
 
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 OTHER, LETTER, NUMBER, SPACE = range(4)
+SURROGATES = slice(0xD800, 0xE000)
 
 
 @cache
-def _character_classes() -> np.ndarray:
-    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(codes), OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = kind
+def character_classes() -> np.ndarray:
+    """The class of every code point, as the `tokenizers` library's own regular expressions see it.
+
+    Python's and other packages' Unicode tables may be newer or older, and would split otherwise.
+    """
+    codes = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), SURROGATES)
+    characters = codes.tobytes().decode("utf-32-le")
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, others in ((LETTER, r"\P{L}+"), (NUMBER, r"\P{N}+"), (SPACE, r"\S+")):
+        members = decoders.Replace(Regex(others), "").decode([characters])
+        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The first byte of every word in valid UTF-8 texts that lie end to end."""
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     byte_offsets = np.flatnonzero(data & 0xC0 != 0x80)
-    kind = _character_classes().take(codes)
+    kind = classes.take(codes)
     opens_text = np.zeros(len(codes) + 1, bool)
     opens_text[byte_offsets.searchsorted(offsets)] = True
 

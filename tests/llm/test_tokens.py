@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from encore.errors import InputError
 from encore.llm.automaton import compile_merges
 from encore.llm.batches import flat_bytes
-from encore.llm.bpe import DEFAULT_TOKENIZER, Tokenizer, compile_vocabulary
+from encore.llm.bpe import DEFAULT_TOKENIZER, Tokenizer, compile_vocabulary, encode_texts
 from encore.llm.token_counts import length_histogram, length_percentiles, truncated_totals
-from encore.llm.words import word_starts
+from encore.llm.words import character_classes, word_starts
 from tests.llm.support import documents, prose
 from tests.support import in_order, rows_of
 
@@ -57,11 +57,25 @@ def tokenizer(spark):
 def test_words_start_where_the_pattern_says(texts):
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     data, offsets = flat_bytes(pa.array(texts, pa.string()))
-    edges = itertools.pairwise([*word_starts(data, offsets), len(data)])
+    edges = itertools.pairwise([*word_starts(data, offsets, character_classes()), len(data)])
     words = [data[start:end].tobytes().decode() for start, end in edges]
     assert words == [word for text in texts for word in regex.findall(pattern, text)]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(tokenizer_dir, library):
+    vocabulary = compile_vocabulary((tokenizer_dir / DEFAULT_TOKENIZER).read_text())
+    # Planes 4 to 13 are unassigned and the last two private, so a few of theirs stand for all.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    characters = list(map(chr, [*codes, *range(0x40000, 0x110000, 997)]))
+    texts = [
+        "".join(f"a{one}'s1{one} " for one in characters[start : start + 500])
+        for start in range(0, len(characters), 500)
+    ]
+    ids = [row for rows in encode_texts(vocabulary, pa.array(texts)) for row in rows.to_pylist()]
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert [at for at, one in enumerate(expected) if ids[at] != one.ids] == []
+
+
 def merge_in_order(word, merges):
     tokens = [bytes([byte]) for byte in word]
     for pair in merges:
