@@ -8,7 +8,10 @@ Items are partitioned by size. A partition's upper size bound fixes a sketch len
 longer than the number of shingles a match may lack, so a match always shows in the sketch and
 none is missed. A document probes only the partitions that it is large enough to contain, with
 only the hashes up to the largest in their sketches. Candidates are then verified on the shingles
-themselves.
+themselves, for which only the texts that pass a Bloom filter of the suspects are shuffled.
+
+An item with fewer words than a shingle is one narrower shingle, in a partition of that width, and
+documents are shingled at every width in use. In scripts without spaces, a character is a word.
 
 Shingles that many items share, as in a prompt template, are ranked after all others. Any k shingles
 keep the guarantee, and a document that quotes the template does not become every item's candidate.
@@ -25,10 +28,18 @@ from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.llm.frames import document_key, join_bulky, let, spare_name, stepwise, with_findings
+from encore.operators.membership import probably_listed
 from encore.operators.partitioning import join_per_key
 from encore.storage.scratch import materialize
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai and Lao, Myanmar, Khmer, kana, and the blocks of Chinese characters.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+LETTERS = r"\p{L}\p{M}\p{N}"
+# Plain letters come first because they are tested much faster.
+WORD = f"(?:[a-z]++|[{LETTERS}&&[^{UNSPACED}]])++|[{LETTERS}]"
 
 # About what a sketch entry takes in a hash table.
 ENTRY_BYTES = 80
@@ -47,14 +58,18 @@ class Containment:
         min_percent: Share of the item's distinct shingles, in percent, that the document needs.
         spare_hashes: Sketch entries beyond those that a match may lack. A candidate needs that
             many hits, so a common phrase alone does not make one.
+        min_item_words: Items with fewer words are not looked for. Raise it for a benchmark with
+            answers such as "yes", which most documents hold.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     spare_hashes: int = 2
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.spare_hashes) < 1 or not 0 < self.min_percent <= 100:
+        counts = self.shingle_words, self.spare_hashes, self.min_item_words
+        if min(counts) < 1 or not 0 < self.min_percent <= 100:
             raise InputError("counts must be at least 1, and min_percent must lie in 1..100")
 
     def may_lack(self, shingles: Column) -> Column:
@@ -66,15 +81,11 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
 
-def _shingles(width: int, form: Callable[[Column], Column]) -> Column:
-    """`form` of each run of `width` words of `text`, or of all its words if it has fewer."""
-
-    def of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: form(F.slice(words, start, width)))
-        return F.when(F.size(words) > 0, shingles)
-
-    return let(_words(), of)
+def _shingles(words: Column, width: Column | int, form: Callable[[Column], Column]) -> Column:
+    """`form` of each run of `width` words."""
+    count = F.size(words) - width + 1
+    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
+    return F.transform(starts, lambda start: form(F.slice(words, start, width)))
 
 
 def _spelled(words: Column) -> Column:
@@ -98,14 +109,17 @@ def _with_ranked_hashes(items: DataFrame) -> DataFrame:
 
 
 def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
-    """Each distinct item with its `shingles`, size `partition`, `sketch` and `min_hits`."""
-    items = benchmark.select(_item_key(), "text").dropDuplicates(["item"])
-    shingled = items.select(
+    """Each distinct item's `shingles`, their `width`, its `partition`, `sketch` and `min_hits`."""
+    items = benchmark.select(_item_key(), _words().alias("words")).dropDuplicates(["item"])
+    words = F.col("words")
+    width = F.least(F.size(words), F.lit(rule.shingle_words))
+    shingled = items.where(F.size(words) >= rule.min_item_words).select(
         "item",
-        F.array_distinct(_shingles(rule.shingle_words, _spelled)).alias("shingles"),
-        F.array_distinct(_shingles(rule.shingle_words, F.xxhash64)).alias("hashes"),
+        width.alias("width"),
+        F.array_distinct(_shingles(words, width, _spelled)).alias("shingles"),
+        F.array_distinct(_shingles(words, width, F.xxhash64)).alias("hashes"),
     )
-    ranked = _with_ranked_hashes(materialize(shingled).where(F.isnotnull("shingles")))
+    ranked = _with_ranked_hashes(materialize(shingled))
     size = F.size("shingles")
     # Partition bounds grow by a factor of the square root of two.
     partition = F.greatest(F.ceil(F.pow(2, F.ceil(2 * F.log2(size)) / 2)), size)
@@ -113,6 +127,7 @@ def _sketched_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     return ranked.select(
         "item",
         "shingles",
+        "width",
         partition.alias("partition"),
         sketch.alias("sketch"),
         (F.size(sketch) - rule.may_lack(size)).alias("min_hits"),
@@ -124,25 +139,30 @@ def _candidates(
 ) -> DataFrame:
     """`key` and `item` where a document has enough of the item's sketch."""
     size = F.size("shingles")
-    partitions = items.groupBy("partition").agg(
+    partitions = items.groupBy("width", "partition").agg(
         F.min(size - rule.may_lack(size)).alias("min_shingles"),
         F.max(F.array_max("sketch")).alias("ceiling"),
         F.sum(F.size("sketch")).alias("entries"),
     )
     bounds = partitions.collect()
 
-    def probes(hashes: Column) -> Column:
-        ceilings = [F.when(F.size(hashes) >= one.min_shingles, one.ceiling) for one in bounds]
-        ceiling = F.array_max(F.array(*ceilings).cast("array<bigint>"))
-        return let(ceiling, lambda top: F.array_distinct(F.filter(hashes, lambda it: it <= top)))
+    def probes_of_width(words: Column, width: int) -> Column:
+        count, hashes = F.size(words) - width + 1, _shingles(words, width, F.xxhash64)
+        own = (one for one in bounds if one.width == width)
+        ceilings = F.array(*(F.when(count >= one.min_shingles, one.ceiling) for one in own))
+        return let(F.array_max(ceilings), lambda top: F.filter(hashes, lambda it: it <= top))
+
+    def probes(words: Column) -> Column:
+        by_width = (probes_of_width(words, width) for width in {one.width for one in bounds})
+        return F.array_distinct(F.concat(F.array().cast("array<bigint>"), *by_width))
 
     index = items.select("item", "min_hits", F.explode("sketch").alias("hash"))
-    sketch = let(_shingles(rule.shingle_words, F.xxhash64), probes)
-    probing = texts.select("key", F.explode(sketch).alias("hash"))
+    probing = texts.select("key", F.explode(let(_words(), probes)).alias("hash"))
     if sum(partition.entries for partition in bounds) <= max_broadcast_entries:
         hits = probing.join(F.broadcast(index), "hash")
     else:
-        hits = join_bulky(materialize(probing), index, "hash", F.lit(ENTRY_BYTES))
+        likely = materialize(probably_listed(probing, index, "hash"))
+        hits = join_bulky(likely, index, "hash", F.lit(ENTRY_BYTES))
     counted = hits.groupBy("key", "item", "min_hits").count()
     return counted.where("count >= min_hits").select("key", "item")
 
@@ -157,7 +177,7 @@ def _matches(
     suspects = (
         join_bulky(candidates, items, "item", spelled_bytes + ENTRY_BYTES * F.col("partition"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "shingles")).alias("items"))
+        .agg(F.collect_list(F.struct("item", "width", "shingles")).alias("items"))
     )
 
     def overlaps(present: Column) -> Column:
@@ -170,9 +190,13 @@ def _matches(
             ),
         )
 
-    sought = F.flatten(F.col("items.shingles"))
-    present = F.array_intersect(_shingles(rule.shingle_words, _spelled), sought)
-    fetched = texts.join(materialize(suspects).hint("shuffle_hash"), "key")
+    def at_their_widths(words: Column) -> Column:
+        widths = F.array_distinct(F.col("items.width"))
+        return F.flatten(F.transform(widths, lambda width: _shingles(words, width, _spelled)))
+
+    present = F.array_intersect(let(_words(), at_their_widths), F.flatten("items.shingles"))
+    suspects = materialize(suspects)
+    fetched = probably_listed(texts, suspects, "key").join(suspects.hint("shuffle_hash"), "key")
     checked = fetched.select("key", "doc_id", F.inline(let(present, overlaps)))
     size, shared = F.col("item_shingles"), F.col("shared_shingles")
     matched = checked.where(size - shared <= rule.may_lack(size))
@@ -190,9 +214,10 @@ def find_contamination(
     The columns are `doc_id`, `item_id`, `item_shingles`, `shared_shingles` and `containment`.
 
     Null and wordless texts match nothing, on either side. An item shorter than a shingle matches
-    only a document of just those words. Ids are carried as they are, null or not. A repeated
-    document is reported once per row, and a repeated item once. If either table is empty, so is
-    the result. Other columns are ignored.
+    wherever all its words stand in a row. A very long text is searched whole, by one task that
+    holds its words. Ids are carried as they are, null or not. A repeated document is reported once
+    per row, and a repeated item once. If either table is empty, so is the result. Other columns are
+    ignored.
     """
     ids = benchmark.select(_item_key(), "item_id").distinct()
     measures = ["item_shingles", "shared_shingles", "containment"]

@@ -1,11 +1,12 @@
 import random
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from encore.llm import decontamination
-from encore.llm.decontamination import drop_contaminated, find_contamination
+from encore.llm.decontamination import Containment, drop_contaminated, find_contamination
 from tests.llm.support import documents, prose, shingles, words
 from tests.support import assert_close, rows_of
 
@@ -15,16 +16,40 @@ def benchmark(spark, rows):
 
 
 def every_containment(rows, items):
-    def of(text):
-        return shingles(" ".join(re.findall(r"[^\W_]+", (text or "").lower())), 5)
+    """An item of five words or more needs 80% of its runs of five, and a shorter one all words."""
 
-    sought = [(item_id, of(text)) for item_id, text in set(items)]
-    for doc_id, present in ((doc_id, of(text)) for doc_id, text in rows):
+    def spaced(character):
+        is_unspaced = unicodedata.name(character, "").startswith(("CJK", "HIRAGANA", "KATAKANA"))
+        return f" {character} " if is_unspaced else character
+
+    def plain(text):
+        return " ".join(re.findall(r"[^\W_]+", "".join(map(spaced, (text or "").lower()))))
+
+    sought = [(item_id, shingles(plain(text), 5)) for item_id, text in set(items)]
+    for doc_id, content in ((doc_id, f" {plain(text)} ".encode()) for doc_id, text in rows):
         for item_id, wanted in sought:
-            if wanted and 100 * (shared := len(wanted & present)) >= 80 * len(wanted):
+            shared = sum(b" %s " % b" ".join(run) in content for run in wanted)
+            if wanted and 100 * shared >= 80 * len(wanted):
                 yield doc_id, item_id, len(wanted), shared, shared / len(wanted)
 
 
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark):
+    texts = ["Quokka", "blue whale", "to be continued", "Who wrote Moby Dick?", prose(12, 1)]
+    items = list(enumerate([*texts, "北京是中华人民共和国的首都吗请回答这个问题吧", "東京タワー", "鲸鱼"]))
+    around = [(" ", " ")] * len(texts) + [("前面的文字", "后面的文字")] * 3
+    rows = [
+        (at, f"{prose(3000, at + 50)}{before}{text}{after}{prose(300, at + 70)}")
+        for (at, text), (before, after) in zip(items, around)
+    ]
+    clean = [(20, "quokkas, a whale so blue; who wrote dick moby, to be"), (21, "北京是首都，鱼鲸")]
+    corpus, tests = documents(spark, rows + clean), benchmark(spark, items)
+    found = find_contamination(corpus, tests)
+    assert rows_of(found, "doc_id", "item_id") == [(at, at) for at, _ in items]
+    assert_close(found.collect(), every_containment(rows + clean, items))
+    kept = drop_contaminated(corpus, tests, Containment(min_item_words=2))
+    assert rows_of(kept) == [rows[0], *clean]
+
+
 @pytest.mark.parametrize("max_broadcast_entries", [0, 1_000_000])
 def test_matches_are_those_of_checking_every_pair(spark, max_broadcast_entries):
     draw, sizes = random.Random(0), [2, 5, 6, 9, 14, 24, 29, 54, 104, 400]

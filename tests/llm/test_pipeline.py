@@ -23,6 +23,8 @@ TEXTS = [
     (9, "12345"),
     (10, prose(30_000, 7)),
     (10, prose(30_000, 7)),
+    (11, f"{prose(90, 9)} who wrote Moby Dick {prose(9, 10)}"),
+    (12, f"{prose(90, 11)} 请问北京是中国的首都吗谢谢"),
     (None, prose(50, 8)),
 ]
 
@@ -33,7 +35,8 @@ def corpus(spark, tmp_path_factory) -> str:
     rows = [(doc_id, text, "xx" if doc_id else None, None, None) for doc_id, text in TEXTS]
     clashing = dict.fromkeys(["key", "spans", "found", "prediction", "score", "coded"], F.lit("x"))
     frame(spark, SCHEMA, rows).withColumns(clashing).write.parquet(f"{folder}/documents.parquet")
-    benchmark = documents(spark, [(1, ITEM)]).toDF("item_id", "text")
+    items = enumerate([ITEM, "Who wrote Moby Dick?", "北京是中国的首都吗"])
+    benchmark = documents(spark, items).toDF("item_id", "text")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
