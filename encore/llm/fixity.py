@@ -86,41 +86,47 @@ def suspect_records(trusted: MerkleTrees, replica: MerkleTrees) -> tuple[DataFra
     return ours, theirs
 
 
-def _without_intact(trusted: DataFrame, replica: DataFrame) -> DataFrame:
-    """The extents of both sides, told apart by `is_trusted`, that have no equal on the other."""
+def _displaced(trusted: DataFrame, replica: DataFrame) -> DataFrame:
+    """The extents of both sides, told apart by `is_trusted`, that the other has not in place.
+
+    `elsewhere` is the offset at which the other side's file has the same bytes, if it has.
+    """
     sides = trusted.withColumn("is_trusted", F.lit(True)).union(
         replica.withColumn("is_trusted", F.lit(False))
     )
     in_place = Window.partitionBy("file", "digest", "offset")
     displaced = sides.withColumn("sides", F.count("*").over(in_place)).where("sides = 1")
     copy = F.row_number().over(Window.partitionBy("file", "digest", "is_trusted").orderBy("offset"))
-    elsewhere = Window.partitionBy("file", "digest", "copy")
-    paired = displaced.withColumn("copy", copy).withColumn("sides", F.count("*").over(elsewhere))
-    return paired.where("sides = 1")
+    pair = Window.partitionBy("file", "digest", "copy")
+    elsewhere = F.when(F.count("*").over(pair) == 2, F.sum("offset").over(pair) - F.col("offset"))
+    return displaced.withColumn("copy", copy).withColumn("elsewhere", elsewhere)
 
 
 def audit(trusted: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     """One row for each place where the replica departs from the trusted archive.
 
-    The columns are `file`, `offset`, `length`, `status`, `record_id`, `url`, `expected_sha256` and
-    `found_sha256`. The status is one of:
+    The columns are `file`, `offset`, `length`, `status`, `record_id`, `url`, `expected_sha256`,
+    `found_sha256` and `moved_to`. The status is one of:
 
-        corrupt      the record's place holds bytes that do not unpack
+        corrupt      the record's place holds bytes that are no record
         altered      its place holds a sound record with other content
         missing      nothing stands for it, as in a shortened or absent file
+        moved        it is unchanged but starts at `moved_to`, where no index of offsets finds it
         unexpected   the replica has a record or debris that the original has not
 
-    A record that is unchanged but was shifted within its file is not reported. Equal archives,
-    empty ones too, give no rows.
+    A file whose roots differ always has a row. Equal archives, empty ones too, give none.
     """
     with stepwise(trusted.roots.sparkSession) as keep:
         extent, is_trusted = F.struct("length", "digest", "record_id", "url"), F.col("is_trusted")
-        places = _without_intact(*suspect_records(trusted, replica)).groupBy(*_NODE).agg(
+        displaced = _displaced(*suspect_records(trusted, replica))
+        once = displaced.where(is_trusted | F.isnull("elsewhere"))
+        places = once.groupBy(*_NODE, F.col("elsewhere").alias("moved_to")).agg(
             F.max(F.when(is_trusted, extent)).alias("expected"),
-            F.max(F.when(~is_trusted, extent)).alias("found"),
+            F.max(F.when(~is_trusted | F.isnotnull("elsewhere"), extent)).alias("found"),
         )
         status = (
-            F.when(F.isnull("expected"), "unexpected")
+            F.when(F.isnotnull("moved_to"), "moved")
+            .when(F.isnull("expected"), "unexpected")
             .when(F.isnull("found"), "missing")
             .when(F.isnull("found.record_id"), "corrupt")
             .otherwise("altered")
@@ -134,5 +140,6 @@ def audit(trusted: MerkleTrees, replica: MerkleTrees) -> DataFrame:
             known.url.alias("url"),
             F.col("expected.digest").alias("expected_sha256"),
             F.col("found.digest").alias("found_sha256"),
+            "moved_to",
         )
         return keep(findings)

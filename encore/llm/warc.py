@@ -1,7 +1,9 @@
 """Writing WARC files, and scanning them record by record even when they are damaged.
 
-Files are WARC/1.1 with one gzip member per record, so a record can be read from its offset alone.
-Tasks stream them through Arrow's file systems (local, HDFS, S3, GCS) and never hold a whole file.
+Files are written as WARC/1.1 with one gzip member per record, so a record can be read from its
+offset alone. On local disks, HDFS, S3 and GCS, tasks stream them through Arrow's file systems and
+never hold a whole file. On any other file system of Hadoop's, the bytes go through Spark's own
+writer and reader, which costs a shuffle when writing and a whole file in memory when scanning.
 """
 
 from __future__ import annotations
@@ -14,18 +16,21 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import count
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from encore.llm.batches import Batches, map_to_rows, slices
 from encore.storage.locations import Location
-from encore.storage.scratch import materialize
+from encore.storage.scratch import materialize, scratch_scope
 
 MAX_FILE_BYTES = 1 << 30
 BUFFER_BYTES = 4 << 20
@@ -34,6 +39,13 @@ PIECE_BYTES = 8 << 10
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 GZIP_LEVEL = 3
+WARC_MAGIC = b"WARC/1."
+BLANK_LINE = b"\r\n\r\n"
+
+# Arrow's name for each scheme of Hadoop's that it can open.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
+
+_RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + re.escape(WARC_MAGIC))
 
 _INDEX = "file string, offset bigint, length bigint, page_id bigint"
 _EXTENTS = "file string, offset bigint, length bigint, digest string, record_id string, url string"
@@ -43,7 +55,16 @@ def open_file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop writes it, and the path within that system."""
     if re.match(r"file:|/", path):
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(quote(f"{ARROW_SCHEMES[scheme]}:{rest}", safe=":/@"))
+
+
+def _qualified(folder: Location) -> str:
+    return folder.file_system.makeQualified(folder.hadoop_path).toString()
+
+
+def _arrow_opens(folder: Location) -> bool:
+    return _qualified(folder).partition(":")[0] in ARROW_SCHEMES
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -60,27 +81,55 @@ def _record(page: dict, date: str) -> bytes:
         "Content-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(body)}\r\n\r\n"
     )
-    packer = zlib.compressobj(GZIP_LEVEL, wbits=GZIP_FORMAT)
-    return packer.compress(header.encode() + body + b"\r\n\r\n") + packer.flush()
+    return zlib.compress(header.encode() + body + BLANK_LINE, GZIP_LEVEL, GZIP_FORMAT)
+
+
+def _placed_records(
+    batches: Batches, date: str, max_bytes: int, end_in_zero: bool = False
+) -> Iterator[tuple]:
+    """The index row and the bytes of each of a task's pages."""
+    task, number, offset = TaskContext.get().partitionId(), 0, 0
+    sliced = (rows for batch in batches for rows in slices(batch, batch["html"]))
+    for page in (page for rows in sliced for page in rows.to_pylist()):
+        record = _record(page, date)
+        # A member ends with the top byte of its size, so only a huge one needs an empty one added.
+        if end_in_zero and record[-1]:
+            record += zlib.compress(b"", wbits=GZIP_FORMAT)
+        yield f"pages-{task:06d}-{number:04d}.warc.gz", offset, len(record), page["page_id"], record
+        if (offset := offset + len(record)) >= max_bytes:
+            number, offset = number + 1, 0
 
 
 def _write_files(batches: Batches, folder: str, date: str, max_bytes: int) -> Iterator[tuple]:
     """Write a task's pages. A file gets its name once it is whole, so a retry replaces it."""
-    (system, root), task = open_file_system(folder), TaskContext.get()
-    sliced = (rows for batch in batches for rows in slices(batch, batch["html"]))
-    pages = (page for rows in sliced for page in rows.to_pylist())
-    page, numbers = next(pages, None), count()
-    while page is not None:
-        name, offset = f"pages-{task.partitionId():06d}-{next(numbers):04d}.warc.gz", 0
-        draft = f"{root}/_{name}.{task.taskAttemptId()}"
+    system, root = open_file_system(folder)
+    for name, records in groupby(_placed_records(batches, date, max_bytes), itemgetter(0)):
+        draft = f"{root}/_{name}.{TaskContext.get().taskAttemptId()}"
         with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as file:
-            while page is not None and offset < max_bytes:
-                length = file.write(_record(page, date))
-                yield name, offset, length, page["page_id"]
-                page, offset = next(pages, None), offset + length
+            for *entry, record in records:
+                file.write(record)
+                yield entry
         system.move(draft, f"{root}/{name}")
 
 
+def _write_through_spark(
+    cells: DataFrame, folder: Location, date: str, max_bytes: int
+) -> DataFrame:
+    """Spark's text writer keeps any bytes, and its line end stands in for a record's last byte."""
+    place = partial(_placed_records, date=date, max_bytes=max_bytes, end_in_zero=True)
+    with scratch_scope(folder.spark) as keep, (folder / "_draft").as_temporary_folder() as draft:
+        records = materialize(map_to_rows(cells, place, f"{_INDEX}, record binary"))
+        ordered = records.repartition("file").sortWithinPartitions("file", "offset")
+        lines = ordered.select("file", F.expr("string(substring(record, 1, length - 1))"))
+        lines.write.partitionBy("file").text((draft / "files").path, lineSep="\0")
+        for path, *_ in list(draft.file_stamps()):
+            if part := re.search(r"/file=([^/]+)/part-[^/]+$", path):
+                written = Location(folder.spark, path).hadoop_path
+                if not folder.file_system.rename(written, (folder / part[1]).hadoop_path):
+                    raise OSError(f"could not create {folder / part[1]}")
+        return keep(records.drop("record"))
+
+
 def write_warc(
     pages: DataFrame, folder: Location, captured: datetime, max_file_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
@@ -94,76 +143,107 @@ def write_warc(
     if folder.exists():
         raise FileExistsError(folder.path)
     folder.file_system.mkdirs(folder.hadoop_path)
-    write = partial(
-        _write_files,
-        folder=_qualified(folder),
-        date=captured.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
-        max_bytes=max(max_file_bytes, 1),
-    )
+    options = {
+        "date": captured.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
+        "max_bytes": max_file_bytes,
+    }
     cells = pages.selectExpr("bigint(page_id) page_id", "binary(url) url", "binary(html) html")
+    if not _arrow_opens(folder):
+        return _write_through_spark(cells, folder, **options)
+    write = partial(_write_files, folder=_qualified(folder), **options)
     return materialize(map_to_rows(cells, write, _INDEX))
 
 
-def _qualified(folder: Location) -> str:
-    return folder.file_system.makeQualified(folder.hadoop_path).toString()
-
-
 def _read_member(file: BinaryIO) -> tuple[int, str, bytes] | None:
-    """The length, digest and first unpacked bytes of the gzip member here, if it is sound."""
-    unpacker, digest, length, head = zlib.decompressobj(GZIP_FORMAT), hashlib.sha256(), 0, b""
+    """The length, digest and whole record header of the gzip member here, if it is sound."""
+    unpacker, digest, length = zlib.decompressobj(GZIP_FORMAT), hashlib.sha256(), 0
+    head, in_header = bytearray(), True
     while not unpacker.eof:
         if not (piece := file.read(PIECE_BYTES)):
             return None
         try:
-            head += unpacker.decompress(piece)[: PIECE_BYTES - len(head)]
+            unpacked = unpacker.decompress(piece)
         except zlib.error:
             return None
+        if in_header:
+            head += unpacked
+            has_ended = BLANK_LINE in head[-len(unpacked) - len(BLANK_LINE) :]
+            in_header = not has_ended and WARC_MAGIC.startswith(head[: len(WARC_MAGIC)])
         used = len(piece) - len(unpacker.unused_data)
         digest.update(piece[:used])
         length += used
-    return length, digest.hexdigest(), head
+    return length, digest.hexdigest(), bytes(head)
+
+
+def _read_plain(file: BinaryIO) -> tuple[int, str, bytes] | None:
+    """The same for an uncompressed record, which is sound if it ends where its header says."""
+    head = bytearray()
+    while not head.endswith(BLANK_LINE) and (line := file.readline()).endswith(b"\r\n"):
+        head += line
+    stated = re.fullmatch("[0-9]{1,18}", _header_field(head, b"Content-Length") or "")
+    if not stated or not head.endswith(BLANK_LINE):
+        return None
+    digest, left = hashlib.sha256(head), int(stated[0])
+    while left and (piece := file.read(min(left, BUFFER_BYTES))):
+        digest.update(piece)
+        left -= len(piece)
+    if file.read(len(BLANK_LINE)) != BLANK_LINE:
+        return None
+    digest.update(BLANK_LINE)
+    return len(head) + int(stated[0]) + len(BLANK_LINE), digest.hexdigest(), bytes(head)
 
 
 def _read_debris(file: BinaryIO, offset: int) -> tuple[int, str, bytes]:
-    """The length and digest of the bytes up to the next place where a member might start."""
+    """The length and digest of the bytes up to the next place where a record might start."""
     digest, length, used = hashlib.sha256(), 0, PIECE_BYTES
     while used == PIECE_BYTES:
         file.seek(offset + length)
-        piece = file.read(PIECE_BYTES + len(GZIP_MAGIC) - 1)
-        found = piece.find(GZIP_MAGIC, 0 if length else 1)
-        used = found if found >= 0 else min(len(piece), PIECE_BYTES)
+        piece = file.read(PIECE_BYTES + len(WARC_MAGIC) - 1)
+        found = _RECORD_START.search(piece, 0 if length else 1)
+        used = found.start() if found else min(len(piece), PIECE_BYTES)
         digest.update(piece[:used])
         length += used
     return length, digest.hexdigest(), b""
 
 
 def _header_field(head: bytes, name: bytes) -> str | None:
-    found = re.search(rb"(?i)\r\n" + name + rb":[ \t]*([^\r\n]*)", head.partition(b"\r\n\r\n")[0])
+    found = re.search(rb"(?i)\r\n" + name + rb":[ \t]*([^\r\n]*)", head.partition(BLANK_LINE)[0])
     return found[1].decode(errors="replace") if found else None
 
 
+def _open(listed: pa.StructScalar) -> pa.NativeFile:
+    if "content" in listed:
+        return pa.BufferReader(listed["content"].as_buffer())
+    system, inner = open_file_system(listed["path"].as_py())
+    return system.open_input_file(inner)
+
+
 def _scan_files(batches: Batches, root: str) -> Iterator[tuple]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, inner = open_file_system(path)
-        with system.open_input_file(inner) as raw:
+    for listed in (row for batch in batches for row in batch.to_struct_array()):
+        name = listed["path"].as_py().removeprefix(f"{root}/")
+        with _open(listed) as raw:
             size, file, offset = raw.size(), io.BufferedReader(raw, BUFFER_BYTES), 0
             while offset < size:
                 file.seek(offset)
-                length, digest, head = _read_member(file) or _read_debris(file, offset)
+                read = _read_plain if file.read(len(WARC_MAGIC)) == WARC_MAGIC else _read_member
+                file.seek(offset)
+                length, digest, head = read(file) or _read_debris(file, offset)
                 record_id = _header_field(head, b"WARC-Record-ID")
                 url = _header_field(head, b"WARC-Target-URI")
-                yield path.removeprefix(f"{root}/"), offset, length, digest, record_id, url
+                yield name, offset, length, digest, record_id, url
                 offset += length
 
 
 def scan_warc(folder: Location) -> DataFrame:
-    """Cut every `.warc.gz` file below the folder into extents that cover each byte once.
+    """Cut every file below the folder into extents that cover each byte once.
 
     The columns are `file` (relative to the folder), `offset`, `length`, the SHA-256 `digest` of
-    the stored bytes, `record_id` and `url`. Bytes that do not unpack make an extent without the
-    last two, and the scan carries on at the next record. Files are scanned side by side.
+    the stored bytes, `record_id` and `url`. Records may be gzipped or plain, and of any length.
+    Bytes that are neither make an extent without the last two, and the scan carries on at the next
+    record. Files are scanned side by side. As everywhere in Spark, empty files and names that start
+    with `_` or `.` are not listed.
     """
-    reader = folder.spark.read.format("binaryFile")
-    listing = reader.load(folder.path, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listing = folder.spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    columns = ["path"] if _arrow_opens(folder) else ["path", "content"]
     scan = partial(_scan_files, root=_qualified(folder))
-    return map_to_rows(listing.select("path"), scan, _EXTENTS)
+    return map_to_rows(listing.select(columns), scan, _EXTENTS)

@@ -1,8 +1,11 @@
 """The pages are made up, and their replicas are damaged on purpose."""
 
 import gzip
+import random
 import shutil
 from datetime import datetime, timezone
+from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from encore.llm.fixity import MerkleTrees, audit, suspect_records
 from encore.llm.warc import write_warc
 from encore.storage.locations import Location
-from tests.llm.support import frame, prose
+from tests.llm.support import frame, prose, words
 from tests.support import in_order, rows_of
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -70,7 +73,7 @@ def test_one_bad_byte_opens_only_its_own_branch(archive, folder):
     ]
 
 
-def test_each_kind_of_damage_is_located_and_shifted_records_are_not_blamed(archive, folder):
+def test_each_kind_of_damage_is_located(archive, folder):
     _, index, trusted = archive
     files = sorted({row.file for row in index})
     first, second, third = ([row for row in index if row.file == name] for name in files[:3])
@@ -89,11 +92,67 @@ def test_each_kind_of_damage_is_located_and_shifted_records_are_not_blamed(archi
             (*restamped[:2], "altered"),
             (*cut[:2], "corrupt"),
             *((*row[:2], "missing") for row in (removed, second[-1], *third)),
+            *((*row[:2], "moved") for row in first[51:]),
             ("stray.warc.gz", 0, "unexpected"),
         ]
     )
 
 
+def plain_record(number, url="https://example.org/") -> bytes:
+    body = prose(20 + number % 7, number)
+    fields = f"WARC-Record-ID: <{number}>\r\nWARC-Target-URI: {url}\r\nContent-Length: {len(body)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n{body}\r\n\r\n".encode()
+
+
+def test_findings_are_those_of_comparing_record_by_record(folder):
+    draw, sides = random.Random(0), ({}, {})
+    long_url = "https://example.org/" + "".join(words(9000, 1))
+    for at in range(40):
+        pack, suffix = [(bytes, "warc"), (partial(gzip.compress, mtime=0), "warc.gz")][at % 2]
+        original = [pack(plain_record(0, long_url)), *(pack(plain_record(n)) for n in range(1, 9))]
+        shuffled = draw.sample([*original, pack(plain_record(99))], draw.randint(1, 10))
+        changed = [original, original[::-1], shuffled][min(at // 2, 2)]
+        sides[0][f"{at}.{suffix}"], sides[1][f"{at}.{suffix}"] = original, changed
+
+    def trees(side):
+        Path(folder / str(side)).mkdir(parents=True)
+        for name, records in sides[side].items():
+            Path(folder / f"{side}/{name}").write_bytes(b"".join(records))
+        return MerkleTrees.build(folder / str(side), folder / f"trees-{side}")
+
+    def compared(name):
+        was, now = (dict(zip(it[name], accumulate(map(len, it[name]), initial=0))) for it in sides)
+        strangers = {offset for record, offset in now.items() if record not in was}
+        for record, offset in was.items():
+            if record not in now:
+                yield name, offset, "altered" if offset in strangers else "missing", None
+                strangers.discard(offset)
+            elif now[record] != offset:
+                yield name, offset, "moved", now[record]
+        yield from ((name, offset, "unexpected", None) for offset in strangers)
+
+    trusted, replica = trees(0), trees(1)
+    findings = audit(trusted, replica)
+    expected = in_order(row for name in sides[0] for row in compared(name))
+    assert rows_of(findings, "file", "offset", "status", "moved_to") == expected
+    differing = rows_of(trusted.roots.subtract(replica.roots), "file")
+    assert len(differing) == 38 and set(rows_of(findings, "file")) == set(differing)
+    assert set(rows_of(findings.where("record_id = '<0>'"), "url")) == {(long_url,)}
+
+
+def test_an_archive_can_lie_where_only_hadoop_reaches(spark, archive, tmp_path, folder):
+    mount = "fs.viewfs.mounttable.archives.link./shelf"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    remote = Location(spark, "viewfs://archives/shelf/warc")
+    pages = frame(spark, PAGES, ROWS).coalesce(1)
+    index = write_warc(pages, remote, CAPTURED, max_file_bytes=1 << 20)
+    assert sorted(index.collect()) == archive[1]
+    assert rows_of(MerkleTrees.build(remote, folder).roots) == rows_of(archive[2].roots)
+    huge = frame(spark, PAGES, [(1, None, "x" * (1 << 24))])
+    file = write_warc(huge, remote / "huge", CAPTURED).first().file
+    assert gzip.decompress((tmp_path / "warc/huge" / file).read_bytes()).count(b"x") > 1 << 24
+
+
 def test_equal_archives_have_no_findings(spark, archive, folder):
     assert audit(archive[2], archive[2]).count() == 0
     assert write_warc(frame(spark, PAGES, []), folder / "warc", CAPTURED).count() == 0
