@@ -2,15 +2,18 @@
 
 A shard is a list of Parquet files whose rows are ordered by a hash of their text. A block is a
 range of that hash within a shard, so it lies in few files and holds equal texts together.
-Resharding measures the blocks, solves a minimum-cost flow from old shard sizes to new capacities,
-fills each flow with blocks, and rewrites only the files that lose a block. Files are never changed
-or removed: a new manifest lists the untouched files beside the rewritten ones.
+Resharding measures the blocks and solves a minimum-cost flow from old shard sizes to new
+capacities. Bulky blocks follow that flow where there is room for them. The flow is then solved
+again for the other blocks and the room that is left, and filled with them. Only the files that lose
+a block are rewritten. Files are never changed or removed: a new manifest lists the untouched files
+beside the rewritten ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -29,7 +32,10 @@ from encore.storage.store import Store
 
 # The planner sees about this many blocks, whatever the size of the corpus.
 PLANNED_BLOCKS = 1 << 15
-# A block that fits no shard, as when one text fills much of the corpus, is cut by id.
+# A block is bulky if it outweighs this many average ones and this share of the smallest shard.
+BULKY_BLOCKS = 4
+BULKY_SHARE = 1 / 256
+# A block for which no shard has room, as when one text fills much of the corpus, is cut by id.
 PIECES = 1 << 10
 WHOLE_BLOCK = -1
 MAX_BROADCAST_ROWS = 1 << 19
@@ -52,6 +58,13 @@ class Block(NamedTuple):
     size: int
 
 
+class Plan(NamedTuple):
+    """The new shard of each block that leaves its old one, and the blocks that found no room."""
+
+    moves: dict[Block, int]
+    unfitted: list[Block]
+
+
 class Resharding(NamedTuple):
     """The bytes moved from each old to each new shard, and what became of the files."""
 
@@ -77,20 +90,60 @@ def _fill_flows(blocks: Sequence[Block], quotas: dict[int, int]) -> Iterator[tup
             yield block, target
 
 
-def plan_moves(
-    blocks: Sequence[Block], capacities: Mapping[int, int], cost: Callable[[int, int], int]
-) -> dict[Block, int]:
-    """The new shard of each block that leaves its old one."""
-    by_shard = defaultdict(list)
+def _flows(
+    blocks: Sequence[Block], room: Mapping[int, int], cost: Callable[[int, int], int]
+) -> dict[int, Counter]:
+    """By old shard, the bytes that the cheapest flow leaves in it or sends to each other shard."""
+    sizes = Counter()
     for block in sorted(blocks):
-        by_shard[block.shard].append(block)
-    sizes = [sum(block.size for block in held) for held in by_shard.values()]
-    costs = [[0 if old == new else cost(old, new) for new in capacities] for old in by_shard]
-    moves = {}
-    for held, flows in zip(by_shard.values(), min_cost_flow(sizes, [*capacities.values()], costs)):
-        quotas = {shard: amount for shard, amount in zip(capacities, flows.tolist()) if amount}
-        moves.update(_fill_flows(held, quotas))
-    return moves
+        sizes[block.shard] += block.size
+    costs = [[0 if old == new else cost(old, new) for new in room] for old in sizes]
+    flows = min_cost_flow([*sizes.values()], [*room.values()], costs).tolist()
+    return {old: +Counter(dict(zip(room, sent))) for old, sent in zip(sizes, flows)}
+
+
+def plan_moves(
+    blocks: Sequence[Block],
+    capacities: Mapping[int, int],
+    cost: Callable[[int, int], int],
+    bulky: float,
+) -> Plan:
+    """Place the blocks of over `bulky` bytes, largest first, and then the rest around them.
+
+    A bulky block stays at home if it fits there. Otherwise it goes to a shard with room: one where
+    it displaces no other bulky block, then the one to which the flow sends most from its own, then
+    the emptiest. If there is none, it goes where most room is left.
+    """
+    room, fine, plan = dict(capacities), defaultdict(list), Plan({}, [])
+    unplaced, unplaced_bulky, large = Counter(), Counter(), []
+    for block in sorted(blocks, key=lambda block: (-block.size, block)):
+        unplaced[block.shard] += block.size
+        unplaced_bulky[block.shard] += block.size if block.size > bulky else 0
+        (large if block.size > bulky else fine[block.shard]).append(block)
+    flows = _flows(blocks, capacities, cost) if large else {}
+
+    def merit(block: Block, shard: int) -> tuple:
+        if room[shard] < block.size:
+            return False, room[shard]
+        displaces_none = room[shard] - unplaced_bulky[shard] >= block.size
+        planned = min(flows[block.shard][shard], block.size)
+        return True, shard == block.shard, displaces_none, planned, room[shard] - unplaced[shard]
+
+    for block in large:
+        target = max(room, key=partial(merit, block))
+        if room[target] < block.size:
+            plan.unfitted.append(block)
+        if target != block.shard:
+            plan.moves[block] = target
+        room[target] = max(room[target] - block.size, 0)
+        flows[block.shard] -= Counter({target: block.size})
+        unplaced[block.shard] -= block.size
+        unplaced_bulky[block.shard] -= block.size
+
+    rest = [block for held in fine.values() for block in held]
+    for shard, quotas in _flows(rest, room, cost).items():
+        plan.moves.update(_fill_flows(fine[shard], quotas))
+    return plan
 
 
 class ShardedCorpus:
@@ -124,7 +177,8 @@ class ShardedCorpus:
     def read(self) -> DataFrame:
         """The documents with their `size`, `shard` and `slot`, which replace any namesakes.
 
-        Slots number a shard's documents from 0 in file order, and need no shuffle.
+        Slots number a shard's documents from 0 in file order, and need no shuffle. Within a file
+        they follow the hashes of text and id, and then the id; rows equal in both have no order.
         """
         rows = self._scan(self.files())
         place = spare_name(rows.select("document.*"), "place")
@@ -147,15 +201,22 @@ class ShardedCorpus:
 
         `cost` prices a byte's way between two shards as a whole number. Blocks move whole, so a
         shard can end up over its capacity by part of a block; more `planned_blocks` make that
-        finer. Equal texts of a shard stay together, unless they alone would overfill a shard.
+        finer. Equal texts of a shard are in one block, and one rule holds for any number of them:
+        they stay together as long as some shard has room for them, and are otherwise cut by id.
         """
         if not capacities:
             raise InputError("there must be at least one shard")
         files = self.files()
         per_shard = max(planned_blocks // max(len({file.shard for file in files}), 1), 1)
         smallest = min(filter(None, capacities.values()), default=0)
-        address, blocks = self._measure_blocks(files, per_shard, smallest)
-        moves, transfers = plan_moves(blocks, capacities, cost), Counter()
+        average = sum(file.size for file in files) / planned_blocks
+        bulky = max(BULKY_BLOCKS * average, BULKY_SHARE * smallest)
+        address, blocks = self._measure_blocks(files, per_shard, to_cut=[])
+        plan = plan_moves(blocks, capacities, cost, bulky)
+        if plan.unfitted:
+            address, blocks = self._measure_blocks(files, per_shard, plan.unfitted)
+            plan = plan_moves(blocks, capacities, cost, bulky)
+        moves, transfers = plan.moves, Counter()
         for block, target in moves.items():
             transfers[block.shard, target] += block.size
         if not moves:
@@ -177,22 +238,16 @@ class ShardedCorpus:
         return Resharding(dict(transfers), len(losing), len(untouched))
 
     def _measure_blocks(
-        self, files: Sequence[ShardFile], per_shard: int, limit: int
+        self, files: Sequence[ShardFile], per_shard: int, to_cut: Sequence[Block]
     ) -> tuple[Column, list[Block]]:
-        """An expression for a row's block, and the blocks, none of which need exceed `limit`."""
-        rows = self._scan(files)
+        """An expression for a row's block, and the blocks, with those `to_cut` in pieces."""
         number = F.shiftright(F.col("text_hash") * per_shard, 32).cast("int")
-
-        def measure(to_cut: list[int]) -> tuple[Column, list[Block]]:
-            is_cut = (F.col("shard").cast("bigint") * per_shard + number).isin(to_cut)
-            piece = F.when(is_cut, F.col("piece")).otherwise(WHOLE_BLOCK)
-            fields = [F.col("shard"), number.alias("block"), piece.alias("piece")]
-            sizes = rows.groupBy(*fields).sum("size").collect()
-            return F.struct(*fields), [Block(*row) for row in sizes]
-
-        address, blocks = measure([])
-        oversized = [one.shard * per_shard + one.block for one in blocks if one.size > limit]
-        return measure(oversized) if oversized else (address, blocks)
+        cut_numbers = [block.shard * per_shard + block.block for block in to_cut]
+        is_cut = (F.col("shard").cast("bigint") * per_shard + number).isin(cut_numbers)
+        piece = F.when(is_cut, F.col("piece")).otherwise(WHOLE_BLOCK)
+        fields = [F.col("shard"), number.alias("block"), piece.alias("piece")]
+        sizes = self._scan(files).groupBy(*fields).sum("size").collect()
+        return F.struct(*fields), [Block(*row) for row in sizes]
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._manifests.note()["schema"])

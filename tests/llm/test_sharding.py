@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.llm.flow import min_cost_flow
-from encore.llm.sharding import ShardedCorpus
+from encore.llm.sharding import Block, ShardedCorpus, plan_moves
 from tests.llm.support import documents, prose
 from tests.support import in_order
 
@@ -26,6 +26,38 @@ def test_the_flow_costs_no_more_than_any_assignment(seed):
     )
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_plans_fit_and_move_as_little_as_the_best_placement_of_bulky_blocks(seed):
+    random = np.random.default_rng(seed)
+    bulky = [Block(int(random.integers(4)), at, 0, int(random.integers(11, 20))) for at in range(3)]
+    homes = random.choice(4, 80 - sum(block.size for block in bulky), p=[0.6, 0.3, 0.1, 0])
+    blocks = bulky + [Block(int(home), at, 0, 1) for at, home in enumerate(homes, start=3)]
+
+    def least_moved(targets):
+        room = 20 - np.bincount(targets, [block.size for block in bulky], minlength=4)
+        displaced = np.maximum(np.bincount(homes, minlength=4) - room, 0).sum()
+        moved = sum(block.size for block, target in zip(bulky, targets) if target != block.shard)
+        return moved + displaced if room.min() >= 0 else np.inf
+
+    moves, unfitted = plan_moves(blocks, dict.fromkeys(range(4), 20), lambda old, new: 1, bulky=1)
+    placed = [moves.get(block, block.shard) for block in blocks]
+    assert not unfitted and set(np.bincount(placed, [block.size for block in blocks])) == {20}
+    best = min(map(least_moved, itertools.product(range(4), repeat=3)))
+    assert sum(block.size for block in moves) == best
+
+
+@pytest.mark.parametrize("groups, copies, whole", [(3, 190, 3), (2, 240, 2), (9, 200, 8)])
+def test_large_groups_stay_whole_while_there_is_room(spark, folder, groups, copies, whole):
+    rows = [(n, f"{n // copies if n < groups * copies else n:040}") for n in range(2000)]
+    corpus = ShardedCorpus(folder)
+    corpus.write(documents(spark, rows), F.expr(f"IF(doc_id < {groups * copies}, 0, doc_id % 7)"))
+    corpus.reshard(capacities := corpus.even_capacities(8))
+    after = corpus.read().collect()
+    assert shard_sizes(after) == pytest.approx(capacities, rel=0.01)
+    places = {(row.text, row.shard) for row in after if row.doc_id < groups * copies}
+    assert list(Counter(text for text, _ in places).values()).count(1) == whole
+
+
 def shard_sizes(rows) -> Counter:
     slots, sizes = defaultdict(list), Counter()
     for row in rows:
