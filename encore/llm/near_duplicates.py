@@ -8,8 +8,8 @@ expanded into pairs:
    others over all bands. That connects a family of near copies in linear work.
 3. Only buckets whose other members still lie in different groups are looked at again. They are
    cut into tiles of bounded size, each of which returns a spanning forest of its links.
-4. Pages of one template crowd a bucket without being linked. Counting the shingles that each has
-   to itself proves so in linear work, and they are spared the tiles in which they would meet.
+4. Pages of one template crowd a bucket without being linked. Such a crowd is split again by its
+   members' rarest shingles, one of which any two linked ones share, and meets only in those parts.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ from encore.storage.scratch import materialize
 BLOCK_SHINGLES = 1 << 19
 NODE_SHINGLES = 1 << 9
 SHINGLES_PER_PRODUCT = 1 << 10
-# With more blocks of unlinked nodes in a bucket, counting shingles costs less than their tiles.
-CROWDED_BLOCKS = 4
+# The side of nodes whose links with each other are looked for in other buckets.
+SETTLED = b""
 
 _SKETCHES = "key binary, doc_id bigint, n_shingles bigint, node binary, buckets array<bigint>"
 
@@ -131,33 +131,53 @@ def _load() -> Column:
     return F.sum(F.col("n_shingles") + NODE_SHINGLES).alias("load")
 
 
-def _aloof(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Nodes of which no two are linked, as each has too many shingles that no other set has.
+def _rare_shingle_buckets(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets by shingle, such that linked nodes of different components meet on different sides.
 
-    Such a node would miss the threshold even with a set of its size that has all its other
-    shingles. Of two of them, the overlap is at most, and the union at least, the mean of theirs.
+    Take the rarest shingle that two sets share. In each set, it and the commoner ones bound their
+    overlap. For a link, that `reach` must be the threshold's share of the larger set, and in the
+    smaller enough for a link with a set of its own size: it `leads`. Nodes that do not lead in a
+    bucket need not meet there. A template's shingles are the commonest, and make no bucket.
     """
-    held = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+    held = crowd.selectExpr(
+        "node", "component", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS bucket"
     )
-    own, size = holders.where("holders = 1").groupBy("node", "size").count(), F.col("size")
-    return own.where(~minhash.links(size - F.col("count"), size, size)).select("node")
+    shared = materialize(held.groupBy("bucket").count().where("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    reach, size = F.col("reach"), F.col("n_shingles")
+    members = materialize(
+        join_per_key(held, shared, "bucket")
+        .withColumn("reach", F.row_number().over(commonest_first).cast("bigint"))
+        .where(minhash.links(reach, size, reach))
+        .withColumn("leads", minhash.links(reach, size, size))
+        .withColumn("party", F.xxhash64("bucket", "component"))
+    )
+    leading = materialize(members.where("leads").select("party", "leads").distinct())
+    marked = join_per_key(members.drop("leads"), leading, "party", "left")
+    side = F.when(F.col("leads"), F.col("component")).otherwise(SETTLED).alias("side")
+    return marked.select("bucket", "node", "n_shingles", "component", side)
 
 
 def _with_sides(
-    spokes: DataFrame, linked: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int
+    spokes: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
-    """Add a `side`, within which no link is left to find: the component, or one for the aloof."""
-    loners = spokes.where("node = component")
-    loads = loners.groupBy("bucket").agg(_load())
-    crowded = materialize(loads.where(F.col("load") > CROWDED_BLOCKS * block_shingles))
+    """Add a `side`, within which a bucket has no link left to find: as a rule the component.
+
+    A bucket is crowded if it has more than a block beside its largest component. All components of
+    such buckets become one side, and meet each other in buckets of their own.
+    """
+    shares = spokes.groupBy("bucket", "component").agg(_load())
+    rests = shares.groupBy("bucket").agg((F.sum("load") - F.max("load")).alias("rest"))
+    crowded = materialize(rests.where(F.col("rest") > block_shingles))
     if crowded.isEmpty():
         return spokes.withColumn("side", F.col("component"))
-    crowd = join_per_key(loners, crowded, "bucket").join(linked, "node", "left_anti")
-    aloof = _aloof(sets.join(crowd, "node", "left_semi"), minhash).withColumn("side", F.lit(b""))
-    sided = spokes.join(aloof, "node", "left")
-    return materialize(sided.withColumn("side", F.coalesce("side", "component")))
+    components = join_per_key(spokes, crowded, "bucket").select("component").distinct()
+    crowd = materialize(components.withColumn("side", F.lit(SETTLED)))
+    marked = materialize(join_per_key(spokes, crowd, "component", "left"))
+    nodes = marked.where(F.isnotnull("side")).select("node", "component").distinct()
+    apart = _rare_shingle_buckets(materialize(nodes.join(sets, "node")), minhash)
+    sided = marked.withColumn("side", F.coalesce("side", "component"))
+    return materialize(sided.select(apart.columns).union(apart))
 
 
 def _open_tiles(spokes: DataFrame, block_shingles: int) -> DataFrame:
@@ -212,7 +232,7 @@ def _groups(documents: DataFrame, minhash: MinHash, block_shingles: int) -> Data
     spokes = members.where("node != hub").withColumn("component", F.col("node"))
     around_hubs = connected_components(_hub_links(spokes, sets, minhash))
     grouped = materialize(relabel(spokes.drop("hub"), around_hubs, heavy={}))
-    sided = _with_sides(grouped, around_hubs, sets, minhash, block_shingles)
+    sided = _with_sides(grouped, sets, minhash, block_shingles)
     tiled = _open_tiles(sided, block_shingles)
     tiles = tiled.join(sets, "node").selectExpr("explode(tiles) AS tile", "component", "shingles")
     across_hubs = connected_components(
@@ -244,8 +264,9 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and is linked with nothing. Rows are judged by their
     own text, so rows that share an id may land in different groups, and repeated rows get the
-    same result. A null id links like any other and names a group only if no member has an id. An
-    empty table gives an empty result; other columns are ignored.
+    same result. A null id links like any other and names a group only if no member has an id. A
+    very long text is shingled whole, in some twenty times its size. An empty table gives an empty
+    result; other columns are ignored.
     """
     with stepwise(documents.sparkSession) as keep:
         groups = keep(_groups(documents, minhash, block_shingles).drop("key", "keeper"))

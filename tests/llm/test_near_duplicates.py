@@ -73,7 +73,9 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert rows_of(groups) == in_order(all_pairs_groups(rows, 2))
 
 
-def test_pages_of_a_template_do_not_meet_each_other_and_lose_no_link(spark, monkeypatch):
+@pytest.fixture
+def tiles_joined(monkeypatch):
+    """For each member of an unsettled bucket, the number of tiles that its set is copied to."""
     open_tiles, tiles_joined = near_duplicates._open_tiles, []
 
     def watched(*arguments):
@@ -82,6 +84,21 @@ def test_pages_of_a_template_do_not_meet_each_other_and_lose_no_link(spark, monk
         return tiled
 
     monkeypatch.setattr(near_duplicates, "_open_tiles", watched)
+    return tiles_joined
+
+
+def test_pages_of_a_template_and_stock_phrases_join_few_tiles(spark, tiles_joined):
+    draw, phrases = random.Random(0), [prose(10, seed) for seed in range(60)]
+    picks = [draw.sample(phrases, 6) for _ in range(600)]
+    picks += [[*pick[:5], draw.choice(phrases)] for pick in picks[:60]]
+    rows = [(at, " ".join([prose(120, 500), *pick])) for at, pick in enumerate(picks)]
+    groups = near_duplicate_groups(documents(spark, rows), block_shingles=8000)
+    expected = all_pairs_groups(rows, 5)
+    assert rows_of(groups) == in_order(expected) and sum(not row[-1] for row in expected) >= 60
+    assert sum(tiles_joined) < 8 * len(rows)
+
+
+def test_pages_of_a_template_do_not_meet_each_other_and_lose_no_link(spark, tiles_joined):
     endings = [prose(13 + seed % 5, seed) for seed in range(1, 200)]
     # A near copy of one page, and a short page that is just linked with those of 13 words.
     endings += [f"{endings[3]} more", prose(11, 0)]
