@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from importlib.resources import files
 from itertools import islice, pairwise
@@ -48,7 +48,9 @@ def ship_library() -> None:
     _ship_library(SparkSession.active().sparkContext)
 
 
-def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     ship_library()
     return rows.mapInArrow(lambda batches: transform(batches), schema)
@@ -127,6 +129,42 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def flat_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists end to end, and the offsets between them."""
+    offsets = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
+def interleaved(
+    first: np.ndarray, first_edges: np.ndarray, second: np.ndarray, second_edges: np.ndarray
+) -> np.ndarray:
+    """The equally many runs of two arrays in turn, starting with one of the first."""
+    both = np.empty(len(first) + len(second), first.dtype)
+    both[np.arange(len(first)) + second_edges[:-1].repeat(np.diff(first_edges))] = first
+    both[np.arange(len(second)) + first_edges[1:].repeat(np.diff(second_edges))] = second
+    return both
+
+
+def memoised(
+    runs: Sequence[tuple[pa.Array, np.ndarray]], work_out: Callable[[pa.Array], pa.ListArray]
+) -> Iterator[pa.ListArray]:
+    """Work out a list for each distinct key once, and join the lists of each row's keys.
+
+    A run of rows is given as all its keys and the offsets between the rows.
+    """
+    keys = pa.concat_arrays([own for own, _ in runs]).dictionary_encode()
+    results, starts = work_out(keys.dictionary), offsets_of([len(own) for own, _ in runs])
+    for (start, end), (_, offsets) in zip(pairwise(starts), runs):
+        taken = results.take(keys.indices[start:end])
+        yield list_array(taken.offsets.to_numpy()[offsets], taken.values)
+
+
+def byte_array(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """Byte strings cut from an array's bytes, which are not copied."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     """Lists cut from an array, or lists of structs cut from a dict of arrays."""
     if isinstance(values, dict):

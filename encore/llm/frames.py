@@ -13,6 +13,13 @@ from encore.storage.scratch import releasing_shuffles, scratch_scope
 
 MAX_HEAVY_DETAIL_BYTES = 128 << 20
 
+# Parquet options for rows of up to megabytes, of which neither writer nor reader may hold many.
+BULKY_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.dictionary.page.size": 4 << 20,
+}
+
 
 def document_key() -> Column:
     """Sixteen bytes that name a row by its `doc_id` and `text`, even if ids repeat or are null.

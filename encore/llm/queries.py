@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.alignment import Aligner
 from encore.llm.bpe import Tokenizer
+from encore.llm.collocations import mine_collocations
 from encore.llm.decontamination import find_contamination
 from encore.llm.digests import token_digests
 from encore.llm.language import fit_languages, identify_languages
 from encore.llm.minhash import MinHash
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.neighbours import nearest_neighbours
+from encore.llm.pii import find_pii
+from encore.llm.recognizers import BASE_RECOGNIZERS
 from encore.llm.repeats import find_repeats
 from encore.llm.token_counts import length_histogram
+from encore.llm.token_links import link_statistics
 
 # What `benchmark_contamination` returns, in DuckDB's dialect and without any sketch.
 BENCHMARK_CONTAMINATION_SQL = r"""
-WITH worded AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+WITH spaced AS (
+    SELECT is_item, id, regexp_replace(
+        lower(text),
+        '([\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}'
+            || '\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}])',
+        ' \1 ',
+        'g'
+    ) AS text
     FROM (
         SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION ALL SELECT true, item_id, text FROM benchmark
     )
+), worded AS (
+    SELECT is_item, id, regexp_extract_all(text, '[\p{L}\p{M}\p{N}]+') AS words FROM spaced
 ), shingled AS (
     SELECT is_item, id, list_distinct(list_transform(
-        generate_series(1, greatest(len(words) - 4, 1)),
-        lambda place: array_to_string(words[place:place + 4], ' ')
+        generate_series(1, len(words) - width + 1),
+        lambda place: array_to_string(words[place:place + width - 1], ' ')
     )) AS shingles
-    FROM worded WHERE len(words) > 0
+    FROM worded
+    JOIN (SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item)
+        ON width BETWEEN 1 AND len(words) AND (NOT is_item OR width = least(len(words), 5))
 ), shingles AS (
     SELECT is_item, id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
 )
@@ -92,3 +107,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by encoded length, with totals, percentiles and the effect of every limit."""
     return length_histogram(read_table(spark, data_dir, "documents"), Tokenizer(spark))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the four base kinds."""
+
+    def listed(spans: str) -> Column:
+        written = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
+        return F.array_join(F.expr(written), ",")
+
+    counts = (
+        F.expr(f"bigint(size(filter(pii, span -> span.kind = '{base.kind}'))) AS n_{base.kind}")
+        for base in BASE_RECOGNIZERS
+    )
+    return find_pii(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *counts,
+        F.sha2(listed("filter(pii, span -> span.is_base)"), 256).alias("base_sha256"),
+        listed("pii").alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+    return link_statistics(read_table(spark, data_dir, "documents"), Aligner(spark)).documents
