@@ -47,7 +47,8 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 80% of the five-word shingles of an item of the `benchmark` table.
 
-    Null and empty texts stay, as do repeated rows of a clean document.
+    A shorter item counts wherever all its words stand in a row. Null and empty texts stay, as do
+    repeated rows of a clean document.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
