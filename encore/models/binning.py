@@ -10,11 +10,13 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.arithmetic import without_noise
-from encore.functions.literals import by_number, quoted
+from encore.functions.literals import quoted
 from encore.models.scaling import Scaler
 from encore.models.trees import Forest, Tree
 
@@ -54,25 +56,26 @@ def binned_examples(
 
     The examples of the fold's own accounts are marked as `held_out`.
     """
-    slots = range(len(features))
-    values = [without_noise(F.col(quoted(name))) for name in features]
-    rows = folded.select(
-        F.explode(F.lit(list(edges))).alias("model"),
-        "fold",
-        "label",
-        *(value.alias(f"value_{at}") for at, value in enumerate(values)),
-        *(F.lit(0).alias(f"bin_{at}") for at in slots),
-    ).withColumn("edges", by_number(edges, "model", "array<array<double>>"))
-    # A binary search for the number of edges below each value, one halving per projection.
-    step = 1 << max(len(own) for fold in edges.values() for own in fold).bit_length()
-    while step := step // 2:
-        further = "bin_{0} + IF(get(edges[{0}], bin_{0} + {1} - 1) < value_{0}, {1}, 0)"
-        rows = rows.withColumns({f"bin_{at}": F.expr(further.format(at, step)) for at in slots})
-    return rows.groupBy(
-        F.col("model").alias("fold"),
-        (F.col("fold") == F.col("model")).alias("held_out"),
-        F.array(*(f"bin_{at}" for at in slots)).alias("bins"),
-    ).agg(F.count("*").alias("accounts"), F.sum("label").alias("positives"))
+
+    def bin_numbers(folds: pa.Array, batch: pa.Array) -> pa.Array:
+        values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        bins = np.zeros(values.shape, np.int32)
+        for fold, own in edges.items():
+            rows = np.flatnonzero(folds.to_numpy() == fold)
+            for at, cuts in enumerate(own):
+                bins[rows, at] = np.searchsorted(cuts, values[rows, at])
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * bins.shape[1]
+        return pa.ListArray.from_arrays(offsets, bins.ravel())
+
+    inputs = F.array(*(without_noise(F.col(quoted(name))) for name in features)).alias("inputs")
+    distinct = folded.groupBy(F.col("fold").alias("own_fold"), inputs).agg(
+        F.count("*").alias("accounts"), F.sum("label").alias("positives")
+    )
+    copies = distinct.withColumn("fold", F.explode(F.lit(list(edges))))
+    binned = copies.withColumn("bins", F.arrow_udf(bin_numbers, "array<int>")("fold", "inputs"))
+    return binned.groupBy("fold", F.expr("fold = own_fold AS held_out"), "bins").agg(
+        F.sum("accounts").alias("accounts"), F.sum("positives").alias("positives")
+    )
 
 
 def unbinned(forest: Forest, features: Sequence[str], edges: Edges, scaler: Scaler) -> Forest:

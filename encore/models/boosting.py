@@ -1,9 +1,9 @@
 """Gradient boosting with logistic loss, stopped early by exact AUC on held-out accounts.
 
 All folds are boosted together, on examples that were binned and merged beforehand. One MLlib fit
-finds every fold's splits for the residuals, on a seeded share of the features; at very small
-learning rates it does so for several rounds. For each round, one aggregation of gradients by leaf
-then says which splits are worth keeping, and gives the penalised and shrunk leaf values.
+finds every fold's splits for several rounds, each on a seeded share of the features. Round by
+round, one aggregation of gradients by leaf then says which splits are worth keeping, and gives the
+penalised and shrunk leaf values.
 
 Each example's margin is carried forward on shared storage, so a lost executor costs only its share
 of one search. Trees reach Spark as data, so all rounds run the same compiled code. After each short
@@ -35,9 +35,9 @@ from encore.storage.scratch import rolling_table
 
 ROUNDS_PER_BLOCK = 5
 
-# A task takes many examples, but even few are spread over a handful of tasks.
-EXAMPLES_PER_TASK = 250_000
-SMALL_TASK_EXAMPLES = 12_000
+# A search copies each example per round. A task takes many copies, but even few get several tasks.
+EXAMPLES_PER_TASK = 1_000_000
+SMALL_TASK_EXAMPLES = 40_000
 SMALL_TASKS = 8
 
 # Gradients are rounded to multiples of a power of two, so their sums are the same in any order.
@@ -137,10 +137,6 @@ def _leaf_values(splits: Tree, finished: Tree) -> list[float]:
     return _leaf_values(splits[2], left) + _leaf_values(splits[3], right)
 
 
-def rounds_per_search(boosting: Boosting) -> int:
-    return min(1 + int(boosting.look_ahead / boosting.learning_rate), ROUNDS_PER_BLOCK)
-
-
 def drawn_features(width: int, round_no: int, boosting: Boosting, seed: int) -> list[int]:
     """The features of one round. They follow from its number, so a restart draws the same."""
     count = max(round(boosting.feature_fraction * width), 1)
@@ -260,7 +256,7 @@ def boost(
     each already has. `record` gets all folds after every block. With `pause_at`, boosting ends
     early after the block in which a fold reaches that round.
     """
-    totals, per_search = _fitted_totals(examples), rounds_per_search(boosting)
+    totals, per_search = _fitted_totals(examples), boosting.rounds_per_search
     if not done.keys() <= totals.keys():
         raise InputError("there are too few labelled accounts to fit trees on")
     accounts = {fold: totals[fold].accounts for fold in done}
@@ -276,7 +272,7 @@ def boost(
         rounds = range(first, first + per_search)
         return [drawn_features(totals[fold].width, number, boosting, seed) for number in rounds]
 
-    tasks = _task_count(sum(totals[fold].examples for fold in folds))
+    tasks = _task_count(per_search * sum(totals[fold].examples for fold in folds))
     with rolling_table(examples.sparkSession) as store:
         rows = store(_with_margins(examples, folds).repartition(tasks, "bins"))
         while due := rounds_due():

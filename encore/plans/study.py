@@ -15,7 +15,6 @@ from encore.features.geography import tier_flags
 from encore.features.labels import label_block
 from encore.features.records import ACCOUNT, Records
 from encore.features.table import FeatureTable, account_features, candidate_features
-from encore.models.binning import Edges, fit_edges
 from encore.models.ensemble import RidgeBaseline
 from encore.models.folds import NO_FOLD, stratified_folds
 from encore.models.imputation import Imputation, fit_imputation, scoring_matrix, training_matrix
@@ -133,12 +132,6 @@ class Study:
         """The `fold_distribution` of the chosen features, which scalers and bins share."""
         return fold_distribution(self.folded, self.chosen, self.settings.fold_numbers)
 
-    @cached_property
-    def fold_edges(self) -> dict[int, Edges]:
-        """By held-out fold, the edges of the bins that its trees are grown on."""
-        folds, max_bins = self.settings.fold_numbers, self.settings.boosting.max_bins
-        return fit_edges(self.fold_values, self.chosen, folds, max_bins)
-
     @cached_property
     def fold_scalers(self) -> dict[int, Scaler]:
         """By held-out fold, with the scaler of all training accounts under `NO_FOLD`."""

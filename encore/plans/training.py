@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from encore.errors import InputError
 from encore.features.records import ACCOUNT, Records
-from encore.models.binning import Edges, binned_examples, unbinned
+from encore.models.binning import Edges, binned_examples, fit_edges, unbinned
 from encore.models.boosting import boost
 from encore.models.ensemble import Ensemble, FoldModels
 from encore.models.folds import NO_FOLD
@@ -101,16 +101,18 @@ class TrainingRun:
         chosen = replace(study.table, rows=study.features.select(ACCOUNT, *study.chosen))
         counts = study.training_counts if self.settings.watch_drift else None
         spark = self.sources.spark
-        _, correlations, _ = concurrently(
+
+        def fitted_by_fold() -> list:
+            values = study.fold_values
+            folds, max_bins = self.settings.fold_numbers, self.settings.boosting.max_bins
+            binning = partial(fit_edges, values, study.chosen, folds, max_bins)
+            return concurrently(spark, lambda: study.fold_ridges, binning)
+
+        (ridges, edges), correlations, *_ = concurrently(
             spark,
-            lambda: study.fold_values,
+            fitted_by_fold,
             lambda: study.correlations,
             lambda: self.matrix.write(folded),
-        )
-        ridges, edges, _ = concurrently(
-            spark,
-            lambda: study.fold_ridges,
-            lambda: study.fold_edges,
             lambda: save_features(chosen, self._features, training_counts=counts),
         )
         names = list(study.columns)

@@ -21,9 +21,9 @@ def _require(condition: bool, message: str) -> None:
 class Boosting:
     """The schedule and tree shape of gradient boosting.
 
-    `look_ahead` lets rounds with very small steps share one search for splits: a round's splits may
-    be found on residuals that lack earlier rounds whose learning rates add up to at most this.
-    Every round still has its own features and tree, with leaves from its own exact gradients.
+    The splits of `rounds_per_search` rounds are found in the same Spark jobs, on the residuals
+    before the first of them. Every round still has its own features and tree, which is pruned and
+    given its leaves by that round's exact gradients. With 1, every round searches afresh.
     """
 
     learning_rate: float = 0.005
@@ -36,7 +36,7 @@ class Boosting:
     max_bins: int = 255
     l1_penalty: float = 0.2
     l2_penalty: float = 0.2
-    look_ahead: float = 0.02
+    rounds_per_search: int = 5
 
     def __post_init__(self) -> None:
         for name in ("learning_rate", "feature_fraction"):
@@ -47,7 +47,7 @@ class Boosting:
             _require(getattr(self, name) >= 2, f"{name} must be at least 2")
         _require(self.max_bins <= MAX_BINS, f"max_bins must be at most {MAX_BINS}")
         _require(self.max_depth <= MAX_DEPTH, f"max_depth must be at most {MAX_DEPTH}")
-        _require(self.look_ahead >= 0, "look_ahead cannot be negative")
+        _require(1 <= self.rounds_per_search <= 5, "rounds_per_search must lie in 1..5")
         _require(min(self.l1_penalty, self.l2_penalty) >= 0, "a penalty cannot be negative")
 
 

@@ -21,8 +21,8 @@ from tests.support import pair_auc, rows_of, table
 
 FEATURES, FOLDS = ["a", "b", "c"], [1, 2, 3]
 MATRIX = "a double, b double, c double, label int, fold int"
-SHORT = Boosting(0.3, 40, 3, max_leaves=18, min_leaf_accounts=5, l1_penalty=0.4, l2_penalty=1.5)
-SLOW = replace(SHORT, learning_rate=0.005, max_rounds=12, patience=12)
+SLOW = Boosting(0.05, 12, 12, max_leaves=18, min_leaf_accounts=5, l1_penalty=0.4, l2_penalty=1.5)
+SHORT = replace(SLOW, learning_rate=0.3, max_rounds=40, patience=3, rounds_per_search=1)
 
 
 @pytest.fixture(scope="module")
@@ -116,7 +116,7 @@ def test_bins_come_from_the_other_folds_and_merge_equal_accounts(matrix, sample,
 
 @pytest.mark.parametrize("schedule", [SHORT, SLOW])
 def test_every_tree_has_the_best_splits_and_penalised_newton_leaves(sample, edges, runs, schedule):
-    depths, sizes, per_search = set(), set(), boosting.rounds_per_search(schedule)
+    depths, sizes, per_search = set(), set(), schedule.rounds_per_search
     for fold, boosted in runs[schedule][0].items():
         x, y = (values[sample[2] != fold] for values in sample[:2])
         bins = bins_of(x, edges[fold])
