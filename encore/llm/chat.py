@@ -60,7 +60,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     A null text or role is empty, and a null kind is `message`. An unknown kind fails the job. Null
     turns make a last part, whose number is null, and null conversation ids one conversation. An
-    empty log has no messages. Other columns are ignored.
+    empty log has no messages. A very long message is joined whole, by one task. Other columns are
+    ignored.
     """
     if turns_per_part < 1:
         raise InputError("turns_per_part must be at least 1")

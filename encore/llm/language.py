@@ -177,7 +177,8 @@ def identify_languages(
 
     A text that is null or has no letter is "und" with score 0, as is every text if the model
     knows no language. Every row is returned, repeated or not, so an empty table gives an empty
-    one. Other columns pass through, except that the new ones replace their namesakes.
+    one. A very long text is labelled whole, in some fifty times its size. Other columns pass
+    through, except that the new ones replace their namesakes.
     """
     return with_fields(documents, _prediction(documents.sparkSession, model, switch_nats))
 

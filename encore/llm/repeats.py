@@ -193,8 +193,9 @@ def find_repeats(
     the rest. `max_anchor_segments` bounds a task's memory and does not change the result.
 
     Every row is returned, so an empty table gives an empty one. A null text counts as empty. Ids
-    may be null or repeat; a repeated row is a second occurrence. Other columns pass through,
-    except that the two new ones replace their namesakes.
+    may be null or repeat; a repeated row is a second occurrence. A very long text is searched
+    whole, in segments. Other columns pass through, except that the two new ones replace their
+    namesakes.
     """
     spans = spare_name(documents, "spans")
     found = _with_spans(documents, spans, min_bytes, max_anchor_segments)

@@ -73,7 +73,8 @@ def length_histogram(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     to this length. Up to `next_length`, each further token of context adds `longer_documents`.
 
     Every row counts, repeated or not. Null and empty texts have length 0, an empty table has an
-    empty histogram, and other columns are ignored.
+    empty histogram, and other columns are ignored. A very long text is encoded whole, in some
+    twenty times its size.
     """
     lengths = documents.select(tokenizer.count(F.col("text")).alias("n_tokens"))
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")))

@@ -1,5 +1,8 @@
 """All conversations here are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -40,6 +43,31 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
     ]
 
 
+def test_transcripts_are_those_of_replaying_a_random_log_event_by_event(spark):
+    draw, log, shown = random.Random(0), [], defaultdict(list)
+    kinds = ["message", "edit", "regenerate", "delete", *["delta"] * 4]
+    texts = ["", "é", "<|", "im_end|>", "\n"]
+    for seq in range(3000):
+        conv_id, turn, kind = draw.randrange(20), draw.randrange(12), draw.choice(kinds)
+        role, text = draw.choice(["user", "assistant", None]), draw.choice([*texts, f"w{seq}"])
+        log.append((conv_id, seq, turn, kind, role, text))
+        if kind == "message" or not shown[conv_id, turn]:
+            shown[conv_id, turn].append({"role": None, "text": "", "deleted": False})
+        message = shown[conv_id, turn][-1]
+        if kind != "delta":
+            message.update(text="", deleted=kind == "delete")
+        message.update(role=message["role"] or role, text=message["text"] + text)
+    expected = [
+        (conv_id, message["role"] or "", message["text"])
+        for conv_id, turn in sorted(shown)
+        for message in shown[conv_id, turn]
+        if not message["deleted"]
+    ]
+    events = table(spark, EVENTS, *draw.sample(log + log[:200], len(log) + 200))
+    parts = sorted(render(fold_events(events, turns_per_part=5)).collect())
+    assert [(it.conv_id, *turn) for it in parts for turn in read_turns(it.transcript)] == expected
+
+
 def test_a_character_cut_between_deltas_is_mended_and_stray_bytes_are_replaced(spark):
     smile = "😀".encode()
     log = [(1, 1, 0, "message", b"user\xff", smile[:2]), (1, 2, 0, "delta", None, smile[2:])]

@@ -1,10 +1,15 @@
+import itertools
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from encore.llm.batches import offsets_of
-from encore.llm.language import fit_languages, identify_languages, keep_identified
+from encore.llm.language import UNITS, fit_languages, identify_languages, keep_identified
+from encore.llm.scripts import split_words
 from encore.llm.viterbi import best_runs
 from tests.llm.support import DOCUMENTS, documents, frame, prose
 from tests.support import rows_of
@@ -42,6 +47,32 @@ def test_paths_score_as_well_as_the_plain_recursion(penalty):
         assert gained - penalty * switches == totals.max()
 
 
+def test_spans_and_scores_are_those_of_the_best_of_all_labellings(spark, model):
+    def word_scores(word):
+        alone = split_words(pa.array([word]))
+        totals = model.weights[:, alone.features.ravel()].sum(axis=1)
+        candidates = np.flatnonzero(model.writes[:, alone.script[0]])
+        behind = np.maximum(totals - totals[candidates].max(), -8 * UNITS)
+        return {model.languages[at]: behind[at] for at in candidates}
+
+    def worth(labels, scores):
+        switches = sum(one != other for one, other in itertools.pairwise(labels))
+        return sum(own[label] for label, own in zip(labels, scores)) - 5 * UNITS * switches
+
+    draw = random.Random(0)
+    mixes = (draw.choices(list(ALPHABETS), [3, 3, 1], k=8) for _ in range(40))
+    texts = [", ".join(speak(name, 1, draw.random()) for name in mix) for mix in mixes]
+    for row in identify_languages(documents(spark, enumerate(texts)), model, 5.0).collect():
+        pieces = ((row.text[span.start : span.end], span.lang) for span in row.spans)
+        words, labels = zip(*((word, lang) for text, lang in pieces for word in text.split(", ")))
+        scores = list(map(word_scores, words))
+        assert list(words) == re.findall(r"\w+", row.text)
+        assert worth(labels, scores) == max(worth(it, scores) for it in itertools.product(*scores))
+        letters = [label for word, label in zip(words, labels) for _ in word]
+        assert letters.count(row.lang_pred) == max(map(letters.count, ALPHABETS))
+        assert row.score == letters.count(row.lang_pred) / len(letters)
+
+
 def test_spans_follow_the_language_but_not_a_single_word(spark, model):
     first, second = f"😀 {speak('aa', 30, 100)}", speak("bb", 60, 101)
     rows = [

@@ -48,9 +48,9 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, corpus)
         assert docs.dtypes == before
         survivors.append(sorted(row.doc_id or 0 for row in docs.collect()))
     assert survivors == [
-        [0, 1, 2, 3, 4, 5, 6, 10, 10],
-        [0, 1, 4, 5, 6, 10],
-        [0, 1, 4, 5, 6, 10],
+        [0, 1, 2, 3, 4, 5, 6, 10, 10, 11, 12],
+        [0, 1, 4, 5, 6, 10, 11, 12],
+        [0, 1, 4, 5, 6, 10, 11, 12],
         [0, 1, 4, 5, 10],
     ]
     assert all(row.n_chars == len(row.text) and row[-6:] == ("x",) * 6 for row in docs.collect())

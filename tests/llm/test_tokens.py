@@ -120,6 +120,13 @@ def test_ids_and_decoded_texts_are_those_of_the_tokenizers_library(spark, tokeni
         assert row.decoded == (row.text or "")
 
 
+def test_columns_named_like_the_results_are_left_alone(spark, tokenizer):
+    clashing = dict.fromkeys(["token_ids", "decoded", "ids"], F.lit("x"))
+    table = documents(spark, [(1, "a")]).withColumns(clashing)
+    coded = table.withColumn("coded", tokenizer.round_trip(F.col("text")))
+    assert coded.collect() == [(1, "a", "x", "x", "x", ([64], "a"))]
+
+
 def test_any_ids_can_be_decoded(spark, tokenizer, library):
     broken = [127, 64, 50_256, 162, 245]
     ids = spark.createDataFrame([(broken,), (None,), ([64, None, -1, 99_999],)], "ids array<int>")
