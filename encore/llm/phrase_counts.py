@@ -31,7 +31,7 @@ from encore.operators.ordering import number_in_place
 from encore.operators.partitioning import join_per_key
 from encore.storage.scratch import materialize
 
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 FAN_OUT_BITS = 8
 # Wide enough for the key of two words to be cut into the segments of any corpus.
 MIN_ID_BITS = 16
@@ -151,9 +151,10 @@ def count_phrases(
 
         term = {"term": F.struct("lang", "word")}
         likely = probably_listed(entries.withColumns(term), vocabulary.withColumns(term), "term")
-        coded = likely.join(vocabulary, ["lang", "word"]).groupBy("shard")
+        coded = likely.join(vocabulary.hint("shuffle_hash"), ["lang", "word"]).groupBy("shard")
         ids = coded.agg(F.expr("collect_list(shiftleft(bigint(code), 32) + id) AS ids"))
-        segment_bits = (2 * (total or 0) // shard_tokens).bit_length()
+        # A segment then has no more phrases of one length than a shard.
+        segment_bits = ((total or 0) // shard_tokens).bit_length()
         with_ids = shards.drop("entries").join(ids.hint("merge"), "shard")
         counted = materialize(_frequent_ids(with_ids, max_words, id_bits, segment_bits, min_count))
 
