@@ -5,6 +5,9 @@ phrases of such words in a filter per length. Filters are cut by the leading bit
 keys, and those of one segment are merged. A phrase is one entry of a filter however often it
 occurs, and keys spread evenly whatever their language, so no merge is larger than another.
 
+Pairs are counted first. A bit table of the frequent ones then spares the filters of longer phrases
+nearly all that cannot be frequent.
+
 No filter is cut into more than 2 ** `FAN_OUT_BITS` parts. A larger corpus takes further passes, in
 each of which groups of shards are merged and cut again.
 """
@@ -17,13 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from encore.errors import InputError
 from encore.llm.batches import Batches, list_array, map_batches
-from encore.llm.frames import stepwise
+from encore.llm.frames import BULKY_ROWS, stepwise
 from encore.llm.quotient_filter import MAX_KEY_BITS, QuotientFilter, Tally
 from encore.llm.word_shards import word_shards
 from encore.operators.membership import probably_listed
@@ -36,6 +40,11 @@ FAN_OUT_BITS = 8
 # Wide enough for the key of two words to be cut into the segments of any corpus.
 MIN_ID_BITS = 16
 
+# The bit table of frequent pairs is broadcast, and has 32 MB at most. More pairs only blunt it.
+PAIRS_PER_WORD = 4
+MAX_SIEVE_WORDS = 1 << 22
+PAIR_FACTOR = 1_000_000_007
+
 _ADDRESS = ("words", "segment", "group")
 _FILTERS = pa.schema(
     dict.fromkeys([*_ADDRESS, *QuotientFilter._fields[:3]], pa.int64())
@@ -59,17 +68,38 @@ def _filters(tally: Tally, bits: int, words: int, segment: int, group: int) -> p
     return pa.RecordBatch.from_pylist([dict(zip(_FILTERS.names, row)) for row in rows], _FILTERS)
 
 
-def _count_shards(batches: Batches, max_words: int, id_bits: int, bits: int) -> Batches:
+def _pair_place(first, second, sieve_words: int):
+    """The bit that stands for a pair of ids; for columns or 64-bit arrays."""
+    return (first * PAIR_FACTOR + second) % (64 * sieve_words - 1)
+
+
+def _sieve(pairs: DataFrame) -> np.ndarray:
+    """A table of 64-bit words with the bit of each of these `ids` set."""
+    sieve = np.zeros(min(pairs.count() // PAIRS_PER_WORD + 1, MAX_SIEVE_WORDS), np.int64)
+    places = pairs.select(_pair_place(pairs.ids[0], pairs.ids[1], len(sieve)).alias("place"))
+    bits = F.expr("bit_or(shiftleft(1L, int(place & 63)))")
+    words, filled = places.groupBy(F.shiftright("place", 6)).agg(bits).toArrow().columns
+    sieve[words.to_numpy()] = filled.to_numpy()
+    return sieve
+
+
+def _count_shards(
+    batches: Batches, lengths: range, id_bits: int, bits: int, sieve: Broadcast | None
+) -> Batches:
     for shard in (row for batch in batches for row in batch.to_struct_array()):
         codes = np.frombuffer(shard["codes"].as_buffer(), np.int32)
         known, by_code = shard["ids"].values.to_numpy(), np.zeros(codes.max() + 1, np.uint32)
         by_code[known >> 32] = known.astype(np.uint32)
         # Breaks and rare words have id 0, as has a place before the first token.
         ids, first = np.append(np.uint32(0), by_code[codes]), 1 + shard["carried"].as_py()
-        ends = first + np.flatnonzero(ids[first:])
-        for words in range(2, max_words + 1):
-            ends = ends[ids[ends - (words - 1)] > 0]
-            if len(ends):
+        ends_pair = np.append(False, (ids[:-1] > 0) & (ids[1:] > 0))
+        if sieve:
+            place = _pair_place(ids[:-1].astype(np.int64), ids[1:], len(sieve.value))
+            ends_pair[1:] &= sieve.value[place >> 6] >> (place & 63) & 1 > 0
+        ends = np.arange(first, len(ids))
+        for words in range(2, lengths.stop):
+            ends = ends[ends_pair[ends - (words - 2)]]
+            if len(ends) and words in lengths:
                 tally = Tally.of_phrases([ids[ends - back] for back in range(words)[::-1]], id_bits)
                 yield _filters(tally, bits, words, 0, shard["group"].as_py())
 
@@ -100,11 +130,16 @@ def _merge_and_read(id_bits: int, min_count: int) -> Callable[[pa.Table], pa.Tab
 
 
 def _frequent_ids(
-    shards: DataFrame, max_words: int, id_bits: int, segment_bits: int, min_count: int
+    shards: DataFrame,
+    id_bits: int,
+    segment_bits: int,
+    min_count: int,
+    lengths: range,
+    sieve: Broadcast | None = None,
 ) -> DataFrame:
-    """The `ids` and `count` of the frequent phrases, from shards with their words' `ids`."""
+    """The `ids` and `count` of frequent phrases of these lengths, from shards with word `ids`."""
     schema, bits = from_arrow_schema(_FILTERS), min(segment_bits, FAN_OUT_BITS)
-    count = partial(_count_shards, max_words=max_words, id_bits=id_bits, bits=bits)
+    count = partial(_count_shards, lengths=lengths, id_bits=id_bits, bits=bits, sieve=sieve)
     filters = map_batches(shards.withColumn("group", F.xxhash64("shard")), count, schema)
     while True:
         segment_bits -= bits
@@ -155,8 +190,12 @@ def count_phrases(
         ids = coded.agg(F.expr("collect_list(shiftleft(bigint(code), 32) + id) AS ids"))
         # A segment then has no more phrases of one length than a shard.
         segment_bits = ((total or 0) // shard_tokens).bit_length()
-        with_ids = shards.drop("entries").join(ids.hint("merge"), "shard")
-        counted = materialize(_frequent_ids(with_ids, max_words, id_bits, segment_bits, min_count))
+        with_ids = materialize(shards.drop("entries").join(ids.hint("merge"), "shard"), BULKY_ROWS)
+        frequent = partial(_frequent_ids, with_ids, id_bits, segment_bits, min_count)
+        counted = materialize(frequent(range(2, 3)))
+        if max_words > 2:
+            sieve = documents.sparkSession.sparkContext.broadcast(_sieve(counted))
+            counted = counted.union(materialize(frequent(range(3, max_words + 1), sieve)))
 
         single = vocabulary.select("lang", F.array("word").alias("words"), "count")
         return PhraseCounts(
