@@ -5,8 +5,10 @@ with a query in a table if it lies in a window centred on the query's own projec
 windows searches a larger radius without hashing again (virtual rehashing), and a vector that
 collides in enough tables is verified by its exact inner product.
 
-Vectors are dealt to shards and queries to blocks, both of bounded size. A task indexes one shard
-and searches it for one block; the shards' answers are then merged. Nothing is broadcast.
+Vectors are dealt to shards of bounded size by length and direction. A query first searches its most
+promising shard, whose last answer is a floor for its scores. It then goes only to the shards that
+can reach that floor, and searches them no further than the floor requires. Where vectors form no
+clusters and are equally long, that is every shard.
 """
 
 from __future__ import annotations
@@ -18,21 +20,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.llm.batches import ship_library
+from encore.llm.batches import map_batches
+from encore.llm.frames import stepwise
+from encore.llm.vector_regions import (
+    SAMPLES_PER_CELL,
+    Cells,
+    deal_vectors,
+    extended_schema,
+    matrix_of,
+    passes,
+    polar,
+)
+from encore.storage.scratch import materialize
 
 # Half a window's width per unit of radius; best at telling a distance from its double.
 HALF_WIDTH = 1.36
 FIRST_RADIUS = 0.25
+DIAMETER = 2.0
 GROWTH = 1.3
 SCOUTS = 16
 
 # Windows cover whole pages of a sorted array, so that a place in it takes one byte.
 PAGES = 255
 QUERIES_PER_COUNT = 32
+QUERIES_PER_PASS = 1024
+MAX_TASKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -43,20 +60,25 @@ class CollisionSearch:
         tables: Projections. More tell near from far better, so fewer vectors are verified.
         miss_chance: Chance of overlooking a vector as far away as a shard's last answer. Nearer
             vectors are overlooked less often.
-        shard_vectors: Vectors that a task indexes, on average.
-        block_queries: Queries that a task answers, on average.
+        shard_vectors: About the most vectors that a task indexes.
+        block_queries: About the most queries that a task answers. A shard with more gets several.
+        cell_vectors: Vectors in a cell of similar directions, on average, while the sample allows.
+        sample_vectors: About the most vectors that the cells are fitted on. All are indexed.
         seed: Seeds the projections.
     """
 
     tables: int = 255
     miss_chance: float = 0.05
     shard_vectors: int = 8192
-    block_queries: int = 1024
+    block_queries: int = 16_384
+    cell_vectors: int = 64
+    sample_vectors: int = 32_768
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.tables, self.shard_vectors, self.block_queries) < 1:
-            raise InputError("tables, shard_vectors and block_queries must be at least 1")
+        sizes = self.shard_vectors, self.block_queries, self.cell_vectors, self.sample_vectors
+        if min(self.tables, *sizes) < 1:
+            raise InputError("tables and all numbers of vectors and queries must be at least 1")
         if not 0 < self.miss_chance < 0.5:
             raise InputError("miss_chance must lie between 0 and 0.5")
 
@@ -68,13 +90,8 @@ class CollisionSearch:
         return max(math.floor(NormalDist(mean, spread).inv_cdf(self.miss_chance)), 1)
 
 
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    largest = np.abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
-
-
 class _Best(NamedTuple):
-    """A query's best verified vectors, and how far from it the last one lies on the sphere."""
+    """A query's best verified vectors, and how far from it on the sphere a better one may lie."""
 
     ids: np.ndarray
     scores: np.ndarray
@@ -85,12 +102,12 @@ class _Shard:
     """The sorted projections of some vectors.
 
     An extra coordinate lifts the vectors onto a sphere, where the one nearest to a query is the
-    one with the largest inner product.
+    one with the largest inner product. `verified` counts the exact products taken so far.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch) -> None:
-        self.ids, self.vectors, self.search = ids, vectors, search
-        norms = _norms(vectors)
+        self.ids, self.vectors, self.search, self.verified = ids, vectors, search, 0
+        _, norms = polar(vectors)
         self.scale = norms.max()
         lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
         random = np.random.default_rng(search.seed)
@@ -121,13 +138,18 @@ class _Shard:
                 collisions += inside.view(np.uint8)
             yield from collisions
 
-    def _search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, first_radius: float):
-        """Widen each query's windows until its k best verified vectors lie within the radius."""
-        norms, threshold = _norms(queries), self.search.threshold
-        centres = self.directions[:, :-1] @ (queries / norms[:, None]).T
-        unverified = query_ids[:, None] != self.ids
-        best = [_Best(np.empty(0, np.int64), np.empty(0), 0.0)] * len(queries)
-        radii = dict.fromkeys(range(len(queries)), first_radius)
+    def _distance(self, score: float, query_norm: float) -> float:
+        """How far from a query the vectors with this score lie on the sphere."""
+        return math.sqrt(max(2 - 2 * (score / self.scale / query_norm), 0))
+
+    def _search(self, rows: pa.RecordBatch, k: int, first_radius: float) -> list[_Best]:
+        """Widen each query's windows until they cover its floor or its k best verified vectors."""
+        queries, floors = matrix_of(rows), rows["floor"].to_pylist()
+        (directions, norms), threshold = polar(queries), self.search.threshold
+        centres = self.directions[:, :-1] @ directions.T
+        unverified = rows["vec_id"].to_numpy()[:, None] != self.ids
+        best = [_Best(self.ids[:0], np.empty(0), far) for far in map(self._distance, floors, norms)]
+        radii = dict(enumerate(min(first_radius, max(it.distance, FIRST_RADIUS)) for it in best))
         while radii:
             searched, radii = radii, {}
             counts = self._collisions(centres[:, list(searched)], np.array([*searched.values()]))
@@ -135,26 +157,29 @@ class _Shard:
                 fresh = np.flatnonzero((collisions >= threshold) & unverified[query])
                 unverified[query, fresh] = False
                 exact = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), queries[query])
-                ids = np.append(best[query].ids, self.ids[fresh])
-                scores = np.append(best[query].scores, exact)
+                good = ~(exact < floors[query])
+                ids = np.append(best[query].ids, self.ids[fresh[good]])
+                scores = np.append(best[query].scores, exact[good])
                 top = np.lexsort((ids, -scores))[:k]
-                cosine = (scores[top] / self.scale / norms[query]).min(initial=1)
-                best[query] = _Best(ids[top], scores[top], math.sqrt(2 - 2 * cosine))
-                if len(top) == k and best[query].distance > radius:
-                    radii[query] = min(best[query].distance, radius * GROWTH)
-                elif len(top) < k and unverified[query].any():
-                    radii[query] = radius * GROWTH
+                if len(top) == k:
+                    floors[query] = scores[top[-1]]
+                distance = self._distance(floors[query], norms[query])
+                best[query] = _Best(ids[top], scores[top], distance)
+                if distance > radius and unverified[query].any():
+                    radii[query] = min(distance, radius * GROWTH)
+        self.verified += np.count_nonzero(~unverified)
         return best
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """The k best for each query. A few go first, and show the rest which radii to skip."""
-        best = self._search(query_ids[:SCOUTS], queries[:SCOUTS], k, FIRST_RADIUS)
-        usual = max(np.quantile([found.distance for found in best], 0.75), FIRST_RADIUS)
-        best += self._search(query_ids[SCOUTS:], queries[SCOUTS:], k, usual)
+    def nearest(self, queries: pa.RecordBatch, k: int) -> pa.Table:
+        """Each query's k best from its `floor` up. A few go first, and show which radii to skip."""
+        best = self._search(queries[:SCOUTS], k, FIRST_RADIUS)
+        usual = np.quantile(np.fmin([found.distance for found in best], DIAMETER), 0.75)
+        for rows in passes([queries[SCOUTS:]], QUERIES_PER_PASS):
+            best += self._search(rows, k, max(usual, FIRST_RADIUS))
         ids, scores, _ = zip(*best)
         return pa.table(
             {
-                "query_id": np.repeat(query_ids, list(map(len, ids))),
+                "query_id": np.repeat(queries["vec_id"].to_numpy(), list(map(len, ids))),
                 "vec_id": np.concatenate(ids),
                 "score": np.concatenate(scores),
             }
@@ -162,16 +187,60 @@ class _Shard:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """One `vector` per id. Single precision travels as it is, and is widened in the tasks."""
+    ((_, kind),) = rows.select("embedding").dtypes
+    vector = F.col("embedding").cast(kind if kind == "array<float>" else "array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))
     one_per_id = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
     return one_per_id.agg(F.min(vector).alias("vector")).withColumn("dimension", F.size("vector"))
 
 
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
+def _fit_cells(vectors: DataFrame, search: CollisionSearch) -> Cells:
+    count = max(vectors.count(), 1)
+    wanted = min(SAMPLES_PER_CELL * math.ceil(count / search.cell_vectors), search.sample_vectors)
+    is_drawn = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(count)) < wanted
+    return Cells.fit(_usable(vectors.where(is_drawn)).toArrow())
+
+
+def _answers(dealt: DataFrame, visits: DataFrame, k: int, search: CollisionSearch) -> DataFrame:
+    """For each visit of a query to a `shard`, the k best found there from its `floor` up.
+
+    A shard without visits is not shuffled, and a popular one is copied for each block of them.
+    """
+
+    def search_block(rows: pa.Table) -> pa.Table:
+        rows = pa.concat_batches(rows.sort_by("vec_id").to_batches())
+        own, queries = rows.filter(rows["floor"].is_null()), rows.filter(rows["floor"].is_valid())
+        if not len(own) or not len(queries):
+            return pa.table({})
+        return _Shard(own["vec_id"].to_numpy(), matrix_of(own), search).nearest(queries, k)
+
+    needed = F.ceil(F.count("*") / search.block_queries).alias("blocks")
+    loads = materialize(visits.groupBy("shard").agg(needed))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("vec_id", "shard"), "blocks").alias("block")
+    indexed = dealt.join(loads, "shard").select(*dealt.columns, each_block)
+    asked = visits.join(loads, "shard").select(*dealt.columns, own_block, "floor")
+    # Blocks are light in bytes but heavy in work, so their number sets the number of tasks.
+    tasks = min(2 * (loads.agg(F.sum("blocks")).first()[0] or 1), MAX_TASKS)
+    both = indexed.unionByName(asked, allowMissingColumns=True).repartition(tasks, "shard", "block")
+    found = "query_id bigint, vec_id bigint, score double"
+    return both.groupBy("shard", "block").applyInArrow(search_block, found)
+
+
+def _further_visits(
+    homed: DataFrame, at_home: DataFrame, directory: Broadcast, k: int
+) -> DataFrame:
+    """A row for each query and other `shard` that can reach the `floor` set by its home."""
+    last = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
+    )
+    floored = homed.join(last, "vec_id", "left").fillna(-math.inf, "floor")
+    schema = extended_schema(floored, "reach array<struct<first: bigint, last: bigint>>")
+    routed = map_batches(floored, lambda rows: directory.value.with_reach(rows), schema)
+    runs = materialize(routed).select("*", F.inline("reach")).drop("reach")
+    return runs.withColumn("shard", F.explode(F.sequence("first", "last"))).where("shard != home")
 
 
 def nearest_neighbours(
@@ -190,30 +259,19 @@ def nearest_neighbours(
     """
     if k < 1:
         raise InputError("k must be at least 1")
-    counts = {
-        "shard": max(math.ceil(vectors.count() / search.shard_vectors), 1),
-        "block": max(math.ceil(queries.count() / search.block_queries), 1),
-    }
-
-    def tiled(rows: DataFrame, own: str, other: str, is_query: bool) -> DataFrame:
-        dealt = _usable(rows).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])))
-        each = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        return dealt.withColumn("is_query", F.lit(is_query)).withColumn(other, each)
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        is_query = tile["is_query"].to_numpy()
-        if is_query.all() or not is_query.any():
-            return pa.table({})
-        shard = _Shard(*_arrays(tile.filter(~is_query).sort_by("vec_id")), search)
-        return shard.nearest(*_arrays(tile.filter(is_query).sort_by("vec_id")), k)
-
-    ship_library()
-    tile = ["shard", "block", "dimension"]
-    indexed = tiled(vectors, "shard", "block", is_query=False)
-    tiles = indexed.unionByName(tiled(queries, "block", "shard", is_query=True))
-    # Tiles are light in bytes but heavy in work, so their number sets the number of tasks.
-    tasks = min(2 * counts["shard"] * counts["block"], 1 << 17)
-    grouped = tiles.repartition(tasks, *tile).groupBy(*tile)
-    found = grouped.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark = vectors.sparkSession
+    with stepwise(spark) as keep:
+        cells = _fit_cells(vectors, search)
+        dealt, regions = deal_vectors(_usable(vectors), cells, search.shard_vectors)
+        directory = spark.sparkContext.broadcast(regions)
+        asked = _usable(queries).withColumn("draw", F.xxhash64("vec_id"))
+        schema = extended_schema(asked, "home bigint")
+        homed = materialize(
+            map_batches(asked, lambda rows: directory.value.with_homes(rows, k), schema)
+        )
+        first_visits = homed.withColumns({"shard": F.col("home"), "floor": F.lit(-math.inf)})
+        at_home = materialize(_answers(dealt, first_visits, k, search))
+        elsewhere = _answers(dealt, _further_visits(homed, at_home, directory, k), k, search)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = at_home.union(elsewhere).withColumn("rank", F.row_number().over(best_first))
+        return keep(ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

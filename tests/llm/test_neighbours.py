@@ -5,13 +5,31 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from encore.llm import neighbours
 from encore.llm.neighbours import CollisionSearch, nearest_neighbours
+from encore.llm.vector_regions import deal_vectors, matrix_of
 from tests.llm.support import frame, recall
 from tests.support import rows_of
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 
+def clustered(count, cluster_size=100, dimension=32):
+    random = np.random.default_rng(count)
+    centres = random.standard_normal((count // cluster_size, dimension))
+    matrix = random.permutation(centres.repeat(cluster_size, axis=0))
+    matrix += 0.25 * random.standard_normal(matrix.shape)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def dealt_rows(spark, matrix, search):
+    """The vectors in order with their shards, and the directory of regions."""
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    cells = neighbours._fit_cells(vectors, search)
+    dealt, directory = deal_vectors(neighbours._usable(vectors), cells, search.shard_vectors)
+    return pa.concat_batches(dealt.toArrow().sort_by("vec_id").to_batches()), directory
+
+
 @pytest.mark.parametrize("norm_spread", [0.0, 0.7])
 def test_recall_against_brute_force_over_several_shards_and_blocks(spark, norm_spread):
     random = np.random.default_rng(0)
@@ -44,3 +62,57 @@ def test_a_very_common_vector_yields_its_smallest_ids(spark):
 def test_empty_tables_give_no_neighbours(spark):
     none, one = frame(spark, VECTORS, []), frame(spark, VECTORS, [(1, [1.0])])
     assert nearest_neighbours(none, one, 3).count() == nearest_neighbours(one, none, 3).count() == 0
+
+
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_queries_visit_as_few_shards_however_many_clusters_there_are(spark, monkeypatch, count):
+    visited, answers = [], neighbours._answers
+
+    def counted(dealt, visits, *settings):
+        visited.append(visits.count())
+        return answers(dealt, visits, *settings)
+
+    monkeypatch.setattr(neighbours, "_answers", counted)
+    matrix = clustered(count)
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    search = CollisionSearch(shard_vectors=1000)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 10, search).collect()
+    assert len(found) == count // 5 and recall(found, matrix, 10) >= 0.95
+    assert sum(visited) <= 1.5 * count / 50
+
+
+@pytest.mark.parametrize("sample_vectors", [1, 400])
+def test_no_shard_with_an_answer_is_ruled_out_whatever_the_sample(spark, sample_vectors):
+    matrix = clustered(3000, dimension=6) * np.random.default_rng(2).lognormal(0, 0.5, (3000, 1))
+    matrix[::3] = matrix[0]
+    search = CollisionSearch(shard_vectors=100, sample_vectors=sample_vectors)
+    rows, directory = dealt_rows(spark, matrix, search)
+    shards, scores = rows["shard"].to_numpy(), matrix[:300] @ matrix.T
+    assert len(shards) == 3000 and np.bincount(shards).max() <= 140
+    floors = np.sort(scores)[:, -10]
+    routed = directory.with_reach([rows[:300].append_column("floor", pa.array(floors))])
+    reaches = pa.Table.from_batches(routed)["reach"].to_pylist()
+    for reach, own, floor in zip(reaches, scores, floors, strict=True):
+        reached = [shard for run in reach for shard in range(run["first"], run["last"] + 1)]
+        assert set(shards[own >= floor]) <= set(reached)
+        assert len(set(reached)) == len(reached) < len(set(shards))
+
+
+def test_one_long_vector_does_not_defeat_pruning(spark):
+    matrix = np.random.default_rng(3).standard_normal((8192, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[0] *= 10
+    rows, _ = dealt_rows(spark, matrix, CollisionSearch())
+    shards = rows["shard"].to_numpy()
+    usual = rows.filter(shards == shards[1])
+    shard = neighbours._Shard(usual["vec_id"].to_numpy(), matrix_of(usual), CollisionSearch())
+    shard.nearest(usual[:200].append_column("floor", pa.array([-math.inf] * 200)), 20)
+    assert len(usual) == 8191 and shard.verified < 0.2 * 200 * 8191
+
+
+def test_extreme_lengths_and_queries_of_another_type_or_dimension(spark):
+    rows = [(1, [1e-300, 0.0]), (2, [1e300, 1e300]), (3, [-5e-324, 0.0]), (4, [-2.0, 7.0])]
+    asked = frame(spark, VECTORS, [(8, [1.0, 0.0]), (9, [1.0, 0.0, 0.0])])
+    queries = asked.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    found = nearest_neighbours(frame(spark, VECTORS, rows), queries, 3)
+    assert rows_of(found) == [(8, 1, 2, 1e300), (8, 2, 1, 1e-300), (8, 3, 3, -5e-324)]
