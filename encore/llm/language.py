@@ -3,13 +3,18 @@
 A word's script narrows its candidates to the languages seen written in that script. Naive Bayes on
 characters and trigrams scores the word for each of those. Viterbi then picks the sequence of
 languages with the best total, where every switch costs a penalty.
+
+A long text is read in pieces, twice: forwards to note the state of the recursion before each piece,
+and backwards to trace the path through it. The labels are those of one pass over the whole.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +24,19 @@ from pyspark.sql import functions as F
 
 from encore.errors import InputError
 from encore.llm.batches import (
+    SLICE_BYTES,
     Batches,
     list_array,
     map_batches,
     map_column,
     offsets_of,
+    run_edges,
     slices,
     struct_array,
 )
 from encore.llm.frames import spare_name, with_fields
-from encore.llm.scripts import FEATURE_BITS, SCRIPTS, Words, split_words
-from encore.llm.viterbi import best_runs
+from encore.llm.scripts import FEATURE_BITS, SCRIPTS, Words, split_words, word_pieces
+from encore.llm.viterbi import best_runs, best_runs_between, deficits_after
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -52,6 +59,15 @@ _PREDICTION = (
 )
 
 
+class _Spans(NamedTuple):
+    """Runs of words in one language: where they lie, and how many letters of theirs it can read."""
+
+    start: np.ndarray
+    end: np.ndarray
+    language: np.ndarray
+    readable: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages, most common first, each with a row of feature weights and one of its scripts."""
@@ -74,36 +90,90 @@ class LanguageModel:
         relative = np.maximum(scores - best, -MAX_WORD_NATS * UNITS)
         return np.where(is_candidate, relative, ruled_out).astype(np.int32)
 
-    def predict(self, texts: pa.Array, penalty: int) -> pa.StructArray:
-        words, names = split_words(texts), pa.array([*self.languages, UNDETERMINED])
-        scores = self.word_scores(words, ruled_out=-2 * penalty - 1)
-        first, last, language = best_runs(scores, words.first, penalty)
-        span_offsets = first.searchsorted(words.first)
-        text = np.repeat(np.arange(len(texts)), np.diff(span_offsets))
-
-        lengths = words.end - words.start
-        readable = offsets_of(lengths * self.writes.any(axis=0)[words.script])
-        letters = np.diff(offsets_of(lengths)[words.first])
-        held = np.zeros((len(texts), len(self.languages)))
-        np.add.at(held, (text, language), readable[last + 1] - readable[first])
-        spans = {
-            "start": np.int32(words.start[first] - words.text_offsets[text]),
-            "end": np.int32(words.end[last] - words.text_offsets[text]),
-            "lang": names.take(language),
+    def _scored(self, texts: pa.Array, penalty: int) -> tuple[Words, np.ndarray]:
+        words = split_words(texts)
+        return words, self.word_scores(words, ruled_out=-2 * penalty - 1)
+
+    def _spans(self, words: Words, runs: Sequence[np.ndarray]) -> _Spans:
+        first, last, language = runs
+        readable = offsets_of((words.end - words.start) * self.writes.any(axis=0)[words.script])
+        held = readable[last + 1] - readable[first]
+        return _Spans(words.start[first], words.end[last], language, held)
+
+    def _verdicts(self, spans: _Spans, offsets: np.ndarray, letters: np.ndarray) -> pa.StructArray:
+        """A prediction per text, from the offsets between their spans and their letter counts."""
+        names = pa.array([*self.languages, UNDETERMINED])
+        held = np.zeros((len(letters), len(self.languages)))
+        text = np.repeat(np.arange(len(letters)), np.diff(offsets))
+        np.add.at(held, (text, spans.language), spans.readable)
+        fields = {
+            "start": np.int32(spans.start),
+            "end": np.int32(spans.end),
+            "lang": names.take(spans.language),
         }
         return struct_array(
             lang_pred=names.take(np.where(letters > 0, held.argmax(axis=1), len(self.languages))),
             score=held.max(axis=1) / np.maximum(letters, 1),
-            spans=list_array(span_offsets, spans),
+            spans=list_array(offsets, fields),
         )
 
+    def predict(self, texts: pa.Array, penalty: int) -> pa.StructArray:
+        """The predictions for texts that are short enough to be worked on at once."""
+        words, scores = self._scored(texts, penalty)
+        spans = self._spans(words, best_runs(scores, words.first, penalty))
+        offsets = spans.start.searchsorted(words.text_offsets)
+        origin = words.text_offsets[:-1].repeat(np.diff(offsets))
+        letters = np.diff(offsets_of(words.end - words.start)[words.first])
+        own = spans._replace(start=spans.start - origin, end=spans.end - origin)
+        return self._verdicts(own, offsets, letters)
+
+    def predict_pieces(self, pieces: Sequence[pa.Array], penalty: int) -> pa.StructArray:
+        """The prediction for one text from its `word_pieces`, of which one is open at a time."""
+        states, origins, letters = [np.zeros(len(self.languages), np.int32)], [0], 0
+        for piece in pieces:
+            words, scores = self._scored(piece, penalty)
+            states.append(deficits_after(states[-1], scores, penalty))
+            origins.append(origins[-1] + words.text_offsets[-1])
+            letters += (words.end - words.start).sum()
+        traced, following = [], None
+        for piece, state, origin in reversed(list(zip(pieces, states, origins))):
+            words, scores = self._scored(piece, penalty)
+            spans = self._spans(words, best_runs_between(state, scores, following, penalty))
+            traced.append(spans._replace(start=spans.start + origin, end=spans.end + origin))
+            following = next(iter(spans.language), following)
+        start, end, language, readable = map(np.concatenate, zip(*reversed(traced)))
+        edges = run_edges(language)
+        first, last, held = edges[:-1], edges[1:] - 1, np.diff(offsets_of(readable)[edges])
+        joined = _Spans(start[first], end[last], language[first], held)
+        return self._verdicts(joined, np.array([0, len(first)]), np.array([letters]))
+
+
+def _portions(batch: pa.Array) -> Iterator[list[pa.Array]]:
+    """The texts in order: either one array of short ones, or the several pieces of a long one."""
+    for texts in slices(batch):
+        # Only the first text of a slice can be longer than a slice.
+        if len(pieces := list(word_pieces(texts[:1], SLICE_BYTES))) > 1:
+            yield pieces
+            texts = texts[1:]
+        if len(texts):
+            yield [texts]
+
+
+def _predictions(model: LanguageModel, batch: pa.Array, penalty: int) -> Iterator[pa.StructArray]:
+    for texts, *more in _portions(batch):
+        if more:
+            yield model.predict_pieces([texts, *more], penalty)
+        else:
+            yield model.predict(texts, penalty)
+
 
 def _count_features(batches: Batches) -> Batches:
     """A task's counts by language: of each feature and, numbered after those, of each script."""
     counts = defaultdict(lambda: np.zeros(_FEATURES + len(SCRIPTS), np.int64))
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
-            for texts in slices(batch["text"].filter(pc.equal(batch["language"], language))):
+            own = batch["text"].filter(pc.equal(batch["language"], language))
+            for texts in chain.from_iterable(_portions(own)):
                 words = split_words(texts)
                 in_word = words.character_script > 0
                 np.add.at(counts[language], words.features[:, in_word].ravel(), 1)
@@ -161,7 +231,7 @@ def _prediction(spark: SparkSession, model: LanguageModel, switch_nats: float) -
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (shared.value.predict(texts, penalty) for texts in slices(batch))
+            yield from _predictions(shared.value, batch, penalty)
 
     return map_column(F.col("text"), predict, _PREDICTION)
 
@@ -177,8 +247,9 @@ def identify_languages(
 
     A text that is null or has no letter is "und" with score 0, as is every text if the model
     knows no language. Every row is returned, repeated or not, so an empty table gives an empty
-    one. A very long text is labelled whole, in some fifty times its size. Other columns pass
-    through, except that the new ones replace their namesakes.
+    one. A very long text is labelled whole, with work arrays for 256 KB of it at a time; a longer
+    run of letters counts as several words. Other columns pass through, except that the new ones
+    replace their namesakes.
     """
     return with_fields(documents, _prediction(documents.sparkSession, model, switch_nats))
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from encore.llm.batches import offsets_of
+from encore.llm.batches import byte_array, flat_bytes, offsets_of, run_edges
 
 # The Unicode blocks of each script, as first and last code point. Japanese kana count as Han,
 # since the two are mixed within words.
@@ -102,3 +103,28 @@ def split_words(texts: pa.Array) -> Words:
     trigram[:-1] += folded[1:] * _AFTER * joined
     features = (np.stack([folded * _ALONE, trigram]) >> (32 - FEATURE_BITS)).astype(np.intp)
     return Words(start, end, script[start], start.searchsorted(offsets), offsets, features, script)
+
+
+def _open_word_bytes(data: np.ndarray) -> int:
+    """The size of the run of one script in which the bytes end, unless it is all there is."""
+    script_of, _, _ = _character_tables()
+    decoded = data.tobytes().decode(errors="replace")
+    script = script_of.take(np.frombuffer(decoded.encode("utf-32-le"), "<u4"), mode="clip")
+    start = run_edges(script)[-2]
+    return len(decoded[start:].encode()) if start and script[-1] else 0
+
+
+def word_pieces(text: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Cut a lone text between words into texts of up to about `limit` bytes, without copying it.
+
+    Only a run of letters that is longer than that is cut inside, between two characters.
+    """
+    rest, _ = flat_bytes(text)
+    while len(rest):
+        end = min(limit, len(rest))
+        while end < min(limit + 3, len(rest)) and rest[end] & 0xC0 == 0x80:
+            end += 1
+        if end < len(rest):
+            end -= _open_word_bytes(rest[:end])
+        yield byte_array(np.array([0, end]), rest[:end])
+        rest = rest[end:]

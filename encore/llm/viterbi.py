@@ -61,3 +61,30 @@ def best_runs(scores: np.ndarray, offsets: np.ndarray, penalty: int) -> tuple[np
     first, last, label = map(np.concatenate, zip(*runs))
     order = first.argsort()
     return first[order], last[order], label[order]
+
+
+def _continued(deficits: np.ndarray, *steps: np.ndarray) -> np.ndarray:
+    """The steps behind one that leaves every label as far back as its deficit says."""
+    return np.column_stack([-deficits, *steps]).astype(np.int32)
+
+
+def deficits_after(deficits: np.ndarray, scores: np.ndarray, penalty: int) -> np.ndarray:
+    """The state of one sequence after a piece of it, from the state before: zeros at the start."""
+    steps = _continued(deficits, scores)
+    return _deficits(steps, np.zeros(steps.shape[1], bool), penalty)[:, -1].copy()
+
+
+def best_runs_between(
+    deficits: np.ndarray, scores: np.ndarray, next_label: int | None, penalty: int
+) -> tuple[np.ndarray, ...]:
+    """The part of one sequence's `best_runs` that lies in a piece of it.
+
+    `deficits` is the state before the piece, and `next_label` that of the step after it, if any.
+    """
+    labels, steps = scores.shape
+    closing = [] if next_label is None else [(np.arange(labels) != next_label) * -(penalty + 1)]
+    framed = _continued(deficits, scores, *closing)
+    first, last, label = best_runs(framed, np.array([0, framed.shape[1]]), penalty)
+    first, last = np.maximum(first, 1) - 1, np.minimum(last, steps) - 1
+    inside = first <= last
+    return first[inside], last[inside], label[inside]

@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.llm.batches import offsets_of
-from encore.llm.language import UNITS, fit_languages, identify_languages, keep_identified
-from encore.llm.scripts import split_words
+from encore.llm.language import (
+    UNITS,
+    _predictions,
+    fit_languages,
+    identify_languages,
+    keep_identified,
+)
+from encore.llm.scripts import split_words, word_pieces
 from encore.llm.viterbi import best_runs
 from tests.llm.support import DOCUMENTS, documents, frame, prose
 from tests.support import rows_of
@@ -117,3 +124,33 @@ def test_without_labels_nothing_is_learned_and_only_letterless_texts_go(spark):
     blank = fit_languages(corpus)
     assert rows_of(identify_languages(corpus, blank), "lang_pred", "score") == [("und", 0.0)] * 2
     assert rows_of(keep_identified(corpus, blank), "doc_id") == [(1,)]
+
+
+@pytest.mark.parametrize("limit", [40, 257, 3000])
+@pytest.mark.parametrize("penalty", [1, 5 * UNITS, 60 * UNITS])
+def test_a_text_read_in_pieces_gets_the_labels_of_one_pass(model, limit, penalty):
+    draw = random.Random(limit)
+    # Made-up gaps: long ones without a word, other scripts, and bytes that are no UTF-8.
+    gaps = [b" ", b", ", b"1" * 90, "😀日本語。".encode(), b"\xe2\x82", b"\x80" * 50, b"\xff"]
+    names = draw.choices(list(ALPHABETS), [5, 5, 1], k=150)
+    phrases = (speak(name, draw.randint(1, 12), draw.random()).encode() for name in names)
+    for content in (b"".join(phrase + draw.choice(gaps) for phrase in phrases), b"12 ?" * 2000):
+        text = pa.array([content])
+        pieces = list(word_pieces(text, limit))
+        assert b"".join(piece[0].as_py() for piece in pieces) == content
+        assert max(len(piece[0].as_py()) for piece in pieces) <= limit + 3
+        assert model.predict_pieces(pieces, penalty).equals(model.predict(text, penalty))
+
+
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_work_arrays_do_not_grow_with_a_text(model, gap):
+    first, second = (speak(name, 1000, 0).replace(" ", gap) + gap for name in ("aa", "bb"))
+    texts = pa.array([None, first * 500 + second * 1000, "жаба", None])
+    split_words(texts[2:])
+    tracemalloc.start()
+    predicted = pa.concat_arrays(list(_predictions(model, texts, 12 * UNITS)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert predicted.field("lang_pred").to_pylist() == ["und", "bb", "cy", "und"]
+    assert [span["lang"] for span in predicted[1]["spans"].as_py()] == ["aa", "bb"]
+    assert peak < 30 << 20
