@@ -116,3 +116,14 @@ def test_extreme_lengths_and_queries_of_another_type_or_dimension(spark):
     queries = asked.withColumn("embedding", F.col("embedding").cast("array<float>"))
     found = nearest_neighbours(frame(spark, VECTORS, rows), queries, 3)
     assert rows_of(found) == [(8, 1, 2, 1e300), (8, 2, 1, 1e-300), (8, 3, 3, -5e-324)]
+
+
+@pytest.mark.parametrize("tables", [1, 6, 255, 300])
+def test_collision_counts_are_those_of_comparing_every_projection(tables):
+    vectors = np.random.default_rng(tables).standard_normal((201, 5))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    shard = neighbours._Shard(np.arange(201), vectors, CollisionSearch(tables))
+    projections, radius = shard.directions[:, :-1] @ vectors.T, np.linspace(0.01, 9, 70)
+    gaps = np.abs(projections[:, :70, None] - projections[:, None])
+    expected = (gaps <= neighbours.HALF_WIDTH * radius[:, None]).sum(axis=0)
+    assert np.array_equal(list(shard._collisions(projections[:, :70], radius)), expected)
