@@ -3,7 +3,8 @@
 Every file has a tree. Its leaves are the hashed records, and a node above them hashes, in order,
 the children that start in its range of offsets. Ranges are fixed, so the trees of two replicas line
 up whatever happened to their records. The audit compares roots, and then only the children of
-nodes that differ: what it shuffles grows with the damage, not with the archive.
+nodes that differ: what it shuffles grows with the damage, not with the archive. Levels are stored
+in file order, so where few files differ, the nodes of most others are not even read.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from encore.storage.store import Store
 # The bytes that a node covers, for each level above the records. The last is the root.
 RANGE_BYTES = (1 << 18, 1 << 24, 1 << 62)
 MAX_BROADCAST_NODES = 100_000
+# Up to this many differing files are named to the scans. With more, the joins alone pick the nodes.
+MAX_NAMED_FILES = 1_000
 
 _NODE = ["file", "offset"]
 
@@ -46,7 +49,7 @@ class MerkleTrees:
         def write(path: str) -> None:
             nodes = scan_warc(archive)
             for level, width in enumerate(RANGE_BYTES):
-                nodes.write.parquet(f"{path}/level-{level}")
+                nodes.sortWithinPartitions(_NODE).write.parquet(f"{path}/level-{level}")
                 children = folder.spark.read.schema(nodes.schema).parquet(f"{path}/level-{level}")
                 child = F.struct("offset", F.concat_ws(":", "offset", "digest").alias("entry"))
                 content = F.concat_ws(" ", F.lit(width), F.sort_array(F.collect_list(child)).entry)
@@ -67,6 +70,12 @@ class MerkleTrees:
         return self.levels[-1].select("file", "digest")
 
 
+def _in_files_of(nodes: DataFrame) -> Column:
+    """A filter that Parquet can skip by, and that passes at least the files of these nodes."""
+    files = [row.file for row in nodes.select("file").distinct().take(MAX_NAMED_FILES + 1)]
+    return F.col("file").isin(files) if len(files) <= MAX_NAMED_FILES else F.lit(True)
+
+
 def suspect_records(trusted: MerkleTrees, replica: MerkleTrees) -> tuple[DataFrame, DataFrame]:
     """The records of each side that lie below a chain of differing nodes."""
     ours, theirs = trusted.levels[-1], replica.levels[-1]
@@ -74,10 +83,12 @@ def suspect_records(trusted: MerkleTrees, replica: MerkleTrees) -> tuple[DataFra
         agrees = (F.count("*") == 2) & (F.min("digest") == F.max("digest"))
         compared = ours.union(theirs).groupBy(*_NODE).agg(agrees.alias("agrees"))
         differing = materialize(compared.where("NOT agrees").selectExpr("file", "offset AS parent"))
+        in_differing_file = _in_files_of(differing)
         if differing.count() <= MAX_BROADCAST_NODES:
             differing = F.broadcast(differing)
         ours, theirs = (
             trees.levels[level]
+            .where(in_differing_file)
             .withColumn("parent", _range_start(width))
             .join(differing, ["file", "parent"], "left_semi")
             .drop("parent")

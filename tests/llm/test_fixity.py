@@ -12,11 +12,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from encore.llm import fixity
 from encore.llm.fixity import MerkleTrees, audit, suspect_records
 from encore.llm.warc import write_warc
 from encore.storage.locations import Location
 from tests.llm.support import frame, prose, words
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, rows_scanned
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 CAPTURED = datetime(2020, 2, 2, tzinfo=timezone.utc)
@@ -158,3 +159,21 @@ def test_equal_archives_have_no_findings(spark, archive, folder):
     assert write_warc(frame(spark, PAGES, []), folder / "warc", CAPTURED).count() == 0
     empty = MerkleTrees.build(folder / "warc", folder / "trees")
     assert audit(empty, MerkleTrees.load(folder / "trees")).count() == 0
+
+
+def test_the_descent_reads_few_nodes_of_sound_files(spark, folder, configure, monkeypatch):
+    def trees(name, digest):
+        # Made-up records: a thousand in each of a hundred files.
+        records = spark.range(100_000, numPartitions=20).selectExpr(
+            "string(100 + id div 1000) AS file", "id % 1000 * 4096 AS offset", f"{digest} AS digest"
+        )
+        monkeypatch.setattr(fixity, "scan_warc", lambda _: records)
+        return MerkleTrees.build(folder, folder / name)
+
+    trusted, replica = trees("trusted", "hex(id)"), trees("replica", "IF(id = 54321, '', hex(id))")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    _, named = suspect_records(trusted, replica)
+    monkeypatch.setattr(fixity, "MAX_NAMED_FILES", 0)
+    _, joined = suspect_records(trusted, replica)
+    assert rows_scanned(named) < 10_000 < 100_000 < rows_scanned(joined)
+    assert rows_of(named) == rows_of(joined) and ("154", 321 * 4096, "") in rows_of(named)
