@@ -14,6 +14,7 @@ from encore.operators.keyed import dedup_by_key
 from encore.operators.partitioning import per_key
 from encore.operators.summaries import Summary, merge_tallies
 from encore.session import for_each
+from encore.storage.clustered import ClusteredTables, Lookup
 from encore.storage.keyed_table import KeyedTable
 from encore.storage.locations import Location
 from encore.storage.scratch import materialize
@@ -21,21 +22,33 @@ from encore.storage.store import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Stored tallies that may be read for each delivered one, and that cost little beside a job's start.
+MAX_REREAD = 10
+SMALL_LOOKUP_ROWS = 100_000
+
 
 class RunningProfile:
     """A stored table of exact per-account statistics that deliveries of rows are merged into.
 
     `tally` reduces rows to additive counts `n`, and `finish` turns an account's counts into its
-    profile. A delivery's tallies are stored first. Then the stored tallies of just the accounts it
-    touches are looked up by key range, finished again and upserted. For many small deliveries
-    whose accounts lie all over the table, a `ProfileStream` is cheaper.
+    profile. A delivery's tallies are stored first. To settle it, the stored tallies of just the
+    accounts it touches are looked up by key range, finished again and upserted.
+
+    For a small delivery of scattered accounts, that lookup would read most of the table. So if it
+    takes over `max_reread` stored tallies per delivered one, the delivery waits, and later ones
+    join it until together they are worth one pass. The work of any series of deliveries thus follows
+    their size, not the table's. `read` is exact meanwhile: it finishes the waiting accounts itself.
     """
 
-    def __init__(self, folder: Location, tally: Step, finish: Step) -> None:
+    def __init__(
+        self, folder: Location, tally: Step, finish: Step, max_reread: float = MAX_REREAD
+    ) -> None:
         self._tallies = KeyedTable(folder / "tallies", ACCOUNT, merge_tallies)
         self._profiles = KeyedTable(folder / "profiles", ACCOUNT)
+        self._last_waiting = folder / "WAITING"
         self._tally = tally
         self._finish = finish
+        self._max_reread = max_reread
 
     @classmethod
     def of_history(cls, folder: Location, summary: Summary, cutoff: int) -> RunningProfile:
@@ -51,25 +64,56 @@ class RunningProfile:
         self._tallies.compact()
         self._profiles.compact()
 
-    def _catch_up(self) -> None:
-        """Finish the delivery that was tallied last, also if an earlier run stopped at it."""
-        tallied, finished = self._tallies.last_part, self.last_delivery
-        if tallied == finished:
-            return
-        tallies = self._tallies.last_written()
-        if finished is not None:
-            tallies = self._tallies.read(keys=tallies, merged=False)
-        profiles = per_key(tallies, ACCOUNT, lambda rows: self._finish(merge_tallies(rows)))
-        self._profiles.write(profiles, tallied)
+    def settle(self) -> None:
+        """Store the profiles of all waiting accounts at any cost, as before many reads."""
+        if (latest := self.last_delivery) != self._profiles.last_part:
+            self._profiles.write(self._finished(self._unsettled(latest).rows), latest)
 
     @property
     def last_delivery(self) -> str | None:
-        """The name of the last delivery that is fully merged."""
-        return self._profiles.last_part
+        """The name of the last delivery that is merged, whether it is settled or waits."""
+        waiting = self._last_waiting.read_text() if self._last_waiting.exists() else None
+        return max(self._profiles.last_part, waiting, key=self._tallies.version_of)
 
     def read(self) -> DataFrame:
         """The profiles as of the last finished merge."""
-        return self._profiles.read()
+        stored, latest = self._profiles.read(), self.last_delivery
+        if latest == self._profiles.last_part:
+            return stored
+        changed = self._waiting(latest).read().select(ACCOUNT).distinct()
+        fresh = self._finished(self._unsettled(latest).rows)
+        return fresh.unionByName(stored.join(changed, ACCOUNT, "left_anti"))
+
+    def _catch_up(self) -> None:
+        """Settle the delivery that was tallied last or let it wait, also after a stop at it."""
+        if (tallied := self._tallies.last_part) == self.last_delivery:
+            return
+        if (tallies := self._worth_finishing(tallied)) is None:
+            self._last_waiting.replace_text(tallied)
+        else:
+            self._profiles.write(self._finished(tallies), tallied)
+
+    def _worth_finishing(self, delivery: str) -> DataFrame | None:
+        """The tallies from which to settle the delivery, unless they cost too much to read."""
+        waiting, settled = self._waiting(delivery), self._profiles.last_part
+        if settled is None:
+            return waiting.read()
+        budget = max(self._max_reread * waiting.row_count, SMALL_LOOKUP_ROWS)
+        # Accounts that wait already are known to be scattered, and are not looked up each time.
+        if settled != self.last_delivery and self._tallies.written(delivery).row_count > budget:
+            return None
+        found = self._unsettled(delivery)
+        return found.rows if found.cost <= budget else None
+
+    def _waiting(self, delivery: str) -> ClusteredTables:
+        return self._tallies.written(delivery, after=self._profiles.last_part)
+
+    def _unsettled(self, delivery: str) -> Lookup:
+        """All tallies up to this delivery of the accounts whose stored profile is behind it."""
+        return self._tallies.written(delivery).look_up(self._waiting(delivery).read())
+
+    def _finished(self, tallies: DataFrame) -> DataFrame:
+        return per_key(tallies, ACCOUNT, lambda rows: self._finish(merge_tallies(rows)))
 
 
 class SeasonalTicketProfiles:
@@ -98,6 +142,7 @@ class SeasonalTicketProfiles:
         if self.cutoff not in (season, season + 1):
             raise InputError(f"season {season} does not follow the stored cutoff {self.cutoff}")
         self._profiles.apply(tickets.where(F.col("season_year") == season), str(season + 1))
+        self._profiles.settle()
         outcome = (
             F.when(F.col("tkt_season_year_max") < season, "kept")
             .when(F.col("tkt_season_year_nunique") == 1, "inserted")

@@ -1,9 +1,10 @@
 """Parquet tables sorted by a key, from which the rows of some keys are read without a full scan.
 
-Beside its files, a table has the list `_ZONES`: the lowest and highest key of every run of rows,
-at most `MAX_ZONES` runs and one more per file. Tasks hold any number of wanted keys against that
-list. Only the files with a wanted zone are then opened, under a filter of key ranges by which
-Parquet skips row groups and pages. Keys that are scattered over all zones still read everything.
+Beside its files, a table has the list `_ZONES`: the length and the lowest and highest key of every
+run of rows, at most `MAX_ZONES` runs and one more per file. Tasks hold any number of wanted keys
+against that list. Only the files with a wanted zone are then opened, under a filter of key ranges
+by which Parquet skips row groups and pages. Keys that are scattered over all zones still read
+everything, so a lookup says what it costs before any stored row is read.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 from operator import or_
 from typing import Any, NamedTuple
@@ -36,6 +37,20 @@ MAX_RANGES = 1024
 RANGES_PER_SCAN = 32
 
 
+class Lookup(NamedTuple):
+    """The rows of some keys, and about how many stored rows it takes to compute them."""
+
+    rows: DataFrame
+    cost: int
+
+
+class _Zone(NamedTuple):
+    low: Any
+    high: Any
+    file: str
+    rows: int
+
+
 class _Hit(NamedTuple):
     """A zone with wanted keys, and the lowest and highest of those."""
 
@@ -58,8 +73,8 @@ def write_clustered(rows: DataFrame, key: str, folder: Location) -> None:
     pages = 1 if is_small else math.ceil(written.count() / (MAX_ZONES * PAGE_ROWS))
     place = F.expr(f"_metadata.row_index DIV {pages * PAGE_ROWS}")
     zones = written.where(F.isnotnull(key)).groupBy("_metadata.file_name", place)
-    bounds = zones.agg(F.min(key), F.max(key)).collect()
-    in_order = sorted((low, high, file) for file, _, low, high in bounds)
+    bounds = zones.agg(F.min(key), F.max(key), F.count("*")).collect()
+    in_order = sorted(_Zone(low, high, file, count) for file, _, low, high, count in bounds)
     (folder / ZONES).create_text(json.dumps(in_order))
 
 
@@ -79,38 +94,51 @@ class ClusteredTables:
     key: str
     schema: StructType | str
 
+    @cached_property
+    def _zones(self) -> list[list[_Zone]]:
+        listed = (json.loads((folder / ZONES).read_text()) for folder in self.folders)
+        return [[_Zone(*zone) for zone in own] for own in listed]
+
+    @property
+    def row_count(self) -> int:
+        """How many rows have a key. No Parquet file is opened."""
+        return sum(zone.rows for own in self._zones for zone in own)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or those whose key is in `keys`, which is read twice."""
-        if keys is None:
-            return self._scan(self.folders)
+        """All rows, or those whose key is in `keys`."""
+        return self._scan(self.folders) if keys is None else self.look_up(keys).rows
+
+    def look_up(self, keys: DataFrame) -> Lookup:
+        """The rows whose key is in `keys`, which is read once now and again with them."""
         wanted = keys.select(self.key).dropna()
-        zones = [json.loads((folder / ZONES).read_text()) for folder in self.folders]
-        scans = [self._scan([])]
-        for folder, own, hits in zip(self.folders, zones, self._hits(wanted, zones)):
+        scans, cost = [self._scan([])], 0
+        for folder, own, hits in zip(self.folders, self._zones, self._hits(wanted)):
             ranges = _ranges(hits)
+            cost += sum(zone.rows for run in ranges for zone in own[run[0].zone : run[-1].zone + 1])
             for start in range(0, len(ranges), RANGES_PER_SCAN):
                 some = ranges[start : start + RANGES_PER_SCAN]
-                files = sorted({own[hit.zone][-1] for run in some for hit in run})
+                files = sorted({own[hit.zone].file for run in some for hit in run})
                 within = (F.col(self.key).between(run[0].low, run[-1].high) for run in some)
                 opened = self._scan([folder / name for name in files])
                 scans.append(opened.where(reduce(or_, within)))
         near = reduce(lambda some, more: some.union(more), scans)
         # Spark would repeat a semi join for every scan.
-        return near.join(wanted.distinct(), self.key).select(near.columns)
+        return Lookup(near.join(wanted.distinct(), self.key).select(near.columns), cost)
 
     def _scan(self, paths: Sequence[Location]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(str, paths))
 
-    def _hits(self, wanted: DataFrame, zones: Sequence[list]) -> list[list[_Hit]]:
+    def _hits(self, wanted: DataFrame) -> list[list[_Hit]]:
         """For each table, its zones that may hold a wanted key. No other key reaches the driver."""
+        zones = [[(zone.low, zone.high) for zone in own] for own in self._zones]
         shipped = self.spark.sparkContext.broadcast(zones)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bounds = [np.array(own, object).reshape(-1, 3).T for own in shipped.value]
+            bounds = [np.array(own, object).reshape(-1, 2).T for own in shipped.value]
             for batch in batches:
                 keys = batch[0].unique().sort()
                 ordered = keys.to_numpy(zero_copy_only=False)
-                for table, (lows, highs, _) in enumerate(bounds):
+                for table, (lows, highs) in enumerate(bounds):
                     first, after = ordered.searchsorted(lows), ordered.searchsorted(highs, "right")
                     hit = np.flatnonzero(first < after)
                     ends = keys.take(first[hit]), keys.take(after[hit] - 1)

@@ -2,9 +2,9 @@
 
 Every write adds a layer that is clustered by key, so that a lookup opens few of its files:
 
-    tallies/layers/<name>/        part-*.parquet, _ZONES
-    tallies/manifest/             the layers that make up the table
-    tallies/written/march         marks a part as written
+    tallies/layers/<version>-<id>/   part-*.parquet, _ZONES
+    tallies/manifest/                the layers that make up the table
+    tallies/written/march            the version in which a part was written
 
 Compaction merges just the recent layers once there are too many. Nothing is changed in place or
 deleted. A table has one writing job at a time.
@@ -62,16 +62,23 @@ class KeyedTable:
         """Whether the part was ever written."""
         return part == self.last_part or (self._folder / "written" / checked_part(part)).exists()
 
+    def version_of(self, part: str | None) -> int:
+        """Which write, counted from 1, added a part that the table `has`; 0 for None."""
+        if part is None:
+            return 0
+        if part == (manifest := self._manifest()).part:
+            return manifest.version
+        return int((self._folder / "written" / checked_part(part)).read_text())
+
     def write(self, rows: DataFrame, part: str | None = None, afresh: bool = False) -> None:
         """Add a layer, optionally under a name. With `afresh`, it replaces all earlier ones."""
         old, part = self._manifest(), checked_part(part or uuid4().hex)
         # The manifest vouches for the last part, so its mark is only needed from now on.
         if old.part:
-            (self._folder / "written" / old.part).replace_text("")
-        versioned = rows.withColumn("_version", F.lit(old.version + 1))
-        layer = self._write_layer(versioned)
+            (self._folder / "written" / old.part).replace_text(str(old.version))
+        layer = self._write_layer(rows, old.version + 1)
         layers = [layer] if afresh else [*old.layers, layer]
-        new = _Manifest(layers, old.version + 1, part, layer, versioned.schema.jsonValue())
+        new = _Manifest(layers, old.version + 1, part, layer, rows.schema.jsonValue())
         self._manifests.commit(asdict(new))
 
     def write_once(self, rows: DataFrame, part: str) -> None:
@@ -81,7 +88,17 @@ class KeyedTable:
     def last_written(self) -> DataFrame:
         """The rows of the last write."""
         manifest = self._manifest()
-        return self._tables(manifest, [manifest.layer]).read().drop("_version")
+        return self._tables(manifest, [manifest.layer]).read()
+
+    def written(self, until: str, after: str | None = None) -> ClusteredTables:
+        """The layers of the writes up to one part, or just of those that came after another.
+
+        A compacted layer counts as part of the newest write in it.
+        """
+        manifest = self._manifest()
+        versions = range(self.version_of(after) + 1, self.version_of(until) + 1)
+        layers = [name for name in manifest.layers if int(name.split("-")[0]) in versions]
+        return self._tables(manifest, layers)
 
     def read(self, keys: DataFrame | None = None, merged: bool = True) -> DataFrame:
         """The table as of its last finished write, or just its rows for the keys in `keys`.
@@ -91,7 +108,7 @@ class KeyedTable:
         manifest = self._manifest()
         if merged:
             return self._combined(manifest, manifest.layers, keys)
-        return self._tables(manifest, manifest.layers).read(keys).drop("_version")
+        return self._tables(manifest, manifest.layers).read(keys)
 
     def compact(self) -> None:
         """Merge the newest layers, back to a much larger one, if there are over `MAX_LAYERS`."""
@@ -103,7 +120,7 @@ class KeyedTable:
         while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         rows = self._combined(manifest, manifest.layers[start:])
-        layer = self._write_layer(rows.withColumn("_version", F.lit(manifest.version)))
+        layer = self._write_layer(rows, manifest.version)
         self._manifests.commit(asdict(replace(manifest, layers=[*manifest.layers[:start], layer])))
 
     def superseded(self) -> list[Location]:
@@ -116,25 +133,29 @@ class KeyedTable:
         self, manifest: _Manifest, layers: Sequence[str], keys: DataFrame | None = None
     ) -> DataFrame:
         if len(layers) <= 1 or self._merge:
-            rows = self._tables(manifest, layers).read(keys).drop("_version")
+            rows = self._tables(manifest, layers).read(keys)
             return self._merge(rows) if len(layers) > 1 else rows
         # The oldest layer is the large one, and is not sorted again.
         oldest = self._tables(manifest, layers[:1]).read(keys)
-        changes = self._tables(manifest, layers[1:]).read(keys)
+        changes = self._tables(manifest, layers[1:], versioned=True).read(keys)
         age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_version")))
-        latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return latest.unionByName(oldest.join(changes, self._key, "left_anti")).drop("_version")
+        latest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+        return latest.unionByName(oldest.join(changes, self._key, "left_anti"))
 
     def _layer(self, name: str) -> Location:
         return self._folder / f"layers/{name}"
 
-    def _tables(self, manifest: _Manifest, layers: Sequence[str]) -> ClusteredTables:
+    def _tables(
+        self, manifest: _Manifest, layers: Sequence[str], versioned: bool = False
+    ) -> ClusteredTables:
         if manifest.schema is None:
             raise InputError(f"{self._folder} holds no finished table")
         folders, schema = list(map(self._layer, layers)), StructType.fromJson(manifest.schema)
+        if versioned:
+            schema.add("_version", "integer")
         return ClusteredTables(self._folder.spark, folders, self._key, schema)
 
-    def _write_layer(self, rows: DataFrame) -> str:
-        name = uuid4().hex
-        write_clustered(rows, self._key, self._layer(name))
+    def _write_layer(self, rows: DataFrame, version: int) -> str:
+        name = f"{version:08d}-{uuid4().hex}"
+        write_clustered(rows.withColumn("_version", F.lit(version)), self._key, self._layer(name))
         return name

@@ -1,5 +1,6 @@
 """Stored tables end up as a full rebuild would leave them, despite repeats and stops."""
 
+import operator
 from functools import partial
 
 import pytest
@@ -9,9 +10,11 @@ from encore.errors import InputError
 from encore.features import affinity
 from encore.features.purchases import SUBSCRIPTION_SUMMARY
 from encore.features.records import Records, clean_accounts, clean_subscriptions
+from encore.operators.keyed import union_all
 from encore.plans import upkeep
 from encore.plans.loading import store_purchase_history
 from encore.storage import keyed_table
+from encore.storage.clustered import ClusteredTables
 from tests.support import assert_close, assert_matches_sql, raw, rows_of, rows_scanned, sql_rows
 
 
@@ -20,6 +23,16 @@ def records(spark, awkward):
     return Records.open(spark, awkward)
 
 
+def one_purchase_each(spark, accounts):
+    purchase = clean_subscriptions(raw(spark, "subscriptions", [{"season": "2012"}]))
+    everyone = purchase.withColumn("account_id", F.expr(f"explode(sequence(1, {accounts}))"))
+    return everyone.withColumn("account_id", F.col("account_id").cast("string"))
+
+
+def stop(*_):
+    raise RuntimeError("stopped")
+
+
 def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, folder, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     cuts = {"early": "row_id < 90", "middle": "row_id BETWEEN 90 AND 999", "late": "row_id > 999"}
@@ -28,9 +41,6 @@ def test_deliveries_count_once_despite_stops_and_compaction(records, awkward, fo
     profiles.apply(delivery["late"], "late")
     before = rows_of(profiles.read())
 
-    def stop(*_):
-        raise RuntimeError("stopped")
-
     with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped"):
         stopping.setattr(profiles, "_finish", stop)
         profiles.apply(delivery["middle"], "middle")
@@ -52,9 +62,7 @@ def test_a_delivery_reads_little(spark, records, folder, configure, monkeypatch,
     else:
         tally = partial(affinity.exposure_tallies, played=affinity.programme(records.concerts))
         profiles = upkeep.RunningProfile(folder, tally, affinity.pick_favorites)
-    purchase = clean_subscriptions(raw(spark, "subscriptions", [{"season": "2012"}]))
-    everyone = purchase.withColumn("account_id", F.expr("explode(sequence(1, 60000))"))
-    everyone = everyone.withColumn("account_id", F.col("account_id").cast("string"))
+    everyone = one_purchase_each(spark, 60_000)
     profiles.apply(everyone, "opening")
 
     finish, scanned = profiles._finish, []
@@ -70,6 +78,48 @@ def test_a_delivery_reads_little(spark, records, folder, configure, monkeypatch,
     assert 0 < sum(scanned) - own < profiles._tallies.read(merged=False).count() / 10
 
 
+def test_scattered_deliveries_wait_until_they_are_worth_a_pass(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
+    summary = SUBSCRIPTION_SUMMARY.only(["sub_season_year_count", "sub_season_year_mode"])
+    everyone = one_purchase_each(spark, 120_000)
+    later = everyone.withColumn("season_year", F.lit(2013))
+    first, second, third = (later.where(f"account_id % {step} = 0") for step in (50, 40, 12))
+
+    def reopened():
+        return upkeep.RunningProfile.of_history(folder, summary, 2014)
+
+    def assert_rebuilt_from(*deliveries):
+        found, rebuilt = reopened().read(), summary(union_all([everyone, *deliveries]))
+        tables = (rows.toArrow().sort_by("account_id").to_pydict() for rows in (found, rebuilt))
+        assert operator.eq(*tables)
+
+    reopened().apply(everyone, "opening")
+    (opening,), scan, opened = (folder / "tallies/layers").names(), ClusteredTables._scan, []
+
+    def watched(tables, paths):
+        opened.extend(map(str, paths))
+        return scan(tables, paths)
+
+    # Without a finishing step, nothing can read the stored tallies that a lookup points to.
+    hurried = reopened()
+    monkeypatch.setattr(hurried, "_finished", stop)
+    hurried.apply(first, "first")
+    monkeypatch.setattr(ClusteredTables, "_scan", watched)
+    for rows, name in ((second, "second"), (first, "first")):
+        hurried.apply(rows, name)
+    assert opened and not any(opening in path for path in opened)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        hurried.apply(third, "third")
+    assert reopened().last_delivery == "second"
+    assert_rebuilt_from(first, second)
+
+    reopened().settle()
+    assert reopened()._profiles.last_part == "second"
+    reopened().apply(third, "third")
+    assert_rebuilt_from(first, second, third)
+
+
 def test_seasons_roll_over_once_and_in_order(records, awkward, folder):
     profiles = upkeep.SeasonalTicketProfiles(folder)
     profiles.start(records.tickets, cutoff=2012)
