@@ -1,11 +1,29 @@
-"""Minimum-cost flow from sources to sinks, by successive shortest paths."""
+"""Minimum-cost flow from sources to sinks, by successive shortest paths.
+
+Shards that no price tells apart are merged into one node before the flow is solved, and the flow
+is then shared out among them. The solver's work follows the number of sites, not of shards.
+"""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Hashable, Mapping
+from typing import NamedTuple
+
 import numpy as np
 
 from encore.errors import InputError
 
+Site = Callable[[int], Hashable]
+Cost = Callable[[Hashable, Hashable], int]
+
+
+class _Node(NamedTuple):
+    """A site's bytes that fit where they are and the room that they fill, or the rest of either."""
+
+    site: Hashable
+    is_resident: bool
+
 
 def _cheapest_path(supply: np.ndarray, room: np.ndarray, cost: np.ndarray, flow: np.ndarray):
     """The sources and sinks on the cheapest way to a sink with room, from that sink backwards.
@@ -51,3 +69,51 @@ def min_cost_flow(supplies, capacities, unit_costs) -> np.ndarray:
     while supply.any():
         augment(*_cheapest_path(supply, room, cost, flow))
     return flow
+
+
+def _merged(
+    amounts: Mapping[int, int], opposite: Mapping[int, int], site: Site
+) -> dict[_Node, deque[list[int]]]:
+    """The shards of each node, in rising order, with their shares of it."""
+    nodes = defaultdict(deque)
+    for shard, amount in sorted(amounts.items()):
+        resident = min(amount, opposite.get(shard, 0))
+        for is_resident, share in ((True, resident), (False, amount - resident)):
+            if share:
+                nodes[_Node(site(shard), is_resident)].append([shard, share])
+    return nodes
+
+
+def cheapest_transfers(
+    sizes: Mapping[int, int], room: Mapping[int, int], cost: Cost, site: Site
+) -> dict[int, Counter]:
+    """By old shard, the bytes that the cheapest flow leaves in it or sends to each other shard.
+
+    Staying is free, and a byte's way to another shard has the `cost` between their sites.
+    """
+    if min([*sizes.values(), *room.values()], default=0) < 0:
+        raise InputError("sizes and capacities cannot be negative")
+    sources, sinks = _merged(sizes, room, site), _merged(room, sizes, site)
+
+    def stays(source: _Node, sink: _Node) -> bool:
+        return source == sink and source.is_resident
+
+    def totals(nodes: Mapping[_Node, deque]) -> list[int]:
+        return [sum(share for _, share in shards) for shards in nodes.values()]
+
+    arcs = [(source, sink) for source in sources for sink in sinks]
+    costs = [0 if stays(source, sink) else cost(source.site, sink.site) for source, sink in arcs]
+    flow = min_cost_flow(totals(sources), totals(sinks), costs).ravel().tolist()
+    transfers = {shard: Counter() for shard in sizes}
+    # What stays is shared out first, while the shards at both ends of its arc are still in step.
+    for (source, sink), left in sorted(zip(arcs, flow), key=lambda sent: not stays(*sent[0])):
+        givers, takers = sources[source], sinks[sink]
+        while left:
+            amount = min(left, givers[0][1], takers[0][1])
+            transfers[givers[0][0]][takers[0][0]] += amount
+            left -= amount
+            for shards in (givers, takers):
+                shards[0][1] -= amount
+                if not shards[0][1]:
+                    shards.popleft()
+    return transfers

@@ -12,7 +12,7 @@ beside the rewritten ones.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.errors import InputError
-from encore.llm.flow import min_cost_flow
+from encore.llm.flow import Cost, Site, cheapest_transfers
 from encore.llm.frames import spare_name, with_fields
 from encore.storage.locations import Location
 from encore.storage.scratch import releasing_shuffles
@@ -91,22 +91,23 @@ def _fill_flows(blocks: Sequence[Block], quotas: dict[int, int]) -> Iterator[tup
 
 
 def _flows(
-    blocks: Sequence[Block], room: Mapping[int, int], cost: Callable[[int, int], int]
+    blocks: Sequence[Block], room: Mapping[int, int], cost: Cost | None, site: Site | None
 ) -> dict[int, Counter]:
-    """By old shard, the bytes that the cheapest flow leaves in it or sends to each other shard."""
+    """The `cheapest_transfers` of the blocks' bytes. Without a `cost`, all shards are one site."""
     sizes = Counter()
     for block in sorted(blocks):
         sizes[block.shard] += block.size
-    costs = [[0 if old == new else cost(old, new) for new in room] for old in sizes]
-    flows = min_cost_flow([*sizes.values()], [*room.values()], costs).tolist()
-    return {old: +Counter(dict(zip(room, sent))) for old, sent in zip(sizes, flows)}
+    if cost is None:
+        return cheapest_transfers(sizes, room, lambda old, new: 1, lambda shard: None)
+    return cheapest_transfers(sizes, room, cost, site or (lambda shard: shard))
 
 
 def plan_moves(
     blocks: Sequence[Block],
     capacities: Mapping[int, int],
-    cost: Callable[[int, int], int],
+    cost: Cost | None,
     bulky: float,
+    site: Site | None = None,
 ) -> Plan:
     """Place the blocks of over `bulky` bytes, largest first, and then the rest around them.
 
@@ -120,7 +121,7 @@ def plan_moves(
         unplaced[block.shard] += block.size
         unplaced_bulky[block.shard] += block.size if block.size > bulky else 0
         (large if block.size > bulky else fine[block.shard]).append(block)
-    flows = _flows(blocks, capacities, cost) if large else {}
+    flows = _flows(blocks, capacities, cost, site) if large else {}
 
     def merit(block: Block, shard: int) -> tuple:
         if room[shard] < block.size:
@@ -141,7 +142,7 @@ def plan_moves(
         unplaced_bulky[block.shard] -= block.size
 
     rest = [block for held in fine.values() for block in held]
-    for shard, quotas in _flows(rest, room, cost).items():
+    for shard, quotas in _flows(rest, room, cost, site).items():
         plan.moves.update(_fill_flows(fine[shard], quotas))
     return plan
 
@@ -194,15 +195,20 @@ class ShardedCorpus:
     def reshard(
         self,
         capacities: Mapping[int, int],
-        cost: Callable[[int, int], int] = lambda old, new: 1,
+        cost: Cost | None = None,
         planned_blocks: int = PLANNED_BLOCKS,
+        site: Site | None = None,
     ) -> Resharding:
         """Fit the corpus into shards of these capacities in bytes; other shards are emptied.
 
-        `cost` prices a byte's way between two shards as a whole number. Blocks move whole, so a
-        shard can end up over its capacity by part of a block; more `planned_blocks` make that
-        finer. Equal texts of a shard are in one block, and one rule holds for any number of them:
-        they stay together as long as some shard has room for them, and are otherwise cut by id.
+        The fewest bytes move, unless `cost` prices a byte's way between two shards as a whole
+        number. For thousands of shards, let `site` name each one's rack or zone, and `cost` price
+        the ways between and within those.
+
+        Blocks move whole, so a shard can end up over its capacity by part of a block; more
+        `planned_blocks` make that finer. Equal texts of a shard are in one block, and one rule
+        holds for any number of them: they stay together as long as some shard has room for them,
+        and are otherwise cut by id.
         """
         if not capacities:
             raise InputError("there must be at least one shard")
@@ -212,10 +218,10 @@ class ShardedCorpus:
         average = sum(file.size for file in files) / planned_blocks
         bulky = max(BULKY_BLOCKS * average, BULKY_SHARE * smallest)
         address, blocks = self._measure_blocks(files, per_shard, to_cut=[])
-        plan = plan_moves(blocks, capacities, cost, bulky)
+        plan = plan_moves(blocks, capacities, cost, bulky, site)
         if plan.unfitted:
             address, blocks = self._measure_blocks(files, per_shard, plan.unfitted)
-            plan = plan_moves(blocks, capacities, cost, bulky)
+            plan = plan_moves(blocks, capacities, cost, bulky, site)
         moves, transfers = plan.moves, Counter()
         for block, target in moves.items():
             transfers[block.shard, target] += block.size

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.llm.flow import min_cost_flow
+from encore.llm.flow import cheapest_transfers, min_cost_flow
 from encore.llm.sharding import Block, ShardedCorpus, plan_moves
 from tests.llm.support import documents, prose
 from tests.support import in_order
@@ -26,8 +26,30 @@ def test_the_flow_costs_no_more_than_any_assignment(seed):
     )
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_merging_the_shards_of_a_site_loses_nothing(seed):
+    random = np.random.default_rng(seed)
+    shares = random.dirichlet(np.ones(9), 2)
+    sizes, room = random.multinomial(60, shares[0]), random.multinomial(60 + seed % 4, shares[1])
+    sites, prices = random.integers(3, size=9), random.integers(0, 9, (3, 3))
+    cost = prices[np.ix_(sites, sites)] * (1 - np.eye(9, dtype=int))
+    by_shard = (dict(enumerate(amounts.tolist())) for amounts in (sizes, room))
+    found = cheapest_transfers(*by_shard, lambda old, new: prices[old, new], sites.item)
+    flow = np.array([[found[old][new] for new in range(9)] for old in range(9)])
+    assert (flow.sum(1) == sizes).all() and (flow.sum(0) <= room).all()
+    assert (flow * cost).sum() == (min_cost_flow(sizes, room, cost) * cost).sum()
+
+
+def test_a_hundred_thousand_shards_are_planned_without_a_matrix_of_them():
+    blocks = [Block(shard, at, 0, 1) for shard in range(100_000) for at in range(1 + shard % 2 * 2)]
+    moves, _ = plan_moves(blocks, dict.fromkeys(range(100_000), 2), None, bulky=1)
+    placed = [moves.get(block, block.shard) for block in blocks]
+    assert len(moves) == 50_000 and set(np.bincount(placed)) == {2}
+
+
+@pytest.mark.parametrize("cost", [None, lambda old, new: 1], ids=["one site", "priced"])
 @pytest.mark.parametrize("seed", range(60))
-def test_plans_fit_and_move_as_little_as_the_best_placement_of_bulky_blocks(seed):
+def test_plans_fit_and_move_as_little_as_the_best_placement_of_bulky_blocks(seed, cost):
     random = np.random.default_rng(seed)
     bulky = [Block(int(random.integers(4)), at, 0, int(random.integers(11, 20))) for at in range(3)]
     homes = random.choice(4, 80 - sum(block.size for block in bulky), p=[0.6, 0.3, 0.1, 0])
@@ -39,7 +61,7 @@ def test_plans_fit_and_move_as_little_as_the_best_placement_of_bulky_blocks(seed
         moved = sum(block.size for block, target in zip(bulky, targets) if target != block.shard)
         return moved + displaced if room.min() >= 0 else np.inf
 
-    moves, unfitted = plan_moves(blocks, dict.fromkeys(range(4), 20), lambda old, new: 1, bulky=1)
+    moves, unfitted = plan_moves(blocks, dict.fromkeys(range(4), 20), cost, bulky=1)
     placed = [moves.get(block, block.shard) for block in blocks]
     assert not unfitted and set(np.bincount(placed, [block.size for block in blocks])) == {20}
     best = min(map(least_moved, itertools.product(range(4), repeat=3)))
