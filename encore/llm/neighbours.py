@@ -3,7 +3,8 @@
 Each hash table is one random projection of the vectors, kept as a sorted array. A vector collides
 with a query in a table if it lies in a window centred on the query's own projection. Widening the
 windows searches a larger radius without hashing again (virtual rehashing), and a vector that
-collides in enough tables is verified by its exact inner product.
+collides in enough tables is verified by its exact inner product. The projections are made
+orthogonal, so that counts scatter less about their mean and fewer far vectors are verified.
 
 Vectors are dealt to shards of bounded size by length and direction. A query first searches its most
 promising shard, whose last answer is a floor for its scores. It then goes only to the shards that
@@ -82,12 +83,26 @@ class CollisionSearch:
         if not 0 < self.miss_chance < 0.5:
             raise InputError("miss_chance must lie between 0 and 0.5")
 
-    @property
-    def threshold(self) -> int:
-        """The collisions that get a vector verified; one right at the radius rarely has fewer."""
-        mean = self.tables * (2 * NormalDist().cdf(HALF_WIDTH) - 1)
-        spread = math.sqrt(mean * (1 - mean / self.tables))
-        return max(math.floor(NormalDist(mean, spread).inv_cdf(self.miss_chance)), 1)
+    def directions(self, dimension: int) -> np.ndarray:
+        """A random direction per table, on which a unit vector's projection has variance 1.
+
+        The rows are orthogonal, or the columns if there are more tables than dimensions. Then a
+        vector's squared projections add up to the same whichever way it points.
+        """
+        drawn = np.random.default_rng(self.seed).standard_normal((self.tables, dimension))
+        left, _, right = np.linalg.svd(drawn, full_matrices=False)
+        return left @ right * math.sqrt(max(drawn.shape))
+
+    def threshold(self, dimension: int) -> int:
+        """The collisions that get a vector verified; one right at the radius rarely has fewer.
+
+        Its count is binomial, less the variance that the summed squared projections would cause.
+        """
+        chance = 2 * NormalDist().cdf(HALF_WIDTH) - 1
+        from_squares = 2 * (HALF_WIDTH * NormalDist().pdf(HALF_WIDTH)) ** 2
+        variance = chance * (1 - chance) - from_squares * min(self.tables / dimension, 1)
+        counts = NormalDist(self.tables * chance, math.sqrt(self.tables * variance))
+        return max(math.floor(counts.inv_cdf(self.miss_chance)), 1)
 
 
 class _Best(NamedTuple):
@@ -106,12 +121,12 @@ class _Shard:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch) -> None:
-        self.ids, self.vectors, self.search, self.verified = ids, vectors, search, 0
+        self.ids, self.vectors, self.verified = ids, vectors, 0
         _, norms = polar(vectors)
         self.scale = norms.max()
         lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
-        random = np.random.default_rng(search.seed)
-        self.directions = random.standard_normal((search.tables, lifted.shape[1]))
+        self.directions = search.directions(lifted.shape[1])
+        self.threshold = search.threshold(lifted.shape[1])
         self.sorted = self.directions @ lifted.T
         self.page_size = math.ceil(len(ids) / PAGES)
         self.pages = np.empty(self.sorted.shape, np.uint8)
@@ -130,8 +145,9 @@ class _Shard:
         for start in range(0, len(radius), QUERIES_PER_COUNT):
             some = np.s_[:, start : start + QUERIES_PER_COUNT, None]
             shape = first[some].shape[1], len(self.ids)
-            collisions = np.zeros(shape, np.min_scalar_type(self.search.tables))
-            past, inside = np.empty(shape, np.uint8), np.empty(shape, bool)
+            collisions = np.zeros(shape, np.min_scalar_type(len(self.pages)))
+            past = np.empty(shape, np.uint8)
+            inside = past.view(bool)
             for pages, first_page, page_count in zip(self.pages, first[some], count[some]):
                 # A page before the window wraps around to a large number.
                 np.less(np.subtract(pages, first_page, out=past), page_count, out=inside)
@@ -145,16 +161,18 @@ class _Shard:
     def _search(self, rows: pa.RecordBatch, k: int, first_radius: float) -> list[_Best]:
         """Widen each query's windows until they cover its floor or its k best verified vectors."""
         queries, floors = matrix_of(rows), rows["floor"].to_pylist()
-        (directions, norms), threshold = polar(queries), self.search.threshold
+        directions, norms = polar(queries)
         centres = self.directions[:, :-1] @ directions.T
         unverified = rows["vec_id"].to_numpy()[:, None] != self.ids
         best = [_Best(self.ids[:0], np.empty(0), far) for far in map(self._distance, floors, norms)]
-        radii = dict(enumerate(min(first_radius, max(it.distance, FIRST_RADIUS)) for it in best))
+        # A floor that one widening would reach is searched right away, which saves a count.
+        reaches = np.fmax([found.distance for found in best], FIRST_RADIUS)
+        radii = dict(enumerate(np.where(reaches <= GROWTH * first_radius, reaches, first_radius)))
         while radii:
             searched, radii = radii, {}
             counts = self._collisions(centres[:, list(searched)], np.array([*searched.values()]))
             for (query, radius), collisions in zip(searched.items(), counts):
-                fresh = np.flatnonzero((collisions >= threshold) & unverified[query])
+                fresh = np.flatnonzero((collisions >= self.threshold) & unverified[query])
                 unverified[query, fresh] = False
                 exact = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), queries[query])
                 good = ~(exact < floors[query])

@@ -127,3 +127,14 @@ def test_collision_counts_are_those_of_comparing_every_projection(tables):
     gaps = np.abs(projections[:, :70, None] - projections[:, None])
     expected = (gaps <= neighbours.HALF_WIDTH * radius[:, None]).sum(axis=0)
     assert np.array_equal(list(shard._collisions(projections[:, :70], radius)), expected)
+
+
+@pytest.mark.parametrize("tables, dimension", [(255, 9), (255, 65), (255, 769), (32, 33)])
+def test_a_vector_at_the_radius_is_overlooked_no_more_often_than_promised(tables, dimension):
+    offsets = np.random.default_rng(99).standard_normal((dimension, 500))
+    offsets /= np.linalg.norm(offsets, axis=0)
+    overlooked = []
+    for search in (CollisionSearch(tables, seed=seed) for seed in range(8)):
+        collides = np.abs(search.directions(dimension) @ offsets) <= neighbours.HALF_WIDTH
+        overlooked.append(collides.sum(axis=0) < search.threshold(dimension))
+    assert search.miss_chance / 10 < np.mean(overlooked) <= search.miss_chance
