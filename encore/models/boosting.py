@@ -8,6 +8,7 @@ penalised and shrunk leaf values.
 Each example's margin is carried forward on shared storage, so a lost executor costs only its share
 of one search. Trees reach Spark as data, so all rounds run the same compiled code. After each short
 block of rounds they are scored together, and the caller can store them: a stop loses one block.
+If boosting goes on whatever the block scores, the next search runs meanwhile.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import random
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -262,33 +263,47 @@ def boost(
     accounts = {fold: totals[fold].accounts for fold in done}
     folds = {fold: Boosted(_base_log_odds(totals[fold]), tuple(done[fold])) for fold in done}
 
-    def rounds_due() -> dict[int, int]:
-        if pause_at and any(len(boosted.rounds) >= pause_at for boosted in folds.values()):
+    def rounds_due(unrecorded: int = 0) -> dict[int, int]:
+        """By fold, the rounds beyond the unrecorded ones that are needed whatever those score."""
+        if pause_at and max(len(own.rounds) for own in folds.values()) + unrecorded >= pause_at:
             return {}
-        return {fold: due for fold in folds if (due := folds[fold].rounds_due(boosting))}
+        due = {fold: boosted.rounds_due(boosting) - unrecorded for fold, boosted in folds.items()}
+        return {fold: count for fold, count in due.items() if count > 0}
 
     def draws(fold: int, unrecorded: int) -> list[list[int]]:
         first = len(folds[fold].rounds) + unrecorded + 1
         rounds = range(first, first + per_search)
         return [drawn_features(totals[fold].width, number, boosting, seed) for number in rounds]
 
+    def next_search(rows: DataFrame, unrecorded: int) -> Callable[[], dict[int, list[Tree]]]:
+        residuals = _fitted(rows).selectExpr("*", "positives / accounts - chance residual")
+        drawn = {fold: draws(fold, unrecorded) for fold in rounds_due()}
+        return partial(find_splits, residuals, drawn, accounts, boosting)
+
+    def conclude(rows: DataFrame, block: Sequence[Mapping[int, Tree]]) -> None:
+        for fold, rounds in _scored_rounds(rows, block, tasks).items():
+            folds[fold] = folds[fold].extended(rounds, boosting)
+        record(folds)
+
+    spark, ahead = examples.sparkSession, None
     tasks = _task_count(per_search * sum(totals[fold].examples for fold in folds))
-    with rolling_table(examples.sparkSession) as store:
+    with rolling_table(spark) as store:
         rows = store(_with_margins(examples, folds).repartition(tasks, "bins"))
         while due := rounds_due():
             rows = rows.where(F.col("fold").isin(list(due))).select(*_EXAMPLE, "margin")
             block = []
             while len(block) < max(due.values()) and len(block) + per_search <= ROUNDS_PER_BLOCK:
-                residuals = _fitted(rows).selectExpr("*", "positives / accounts - chance residual")
-                drawn = {fold: draws(fold, len(block)) for fold in due}
-                splits = find_splits(residuals, drawn, accounts, boosting)
+                found, ahead = ahead or next_search(rows, len(block))(), None
+                splits = {fold: found[fold] for fold in due}
                 routed = rows.withColumn("leaves", reached_leaves(splits, "fold", "bins"))
                 rows = store(routed).coalesce(tasks)
                 for at in range(per_search):
                     rows, trees = _add_trees(rows, splits, at, boosting)
                     rows = rows.withColumn(f"margin_{len(block)}", F.col("margin"))
                     block.append(trees)
-            for fold, rounds in _scored_rounds(rows, block, tasks).items():
-                folds[fold] = folds[fold].extended(rounds, boosting)
-            record(folds)
+            if rounds_due(len(block)):
+                search = next_search(rows, len(block))
+                _, ahead = concurrently(spark, partial(conclude, rows, block), search)
+            else:
+                conclude(rows, block)
     return folds

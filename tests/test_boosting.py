@@ -1,6 +1,7 @@
 """Bins, splits, leaves, early stopping and restarts, on a small built table."""
 
 from dataclasses import replace
+from threading import Semaphore
 
 import numpy as np
 import pytest
@@ -206,6 +207,19 @@ def test_a_run_that_stops_inside_its_folds_refits_one_block(examples, runs, fold
     assert rows_of(attempts) == [(1, 1, 5, 15), (2, 6, 12, 21)]
 
 
+def test_a_search_that_is_sure_to_be_needed_runs_beside_the_scoring(examples, runs, monkeypatch):
+    find, searches, overlapped = boosting.find_splits, Semaphore(0), []
+
+    def record(folds):
+        if len(folds[1].rounds) == 5:
+            overlapped.extend(searches.acquire(timeout=60) for _ in range(2))
+
+    monkeypatch.setattr(boosting, "find_splits", lambda *call: searches.release() or find(*call))
+    paused = boost(examples, dict.fromkeys(FOLDS, ()), SLOW, 42, record, pause_at=10)
+    assert overlapped == [True, True] and not searches.acquire(blocking=False)
+    assert all(paused[fold].grown == runs[SLOW][0][fold].grown.cut(10) for fold in FOLDS)
+
+
 def test_boosting_copes_with_a_few_accounts_but_not_with_none(spark):
     rows = [(float(n), 0.0, None, n % 2, 2) for n in range(9)] + [(0.0, 0.0, None, 1, 1)]
     few = table(spark, MATRIX, *rows)
