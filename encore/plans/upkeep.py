@@ -36,8 +36,9 @@ class RunningProfile:
 
     For a small delivery of scattered accounts, that lookup would read most of the table. So if it
     takes over `max_reread` stored tallies per delivered one, the delivery waits, and later ones
-    join it until together they are worth one pass. The work of any series of deliveries thus follows
-    their size, not the table's. `read` is exact meanwhile: it finishes the waiting accounts itself.
+    join it until together they are worth one pass. The work of a series of deliveries thus follows
+    their size, not the table's. `read` is exact meanwhile: it finishes the waiting accounts itself,
+    and pays for that lookup.
     """
 
     def __init__(

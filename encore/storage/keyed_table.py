@@ -85,11 +85,6 @@ class KeyedTable:
         if not self.has(part):
             self.write(rows, part)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the last write."""
-        manifest = self._manifest()
-        return self._tables(manifest, [manifest.layer]).read()
-
     def written(self, until: str, after: str | None = None) -> ClusteredTables:
         """The layers of the writes up to one part, or just of those that came after another.
 
@@ -100,15 +95,10 @@ class KeyedTable:
         layers = [name for name in manifest.layers if int(name.split("-")[0]) in versions]
         return self._tables(manifest, layers)
 
-    def read(self, keys: DataFrame | None = None, merged: bool = True) -> DataFrame:
-        """The table as of its last finished write, or just its rows for the keys in `keys`.
-
-        Unless `merged`, the rows of all layers come as they are stored.
-        """
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of its last finished write, or just its rows for the keys in `keys`."""
         manifest = self._manifest()
-        if merged:
-            return self._combined(manifest, manifest.layers, keys)
-        return self._tables(manifest, manifest.layers).read(keys)
+        return self._combined(manifest, manifest.layers, keys)
 
     def compact(self) -> None:
         """Merge the newest layers, back to a much larger one, if there are over `MAX_LAYERS`."""

@@ -74,8 +74,8 @@ def test_a_delivery_reads_little(spark, records, folder, configure, monkeypatch,
     monkeypatch.setattr(profiles, "_finish", measured)
     profiles.apply(everyone.where(accounts), "later")
     # The delivery's own tallies are read as keys and as rows.
-    own = 2 * profiles._tallies.last_written().count()
-    assert 0 < sum(scanned) - own < profiles._tallies.read(merged=False).count() / 10
+    own = 2 * profiles._tallies.written("later", after="opening").read().count()
+    assert 0 < sum(scanned) - own < profiles._tallies.written("later").read().count() / 10
 
 
 def test_scattered_deliveries_wait_until_they_are_worth_a_pass(spark, folder, monkeypatch):
