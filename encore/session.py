@@ -14,6 +14,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Streams keep rows of state for every account, which is more than executors' heaps should hold.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows of state costs a further lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -21,10 +30,7 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tallying multiplies a shuffle's rows, so even a small partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streams keep a row of state per account, which is more than executors' heaps should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_OPTIONS,
     # A training run generates several hundred classes and comes back to most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site per expression doubles the time spent building wide plans.

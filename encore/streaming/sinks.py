@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from encore.session import STATE_OPTIONS
 from encore.storage.locations import Location
 
 Trigger = Mapping[str, Any]
 
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+_starting = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the `STATE_OPTIONS` that it lacks. A query copies them as it starts."""
+    with _starting:
+        lent = [name for name in STATE_OPTIONS if spark.conf.get(name, None) is None]
+        try:
+            for name in lent:
+                spark.conf.set(name, STATE_OPTIONS[name])
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
 
 def each_batch(
     stream: DataFrame, folder: Location, trigger: Trigger, handle: Callable[[DataFrame, str], None]
@@ -22,12 +41,14 @@ def each_batch(
     """Call `handle` with each batch's new or changed rows and a name for the batch.
 
     A batch that is replayed after a stop comes with the same rows and name, so a handler that
-    stores it under that name takes effect exactly once.
+    stores it under that name takes effect exactly once. State is kept on the executors' disks,
+    unless the session names a state store of its own.
     """
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: handle(rows, f"batch-{batch_id}"))
-        .option("checkpointLocation", (folder / "checkpoint").path)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda rows, batch_id: handle(rows, f"batch-{batch_id}"))
+            .option("checkpointLocation", (folder / "checkpoint").path)
+            .trigger(**trigger)
+            .start()
+        )

@@ -100,6 +100,21 @@ def test_a_batch_of_scattered_accounts_touches_only_their_counts(spark, folder,
     assert rows_of(found) == [(1, 5.0, 27_000), (2, 3.0, 3000)]
 
 
+def test_state_stays_off_the_heap_in_a_session_without_options(spark, folder):
+    plain, prefix = spark.newSession(), "spark.sql.streaming.stateStore."
+    for name in plain.conf.getAll:
+        if name.startswith(prefix):
+            plain.conf.unset(name)
+    purchases = raw(spark, "tickets", [{"account_id": "a", "season": "2012"}] * 2)
+    purchases.write.parquet((folder / "inbox").path)
+    job = ProfileStream.of_tickets(folder, 2014)
+    query = job.start(plain.readStream.schema(purchases.schema).parquet((folder / "inbox").path))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["rocksdbPutCount"] > 0
+    assert rows_of(job.read(), "account_id", "tkt_season_year_count") == [("a", 2)]
+    assert not any(name.startswith(prefix) for name in plain.conf.getAll)
+
+
 def test_a_small_batch_of_requests_reads_few_features(spark, folder, configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(100_000).selectExpr("string(id) AS account_id", "double(id) AS x")
