@@ -1,6 +1,6 @@
 """Gradient boosting with logistic loss, stopped early by exact AUC on held-out accounts.
 
-All folds are boosted together, on examples that were binned and merged beforehand. One MLlib fit
+All folds are boosted together, on examples that were binned and merged beforehand. One search
 finds every fold's splits for several rounds, each on a seeded share of the features. Round by
 round, one aggregation of gradients by leaf then says which splits are worth keeping, and gives the
 penalised and shrunk leaf values.
@@ -238,9 +238,10 @@ def _with_margins(examples: DataFrame, folds: Mapping[int, Boosted]) -> DataFram
     return union_all([fresh.withColumn("margin", bases), *resumed])
 
 
-def _task_count(examples: int) -> int:
-    few = min(math.ceil(examples / SMALL_TASK_EXAMPLES), SMALL_TASKS)
-    return max(math.ceil(examples / EXAMPLES_PER_TASK), few)
+def _task_count(examples: int, cores: int) -> int:
+    """Whole waves of tasks, so that no core idles through each of the many short jobs."""
+    wave = min(math.ceil(examples / SMALL_TASK_EXAMPLES), max(SMALL_TASKS, cores))
+    return wave * math.ceil(examples / (wave * EXAMPLES_PER_TASK))
 
 
 def boost(
@@ -286,7 +287,8 @@ def boost(
         record(folds)
 
     spark, ahead = examples.sparkSession, None
-    tasks = _task_count(per_search * sum(totals[fold].examples for fold in folds))
+    copies = per_search * sum(totals[fold].examples for fold in folds)
+    tasks = _task_count(copies, spark.sparkContext.defaultParallelism)
     with rolling_table(spark) as store:
         rows = store(_with_margins(examples, folds).repartition(tasks, "bins"))
         while due := rounds_due():

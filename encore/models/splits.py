@@ -1,9 +1,12 @@
-"""The splits of many boosted trees from one MLlib fit.
+"""The splits of many boosted trees from one search.
 
 Each tree that is wanted gets a numbered slot, in which its fold's residuals are shifted to a level
 of their own. A regression tree then spends its first splits on telling the slots apart, and grows
 all the trees below them in the same jobs. A tree depends neither on those beside it nor on how the
 examples are stored.
+
+MLlib caches a copy of every example for each tree. Beyond `MAX_CACHED_COPIES`, the same cuts are
+therefore found from sums per bin, which need no copies.
 """
 
 from __future__ import annotations
@@ -19,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.literals import by_number
+from encore.models.histograms import Search, summed_splits
 from encore.models.trees import Tree
 from encore.settings import Boosting
 
 # Residuals lie in -1..1, so no split within a slot gains as much as one between these levels.
 SLOT_SPACING = 4
 
+# Fitted accounts times trees. Below this, MLlib's lighter jobs outweigh the cost of its copies.
+MAX_CACHED_COPIES = 4_000_000
+
 # MLlib looks for the bins in use among `maxBins` squared examples, which must fit 31 bits.
 _MOST_BINS = math.isqrt(2**31)
 _COARSEST_GRID = 2.0**10
@@ -89,9 +96,17 @@ def find_splits(
     splittable = [fold for fold in draws if accounts[fold] >= 2 * boosting.min_leaf_accounts]
     weights = {slot: accounts[fold] for fold in splittable for slot in slots[fold]}
     depth, shared = min(boosting.max_depth, boosting.max_leaves - 1), _LEAF
+    grids = {slot: _grid(slot, weight) for slot, weight in weights.items()}
+    if sum(weights.values()) > MAX_CACHED_COPIES:
+        searches = {
+            slot: Search(fold, features[slot], grids[slot], SLOT_SPACING * slot)
+            for fold in splittable
+            for slot in slots[fold]
+        }
+        trees = summed_splits(examples, searches, depth, boosting.min_leaf_accounts)
+        return {fold: [trees.get(slot, 0) for slot in own] for fold, own in slots.items()}
     if weights:
         own_slots = by_number({fold: [*slots[fold]] for fold in splittable}, "fold", "array<int>")
-        grids = {slot: _grid(slot, weight) for slot, weight in weights.items()}
         picked = ", ".join(f"bins[drawn[{at}]]" for at in range(len(features[min(weights)])))
         rows = examples.withColumn("slot", F.explode(own_slots)).select(
             "*",

@@ -28,7 +28,7 @@ class Forest:
         return Forest(self.base, self.trees[:rounds])
 
 
-def _leaf_adder() -> Callable:
+def leaf_adder() -> Callable:
     """Adds one tree's leaves to some rows' totals. As a closure it needs no import in tasks."""
 
     def add_leaves(tree, features, rows, totals):
@@ -45,7 +45,7 @@ def _leaf_adder() -> Callable:
 
 def reached_leaves(trees: Mapping[int, Sequence[Tree]], group: str, inputs: str) -> Column:
     """The numbered leaf that a feature array reaches in each of its group's equally many trees."""
-    add_leaves, width = _leaf_adder(), max(map(len, trees.values()))
+    add_leaves, width = leaf_adder(), max(map(len, trees.values()))
 
     def evaluate(groups: pa.Array, batch: pa.Array) -> pa.Array:
         features = batch.flatten().to_numpy().reshape(len(batch), -1).T
@@ -67,7 +67,7 @@ def _last_log_odds(forests: Sequence[Forest], inputs: Sequence[Column], rounds:
     one SQL expression, so this works on Arrow batches.
     """
     plain, arrays = [(forest.base, forest.trees) for forest in forests], len(inputs)
-    add_leaves = _leaf_adder()
+    add_leaves = leaf_adder()
 
     def evaluate(batch: pa.Array) -> pa.Array:
         columns = batch.flatten().to_numpy().reshape(len(batch), -1).T

@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from encore.errors import InputError
-from encore.models import boosting
+from encore.models import boosting, histograms, splits
 from encore.models.binning import binned_examples, fit_edges, unbinned
 from encore.models.boosting import boost, drawn_features
 from encore.models.scaling import Scaler, fold_distribution
@@ -220,6 +220,24 @@ def test_a_search_that_is_sure_to_be_needed_runs_beside_the_scoring(examples, ru
     assert all(paused[fold].grown == runs[SLOW][0][fold].grown.cut(10) for fold in FOLDS)
 
 
+@pytest.mark.parametrize("schedule, rounds, dense_cells", [(SLOW, 10, 1 << 20), (SHORT, 2, 0)])
+def test_a_large_search_finds_the_same_trees_without_copies(
+    examples, runs, monkeypatch, schedule, rounds, dense_cells
+):
+    monkeypatch.setattr(splits, "MAX_CACHED_COPIES", 1000)
+    monkeypatch.setattr(histograms, "MAX_DENSE_CELL", dense_cells)
+    monkeypatch.setattr(boosting, "SMALL_TASK_EXAMPLES", 2000)
+    monkeypatch.delattr(splits, "DecisionTreeRegressor")
+    summed = boost(examples, dict.fromkeys(FOLDS, ()), replace(schedule, max_rounds=rounds), 42)
+    for fold in FOLDS:
+        assert summed[fold].grown == runs[schedule][0][fold].grown.cut(rounds)
+
+
+def test_many_examples_are_dealt_in_whole_waves_of_tasks():
+    sizes = (1000, 5_000_000, 13_000_000)
+    assert [boosting._task_count(size, cores=12) for size in sizes] == [1, 12, 24]
+
+
 def test_boosting_copes_with_a_few_accounts_but_not_with_none(spark):
     rows = [(float(n), 0.0, None, n % 2, 2) for n in range(9)] + [(0.0, 0.0, None, 1, 1)]
     few = table(spark, MATRIX, *rows)
