@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from typing import Any, Literal
 
@@ -14,6 +15,9 @@ OVERSIZED_KEY_ROWS = 10_000_000
 MAX_HEAVY_KEYS = 1_000
 PROBE_FRACTION = 0.001
 
+# A row becomes many tallies, so that it can take 2 KB of a task's memory.
+ROWS_PER_TASK = 200_000
+
 MAX_LOOKUP_BYTES = 32 << 20
 LOOKUP_ROW_BYTES = 128
 
@@ -31,13 +35,25 @@ def heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
     return dict(heavy.orderBy(F.desc("rows"), "key").limit(MAX_HEAVY_KEYS).collect())
 
 
+def _dealt(rows: DataFrame, key: str, row_count: int, rows_per_task: int) -> DataFrame:
+    """Partition by row count. Spark would go by compressed bytes, which say little about memory."""
+    if row_count <= rows_per_task:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / rows_per_task), cores), key)
+
+
 def per_key(
     rows: DataFrame,
     key: str,
     aggregate: Callable[[DataFrame], DataFrame],
     heavy: HeavyKeys | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Apply a chain of groupings that all include `key`, reading and shuffling the rows once.
+    """Apply a chain of groupings that all include `key`, reading and shuffling the cells once.
+
+    The rows are counted first, and a task gets about `rows_per_task` at most, by default
+    `ROWS_PER_TASK`. Its memory thus stays the same however large the table is.
 
     For ordinary keys the whole chain then runs in place. The rows of a heavy key are salted by
     `row_id`, or by their cells if there is none, and never meet in one task: for them each grouping
@@ -46,14 +62,15 @@ def per_key(
     """
     heavy = heavy_keys(rows, key) if heavy is None else heavy
     keyed = rows.where(F.isnotnull(key))
-    if not heavy:
-        return aggregate(keyed.repartition(key))
-    if len(heavy) == MAX_HEAVY_KEYS and min(heavy.values()) >= OVERSIZED_KEY_ROWS:
+    if heavy and len(heavy) == MAX_HEAVY_KEYS and min(heavy.values()) >= OVERSIZED_KEY_ROWS:
         # Keys beyond the list may be oversized too, so all take the heavy route.
         return aggregate(keyed)
+    sizes = rows.count(), rows_per_task or ROWS_PER_TASK
+    if not heavy:
+        return aggregate(_dealt(keyed, key, *sizes))
     spread = F.hash("row_id" if "row_id" in rows.columns else "*")
     salt = F.when(F.col(key).isin(list(heavy)), spread)
-    salted = keyed.withColumn(key, F.struct(key, salt.alias("salt"))).repartition(key)
+    salted = _dealt(keyed.withColumn(key, F.struct(key, salt.alias("salt"))), key, *sizes)
     # A test that depends on the task cannot be moved before the shuffle, so both routes share it.
     is_heavy = F.when(F.spark_partition_id() >= 0, F.col(key).salt.isNotNull())
     plain_key = F.col(key)[key]

@@ -217,6 +217,18 @@ def test_summaries_are_the_same_on_every_route(spark, skewed, route):
     assert_close(partitioning.per_key(rows, "key", summary).collect(), expected)
 
 
+@pytest.mark.parametrize("heavy", [{}, {0: 1e6}])
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, heavy, size):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 250)
+    rows = spark.range(size).selectExpr("id AS row_id", "id DIV 2 AS key")
+    counts = partitioning.per_key(rows, "key", lambda own: own.groupBy("key").count(), heavy)
+    by_task = Counter()
+    for task, count in counts.select(F.spark_partition_id(), "count").collect():
+        by_task[task] += count
+    assert by_task.total() == size and max(by_task.values()) < 350
+
+
 def test_medians_are_the_same_on_every_route(spark, chance, skewed, route):
     rows = [(key, chance.random(), None) for key, _, _ in skewed]
     frame = table(spark, "key string, v double, empty double", *rows)
