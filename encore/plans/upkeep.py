@@ -26,6 +26,9 @@ Step = Callable[[DataFrame], DataFrame]
 MAX_REREAD = 10
 SMALL_LOOKUP_ROWS = 100_000
 
+# Finishing does not multiply tallies, so a task can take more of them than of purchases.
+TALLIES_PER_TASK = 1_000_000
+
 
 class RunningProfile:
     """A stored table of exact per-account statistics that deliveries of rows are merged into.
@@ -114,7 +117,10 @@ class RunningProfile:
         return self._tallies.written(delivery).look_up(self._waiting(delivery).read())
 
     def _finished(self, tallies: DataFrame) -> DataFrame:
-        return per_key(tallies, ACCOUNT, lambda rows: self._finish(merge_tallies(rows)))
+        def finish(rows: DataFrame) -> DataFrame:
+            return self._finish(merge_tallies(rows))
+
+        return per_key(tallies, ACCOUNT, finish, rows_per_task=TALLIES_PER_TASK)
 
 
 class SeasonalTicketProfiles:

@@ -78,6 +78,17 @@ def test_a_delivery_reads_little(spark, records, folder, configure, monkeypatch,
     assert 0 < sum(scanned) - own < profiles._tallies.written("later").read().count() / 10
 
 
+def test_many_tallies_are_finished_in_many_tasks(spark, folder, monkeypatch):
+    def placed(tallies):
+        return tallies.selectExpr("*", "spark_partition_id() AS task")
+
+    monkeypatch.setattr(upkeep, "TALLIES_PER_TASK", 250)
+    profiles = upkeep.RunningProfile(folder, lambda rows: rows, placed)
+    profiles.apply(spark.range(4000).selectExpr("string(id) AS account_id", "1L AS n"), "first")
+    sizes = [size for _, size in profiles.read().groupBy("task").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 350
+
+
 def test_scattered_deliveries_wait_until_they_are_worth_a_pass(spark, folder, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
     summary = SUBSCRIPTION_SUMMARY.only(["sub_season_year_count", "sub_season_year_mode"])
