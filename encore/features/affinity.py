@@ -7,7 +7,9 @@ the concert list spells the hall.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, history_before
@@ -47,6 +49,24 @@ def exposure_tallies(subscriptions: DataFrame, played: DataFrame) -> DataFrame:
     return merge_tallies(exposed.selectExpr(ACCOUNT, "musician", "location_key", "exposures AS n"))
 
 
+def _best_met(tallies: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Per account, each column of counts as the `musician` and `hall` that win by it.
+
+    A tally whose count is null takes no part in that column.
+    """
+
+    def first(count: str, name: str, *carried: Column) -> Column:
+        rank = F.struct(F.isnull(name), (-F.col(count)).alias("rarity"), name, *carried)
+        return F.min(F.when(F.isnotnull(count), rank))
+
+    per_musician = tallies.groupBy(ACCOUNT, "musician").agg(
+        *(F.sum(n).alias(n) for n in counts),
+        *(first(n, "location_key")["location_key"].alias(f"{n}_hall") for n in counts),
+    )
+    best = (first(n, "musician", F.col(f"{n}_hall").alias("hall")).alias(n) for n in counts)
+    return per_musician.groupBy(ACCOUNT).agg(*best)
+
+
 def pick_favorites(tallies: DataFrame) -> DataFrame:
     """Each account's most met musician, those `exposures`, and the hall where most took place.
 
@@ -54,15 +74,11 @@ def pick_favorites(tallies: DataFrame) -> DataFrame:
     account's exposures are then in the winning group, which makes its hall the usual one.
     Ties go to the smallest name.
     """
-    hall = F.min(F.struct(F.isnull("location_key"), -F.col("n"), "location_key"))
-    per_musician = tallies.groupBy(ACCOUNT, "musician").agg(
-        F.sum("n").alias("n"), hall["location_key"].alias("hall")
-    )
-    best = F.min(F.struct(F.isnull("musician"), -F.col("n"), "musician", "n", "hall"))
-    return per_musician.groupBy(ACCOUNT).agg(
-        best["musician"].alias("musician_mode"),
-        F.when(best["musician"].isNull(), 0).otherwise(best["n"]).alias("exposures"),
-        best["hall"].alias("location_mode"),
+    return _best_met(tallies, ["n"]).select(
+        ACCOUNT,
+        F.col("n.musician").alias("musician_mode"),
+        F.when(F.isnull("n.musician"), 0).otherwise(-F.col("n.rarity")).alias("exposures"),
+        F.col("n.hall").alias("location_mode"),
     )
 
 
@@ -85,11 +101,22 @@ def favorites(
 def past_favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int) -> DataFrame:
     """Every subscriber's favorites before `cutoff`, and whether one `differs` over all seasons.
 
-    A difference shows where sales that are not yet history reach the features.
+    A difference shows where sales that are not yet history reach the features. Both spans of
+    seasons are counted side by side, so the subscriptions are shuffled and matched once.
     """
-    ever = favorites(subscriptions, concerts).alias("ever")
-    past = favorites(subscriptions, concerts, cutoff).alias("past")
-    agree = " AND ".join(f"past.{name} <=> ever.{name}" for name in FAVORITES)
-    return ever.join(past, ACCOUNT, "left").selectExpr(
-        ACCOUNT, *(f"past.{name}" for name in FAVORITES), f"NOT ({agree}) AS differs"
+    played = programme(concerts)
+
+    def of(rows: DataFrame) -> DataFrame:
+        exposed = performer_exposure(rows, played)
+        tallies = exposed.groupBy(ACCOUNT, "musician", "location_key").agg(
+            F.sum("exposures").alias("ever"),
+            F.sum(F.when(F.col("season_year") < cutoff, F.col("exposures"))).alias("past"),
+        )
+        return _best_met(tallies, ["ever", "past"])
+
+    return per_key(subscriptions, ACCOUNT, of).selectExpr(
+        ACCOUNT,
+        "past.musician AS musician_mode",
+        "past.hall AS location_mode",
+        "NOT (past.musician <=> ever.musician AND past.hall <=> ever.hall) AS differs",
     )

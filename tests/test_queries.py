@@ -78,6 +78,12 @@ def test_large_tables_are_shuffled_at_most_once(spark, generated, name, shuffles
     assert plan_of(QUERIES[name](spark, generated)).count("Exchange") == shuffles
 
 
+def test_past_and_overall_favorites_share_one_scan(spark, awkward):
+    plan = plan_of(QUERIES["history_only_affinity"](spark, awkward))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum("account_id" in columns for columns in scans) == 1
+
+
 def test_the_feature_table_probes_and_scans_purchases_sparingly(spark, awkward, monkeypatch):
     probed, plans = [], []
 
