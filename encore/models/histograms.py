@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from encore.models.trees import Tree, leaf_adder
+from encore.models.trees import Tree, leaf_finder
 
 # Arrow batches that a task sums in one go, and the highest cell number that indexes an array.
 BATCHES_AT_ONCE = 25
@@ -59,7 +59,7 @@ def _task_sums(
     examples: DataFrame, searches: Mapping[int, Search], trees: Mapping[int, Tree]
 ) -> DataFrame:
     """Per task, slot and feature, the accounts, residuals and their squares by leaf and bin."""
-    add_leaves, sum_cells, by_fold = leaf_adder(), _cell_summer(), defaultdict(list)
+    leaves_of, sum_cells, by_fold = leaf_finder(), _cell_summer(), defaultdict(list)
     for slot, search in searches.items():
         by_fold[search.fold].append((slot, trees[slot], search.features, search.grid))
 
@@ -73,8 +73,7 @@ def _task_sums(
                 bins = bins.reshape(len(own), -1).T.copy()
                 accounts = own["accounts"].to_numpy().astype(float)
                 for slot, tree, features, grid in by_fold[fold]:
-                    leaves = np.zeros(len(own), np.int64)
-                    add_leaves(tree, bins, np.arange(len(own)), leaves)
+                    leaves = leaves_of(tree, bins)
                     residuals = np.rint(own["residual"].to_numpy() * grid) / grid
                     figures = accounts, accounts * residuals, accounts * residuals**2
                     sums = [sum_cells(leaves, bins[at], figures).tobytes() for at in features]

@@ -28,32 +28,42 @@ class Forest:
         return Forest(self.base, self.trees[:rounds])
 
 
-def leaf_adder() -> Callable:
-    """Adds one tree's leaves to some rows' totals. As a closure it needs no import in tasks."""
+def leaf_finder() -> Callable:
+    """Gives each row's leaf of one tree. As a closure it needs no import in tasks.
 
-    def add_leaves(tree, features, rows, totals):
-        if not isinstance(tree, list):
-            totals[rows] += tree
-        elif len(rows):
-            feature, threshold, left, right = tree
-            goes_left = features[feature][rows] <= threshold
-            add_leaves(left, features, rows[goes_left], totals)
-            add_leaves(right, features, rows[~goes_left], totals)
+    Every split compares a whole column and picks between small leaf numbers, which is several
+    times faster than gathering the rows of each side.
+    """
+
+    def leaf_numbers(node, features, leaves):
+        if not isinstance(node, list):
+            leaves.append(node)
+            return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
+        feature, threshold, *sides = node
+        left, right = [leaf_numbers(side, features, leaves) for side in sides]
+        goes_left = (features[feature] <= threshold).view(np.uint8)
+        return right - np.multiply(goes_left, right - left, dtype=right.dtype)
+
+    def leaves_of(tree, features):
+        leaves = []
+        numbers = leaf_numbers(tree, features, leaves)
+        return np.broadcast_to(np.take(leaves, numbers), features.shape[1])
 
-    return add_leaves
+    return leaves_of
 
 
 def reached_leaves(trees: Mapping[int, Sequence[Tree]], group: str, inputs: str) -> Column:
     """The numbered leaf that a feature array reaches in each of its group's equally many trees."""
-    add_leaves, width = leaf_adder(), max(map(len, trees.values()))
+    leaves_of, width = leaf_finder(), max(map(len, trees.values()))
 
     def evaluate(groups: pa.Array, batch: pa.Array) -> pa.Array:
         features = batch.flatten().to_numpy().reshape(len(batch), -1).T
         leaves = np.zeros((len(batch), width), np.int32)
         for number, own in trees.items():
             rows = np.flatnonzero(groups.to_numpy() == number)
+            columns = np.ascontiguousarray(features[:, rows])
             for tree, reached in zip(own, leaves.T):
-                add_leaves(tree, features, rows, reached)
+                reached[rows] = leaves_of(tree, columns)
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, leaves.ravel())
 
@@ -67,15 +77,15 @@ def _last_log_odds(forests: Sequence[Forest], inputs: Sequence[Column], rounds:
     one SQL expression, so this works on Arrow batches.
     """
     plain, arrays = [(forest.base, forest.trees) for forest in forests], len(inputs)
-    add_leaves = leaf_adder()
+    leaves_of = leaf_finder()
 
     def evaluate(batch: pa.Array) -> pa.Array:
         columns = batch.flatten().to_numpy().reshape(len(batch), -1).T
-        features, rows, staged = np.split(columns.copy(), arrays), np.arange(len(batch)), []
+        features, staged = np.split(columns.copy(), arrays), []
         for at, (base, trees) in enumerate(plain):
             totals = np.full(len(batch), base)
             for round_no, tree in enumerate(trees, start=1):
-                add_leaves(tree, features[at % arrays], rows, totals)
+                totals += leaves_of(tree, features[at % arrays])
                 if round_no > len(trees) - rounds:
                     staged.append(totals.copy())
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(staged)
