@@ -21,12 +21,16 @@ from encore.features import addresses, affinity, geography, purchases
 from encore.features.donors import donor_features, major_donor_threshold
 from encore.features.records import ACCOUNT, Records
 from encore.operators.encoding import frequent_levels, keep_levels, label_codes, label_encode
+from encore.operators.partitioning import dealt
 from encore.session import concurrently
 from encore.settings import DEFAULT, Settings
 from encore.sources.schemas import DONATION_CELLS
 from encore.storage.clustered import ClusteredTables
 from encore.storage.scratch import materialize
 
+# The source rows whose accounts one task joins. At worst each row is an account of its own.
+ROWS_PER_JOIN = 1_000_000
+
 _FIRST_RECORD = ("row_id", *DONATION_CELLS, *geography.AREA_FEATURES)
 
 
@@ -94,11 +98,17 @@ def _own_facts(
         ticket_buyers,
         lambda: geography.located_accounts(records.accounts, records.zipcodes),
     )
-    buyers = subscriptions.join(tickets, ACCOUNT, "full")
-    everyone = buyers.join(located.select(ACCOUNT, *_FIRST_RECORD), ACCOUNT, "full")
+    source_rows = records.accounts.count() + records.subscriptions.count() + records.tickets.count()
+
+    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        left, right = (dealt(side, [ACCOUNT], source_rows, ROWS_PER_JOIN) for side in (left, right))
+        return left.join(right, ACCOUNT, how)
+
+    buyers = joined(subscriptions, tickets, "full")
+    everyone = joined(buyers, located.select(ACCOUNT, *_FIRST_RECORD), "full")
     facts = everyone.select(*everyone.drop(*affinity.FAVORITES).columns, *affinity.FAVORITES)
     for block in further:
-        facts = facts.join(block, ACCOUNT, "left")
+        facts = joined(facts, block, "left")
     return materialize(facts)
 
 
