@@ -77,7 +77,13 @@ def summarize_buyers(
     counted = Summary(ACCOUNT, {**summary.statistics, "_history": ("season_year", "count")})
     inputs = dict.fromkeys(column for column, _ in counted.statistics.values())
     past_only = {name: F.expr(f"IF(season_year < {cutoff}, {name}, NULL)") for name in inputs}
-    everyone = per_key(purchases, ACCOUNT, lambda rows: counted(rows.withColumns(past_only)), heavy)
+    everyone = per_key(
+        purchases,
+        ACCOUNT,
+        lambda rows: counted(rows.withColumns(past_only)),
+        heavy,
+        gathering=lambda rows: counted.gathered(rows.withColumns(past_only)),
+    )
     statistics = [f"IF(_history > 0, {name}, NULL) AS {name}" for name in summary.statistics]
     return everyone.selectExpr(ACCOUNT, *statistics)
 

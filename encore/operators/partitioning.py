@@ -55,6 +55,7 @@ def per_key(
     aggregate: Callable[[DataFrame], DataFrame],
     heavy: HeavyKeys | None = None,
     rows_per_task: int | None = None,
+    gathering: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply a chain of groupings that all include `key`, reading and shuffling the cells once.
 
@@ -65,6 +66,9 @@ def per_key(
     `row_id`, or by their cells if there is none, and never meet in one task: for them each grouping
     pre-aggregates and merges on its own, finer columns. `heavy` is probed for unless it is given.
     It only picks the route; both give the same rows.
+
+    `gathering` is a faster form of `aggregate` that needs all rows of a key in one task. It serves
+    the ordinary keys, unless there are too many heavy ones to list them all.
     """
     heavy = heavy_keys(rows, key) if heavy is None else heavy
     keyed = rows.where(F.isnotnull(key))
@@ -72,15 +76,16 @@ def per_key(
         # Keys beyond the list may be oversized too, so all take the heavy route.
         return aggregate(keyed)
     sizes = rows.count(), rows_per_task or ROWS_PER_TASK
+    in_place = gathering if gathering and len(heavy) < MAX_HEAVY_KEYS else aggregate
     if not heavy:
-        return aggregate(dealt(keyed, [key], *sizes))
+        return in_place(dealt(keyed, [key], *sizes))
     spread = F.hash("row_id" if "row_id" in rows.columns else "*")
     salt = F.when(F.col(key).isin(list(heavy)), spread)
     salted = dealt(keyed.withColumn(key, F.struct(key, salt.alias("salt"))), [key], *sizes)
     # A test that depends on the task cannot be moved before the shuffle, so both routes share it.
     is_heavy = F.when(F.spark_partition_id() >= 0, F.col(key).salt.isNotNull())
     plain_key = F.col(key)[key]
-    ordinary = aggregate(salted.where(~is_heavy)).withColumn(key, plain_key)
+    ordinary = in_place(salted.where(~is_heavy)).withColumn(key, plain_key)
     return ordinary.union(aggregate(salted.where(is_heavy).withColumn(key, plain_key)))
 
 

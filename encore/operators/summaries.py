@@ -3,7 +3,7 @@
 A tally says how often one key had one value in one column. Every statistic follows from the
 tallies with constant memory per key, where `mode` and `collect_set` would hold all of a key's
 values. Tallies of separate deliveries merge by addition, so batch, incremental and streaming
-jobs share one definition.
+jobs share one definition. Keys that are known to be small can do without tallies.
 """
 
 from __future__ import annotations
@@ -25,6 +25,28 @@ _FROM_TALLIES = {
     "mode": "min(IF({value} IS NULL, NULL, named_struct('rarity', -n, 'value', {value}))).value",
 }
 
+# Each statistic as an aggregate over a key's rows. For a mode, that is the sorted values.
+_FROM_ROWS = {
+    "count": "count({value})",
+    "nunique": "bigint(size(array_distinct(collect_list({value}))))",
+    "min": "min({value})",
+    "max": "max({value})",
+    "sum": "coalesce(sum({value}), 0)",
+    "mean": "avg({value})",
+    "mode": "sort_array(collect_list({value}))",
+}
+
+# A run is longer than the best so far, of length n, if its value also stands n places earlier.
+_FIRST_LONGEST_RUN = """get({values}, aggregate(
+    sequence(0, size({values})),
+    named_struct('n', 0, 'at', 0),
+    (_best, _at) -> IF(
+        get({values}, _at) = get({values}, _at - _best.n),
+        named_struct('n', _best.n + 1, 'at', _at),
+        _best
+    )
+).at)"""
+
 
 def statistic(name: str, value: str = "value") -> Column:
     """Aggregates distinct values with counts `n`, skipping nulls. A tied mode is the smallest."""
@@ -67,5 +89,16 @@ class Summary:
         ]
         return tallies.groupBy(self.key).agg(*columns)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The same statistics from one grouping, which holds all values of a key in memory."""
+        # Adding zero turns -0.0 into 0.0, as grouping by the value does.
+        values = {name: f"{name} + 0" if kind == "double" else name for name, kind in rows.dtypes}
+        columns, modes = [], {}
+        for name, (value, kind) in self.statistics.items():
+            columns.append(F.expr(_FROM_ROWS[kind].format(value=values[value])).alias(name))
+            if kind == "mode":
+                modes[name] = F.expr(_FIRST_LONGEST_RUN.format(values=name))
+        return rows.groupBy(self.key).agg(*columns).withColumns(modes)
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.finish(self.tally(rows))

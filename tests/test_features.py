@@ -76,6 +76,16 @@ def test_a_profile_ignores_the_target_season(spark):
     assert rows_of(profile, *shown, "sub_months_since_last") == [(2, 0.0, None, 2011, 12)]
 
 
+def test_the_purchases_of_ordinary_buyers_are_not_copied_per_column(spark, capsys):
+    rows = [bought("a", "2011", no_seats=seats) for seats in "4242"] + [bought("new", "2014")]
+    tickets = records(spark, tickets=rows).tickets
+    profile = purchases.summarize_buyers(tickets, purchases.TICKET_SUMMARY, 2014)
+    shown = ["account_id", "tkt_no_seats_mode", "tkt_no_seats_sum", "tkt_season_year_nunique"]
+    assert rows_of(profile, *shown) == [("a", 2.0, 12.0, 1), ("new", None, None, None)]
+    profile.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_the_donor_threshold_counts_all_records_but_features_only_the_first(spark):
     given = [("a", "1", "4"), ("a", "2", "1"), (None, "3", "1"), ("b", "10", "0")]
     names = ("account_id", "amount_donated_lifetime", "no_donations_lifetime")

@@ -217,6 +217,25 @@ def test_summaries_are_the_same_on_every_route(spark, skewed, route):
     assert_close(partitioning.per_key(rows, "key", summary).collect(), expected)
 
 
+def test_only_keys_that_are_known_to_be_small_are_gathered(spark, skewed, route):
+    tied = [("tied", v, t) for v, t in zip((3.0, 3.0, -0.0, 0.0, -1.0), "bbaaB")]
+    rows = table(spark, "key string, v double, t string", *skewed, *tied, ("blank", None, None))
+    kinds = ["count", "nunique", "min", "max", "sum", "mean", "mode"]
+    summary = Summary("key", {**{kind: ("v", kind) for kind in kinds}, "text": ("t", "mode")})
+    found = partitioning.per_key(
+        rows,
+        "key",
+        lambda own: summary(own).withColumn("gathered", F.lit(False)),
+        gathering=lambda own: summary.gathered(own).withColumn("gathered", F.lit(True)),
+    )
+    assert found.dtypes[:-1] == summary(rows).dtypes
+    found = found.collect()
+    assert_close([row[:-1] for row in found], summary(rows.dropna(subset="key")).collect())
+    tallied = {"no heavy key": set(), "one heavy key": {"agency"}}
+    everyone = {row.key for row in found}
+    assert {row.key for row in found if not row.gathered} == tallied.get(route, everyone)
+
+
 @pytest.mark.parametrize("heavy", [{}, {0: 1e6}])
 @pytest.mark.parametrize("size", [2000, 8000])
 def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, heavy, size):
