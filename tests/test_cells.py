@@ -91,3 +91,10 @@ def test_lines_split_under_strict_quoting(spark):
     }
     fields = applied(spark, lambda line: F.transform(split_fields(line), unquoted), expected)
     assert fields == list(expected.values())
+
+
+def test_a_single_digit_is_read_without_the_pattern(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_NUMBER", "^never$")
+    read = spark.range(128).select("id", cells.number(F.char("id"))).collect()
+    found = {chr(code): value for code, value in read if value is not None}
+    assert found == {str(digit): float(digit) for digit in range(10)}
