@@ -1,13 +1,16 @@
 """The splits of many trees from sums per leaf, feature and bin, for large training sets.
 
-Each level of all trees takes one pass over the examples, which are neither copied per tree nor
-cached. Tasks sum their own examples, a shuffle brings each tree's sums together, and just the best
-cut of each leaf is collected. The sums are exact, so the trees do not depend on how the examples
-are stored.
+Each upper level of all trees takes one pass over the examples, which are not cached. Tasks sum
+their own examples, a shuffle brings each tree's sums together, and just the best cut of each leaf
+is collected. Once no leaf has more than `MAX_SUBTREE_EXAMPLES`, one last pass groups the examples
+by leaf and grows all lower levels there. The sums are exact, so the trees depend neither on the
+level at which that happens nor on how the examples are stored.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import count, islice
@@ -15,18 +18,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from encore.models.trees import Tree, leaf_finder
+from encore.storage.scratch import releasing_shuffles
 
 # Arrow batches that a task sums in one go, and the highest cell number that indexes an array.
 BATCHES_AT_ONCE = 25
 MAX_DENSE_CELL = 1 << 20
 
+# The most examples that one group holds while the tree below their leaf is grown.
+MAX_SUBTREE_EXAMPLES = 500_000
+
 # The number of every leaf that has no cut worth making.
 _CLOSED = 0
 _SUMS = "slot bigint, feature bigint, sums binary"
-_CUTS = "slot bigint, feature bigint, leaf bigint, last_bin bigint, gain double"
+_CUTS = "slot bigint, feature bigint, leaf bigint, last_bin bigint, gain double, side bigint"
+_LEAF_EXAMPLES = "slot bigint, leaf bigint, bins binary, figures binary"
+_SUBTREES = "slot bigint, leaf bigint, tree string"
 
 
 class Search(NamedTuple):
@@ -55,45 +64,14 @@ def _cell_summer() -> Callable:
     return sum_cells
 
 
-def _task_sums(
-    examples: DataFrame, searches: Mapping[int, Search], trees: Mapping[int, Tree]
-) -> DataFrame:
-    """Per task, slot and feature, the accounts, residuals and their squares by leaf and bin."""
-    leaves_of, sum_cells, by_fold = leaf_finder(), _cell_summer(), defaultdict(list)
-    for slot, search in searches.items():
-        by_fold[search.fold].append((slot, trees[slot], search.features, search.grid))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, BATCHES_AT_ONCE)):
-            table = pa.Table.from_batches(some)
-            folds = table["fold"].to_numpy()
-            for fold in by_fold.keys() & np.unique(folds).tolist():
-                own = table.filter(folds == fold)
-                bins = own["bins"].combine_chunks().flatten().to_numpy()
-                bins = bins.reshape(len(own), -1).T.copy()
-                accounts = own["accounts"].to_numpy().astype(float)
-                for slot, tree, features, grid in by_fold[fold]:
-                    leaves = leaves_of(tree, bins)
-                    residuals = np.rint(own["residual"].to_numpy() * grid) / grid
-                    figures = accounts, accounts * residuals, accounts * residuals**2
-                    sums = [sum_cells(leaves, bins[at], figures).tobytes() for at in features]
-                    columns = [[slot] * len(sums), list(features), sums]
-                    yield pa.record_batch(columns, ["slot", "feature", "sums"])
-
-    return examples.select("fold", "bins", "accounts", "residual").mapInArrow(summed, _SUMS)
-
-
-def _best_cuts(
-    task_sums: DataFrame, searches: Mapping[int, Search], min_accounts: int
-) -> dict[int, dict[int, tuple[int, int]]]:
-    """By slot and leaf, the feature and last bin of the first cut that removes most variance."""
-    sum_cells, levels = _cell_summer(), {slot: search.level for slot, search in searches.items()}
+def _cut_finder(min_accounts: int) -> Callable:
+    """Gives each leaf's best cut of one feature: leaf, last bin, gain and larger side's size."""
 
     def variance(accounts, total, squares):
         return (squares - total * total / accounts) / accounts
 
     def shifted(sums, level):
-        accounts, total, squares = sums.T
+        accounts, total, squares, _ = sums.T
         return accounts, total + level * accounts, squares + level * (2 * total + level * accounts)
 
     def cuts(cells, level):
@@ -111,33 +89,150 @@ def _best_cuts(
         useful = np.flatnonzero((gains > 0) & (left[1] / left[0] != right[1] / right[0]))
         ranked = useful[np.lexsort((-gains[useful], leaves[useful]))]
         best = ranked[np.unique(leaves[ranked], return_index=True)[1]]
-        return leaves[best], bins[best], gains[best]
+        larger_sides = np.maximum(below[best, 3], above[best, 3]).astype(np.int64)
+        return leaves[best], bins[best], gains[best], larger_sides
+
+    return cuts
+
+
+def _example_reader(searches: Mapping[int, Search], trees: Mapping[int, Tree]) -> Callable:
+    """Gives batches of examples as each slot sees them: leaves, bins, accounts and residuals."""
+    leaves_of, by_fold = leaf_finder(), defaultdict(list)
+    for slot, search in searches.items():
+        by_fold[search.fold].append((slot, trees[slot], list(search.features), search.grid))
+
+    def by_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(some)
+            folds = table["fold"].to_numpy()
+            for fold in by_fold.keys() & np.unique(folds).tolist():
+                own = table.filter(folds == fold)
+                bins = own["bins"].combine_chunks().flatten().to_numpy()
+                bins = bins.reshape(len(own), -1).T.copy()
+                accounts = own["accounts"].to_numpy().astype(float)
+                for slot, tree, features, grid in by_fold[fold]:
+                    residuals = np.rint(own["residual"].to_numpy() * grid) / grid
+                    yield slot, features, leaves_of(tree, bins), bins, accounts, residuals
+
+    return by_slot
+
+
+def _task_sums(
+    examples: DataFrame, searches: Mapping[int, Search], trees: Mapping[int, Tree]
+) -> DataFrame:
+    """Per task, slot and feature, the accounts, residuals, squares and examples by leaf and bin."""
+    by_slot, sum_cells = _example_reader(searches, trees), _cell_summer()
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, features, leaves, bins, accounts, residuals in by_slot(batches):
+            figures = accounts, accounts * residuals, accounts * residuals**2, None
+            sums = [sum_cells(leaves, bins[at], figures).tobytes() for at in features]
+            yield pa.record_batch([[slot] * len(sums), features, sums], ["slot", "feature", "sums"])
+
+    return examples.mapInArrow(summed, _SUMS)
+
+
+def _best_cuts(
+    task_sums: DataFrame, searches: Mapping[int, Search], min_accounts: int
+) -> dict[int, dict[int, Row]]:
+    """By slot and leaf, the first cut that removes most variance."""
+    sum_cells, levels = _cell_summer(), {slot: search.level for slot, search in searches.items()}
+    cuts = _cut_finder(min_accounts)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = {}
         for batch in batches:
             arrived = defaultdict(list)
             for slot, feature, sums in zip(*batch.to_pydict().values()):
-                arrived[slot, feature].append(np.frombuffer(sums).reshape(-1, 5))
+                arrived[slot, feature].append(np.frombuffer(sums).reshape(-1, 6))
             for key, parts in arrived.items():
                 cells = np.concatenate([*parts, merged[key]] if key in merged else parts).T
                 merged[key] = sum_cells(*cells[:2].astype(np.int64), cells[2:])
         for (slot, feature), cells in merged.items():
             found = cuts(cells, levels[slot])
             columns = [np.full(len(found[0]), slot), np.full(len(found[0]), feature), *found]
-            yield pa.record_batch(columns, ["slot", "feature", "leaf", "last_bin", "gain"])
+            yield pa.record_batch(columns, ["slot", "feature", "leaf", "last_bin", "gain", "side"])
 
     by_feature = task_sums.repartition("slot", "feature").mapInArrow(chosen, _CUTS).collect()
     best = defaultdict(dict)
-    for slot, feature, leaf, last_bin, _ in sorted(by_feature, key=lambda c: (-c.gain, c.feature)):
-        best[slot].setdefault(leaf, (feature, last_bin))
+    for cut in sorted(by_feature, key=lambda cut: (-cut.gain, cut.feature)):
+        best[cut.slot].setdefault(cut.leaf, cut)
     return best
 
 
-def _deepened(tree: Tree, cuts: Mapping[int, tuple[int, int]], numbers: Iterator[int]) -> Tree:
+def _leaf_examples(
+    examples: DataFrame, searches: Mapping[int, Search], trees: Mapping[int, Tree]
+) -> DataFrame:
+    """Per task, slot and open leaf, the examples' bins of the drawn features and their figures."""
+    by_slot = _example_reader(searches, trees)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, features, leaves, bins, *figures in by_slot(batches):
+            tables = bins[features].T.astype(np.uint16, order="C"), np.column_stack(figures)
+            numbers = np.setdiff1d(np.flatnonzero(np.bincount(leaves)), _CLOSED)
+            if members := [np.flatnonzero(leaves == number) for number in numbers]:
+                parts = ([table.take(own, axis=0).tobytes() for own in members] for table in tables)
+                columns = [np.full(len(numbers), slot), numbers, *parts]
+                yield pa.record_batch(columns, ["slot", "leaf", "bins", "figures"])
+
+    return examples.mapInArrow(packed, _LEAF_EXAMPLES)
+
+
+def _subtrees(
+    leaf_examples: DataFrame, searches: Mapping[int, Search], depth: int, min_accounts: int
+) -> dict[int, dict[int, Tree]]:
+    """By slot and leaf, the tree that is grown on the leaf's examples."""
+    sum_cells, cuts = _cell_summer(), _cut_finder(min_accounts)
+    plain = {slot: (search.features, search.level) for slot, search in searches.items()}
+
+    # Nodes are numbered from 1 at the root, and the sides of node n are 2n and 2n + 1.
+    def best_cuts(bins, figures, level):
+        nodes, best = np.ones(bins.shape[1], np.int64), {}
+        for _ in range(depth):
+            found = [cuts(sum_cells(nodes, column, figures), level) for column in bins]
+            ats = np.repeat(np.arange(len(bins)), [len(own[0]) for own in found])
+            numbers, last_bins, gains, _ = map(np.concatenate, zip(*found))
+            ranked = np.lexsort((-gains, numbers))
+            won = ranked[np.unique(numbers[ranked], return_index=True)[1]]
+            best |= zip(numbers[won].tolist(), zip(ats[won].tolist(), last_bins[won].tolist()))
+            by_node = np.full((2, nodes.max() + 1), -1)
+            by_node[:, numbers[won]] = ats[won], last_bins[won]
+            at, last_bin = by_node.take(nodes, axis=1)
+            goes_right = bins[at, np.arange(len(nodes))] > last_bin
+            nodes = np.where(at < 0, _CLOSED, 2 * nodes + goes_right)
+        return best
+
+    def grown(parts: pa.Table) -> pa.Table:
+        features, level = plain[parts["slot"][0].as_py()]
+        bins, figures = (b"".join(parts[name].to_pylist()) for name in ("bins", "figures"))
+        bins = np.frombuffer(bins, np.uint16).reshape(-1, len(features)).T.copy()
+        accounts, residuals = np.frombuffer(figures).reshape(-1, 2).T.copy()
+        figures = accounts, accounts * residuals, accounts * residuals**2, None
+        best = best_cuts(bins, figures, level)
+
+        def below(node):
+            if node not in best:
+                return _CLOSED
+            return [features[best[node][0]], best[node][1], below(2 * node), below(2 * node + 1)]
+
+        return parts.select(["slot", "leaf"])[:1].append_column("tree", [[json.dumps(below(1))]])
+
+    by_leaf, subtrees = leaf_examples.groupBy("slot", "leaf"), defaultdict(dict)
+    for slot, leaf, tree in by_leaf.applyInArrow(grown, _SUBTREES).collect():
+        subtrees[slot][leaf] = json.loads(tree)
+    return subtrees
+
+
+def _grafted(tree: Tree, subtrees: Mapping[int, Tree]) -> Tree:
     if isinstance(tree, list):
-        return [*tree[:2], *(_deepened(side, cuts, numbers) for side in tree[2:])]
-    return [*cuts[tree], next(numbers), next(numbers)] if tree in cuts else _CLOSED
+        return [*tree[:2], *(_grafted(side, subtrees) for side in tree[2:])]
+    return subtrees.get(tree, _CLOSED)
+
+
+def _deepened(tree: Tree, cuts: Mapping[int, Row]) -> Tree:
+    new = count(_CLOSED + 1)
+    stumps = {leaf: [cut.feature, cut.last_bin, next(new), next(new)] for leaf, cut in cuts.items()}
+    return _grafted(tree, stumps)
 
 
 def _numbered(tree: Tree, numbers: Iterator[int]) -> Tree:
@@ -150,11 +245,18 @@ def summed_splits(
     examples: DataFrame, searches: Mapping[int, Search], depth: int, min_accounts: int
 ) -> dict[int, Tree]:
     """By slot, a regression tree of `residual` on `bins`, with leaves numbered from 0."""
-    trees = dict.fromkeys(searches, _CLOSED + 1)
-    for _ in range(depth):
-        if not searches:
-            break
-        cuts = _best_cuts(_task_sums(examples, searches, trees), searches, min_accounts)
-        searches = {slot: searches[slot] for slot in cuts}
-        trees |= {slot: _deepened(trees[slot], cuts[slot], count(_CLOSED + 1)) for slot in cuts}
+    spark, rows = examples.sparkSession, examples.select("fold", "bins", "accounts", "residual")
+    trees, sides = dict.fromkeys(searches, _CLOSED + 1), [math.inf]
+    while depth and searches and max(sides) > MAX_SUBTREE_EXAMPLES:
+        cuts = _best_cuts(_task_sums(rows, searches, trees), searches, min_accounts)
+        searches, depth = {slot: searches[slot] for slot in cuts}, depth - 1
+        trees |= {slot: _deepened(trees[slot], cuts[slot]) for slot in cuts}
+        sides = [cut.side for own in cuts.values() for cut in own.values()]
+    if depth and searches:
+        wave = min(2 * len(sides), spark.sparkContext.defaultParallelism)
+        tasks = max(math.ceil(sum(sides) / MAX_SUBTREE_EXAMPLES), wave)
+        with releasing_shuffles(spark):
+            by_leaf = _leaf_examples(rows, searches, trees).repartition(tasks, "slot", "leaf")
+            subtrees = _subtrees(by_leaf, searches, depth, min_accounts)
+        trees |= {slot: _grafted(trees[slot], own) for slot, own in subtrees.items()}
     return {slot: _numbered(tree, count()) for slot, tree in trees.items()}

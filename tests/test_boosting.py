@@ -233,6 +233,19 @@ def test_a_large_search_finds_the_same_trees_without_copies(
         assert summed[fold].grown == runs[schedule][0][fold].grown.cut(rounds)
 
 
+@pytest.mark.parametrize("limit, passes", [(0, [6]), (250, range(2, 6)), (1000, [1])])
+def test_small_leaves_grow_their_lower_levels_in_one_pass(examples, monkeypatch, limit, passes):
+    fitted = examples.where("NOT held_out").selectExpr("*", "positives / accounts - 0.3 residual")
+    accounts = dict(fitted.groupBy("fold").sum("accounts").collect())
+    search = fitted.repartition(3), dict.fromkeys(FOLDS, [[0, 1], [0, 2]]), accounts, SLOW
+    expected, sums, levels = splits.find_splits(*search), histograms._task_sums, []
+    monkeypatch.setattr(splits, "MAX_CACHED_COPIES", 0)
+    monkeypatch.setattr(histograms, "MAX_SUBTREE_EXAMPLES", limit)
+    monkeypatch.setattr(histograms, "_task_sums", lambda *call: levels.append(1) or sums(*call))
+    assert splits.find_splits(*search) == expected
+    assert len(levels) in passes
+
+
 def test_many_examples_are_dealt_in_whole_waves_of_tasks():
     sizes = (1000, 5_000_000, 13_000_000)
     assert [boosting._task_count(size, cores=12) for size in sizes] == [1, 12, 24]
