@@ -246,6 +246,16 @@ def test_small_leaves_grow_their_lower_levels_in_one_pass(examples, monkeypatch,
     assert len(levels) in passes
 
 
+def test_the_last_fold_of_a_large_training_is_still_searched_by_sums(examples, monkeypatch):
+    monkeypatch.delattr(splits, "DecisionTreeRegressor")
+    fitted = examples.where("fold = 1 AND NOT held_out").selectExpr(
+        "fold", "bins", "positives / accounts - 0.3 AS residual", "500 * accounts AS accounts"
+    )
+    accounts = dict(fitted.groupBy("fold").sum("accounts").collect())
+    (tree,) = splits.find_splits(fitted, {1: [[0, 1]]}, accounts, SLOW)[1]
+    assert tree[0] in (0, 1)
+
+
 def test_many_examples_are_dealt_in_whole_waves_of_tasks():
     sizes = (1000, 5_000_000, 13_000_000)
     assert [boosting._task_count(size, cores=12) for size in sizes] == [1, 12, 24]
