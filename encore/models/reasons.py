@@ -9,17 +9,31 @@ from encore.features.records import ACCOUNT
 from encore.functions.arithmetic import without_noise
 from encore.functions.literals import constant
 from encore.models.ensemble import SCORES, Ensemble
+from encore.operators.partitioning import dealt, join_per_key
+from encore.storage.scratch import materialize
+
+_PROFILE = "_profile"
 
 
 def feature_effects(model: Ensemble, matrix: DataFrame) -> DataFrame:
     """One row per account and feature: how far the scores fall if it is set to its median.
 
-    Each account is scored once as it is and once per feature. `reason_rank` orders an account's
-    features by the size of their `effect`; in a tie, the earlier feature comes first.
+    Accounts with equal features share a profile, which is scored once as it is and once per
+    feature. `reason_rank` orders an account's features by the size of their `effect`; in a tie,
+    the earlier feature comes first.
     """
+    profile = F.array(*model.features).cast("string").alias(_PROFILE)
+    accounts = materialize(matrix.select(ACCOUNT, profile, *model.features))
+    profiles = materialize(accounts.drop(ACCOUNT).dropDuplicates([_PROFILE]))
+    effects = materialize(_profile_effects(model, profiles))
+    return join_per_key(accounts.select(ACCOUNT, _PROFILE), effects, _PROFILE).drop(_PROFILE)
+
+
+def _profile_effects(model: Ensemble, profiles: DataFrame) -> DataFrame:
     features, typical, at = model.features, model.scaler.center, F.col("at")
-    actual = model.score(matrix).select(
-        ACCOUNT,
+    effect_count = len(features) * profiles.count()
+    actual = model.score(dealt(profiles, [_PROFILE], effect_count)).select(
+        _PROFILE,
         *features,
         F.struct(*SCORES).alias("actual"),
         F.posexplode(F.array(*features)).alias("at", "feature_value"),
@@ -32,9 +46,9 @@ def feature_effects(model: Ensemble, matrix: DataFrame) -> DataFrame:
     compared = model.score(actual.withColumns(one_made_typical)).withColumns(
         {name: F.col("actual")[score] - F.col(score) for name, score in effects.items()}
     )
-    by_size = Window.partitionBy(ACCOUNT).orderBy(without_noise(F.abs("effect")).desc(), at)
-    return compared.select(
-        ACCOUNT,
+    by_size = Window.partitionBy(_PROFILE).orderBy(without_noise(F.abs("effect")).desc(), at)
+    return dealt(compared, [_PROFILE], effect_count).select(
+        _PROFILE,
         constant(features, "array<string>")[at].alias("feature"),
         "feature_value",
         constant(list(map(typical.get, features)), "array<double>")[at].alias("typical_value"),

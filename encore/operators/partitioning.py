@@ -18,6 +18,9 @@ PROBE_FRACTION = 0.001
 # A row becomes many tallies, so that it can take 2 KB of a task's memory.
 ROWS_PER_TASK = 200_000
 
+# Rows of a key and some numbers, which a task only sorts or joins.
+ROWS_PER_SORT = 500_000
+
 MAX_LOOKUP_BYTES = 32 << 20
 LOOKUP_ROW_BYTES = 128
 
@@ -35,15 +38,18 @@ def heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
     return dict(heavy.orderBy(F.desc("rows"), "key").limit(MAX_HEAVY_KEYS).collect())
 
 
-def task_count(rows: DataFrame, row_count: int, rows_per_task: int) -> int | None:
+def task_count(rows: DataFrame, row_count: int, rows_per_task: int | None = None) -> int | None:
     """Tasks of about `rows_per_task` at most that fill all cores; None if one task would do."""
+    rows_per_task = rows_per_task or ROWS_PER_SORT
     if row_count <= rows_per_task:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil(row_count / rows_per_task), cores)
 
 
-def dealt(rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_task: int) -> DataFrame:
+def dealt(
+    rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_task: int | None = None
+) -> DataFrame:
     """Partition by row count. Spark would go by compressed bytes, which say little about memory."""
     tasks = task_count(rows, row_count, rows_per_task)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
