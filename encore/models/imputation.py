@@ -14,6 +14,7 @@ from encore.features.records import ACCOUNT
 from encore.functions.arithmetic import finite
 from encore.operators.columns import melt
 from encore.operators.encoding import frequent_levels
+from encore.operators.partitioning import dealt, task_count
 from encore.operators.quantiles import distribution, quantile
 from encore.operators.summaries import statistic
 
@@ -79,9 +80,13 @@ def scoring_matrix(features: DataFrame, requests: DataFrame, imputation: Imputat
         F.when(F.col("is_known"), filled).otherwise(0.0).alias(name)
         for name, filled in zip(imputation, scoring_features(imputation))
     ]
-    wanted = requested_accounts(requests).select(ACCOUNT)
-    # The semi join lets a short list of requests filter a large table without shuffling it.
-    found = known.join(wanted, ACCOUNT, "left_semi")
+    wanted, request_count = requested_accounts(requests).select(ACCOUNT), requests.count()
+    if task_count(requests, request_count):
+        row_count = request_count + features.count()
+        wanted, found = (dealt(side, [ACCOUNT], row_count) for side in (wanted, known))
+    else:
+        # The semi join lets a short list of requests filter a large table without shuffling it.
+        found = known.join(wanted, ACCOUNT, "left_semi")
     return wanted.join(found, ACCOUNT, "left").select(
         ACCOUNT, *complete, F.isnotnull("is_known").alias("is_known")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from encore.features import table
 from encore.features.labels import label_block
 from encore.features.records import Records
+from encore.models.imputation import FillValues, scoring_matrix
+from encore.operators import partitioning
 from encore.storage.scratch import materialize
 from tests.support import write_sources
 
@@ -24,6 +26,22 @@ def rows_by_storing_task(module, monkeypatch) -> Counter:
     return sizes
 
 
+def rows_by_task(rows) -> Counter:
+    return Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+
+
+def numbered_accounts(spark, count):
+    return spark.range(count).selectExpr(
+        "id AS row_id", "string(id) AS account_id", "int(id % 2) AS label", "double(id) AS x"
+    )
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(partitioning, "ROWS_PER_SORT", 100)
+
+
 def patrons(folder, count) -> str:
     ids = [{"account_id": f"a{at}", "season": "2010", "label": at % 2} for at in range(count)]
     return write_sources(
@@ -39,3 +57,12 @@ def test_feature_blocks_are_joined_in_tasks_of_a_bounded_size(spark, tmp_path, m
     built = table.candidate_features(records, further_blocks=[label_block(records.labels)])
     assert sizes.total() == count and max(sizes.values()) < 140
     assert built.rows.where("label = 1 AND sub_counts = 1").count() == count // 2
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_many_requests_meet_their_features_in_tasks_of_a_bounded_size(spark, small_tasks, count):
+    requests = numbered_accounts(spark, count)
+    matrix = scoring_matrix(requests.where("label = 1"), requests, {"x": FillValues()})
+    assert max(rows_by_task(matrix).values()) < 140
+    expected = [(str(at), at * (at % 2), at % 2 == 1) for at in range(count)]
+    assert sorted(matrix.collect()) == sorted(expected)
