@@ -7,7 +7,8 @@ the concert list spells the hall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ FAVORITES = ("musician_mode", "location_mode")
 
 _SLOT = ["season_key", "location_key"]
 
+# A name's first bytes as a number, which never falls as the names rise.
+_INITIAL_BYTES = 3
+_INITIALS = f"bigint(conv(hex(rpad(binary(musician), {_INITIAL_BYTES})), 16, 10))"
+
 
 def programme(concerts: DataFrame) -> DataFrame:
     """Who led in each season and hall, weighted by `spellings`. An unnamed lead is null."""
@@ -43,10 +48,13 @@ def performer_exposure(subscriptions: DataFrame, played: DataFrame) -> DataFrame
     )
 
 
+def _tallied(exposed: DataFrame) -> DataFrame:
+    return merge_tallies(exposed.selectExpr(ACCOUNT, "musician", "location_key", "exposures AS n"))
+
+
 def exposure_tallies(subscriptions: DataFrame, played: DataFrame) -> DataFrame:
     """Exposures `n` per account, musician and hall, which add up across deliveries."""
-    exposed = performer_exposure(subscriptions, played)
-    return merge_tallies(exposed.selectExpr(ACCOUNT, "musician", "location_key", "exposures AS n"))
+    return _tallied(performer_exposure(subscriptions, played))
 
 
 def _best_met(tallies: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -82,6 +90,21 @@ def pick_favorites(tallies: DataFrame) -> DataFrame:
     )
 
 
+def contending_tallies(subscriptions: DataFrame, played: DataFrame) -> DataFrame:
+    """The `exposure_tallies` of those musicians whose names begin like the account's favorite.
+
+    Spark sorts all rows to pick the smallest name, but picks a number in a hash table. The
+    favorite's initials are therefore found first, and few tallies are left to be sorted.
+    """
+    marked = played.withColumn("initials", F.expr(_INITIALS))
+    met = performer_exposure(subscriptions, marked).groupBy(ACCOUNT, "musician", "initials")
+    merit = F.sum("exposures") * 256**_INITIAL_BYTES - F.col("initials")
+    merits = met.agg(merit.alias("merit"))
+    best = merits.groupBy(ACCOUNT).agg(F.max_by("initials", "merit").alias("best"))
+    exposed = performer_exposure(subscriptions.join(best.hint("shuffle_hash"), ACCOUNT), marked)
+    return _tallied(exposed.where("initials <=> best"))
+
+
 def favorites(
     subscriptions: DataFrame,
     concerts: DataFrame,
@@ -91,11 +114,12 @@ def favorites(
     """Every subscriber's favorites, over all seasons or only over those before `cutoff`."""
     played = programme(concerts)
 
-    def of(rows: DataFrame) -> DataFrame:
+    def by(tally: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
         counted = rows if cutoff is None else history_before(rows, cutoff)
-        return pick_favorites(exposure_tallies(counted, played))
+        return pick_favorites(tally(counted, played))
 
-    return per_key(subscriptions, ACCOUNT, of, heavy)
+    by_all, by_contenders = partial(by, exposure_tallies), partial(by, contending_tallies)
+    return per_key(subscriptions, ACCOUNT, by_all, heavy, gathering=by_contenders)
 
 
 def past_favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int) -> DataFrame:

@@ -112,6 +112,25 @@ def test_the_favorite_hall_is_where_the_favorite_performer_played(spark):
     ]
 
 
+def test_only_performers_with_the_initials_of_the_favorite_are_ranked(spark):
+    casts = {"North": ["Anna", "Anne", "An", "Zoe", "Émile"], "South": ["Anne", "Zoe", None]}
+    tables = records(
+        spark,
+        subscriptions=[
+            bought(account, "2012", hall)
+            for account, hall in zip("aabc", ("South", "North", "North", "East"))
+        ],
+        concerts=[concert("2012", hall, who) for hall, cast in casts.items() for who in cast],
+    )
+    tallies = affinity.contending_tallies(tables.subscriptions, affinity.programme(tables.concerts))
+    assert {row.musician for row in tallies.collect()} == {"Anna", "Anne", "An", None}
+    assert rows_of(affinity.favorites(tables.subscriptions, tables.concerts)) == [
+        ("a", "Anne", 2, "north"),
+        ("b", "An", 1, "north"),
+        ("c", None, 0, "east"),
+    ]
+
+
 def test_early_sales_can_be_kept_out_of_the_affinity_features(spark):
     tables = records(
         spark,
