@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from encore.features.records import ACCOUNT, history_before
 from encore.operators.partitioning import HeavyKeys, per_key
 from encore.operators.summaries import merge_tallies
+from encore.storage.scratch import materialize
 
 FAVORITES = ("musician_mode", "location_mode")
 
@@ -112,7 +113,8 @@ def favorites(
     heavy: HeavyKeys | None = None,
 ) -> DataFrame:
     """Every subscriber's favorites, over all seasons or only over those before `cutoff`."""
-    played = programme(concerts)
+    # Stored, it is broadcast by its own size, and the subscriptions stay in the tasks they got.
+    played = materialize(programme(concerts))
 
     def by(tally: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
         counted = rows if cutoff is None else history_before(rows, cutoff)

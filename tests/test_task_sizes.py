@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from encore.features import table
+from encore.features import affinity, table
 from encore.features.labels import label_block
 from encore.features.records import Records
 from encore.models.imputation import FillValues, scoring_matrix
@@ -66,3 +66,14 @@ def test_many_requests_meet_their_features_in_tasks_of_a_bounded_size(spark, sma
     assert max(rows_by_task(matrix).values()) < 140
     expected = [(str(at), at * (at % 2), at % 2 == 1) for at in range(count)]
     assert sorted(matrix.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_a_long_concert_list_leaves_favorites_in_bounded_tasks(spark, small_tasks, count):
+    slot = ["string(id % 3) AS location_key", "string(id % 2) AS season"]
+    subscriptions = spark.range(count).selectExpr("string(id) AS account_id", *slot)
+    concerts = spark.range(1_000_000).selectExpr(
+        *slot, "season AS season_key", "location_key AS location", "string(id % 5) AS musician"
+    )
+    sizes = rows_by_task(affinity.favorites(subscriptions, concerts))
+    assert sizes.total() == count and max(sizes.values()) < 140
