@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.arithmetic import without_noise
-from encore.operators.columns import melt
+from encore.functions.literals import constant, quoted
 from encore.operators.keyed import union_all
 from encore.operators.quantiles import RANGE, in_ranges, sum_before
 from encore.storage.scratch import materialize
@@ -18,8 +18,12 @@ _SIDES = ("baseline", "fresh")
 
 def value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """How many rows `n` have each `feature` and `value`, to nine decimals and null included."""
-    values = melt(rows, features).withColumn("value", without_noise(F.col("value")))
-    return values.groupBy("feature", "value").agg(F.count("*").alias("n"))
+    values = ", ".join(f"double({quoted(name)})" for name in features)
+    cells = rows.selectExpr(f"posexplode(array({values})) AS (at, value)")
+    # Every cell is hashed with its feature, for which a number is much cheaper than a name.
+    counts = cells.groupBy("at", without_noise(F.col("value")).alias("value")).count()
+    feature = constant(list(features), "array<string>")[F.col("at")]
+    return counts.select(feature.alias("feature"), "value", F.col("count").alias("n"))
 
 
 def compare_distributions(baseline: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from encore.operators import partitioning
 from encore.operators.auc import binned, roc_auc
 from encore.operators.columns import clean_headers, conform_columns, melt, numeric_columns
 from encore.operators.correlation import correlations
+from encore.operators.drift import value_counts
 from encore.operators.encoding import collapse_rare, label_encode
 from encore.operators.keyed import dedup_by_key, key_universe, top_per_group
 from encore.operators.ordering import ordinal_rank, quantile_tier
@@ -274,3 +275,11 @@ def test_joins_keep_the_same_rows_on_every_route(spark, skewed, route, how):
     details = table(spark, "key string, note int", *notes.items(), (None, 4))
     expected = [(*row, notes.get(row[0])) for row in skewed if row[0] in notes or how == "left"]
     assert_close(partitioning.join_per_key(rows, details, "key", how).collect(), expected)
+
+
+def test_values_are_counted_before_their_features_are_named(spark, capsys):
+    rows = table(spark, "a double, b int", (0.3, 1), (0.1 + 0.2, None), (None, 1))
+    counts = value_counts(rows, ["a", "b"])
+    assert_close(counts.collect(), [("a", 0.3, 2), ("a", None, 1), ("b", 1.0, 2), ("b", None, 1)])
+    value_counts(rows, ["a", "b"]).explain()
+    assert "keys=[feature" not in capsys.readouterr().out
