@@ -30,9 +30,10 @@ from encore.models.splits import find_splits
 from encore.models.trees import Forest, Tree, reached_leaves, staged_log_odds
 from encore.operators.auc import auc_from_counts
 from encore.operators.keyed import union_all
+from encore.operators.partitioning import dealt, task_count
 from encore.session import concurrently
 from encore.settings import Boosting
-from encore.storage.scratch import rolling_table
+from encore.storage.scratch import materialize, rolling_table
 
 ROUNDS_PER_BLOCK = 5
 
@@ -186,9 +187,13 @@ def _losses(staged: DataFrame) -> dict[tuple[int, int], float]:
 
 
 def aucs_by_round(examples: DataFrame, forest: Forest) -> list[float | None]:
-    """The exact AUC of one fold's examples after each of its rounds, in one job."""
+    """The exact AUC of one fold's examples after each of its rounds, which share all jobs."""
     margins = F.posexplode(staged_log_odds(forest, F.col("bins"))).alias("step", "margin")
-    by_step = {step: auc for (_, step), auc in _aucs(examples.select("*", margins)).items()}
+    stored = materialize(examples)
+    margin_count = len(forest.trees) * stored.count()
+    staged = dealt(stored, ["bins"], margin_count).select("*", margins)
+    aucs = _aucs(dealt(staged, ["step", "margin"], margin_count), task_count(staged, margin_count))
+    by_step = {step: auc for (_, step), auc in aucs.items()}
     return [by_step.get(step) for step in range(len(forest.trees))]
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from encore.features import affinity, table
 from encore.features.labels import label_block
 from encore.features.records import Records
+from encore.models.boosting import aucs_by_round
 from encore.models.imputation import FillValues, scoring_matrix
-from encore.operators import partitioning
+from encore.models.trees import Forest
+from encore.operators import auc, partitioning
 from encore.storage.scratch import materialize
 from tests.support import write_sources
 
@@ -77,3 +79,20 @@ def test_a_long_concert_list_leaves_favorites_in_bounded_tasks(spark, small_task
     )
     sizes = rows_by_task(affinity.favorites(subscriptions, concerts))
     assert sizes.total() == count and max(sizes.values()) < 140
+
+
+@pytest.mark.parametrize("rounds", [40, 60])
+def test_more_rounds_are_judged_in_more_tasks(spark, small_tasks, monkeypatch, rounds):
+    examples = spark.range(60).selectExpr(
+        "1 AS fold", "array(int(id)) AS bins", "1L AS accounts", "id DIV 30 AS positives"
+    )
+    in_ranges, sizes = auc.in_ranges, Counter()
+
+    def counting(*call):
+        sizes.update(rows_by_task(in_ranges(*call)))
+        return in_ranges(*call)
+
+    monkeypatch.setattr(auc, "in_ranges", counting)
+    aucs = aucs_by_round(examples, Forest(0.0, [[0, at, 0.0, 1.0] for at in range(rounds)]))
+    assert aucs == pytest.approx([min(0.5 + (at + 1) / 60, 1) for at in range(rounds)])
+    assert max(sizes.values()) < 140
