@@ -55,6 +55,12 @@ def dealt(
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def dealt_in_order(rows: DataFrame, order: Sequence[Column | str], row_count: int) -> DataFrame:
+    """As `dealt`, but into rising ranges of `order`."""
+    tasks = task_count(rows, row_count)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def per_key(
     rows: DataFrame,
     key: str,

@@ -36,9 +36,10 @@ def save_features(table: FeatureTable, folder: Location, **more: Any) -> None:
     tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
 
     def write(path: str) -> None:
+        clustered = Location(folder.spark, path) / "rows"
         concurrently(
             folder.spark,
-            lambda: write_clustered(table.rows, ACCOUNT, Location(folder.spark, path) / "rows"),
+            lambda: write_clustered(table.rows, ACCOUNT, clustered, table.rows.count()),
             *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()),
         )
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from encore.operators.partitioning import dealt_in_order
 from encore.storage.locations import Location
 
 ZONES = "_ZONES"
@@ -59,11 +60,14 @@ class _Hit(NamedTuple):
     high: Any
 
 
-def write_clustered(rows: DataFrame, key: str, folder: Location) -> None:
-    """Write the rows to a new folder. They are read twice, first to sample the keys."""
+def write_clustered(rows: DataFrame, key: str, folder: Location, row_count: int = 0) -> None:
+    """Write the rows to a new folder. They are read twice, first to sample the keys.
+
+    With a `row_count`, the tasks are sized by it and not by Spark.
+    """
     # Text cells spread the rows of a key that has very many; doubles may differ in a retried task.
     spread = F.hash(key, *(name for name, kind in rows.dtypes if kind == "string"))
-    writer = rows.repartitionByRange(key, spread).sortWithinPartitions(key).write
+    writer = dealt_in_order(rows, [key, spread], row_count).sortWithinPartitions(key).write
     writer.option("maxRecordsPerFile", FILE_ROWS).option("parquet.page.row.count.limit", PAGE_ROWS)
     writer.parquet(folder.path)
 

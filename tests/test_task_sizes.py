@@ -12,6 +12,7 @@ from encore.models.boosting import aucs_by_round
 from encore.models.imputation import FillValues, scoring_matrix
 from encore.models.trees import Forest
 from encore.operators import auc, partitioning
+from encore.plans.scoring import load_features, save_features
 from encore.storage.scratch import materialize
 from tests.support import write_sources
 
@@ -96,3 +97,12 @@ def test_more_rounds_are_judged_in_more_tasks(spark, small_tasks, monkeypatch, r
     aucs = aucs_by_round(examples, Forest(0.0, [[0, at, 0.0, 1.0] for at in range(rounds)]))
     assert aucs == pytest.approx([min(0.5 + (at + 1) / 60, 1) for at in range(rounds)])
     assert max(sizes.values()) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_features_are_stored_by_tasks_of_a_bounded_size(spark, small_tasks, folder, count):
+    basis = table.FeatureBasis(2014, False, 0.0, codes=spark.range(1))
+    save_features(table.FeatureTable(numbered_accounts(spark, count), basis), folder)
+    files = load_features(folder)[0].rows.groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == count and max(sizes) < 140
