@@ -18,5 +18,5 @@ def stratified_folds(rows: DataFrame, key: str, folds: int, seed: int) -> DataFr
     on from one label to the next, so sizes differ by at most one per label and overall.
     """
     shuffled = rows.withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:"), key)))
-    dealt = ordinal_rank(shuffled, ["label", "_draw", key], "fold").drop("_draw")
+    dealt = ordinal_rank(shuffled, ["label", "_draw", key], "fold", rows.count()).drop("_draw")
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds + 1).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.columns import small_table
+from encore.operators.partitioning import dealt_in_order
 from encore.storage.scratch import materialize
 
 UNKNOWN_TIER = "unknown"
@@ -38,9 +39,14 @@ def number_in_place(rows: DataFrame, run: Column, name: str) -> DataFrame:
     )
 
 
-def ordinal_rank(rows: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
-    """Add each row's place, from 1, in `order`. The order should end in a unique column."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def ordinal_rank(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "rank", row_count: int = 0
+) -> DataFrame:
+    """Add each row's place, from 1, in `order`. The order should end in a unique column.
+
+    With a `row_count`, the tasks are sized by it and not by Spark.
+    """
+    ordered = dealt_in_order(rows, order, row_count).sortWithinPartitions(*order)
     return number_in_place(ordered, F.spark_partition_id(), name)
 
 

@@ -9,9 +9,10 @@ from encore.features import affinity, table
 from encore.features.labels import label_block
 from encore.features.records import Records
 from encore.models.boosting import aucs_by_round
+from encore.models.folds import stratified_folds
 from encore.models.imputation import FillValues, scoring_matrix
 from encore.models.trees import Forest
-from encore.operators import auc, partitioning
+from encore.operators import auc, ordering, partitioning
 from encore.plans.scoring import load_features, save_features
 from encore.storage.scratch import materialize
 from tests.support import write_sources
@@ -106,3 +107,11 @@ def test_features_are_stored_by_tasks_of_a_bounded_size(spark, small_tasks, fold
     files = load_features(folder)[0].rows.groupBy(F.input_file_name()).count()
     sizes = [size for _, size in files.collect()]
     assert sum(sizes) == count and max(sizes) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_folds_are_dealt_in_tasks_of_a_bounded_size(spark, small_tasks, monkeypatch, count):
+    sizes = rows_by_storing_task(ordering, monkeypatch)
+    folded = stratified_folds(numbered_accounts(spark, count), "account_id", 5, 42).collect()
+    assert set(Counter((row.fold, row.label) for row in folded).values()) == {count // 10}
+    assert sizes.total() == count and max(sizes.values()) < 140
