@@ -38,8 +38,9 @@ def top_prospects(scored: DataFrame, group: str, limit: int) -> DataFrame:
 
 def decile_lift(scored: DataFrame) -> DataFrame:
     """How strongly positives concentrate in each tenth of the accounts, best scores first."""
-    ranked = ordinal_rank(scored.select(ACCOUNT, "label", "predicted"), _best_first())
-    decile = tier_by_cuts(F.col("rank"), last_ranks(ranked.count(), len(DECILES)), DECILES)
+    scores, count = scored.select(ACCOUNT, "label", "predicted"), scored.count()
+    ranked = ordinal_rank(scores, _best_first(), row_count=count)
+    decile = tier_by_cuts(F.col("rank"), last_ranks(count, len(DECILES)), DECILES)
     deciles = ranked.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("account_count"),
         F.sum("label").alias("positives"),

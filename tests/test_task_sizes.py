@@ -13,6 +13,7 @@ from encore.models.folds import stratified_folds
 from encore.models.imputation import FillValues, scoring_matrix
 from encore.models.trees import Forest
 from encore.operators import auc, ordering, partitioning
+from encore.plans.evaluation import decile_lift
 from encore.plans.scoring import load_features, save_features
 from encore.storage.scratch import materialize
 from tests.support import write_sources
@@ -115,3 +116,11 @@ def test_folds_are_dealt_in_tasks_of_a_bounded_size(spark, small_tasks, monkeypa
     folded = stratified_folds(numbered_accounts(spark, count), "account_id", 5, 42).collect()
     assert set(Counter((row.fold, row.label) for row in folded).values()) == {count // 10}
     assert sizes.total() == count and max(sizes.values()) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_deciles_are_ranked_in_tasks_of_a_bounded_size(spark, small_tasks, monkeypatch, count):
+    sizes = rows_by_storing_task(ordering, monkeypatch)
+    lift = decile_lift(numbered_accounts(spark, count).withColumnRenamed("x", "predicted"))
+    assert [row.account_count for row in lift.collect()] == [count // 10] * 10
+    assert sizes.total() == count and max(sizes.values()) < 140
