@@ -8,7 +8,8 @@ penalised and shrunk leaf values.
 Each example's margin is carried forward on shared storage, so a lost executor costs only its share
 of one search. Trees reach Spark as data, so all rounds run the same compiled code. After each short
 block of rounds they are scored together, and the caller can store them: a stop loses one block.
-If boosting goes on whatever the block scores, the next search runs meanwhile.
+If boosting goes on whatever the block scores, or has gone on for long, the next search runs
+meanwhile.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ from encore.storage.scratch import materialize, rolling_table
 
 ROUNDS_PER_BLOCK = 5
 
+# After so many rounds, one needless search at the end costs less than waiting for every score.
+LONG_RUN_ROUNDS = 50
+
 # A search copies each example per round. A task takes many copies, but even few get several tasks.
 EXAMPLES_PER_TASK = 1_000_000
 SMALL_TASK_EXAMPLES = 40_000
@@ -308,7 +312,8 @@ def boost(
                     rows, trees = _add_trees(rows, splits, at, boosting)
                     rows = rows.withColumn(f"margin_{len(block)}", F.col("margin"))
                     block.append(trees)
-            if rounds_due(len(block)):
+            is_long = any(len(folds[fold].rounds) >= LONG_RUN_ROUNDS for fold in due)
+            if is_long or rounds_due(len(block)):
                 search = next_search(rows, len(block))
                 _, ahead = concurrently(spark, partial(conclude, rows, block), search)
             else:

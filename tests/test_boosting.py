@@ -256,6 +256,21 @@ def test_the_last_fold_of_a_large_training_is_still_searched_by_sums(examples, m
     assert tree[0] in (0, 1)
 
 
+def test_a_long_run_searches_ahead_even_if_it_may_stop(examples, runs, monkeypatch):
+    find, searches, overlapped = boosting.find_splits, Semaphore(0), []
+
+    def record(folds):
+        if len(folds[1].rounds) == 5:
+            overlapped.extend(searches.acquire(timeout=30) for _ in range(2))
+
+    monkeypatch.setattr(boosting, "LONG_RUN_ROUNDS", 0)
+    monkeypatch.setattr(boosting, "find_splits", lambda *call: searches.release() or find(*call))
+    boosted = boost(examples, {1: ()}, replace(SLOW, max_rounds=10, patience=4), 42, record)[1]
+    assert overlapped == [True, True]
+    assert len(boosted.rounds) == min(boosted.best_round + 4, 10)
+    assert boosted.grown == runs[SLOW][0][1].grown.cut(len(boosted.rounds))
+
+
 def test_many_examples_are_dealt_in_whole_waves_of_tasks():
     sizes = (1000, 5_000_000, 13_000_000)
     assert [boosting._task_count(size, cores=12) for size in sizes] == [1, 12, 24]
