@@ -82,7 +82,7 @@ def summarize_buyers(
         ACCOUNT,
         lambda rows: counted(rows.withColumns(past_only)),
         heavy,
-        gathering=lambda rows: counted.gathered(rows.withColumns(past_only)),
+        gathering=lambda rows: counted.gathered(rows.withColumns(past_only), partitioned=True),
     )
     statistics = [f"IF(_history > 0, {name}, NULL) AS {name}" for name in summary.statistics]
     return everyone.selectExpr(ACCOUNT, *statistics)

@@ -33,6 +33,16 @@ _NUMBER = rf"^{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 _SEASON = rf"^{_PADDING}[0-9]{{1,9}}{_PADDING}(?:-|\z)"
 
 
+def _column(cell: Column | str) -> Column:
+    return F.col(cell) if isinstance(cell, str) else cell
+
+
+def _is_bare(cell: Column | str) -> Column:
+    """Whether both ends are visible ASCII, which is far cheaper to see than trimming is."""
+    last_byte = F.substring(_column(cell).cast("binary"), -1, 1)
+    return _column(cell).between("!", "~") & last_byte.between(b"!", b"~")
+
+
 def _is_ascii(cell: Column | str) -> Column:
     return F.length(cell) == F.octet_length(cell)
 
@@ -51,7 +61,7 @@ def _cast_if_matches(cell: Column | str, pattern: str, digits: Column, data_type
 
 def text(cell: Column | str) -> Column:
     """Trimmed text with its case kept; null if it is empty or a missing marker."""
-    value = trimmed(cell)
+    value = F.when(_is_bare(cell), _column(cell)).otherwise(trimmed(cell))
     is_marker = F.array_contains(constant(MISSING_MARKERS, "array<string>"), value)
     # Using the value twice in the condition also makes Spark trim once and share the result.
     is_long = F.octet_length(value) > max(map(len, MISSING_MARKERS))
@@ -65,7 +75,7 @@ def match_key(cell: Column | str) -> Column:
 
 def number(cell: Column | str) -> Column:
     """A finite double from plain decimal notation; '1,000', '$5', '1d' and 'inf' are null."""
-    digits = F.col(cell) if isinstance(cell, str) else cell
+    digits = _column(cell)
     parsed = finite(_cast_if_matches(cell, _NUMBER, digits, "double"))
     # A single digit, as most counts and levels are, needs neither the pattern nor the parser.
     place = F.instr(F.lit(string.digits), digits)
@@ -80,12 +90,16 @@ def zip_code(cell: Column | str) -> Column:
 
 def season_year(cell: Column | str) -> Column:
     """The year a season starts in: 2013 for '2013-2014', '2013 - 14' and '2013'."""
-    return _cast_if_matches(cell, _SEASON, F.substring_index(cell, "-", 1), "int")
+    parsed = _cast_if_matches(cell, _SEASON, F.substring_index(cell, "-", 1), "int")
+    # Four characters that make a number of 1000 or more are all digits, and need no pattern.
+    year = F.when(F.substring(cell, 5, 1) == "-", F.substring(cell, 1, 4).try_cast("int"))
+    return F.when(year.between(1000, 9999), year).otherwise(parsed)
 
 
 def yes_no(cell: Column | str) -> Column:
     """1 for a yes and 0 for a no, in any of their spellings."""
-    return F.try_element_at(constant(ANSWERS, "map<string,int>"), F.lower(trimmed(cell)))
+    answers, spellings = constant(ANSWERS, "map<string,int>"), (cell, F.lower(trimmed(cell)))
+    return F.coalesce(*(F.try_element_at(answers, spelling) for spelling in spellings))
 
 
 def label(outcome: Column) -> Column:

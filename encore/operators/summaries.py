@@ -3,16 +3,22 @@
 A tally says how often one key had one value in one column. Every statistic follows from the
 tallies with constant memory per key, where `mode` and `collect_set` would hold all of a key's
 values. Tallies of separate deliveries merge by addition, so batch, incremental and streaming
-jobs share one definition. Keys that are known to be small can do without tallies.
+jobs share one definition. Keys that are known to be small are tallied within their task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from encore.operators.partitioning import ROWS_PER_TASK, dealt
 
 # Each statistic as an aggregate over distinct values and their counts `n`.
 _FROM_TALLIES = {
@@ -25,28 +31,6 @@ _FROM_TALLIES = {
     "mode": "min(IF({value} IS NULL, NULL, named_struct('rarity', -n, 'value', {value}))).value",
 }
 
-# Each statistic as an aggregate over a key's rows. For a mode, that is the sorted values.
-_FROM_ROWS = {
-    "count": "count({value})",
-    "nunique": "bigint(size(array_distinct(collect_list({value}))))",
-    "min": "min({value})",
-    "max": "max({value})",
-    "sum": "coalesce(sum({value}), 0)",
-    "mean": "avg({value})",
-    "mode": "sort_array(collect_list({value}))",
-}
-
-# A run is longer than the best so far, of length n, if its value also stands n places earlier.
-_FIRST_LONGEST_RUN = """get({values}, aggregate(
-    sequence(0, size({values})),
-    named_struct('n', 0, 'at', 0),
-    (_best, _at) -> IF(
-        get({values}, _at) = get({values}, _at - _best.n),
-        named_struct('n', _best.n + 1, 'at', _at),
-        _best
-    )
-).at)"""
-
 
 def statistic(name: str, value: str = "value") -> Column:
     """Aggregates distinct values with counts `n`, skipping nulls. A tied mode is the smallest."""
@@ -59,6 +43,58 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(others).agg(F.sum("n").alias("n"))
 
 
+def tally_reader() -> Callable:
+    """Tallies a column within a task. As a closure it needs no import there.
+
+    It takes each row's key as a number below `key_count`, its value and optionally its weight. It
+    gives a function from the name of a statistic to that statistic for every key.
+    """
+
+    def tallied(keys, key_count, column, weights=None):
+        levels = column.unique().drop_null().sort()
+        codes = pc.index_in(column, levels).fill_null(-1).to_numpy()
+        present = codes >= 0
+        cells = (keys.astype(np.int64) << 32 | codes)[present]
+        if weights is None:
+            cells, n = np.unique(cells, return_counts=True)
+        else:
+            cells, places = np.unique(cells, return_inverse=True)
+            n = np.bincount(places, weights[present]).astype(np.int64)
+        owners, codes = cells >> 32, cells & 0xFFFFFFFF
+        sizes = np.bincount(owners, minlength=key_count)
+        starts, absent = np.cumsum(sizes) - sizes, sizes == 0
+        counts = np.bincount(owners, n, key_count)
+
+        def value_at(places):
+            return levels.take(pc.take(codes, pa.array(places, mask=absent)))
+
+        def sums():
+            terms = levels.to_numpy()[codes] * n
+            totals = np.zeros(key_count, terms.dtype)
+            np.add.at(totals, owners, terms)
+            return totals
+
+        def modes():
+            most, first = np.zeros(key_count, np.int64), np.full(key_count, len(n))
+            np.maximum.at(most, owners, n)
+            tied = np.flatnonzero(n == most[owners])
+            np.minimum.at(first, owners[tied], tied)
+            return value_at(first)
+
+        statistics = {
+            "count": lambda: counts,
+            "nunique": lambda: sizes,
+            "min": lambda: value_at(starts),
+            "max": lambda: value_at(starts + sizes - 1),
+            "sum": sums,
+            "mean": lambda: pa.array(sums() / np.maximum(counts, 1), mask=absent),
+            "mode": modes,
+        }
+        return lambda kind: statistics[kind]()
+
+    return tallied
+
+
 @dataclass(frozen=True)
 class Summary:
     """Statistics per key, given as `{output column: (input column, statistic)}`."""
@@ -89,16 +125,29 @@ class Summary:
         ]
         return tallies.groupBy(self.key).agg(*columns)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """The same statistics from one grouping, which holds all values of a key in memory."""
+    def gathered(self, rows: DataFrame, partitioned: bool = False) -> DataFrame:
+        """The same statistics from tasks that hold their rows in memory and tally whole columns.
+
+        Rows that are `partitioned` by the key already, as `per_key` deals them, stay in place.
+        """
+        key, statistics, tallied = self.key, dict(self.statistics), tally_reader()
+        inputs, types = dict.fromkeys(value for value, _ in statistics.values()), dict(rows.dtypes)
+        schema = self(rows).schema
+        arrow_schema = to_arrow_schema(schema)
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if own := list(batches):
+                table = pa.Table.from_batches(own)
+                keys = table[key].unique()
+                numbers = pc.index_in(table[key], keys).to_numpy()
+                read = {value: tallied(numbers, len(keys), table[value]) for value in inputs}
+                columns = [keys, *(read[value](kind) for value, kind in statistics.values())]
+                yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+
         # Adding zero turns -0.0 into 0.0, as grouping by the value does.
-        values = {name: f"{name} + 0" if kind == "double" else name for name, kind in rows.dtypes}
-        columns, modes = [], {}
-        for name, (value, kind) in self.statistics.items():
-            columns.append(F.expr(_FROM_ROWS[kind].format(value=values[value])).alias(name))
-            if kind == "mode":
-                modes[name] = F.expr(_FIRST_LONGEST_RUN.format(values=name))
-        return rows.groupBy(self.key).agg(*columns).withColumns(modes)
+        values = [f"{name} + 0 AS {name}" if types[name] == "double" else name for name in inputs]
+        placed = rows if partitioned else dealt(rows, [key], rows.count(), ROWS_PER_TASK)
+        return placed.selectExpr(key, *values).mapInArrow(summarize, schema)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.finish(self.tally(rows))
