@@ -7,19 +7,26 @@ the concert list spells the hall.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, history_before
+from encore.operators.columns import small_table
 from encore.operators.partitioning import HeavyKeys, per_key
-from encore.operators.summaries import merge_tallies
+from encore.operators.summaries import merge_tallies, tally_reader
 from encore.storage.scratch import materialize
 
 FAVORITES = ("musician_mode", "location_mode")
 
+# The largest programme that every task gets whole: in rows, and in musicians times slots.
+MAX_PROGRAMME_ROWS = 20_000
+MAX_PROGRAMME_CELLS = 2_000_000
+
 _SLOT = ["season_key", "location_key"]
 
 # A name's first bytes as a number, which never falls as the names rise.
@@ -106,6 +113,54 @@ def contending_tallies(subscriptions: DataFrame, played: DataFrame) -> DataFrame
     return _tallied(exposed.where("initials <=> best"))
 
 
+def _fits_a_task(played: Sequence[Row]) -> bool:
+    slots = {(row.season_key, row.location_key) for row in played}
+    cells = len(slots) * len({row.musician for row in played})
+    return len(played) <= MAX_PROGRAMME_ROWS and cells <= MAX_PROGRAMME_CELLS
+
+
+def _gathered_favorites(subscriptions: DataFrame, played: Sequence[Row]) -> DataFrame:
+    """`pick_favorites` of the `exposure_tallies`, for subscriptions partitioned by account.
+
+    A task counts one musician at a time, so it holds a few numbers per subscription, and never a
+    tally per account and musician.
+    """
+    names = [None, *sorted({row.musician for row in played} - {None})]
+    places = {name: at for at, name in enumerate(names)}
+    keys = sorted({(row.season_key, row.location_key) for row in played})
+    slot_numbers = {key: at for at, key in enumerate(keys, start=1)}
+    # Exposures by musician and slot. Slot 0 has no concert, and so one to the unnamed musician.
+    weights, tallied = np.zeros((len(names), len(keys) + 1)), tally_reader()
+    weights[0, 0] = 1
+    for season, hall, musician, spellings in played:
+        weights[places[musician], slot_numbers[season, hall]] = spellings
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (own := list(batches)):
+            return
+        rows = pa.Table.from_batches(own)
+        accounts, slots = rows[ACCOUNT].unique(), rows["slot"].fill_null(0).to_numpy()
+        buyers = pc.index_in(rows[ACCOUNT], accounts).to_numpy().astype(np.int64)
+        favorite, most = np.zeros((2, len(accounts)), np.int64)
+        for place in range(1, len(names)):
+            met = np.bincount(buyers, weights[place].take(slots))
+            wins = met > most
+            favorite[wins], most[wins] = place, met[wins]
+        n = weights[favorite[buyers], slots]
+        halls = tallied(buyers[n > 0], len(accounts), rows["location_key"].filter(n > 0), n[n > 0])
+        columns = [accounts, pa.array(names, pa.string()).take(favorite), most, halls("mode")]
+        yield pa.record_batch(columns, [ACCOUNT, "musician_mode", "exposures", "location_mode"])
+
+    numbered = small_table(
+        subscriptions.sparkSession,
+        ((*key, number) for key, number in slot_numbers.items()),
+        "season string, location_key string, slot bigint",
+    )
+    slotted = subscriptions.join(F.broadcast(numbered), ["season", "location_key"], "left")
+    schema = f"{ACCOUNT} string, musician_mode string, exposures bigint, location_mode string"
+    return slotted.select(ACCOUNT, "location_key", "slot").mapInArrow(pick, schema)
+
+
 def favorites(
     subscriptions: DataFrame,
     concerts: DataFrame,
@@ -115,13 +170,20 @@ def favorites(
     """Every subscriber's favorites, over all seasons or only over those before `cutoff`."""
     # Stored, it is broadcast by its own size, and the subscriptions stay in the tasks they got.
     played = materialize(programme(concerts))
+    listed = played.limit(MAX_PROGRAMME_ROWS + 1).collect()
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows if cutoff is None else history_before(rows, cutoff)
+
+    def by_all(rows: DataFrame) -> DataFrame:
+        return pick_favorites(exposure_tallies(counted(rows), played))
 
-    def by(tally: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        counted = rows if cutoff is None else history_before(rows, cutoff)
-        return pick_favorites(tally(counted, played))
+    def in_place(rows: DataFrame) -> DataFrame:
+        if _fits_a_task(listed):
+            return _gathered_favorites(counted(rows), listed)
+        return pick_favorites(contending_tallies(counted(rows), played))
 
-    by_all, by_contenders = partial(by, exposure_tallies), partial(by, contending_tallies)
-    return per_key(subscriptions, ACCOUNT, by_all, heavy, gathering=by_contenders)
+    return per_key(subscriptions, ACCOUNT, by_all, heavy, gathering=in_place)
 
 
 def past_favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int) -> DataFrame:

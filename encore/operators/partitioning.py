@@ -77,7 +77,7 @@ def per_key(
     For ordinary keys the whole chain then runs in place. The rows of a heavy key are salted by
     `row_id`, or by their cells if there is none, and never meet in one task: for them each grouping
     pre-aggregates and merges on its own, finer columns. `heavy` is probed for unless it is given.
-    It only picks the route; both give the same rows.
+    It only picks the route; both give the same rows. Keys are text or numbers.
 
     `gathering` is a faster form of `aggregate` that needs all rows of a key in one task. It serves
     the ordinary keys, unless there are too many heavy ones to list them all.
@@ -92,13 +92,15 @@ def per_key(
     if not heavy:
         return in_place(dealt(keyed, [key], *sizes))
     spread = F.hash("row_id" if "row_id" in rows.columns else "*")
-    salt = F.when(F.col(key).isin(list(heavy)), spread)
-    salted = dealt(keyed.withColumn(key, F.struct(key, salt.alias("salt"))), [key], *sizes)
+    # The salt stands in for a heavy key. A key of two parts would slow down every ordinary one.
+    marked = keyed.withColumn("_heavy_key", F.when(F.col(key).isin(list(heavy)), F.col(key)))
+    salt = F.when(F.isnotnull("_heavy_key"), spread.try_cast(rows.schema[key].dataType))
+    salted = dealt(marked.withColumn(key, F.coalesce(salt, key)), [key], *sizes)
     # A test that depends on the task cannot be moved before the shuffle, so both routes share it.
-    is_heavy = F.when(F.spark_partition_id() >= 0, F.col(key).salt.isNotNull())
-    plain_key = F.col(key)[key]
-    ordinary = in_place(salted.where(~is_heavy)).withColumn(key, plain_key)
-    return ordinary.union(aggregate(salted.where(is_heavy).withColumn(key, plain_key)))
+    is_heavy = F.when(F.spark_partition_id() >= 0, F.isnotnull("_heavy_key"))
+    ordinary = in_place(salted.where(~is_heavy).drop("_heavy_key"))
+    restored = salted.where(is_heavy).withColumn(key, F.col("_heavy_key")).drop("_heavy_key")
+    return ordinary.union(aggregate(restored))
 
 
 def join_per_key(

@@ -1,11 +1,15 @@
 """The fast routes for ordinary cells and accounts give what the general ones give."""
 
+import random
 from itertools import product
 
-from encore.features import purchases
+import pytest
+
+from encore.features import affinity, purchases
 from encore.features.records import Records
 from encore.functions import cells
-from tests.support import assert_close, table
+from encore.operators.partitioning import per_key
+from tests.support import assert_close, rows_of, table
 
 
 def plan_of(frame) -> str:
@@ -32,3 +36,33 @@ def test_cells_that_nearly_look_plain_are_read_by_the_full_rules(spark):
     rows = table(spark, "cell string", *zip(typed)).repartition(2)
     read = rows.select("cell", cells.text("cell"), cells.season_year("cell"))
     assert sorted(read.collect()) == sorted(map(by_hand, typed))
+
+
+def test_a_heavy_key_leaves_the_other_keys_plain(spark):
+    rows, seen = spark.range(40).selectExpr("id AS row_id", "string(id % 2) AS key"), []
+
+    def counted(own):
+        seen.append(own.dtypes)
+        return own.groupBy("key").count()
+
+    assert rows_of(per_key(rows, "key", counted, {"0": 1e6})) == [("0", 20), ("1", 20)]
+    assert seen == [rows.dtypes] * 2
+
+
+@pytest.mark.parametrize("exceeded", [None, "MAX_PROGRAMME_ROWS", "MAX_PROGRAMME_CELLS"])
+def test_only_a_long_programme_is_matched_musician_by_musician(spark, monkeypatch, exceeded):
+    pick, names = random.Random(3).choice, [None, None, "Anna", "Anne", "Zoe", "Émile"]
+    bought = [(str(pick(range(300))), pick("123456"), pick([None, *"nsw"])) for _ in range(900)]
+    given = [(pick("12345"), pick("nNsS"), pick(names)) for _ in range(25)]
+    subscriptions = table(spark, "account_id string, season string, location_key string", *bought)
+    concerts = table(
+        spark, "season_key string, location string, musician string", *given,
+        ("6", "s", None), ("6", "S", None),
+    ).selectExpr("*", "lower(location) AS location_key")
+    if exceeded:
+        monkeypatch.setattr(affinity, exceeded, 3)
+    found = affinity.favorites(subscriptions, concerts)
+    assert ("Aggregate" in plan_of(found)) == bool(exceeded)
+    tallies = affinity.exposure_tallies(subscriptions, affinity.programme(concerts))
+    expected = affinity.pick_favorites(tallies)
+    assert found.dtypes == expected.dtypes and rows_of(found) == rows_of(expected)
