@@ -161,6 +161,11 @@ class Records:
     def requests(self) -> DataFrame:
         return clean_requests(self.raw["score_requests"])
 
+    @cached_property
+    def patron_rows(self) -> int:
+        """How many account records and purchases there are, and so at most how many patrons."""
+        return self.accounts.count() + self.subscriptions.count() + self.tickets.count()
+
     @cached_property
     def universe(self) -> DataFrame:
         """Every patron known from an account record or a purchase, and from which."""

@@ -66,7 +66,7 @@ def label_encode(
     codes, encoded = label_codes(rows, columns) if codes is None else codes, rows
     for name in columns:
         own = codes.where(F.col("field") == name).select("level", "code")
-        encoded = encoded.join(own.toDF(name, f"{name}_enc"), name, "left")
+        encoded = look_up(encoded, own.toDF(name, f"{name}_enc"), name, "left")
     filled = [f"coalesce({name}_enc, 0) AS {name}_enc" for name in columns]
     return encoded.selectExpr(*rows.columns, *filled)
 

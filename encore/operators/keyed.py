@@ -9,6 +9,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.partitioning import reduced
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables by column name; columns that a table lacks are null."""
@@ -35,24 +37,42 @@ def dedup_by_key(
     return rows.where(F.isnotnull(key)).groupBy(key).agg(*kept, F.count("*").alias("row_count"))
 
 
-def key_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """One row per key, null included, with its row count in each table under the table's name."""
-    tagged = union_all(
+def _tagged_keys(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    return union_all(
         table.select(key, F.lit(at).alias("_table")) for at, table in enumerate(tables.values())
     )
-    counts = [F.expr(f"count_if(_table = {at})").alias(name) for at, name in enumerate(tables)]
+
+
+def _counted_keys(tagged: DataFrame, names: Iterable[str], key: str) -> DataFrame:
+    counts = [F.expr(f"count_if(_table = {at})").alias(name) for at, name in enumerate(names)]
     return tagged.groupBy(key).agg(*counts)
 
 
+def key_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """One row per key, null included, with its row count in each table under the table's name."""
+    return _counted_keys(_tagged_keys(tables, key), tables, key)
+
+
 def key_universe(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """The distinct keys of all tables, with a flag `in_<name>` for each table."""
     flags = [f"{name} > 0 AS in_{name}" for name in tables]
-    return key_counts(tables, key).where(F.isnotnull(key)).selectExpr(key, *flags)
+    # A heavy key's rows are all alike, so the task that read them serves to spread them.
+    tagged = _tagged_keys(tables, key).withColumn("_reader", F.spark_partition_id())
+    counts = reduced(tagged, key, lambda rows: _counted_keys(rows, tables, key))
+    return counts.selectExpr(key, *flags)
 
 
-def assemble(spine: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
-    """The spine's keys with the columns of every block, null where a block lacks the key."""
-    return reduce(lambda wide, block: wide.join(block, key, "left"), blocks, spine.select(key))
+def assemble(
+    spine: DataFrame, blocks: Iterable[DataFrame], key: str, tasks: int | None = None
+) -> DataFrame:
+    """The spine's keys with the columns of every block, null where a block lacks the key.
+
+    A caller that knows how many rows there are can name the `tasks` to join them in.
+    """
+    sides = [spine.select(key), *blocks]
+    if tasks:
+        sides = [side.repartition(tasks, key) for side in sides]
+    return reduce(lambda wide, block: wide.join(block, key, "left"), sides)
 
 
 def top_per_group(

@@ -103,6 +103,13 @@ def per_key(
     return ordinary.union(aggregate(restored))
 
 
+def reduced(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`per_key` for one grouping that keeps a few values per key. Few rows are left to Spark."""
+    if task_count(rows, rows.count()):
+        return per_key(rows, key, aggregate, rows_per_task=ROWS_PER_SORT)
+    return aggregate(rows.where(F.isnotnull(key)))
+
+
 def join_per_key(
     rows: DataFrame,
     details: DataFrame,

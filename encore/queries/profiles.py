@@ -11,6 +11,7 @@ from encore.features.records import ACCOUNT, Records
 from encore.models.imputation import fill_text
 from encore.operators.encoding import label_encode
 from encore.operators.keyed import assemble
+from encore.operators.partitioning import task_count
 from encore.settings import DEFAULT
 from encore.storage.scratch import materialize
 
@@ -94,7 +95,8 @@ def affinity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patron's favorite performer and hall as integer codes, 0 for none."""
     records = Records.open(spark, data_dir)
     picked = affinity.favorites(records.subscriptions, records.concerts).drop("exposures")
-    everyone = materialize(assemble(records.universe, [picked], ACCOUNT))
+    tasks = task_count(picked, records.patron_rows)
+    everyone = materialize(assemble(records.universe, [picked], ACCOUNT, tasks))
     return label_encode(everyone, affinity.FAVORITES)
 
 

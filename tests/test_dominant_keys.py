@@ -5,6 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators import partitioning
+from encore.operators.encoding import label_encode
+from encore.operators.keyed import key_universe
 from encore.queries.places import address_indicators
 from encore.sources.exports import parse_files
 from tests.support import assert_matches_sql, rows_of, write_sources
@@ -40,3 +43,16 @@ def test_the_accounts_of_one_city_are_numbered_in_many_tasks(spark, tmp_path):
     for indicator, holders in (("city_Capital", 2000), ("zip_other", 3000)):
         shares = rows_by_task(numbered, "indicator", indicator)
         assert sum(shares) == holders and max(shares) < holders / 4
+
+
+def test_the_admirers_of_one_performer_are_coded_in_many_tasks(spark):
+    rows = spark.range(3000, numPartitions=4).selectExpr("IF(id % 3 = 0, 'Zoe', 'Anna') AS who")
+    assert rows_by_task(label_encode(rows, ["who"]), "who_enc", 1) == [500] * 4
+
+
+def test_a_buyer_with_most_rows_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SORT", 1000)
+    tickets = spark.range(3000, numPartitions=4).selectExpr("IF(id < 2, string(id), 'desk') AS key")
+    accounts = spark.range(3).selectExpr("string(nullif(id, 0)) AS key")
+    listed = rows_of(key_universe({"tickets": tickets, "accounts": accounts}, "key"))
+    assert listed == [("0", 1, 0), ("1", 1, 1), ("2", 0, 1), ("desk", 1, 0)]

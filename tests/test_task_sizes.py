@@ -15,6 +15,7 @@ from encore.models.trees import Forest
 from encore.operators import auc, ordering, partitioning
 from encore.plans.evaluation import decile_lift
 from encore.plans.scoring import load_features, save_features
+from encore.queries import profiles
 from encore.storage.scratch import materialize
 from tests.support import write_sources
 
@@ -124,3 +125,12 @@ def test_deciles_are_ranked_in_tasks_of_a_bounded_size(spark, small_tasks, monke
     lift = decile_lift(numbered_accounts(spark, count).withColumnRenamed("x", "predicted"))
     assert [row.account_count for row in lift.collect()] == [count // 10] * 10
     assert sizes.total() == count and max(sizes.values()) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_patrons_are_listed_and_coded_in_bounded_tasks(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SORT", 200)
+    data_dir, sizes = patrons(tmp_path, count), rows_by_storing_task(profiles, monkeypatch)
+    assert profiles.affinity_codes(spark, data_dir).count() == count
+    for own in (sizes, rows_by_task(Records.open(spark, data_dir).universe)):
+        assert own.total() == count and max(own.values()) < 140
