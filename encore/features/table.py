@@ -76,7 +76,11 @@ def _own_facts(
     skipped: Sequence[str],
     further: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    cutoff = rules.target_season
+    cutoff, source_rows = rules.target_season, records.patron_rows
+
+    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        left, right = (dealt(side, [ACCOUNT], source_rows, ROWS_PER_JOIN) for side in (left, right))
+        return left.join(right, ACCOUNT, how)
 
     def subscribers() -> DataFrame:
         rows, heavy = records.subscriptions, records.heavy_accounts("subscriptions")
@@ -85,7 +89,7 @@ def _own_facts(
         profile = purchases.with_recency(statistics, cutoff)
         affinity_cutoff = cutoff if rules.history_only_affinity else None
         favorites = affinity.favorites(rows, records.concerts, affinity_cutoff, heavy)
-        return profile.join(favorites.drop("exposures"), ACCOUNT, "left")
+        return joined(profile, favorites.drop("exposures"), "left")
 
     def ticket_buyers() -> DataFrame:
         rows, heavy = records.tickets, records.heavy_accounts("tickets")
@@ -98,12 +102,6 @@ def _own_facts(
         ticket_buyers,
         lambda: geography.located_accounts(records.accounts, records.zipcodes),
     )
-    source_rows = records.accounts.count() + records.subscriptions.count() + records.tickets.count()
-
-    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        left, right = (dealt(side, [ACCOUNT], source_rows, ROWS_PER_JOIN) for side in (left, right))
-        return left.join(right, ACCOUNT, how)
-
     buyers = joined(subscriptions, tickets, "full")
     everyone = joined(buyers, located.select(ACCOUNT, *_FIRST_RECORD), "full")
     facts = everyone.select(*everyone.drop(*affinity.FAVORITES).columns, *affinity.FAVORITES)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from encore.features import affinity, table
+from encore.features import affinity, geography, table
 from encore.features.labels import label_block
 from encore.features.records import Records
 from encore.models.boosting import aucs_by_round
@@ -134,3 +134,10 @@ def test_patrons_are_listed_and_coded_in_bounded_tasks(spark, tmp_path, monkeypa
     assert profiles.affinity_codes(spark, data_dir).count() == count
     for own in (sizes, rows_by_task(Records.open(spark, data_dir).universe)):
         assert own.total() == count and max(own.values()) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_first_records_are_found_in_tasks_of_a_bounded_size(spark, small_tasks, tmp_path, count):
+    records = Records.open(spark, patrons(tmp_path, 2 * count))
+    sizes = rows_by_task(geography.located_accounts(records.accounts, records.zipcodes))
+    assert sizes.total() == count and max(sizes.values()) < 140
