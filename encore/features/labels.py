@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.features.records import ACCOUNT, Records
+from encore.operators.partitioning import reduced
 
 
 def account_labels(labels: DataFrame) -> DataFrame:
@@ -33,8 +34,5 @@ def label_block(labels: DataFrame) -> DataFrame:
 
 def requested_accounts(requests: DataFrame) -> DataFrame:
     """Each requested id once, with its `request_count` and `first_row_id`."""
-    return (
-        requests.where(F.isnotnull(ACCOUNT))
-        .groupBy(ACCOUNT)
-        .agg(F.count("*").alias("request_count"), F.min("row_id").alias("first_row_id"))
-    )
+    figures = F.count("*").alias("request_count"), F.min("row_id").alias("first_row_id")
+    return reduced(requests, ACCOUNT, lambda rows: rows.groupBy(ACCOUNT).agg(*figures))

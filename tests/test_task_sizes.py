@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.features import affinity, geography, table
-from encore.features.labels import label_block
+from encore.features.labels import label_block, requested_accounts
 from encore.features.records import Records
 from encore.models.boosting import aucs_by_round
 from encore.models.folds import stratified_folds
@@ -141,3 +141,9 @@ def test_first_records_are_found_in_tasks_of_a_bounded_size(spark, small_tasks,
     records = Records.open(spark, patrons(tmp_path, 2 * count))
     sizes = rows_by_task(geography.located_accounts(records.accounts, records.zipcodes))
     assert sizes.total() == count and max(sizes.values()) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_requested_ids_are_listed_in_tasks_of_a_bounded_size(spark, small_tasks, count):
+    sizes = rows_by_task(requested_accounts(numbered_accounts(spark, count)))
+    assert sizes.total() == count and max(sizes.values()) < 140
