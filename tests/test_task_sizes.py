@@ -14,7 +14,7 @@ from encore.models.imputation import FillValues, scoring_matrix
 from encore.models.trees import Forest
 from encore.operators import auc, ordering, partitioning
 from encore.plans.evaluation import decile_lift
-from encore.plans.scoring import load_features, save_features
+from encore.plans.scoring import load_features, read_submission, save_features, write_submission
 from encore.queries import profiles
 from encore.storage.scratch import materialize
 from tests.support import write_sources
@@ -153,3 +153,12 @@ def test_requested_ids_are_listed_in_tasks_of_a_bounded_size(spark, small_tasks,
 def test_first_labels_are_found_in_tasks_of_a_bounded_size(spark, small_tasks, count):
     sizes = rows_by_task(label_block(numbered_accounts(spark, count)))
     assert sizes.total() == count and max(sizes.values()) < 140
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_a_longer_submission_has_more_files_in_request_order(spark, small_tasks, folder, count):
+    answers = numbered_accounts(spark, count).selectExpr("row_id", "account_id id", "x predicted")
+    lines = spark.read.csv(write_submission(answers, folder).path, header=True)
+    assert max(size for _, size in lines.groupBy(F.input_file_name()).count().collect()) < 140
+    expected = [(at + 1, str(at), at) for at in range(count)]
+    assert sorted(read_submission(folder).collect()) == expected
