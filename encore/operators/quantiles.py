@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.columns import melt
-from encore.operators.partitioning import heavy_keys
+from encore.operators.partitioning import heavy_keys, task_count
 from encore.storage.scratch import materialize
 
 RANGE = "_range"
@@ -50,6 +50,9 @@ def distribution(
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     )
     ranges = materialize(in_ranges(counts, [*by, "value"]))
+    if tasks := task_count(ranges, ranges.count()):
+        # Spark cuts a fixed number of ranges at most, however many values there turn out to be.
+        ranges = materialize(in_ranges(ranges, [*by, "value"], tasks))
     group_range = [*by, RANGE]
     offsets = (
         ranges.groupBy(group_range)
@@ -61,7 +64,8 @@ def distribution(
         )
     )
     return (
-        ranges.withColumn("below", sum_before("n", group_range, "value"))
+        (ranges.repartitionByRange(tasks, RANGE) if tasks else ranges)
+        .withColumn("below", sum_before("n", group_range, "value"))
         .join(offsets, group_range)
         .selectExpr(*by, "value", "n", "offset + below AS below", "total")
     )

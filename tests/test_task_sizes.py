@@ -11,8 +11,9 @@ from encore.features.records import Records
 from encore.models.boosting import aucs_by_round
 from encore.models.folds import stratified_folds
 from encore.models.imputation import FillValues, scoring_matrix
+from encore.models.scaling import Scaler, fit_scaler
 from encore.models.trees import Forest
-from encore.operators import auc, ordering, partitioning
+from encore.operators import auc, ordering, partitioning, quantiles
 from encore.plans.evaluation import decile_lift
 from encore.plans.scoring import load_features, read_submission, save_features, write_submission
 from encore.queries import profiles
@@ -162,3 +163,18 @@ def test_a_longer_submission_has_more_files_in_request_order(spark, small_tasks,
     assert max(size for _, size in lines.groupBy(F.input_file_name()).count().collect()) < 140
     expected = [(at + 1, str(at), at) for at in range(count)]
     assert sorted(read_submission(folder).collect()) == expected
+
+
+@pytest.mark.parametrize("count", [1200, 2400])
+def test_many_distinct_values_are_placed_in_bounded_ranges(spark, small_tasks, monkeypatch, count):
+    stored = []
+
+    def noting(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(quantiles, "materialize", noting)
+    half = {"x": (count - 1) / 2}
+    assert fit_scaler(numbered_accounts(spark, count), ["x"]) == Scaler(half, half)
+    sizes = Counter(row[quantiles.RANGE] for row in stored[-1].collect())
+    assert sizes.total() == count and max(sizes.values()) < 140
