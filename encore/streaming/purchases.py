Keep an account's numbers in one streaming state entry

Symptom: stream_ticket_profile wrote 897 MB of shuffle and read 1084 MB for 0.05 GB of tickets.
Evidence: Each purchase was copied seven times, once per counted column and once for totals, so 4.06 million purchases became 17.5 million shuffled rows (361 MB); regrouping them by account took 187 MB more.
Fix: All numeric statistics of an account share one entry, using Spark's mode and collect_set. Only free text keeps an entry per value, and tasks still add up their own rows first. The state layout changes, so existing ticket and subscription profile streams need a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3285 -> 2372 s, shuffle 7.72 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.62 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 16318 -> 9823 s, shuffle 39.62 -> 26.40 GB, spill 13.60 -> 6.07 GB, read 9.64 -> 9.54 GB, longest task 175 -> 139 s, peak JVM execution memory of a task 2517 -> 268 MB; with hot keys, at 1 GB of input CPU 3021 -> 2475 s, shuffle 7.11 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.53 GB, longest task 22 -> 38 s, peak JVM execution memory of a task 705 -> 75 MB.

@@ -1,16 +1,19 @@
 """Streams of ticket and subscription purchases, whose batches cost what they bring.
 
 An exact mode needs a count for every value that an account ever had. Those counts lie in Spark's
-state store, an entry each, so a batch looks up just the ones it adds to, however its accounts are
-scattered. Tasks add up their own rows first, which spares a very large account a task of its own.
+state store, so a batch looks up just the entries it adds to, however its accounts are scattered.
+Seasons, price levels, seats and sets come from short scales, and all of an account's numbers share
+one entry. Free text can differ in every purchase, so each text has an entry of its own. Tasks add
+up their own rows first, which spares a very large account a task of its own.
 
-Counts only grow, so a mode is either the old one or among the counts that changed. Each batch
-therefore stores one *standing* per account from its changed counts alone. Standings merge by
+Counts only grow, so a text's mode is either the old one or among the counts that changed. Each
+batch therefore stores one *standing* per account from its changed entries alone. Standings merge by
 taking the best, and no batch reads what earlier ones stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import starmap
 
@@ -28,45 +31,47 @@ from encore.storage.locations import Location
 from encore.storage.scratch import materialize
 from encore.streaming.sinks import AVAILABLE_NOW, Trigger, each_batch
 
-# The statistics that need no count per value, as aggregates of an account's rows.
-_PLAIN = {
+# Each statistic as an aggregate of an account's rows. Adding zero counts -0.0 as 0.0.
+_TOTALS = {
     "count": "count({})",
     "min": "min({})",
     "max": "max({})",
     "sum": "coalesce(sum({}), 0)",
     "mean": "avg({})",
+    "mode": "mode({} + 0, true)",
+    "nunique": "bigint(size(collect_set({} + 0)))",
 }
 
 
 @dataclass(frozen=True)
 class _SummaryStandings:
-    """A `Summary` of the purchases before `cutoff`."""
+    """A `Summary` of the purchases before `cutoff`. `texts` are its inputs that hold free text."""
 
     clean: Step
     summary: Summary
     cutoff: int
+    texts: Sequence[str]
 
-    def _of_kind(self, *kinds: str) -> dict[str, str]:
-        return {name: value for name, (value, of) in self.summary.statistics.items() if of in kinds}
+    def _of_text(self, *kinds: str) -> dict[str, str]:
+        statistics = self.summary.statistics.items()
+        return {name: of for name, (of, kind) in statistics if kind in kinds and of in self.texts}
 
     def counts(self, purchases: DataFrame) -> DataFrame:
-        """An entry for each account and value, and one with `input` -1 for its plain `totals`."""
-        inputs = list(dict.fromkeys(self._of_kind("mode", "nunique").values()))
+        """An entry for each account and text, and one with `input` -1 for its other `totals`."""
         rows = history_before(self.clean(purchases), self.cutoff).where(F.isnotnull(ACCOUNT))
-        copies = rows.withColumn("batch_time", F.current_timestamp()).selectExpr(
-            "*", f"explode(sequence(-1, {len(inputs) - 1})) AS input"
-        )
-        values = [F.expr(f"IF(input = {at}, {of}, NULL) AS _{of}") for at, of in enumerate(inputs)]
+        filled = (F.when(F.isnotnull(of), at) for at, of in enumerate(self.texts))
+        copies = rows.withColumn("input", F.explode(F.array(F.lit(-1), *filled)))
+        copies = copies.where("input IS NOT NULL").withColumn("batch_time", F.current_timestamp())
+        texts = (F.expr(f"IF(input = {at}, {of}, NULL) _{of}") for at, of in enumerate(self.texts))
+        others = self.summary.without(self._of_text("mode", "nunique"))
         totals = [
-            F.expr(_PLAIN[kind].format(f"IF(input = -1, {value}, NULL)")).alias(name)
-            for name, (value, kind) in self.summary.statistics.items()
-            if kind in _PLAIN
+            F.expr(_TOTALS[kind].format(f"IF(input = -1, {value}, NULL)")).alias(name)
+            for name, (value, kind) in others.statistics.items()
         ]
-        return copies.groupBy(ACCOUNT, "input", *values).agg(
-            F.count("*").alias("n"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            F.struct(*totals).alias("totals"),
-        )
+        figures = [F.count("*").alias("n"), F.struct(*totals).alias("totals")]
+        if self._of_text("nunique"):
+            figures.append((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        return copies.groupBy(ACCOUNT, "input", *texts).agg(*figures)
 
     def standings(self, changed: DataFrame) -> DataFrame:
         mode = "IF(_{1} IS NULL, NULL, struct(-n AS rarity, _{1} AS value)) AS {0}"
@@ -74,23 +79,23 @@ class _SummaryStandings:
         candidates = changed.selectExpr(
             ACCOUNT,
             "IF(input = -1, struct(n, totals), NULL) AS latest",
-            *starmap(mode.format, self._of_kind("mode").items()),
-            *starmap(distinct.format, self._of_kind("nunique").items()),
+            *starmap(mode.format, self._of_text("mode").items()),
+            *starmap(distinct.format, self._of_text("nunique").items()),
         )
         return self.merge(candidates)
 
     def merge(self, standings: DataFrame) -> DataFrame:
         return standings.groupBy(ACCOUNT).agg(
             F.max("latest").alias("latest"),
-            *(F.min(name).alias(name) for name in self._of_kind("mode")),
-            *(F.sum(name).alias(name) for name in self._of_kind("nunique")),
+            *(F.min(name).alias(name) for name in self._of_text("mode")),
+            *(F.sum(name).alias(name) for name in self._of_text("nunique")),
         )
 
     def finish(self, standings: DataFrame) -> DataFrame:
-        sources = {"mode": "{}.value", "nunique": "{}", **dict.fromkeys(_PLAIN, "latest.totals.{}")}
-        kinds = self.summary.statistics.items()
-        columns = (f"{sources[kind].format(name)} AS {name}" for name, (_, kind) in kinds)
-        return standings.selectExpr(ACCOUNT, *columns)
+        sources = {name: f"latest.totals.{name}" for name in self.summary.statistics}
+        sources |= {name: f"{name}.value" for name in self._of_text("mode")}
+        sources |= {name: name for name in self._of_text("nunique")}
+        return standings.select(ACCOUNT, *(F.col(of).alias(name) for name, of in sources.items()))
 
 
 @dataclass(frozen=True)
@@ -133,12 +138,15 @@ class ProfileStream:
     @classmethod
     def of_tickets(cls, folder: Location, cutoff: int) -> ProfileStream:
         """Ticket profiles over the seasons before `cutoff`, from a stream of tickets."""
-        return cls(folder, _SummaryStandings(clean_tickets, TICKET_SUMMARY, cutoff))
+        texts = ["marketing_source"]
+        return cls(folder, _SummaryStandings(clean_tickets, TICKET_SUMMARY, cutoff, texts))
 
     @classmethod
     def of_subscriptions(cls, folder: Location, cutoff: int) -> ProfileStream:
         """Subscription statistics over the seasons before `cutoff`, from a stream of them."""
-        return cls(folder, _SummaryStandings(clean_subscriptions, SUBSCRIPTION_SUMMARY, cutoff))
+        texts = ["location", "section", "package"]
+        kind = _SummaryStandings(clean_subscriptions, SUBSCRIPTION_SUMMARY, cutoff, texts)
+        return cls(folder, kind)
 
     @classmethod
     def of_favorites(cls, folder: Location, concerts: DataFrame) -> ProfileStream:

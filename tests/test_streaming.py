@@ -100,6 +100,27 @@ def test_a_batch_of_scattered_accounts_touches_only_their_counts(spark, folder,
     assert rows_of(found) == [(1, 5.0, 27_000), (2, 3.0, 3000)]
 
 
+def test_an_accounts_numbers_share_one_entry_and_each_text_has_its_own(spark, folder):
+    job, inbox = ProfileStream.of_tickets(folder, 2014), (folder / "inbox").path
+    names = ("account_id", "season", "price_level", "no_seats", "marketing_source")
+
+    def deliver(*purchases):
+        rows = raw(spark, "tickets", [dict(zip(names, cells), row_id=1) for cells in purchases])
+        rows.write.mode("append").parquet(inbox)
+        query = job.start(spark.readStream.schema(rows.schema).parquet(inbox))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    repeated, blank = ("a", "2010", "4", "2", "Web"), ("b", "2012", None, "NA", "")
+    assert deliver(repeated, repeated, ("a", "2011", "-0", "-3", "Mail"), blank) == 4
+    assert deliver((None, "2012", "1", "1", "Web"), ("c", "2014"), ("c", None)) == 0
+    assert deliver(("a", "2010", "0.0", "-3", "Mail"), blank) == 3
+    assert rows_of(job.read()) == [
+        ("a", 4, 2, 2011, 0.0, -2.0, -3.0, None, None, "Mail"),
+        ("b", 2, 1, 2012, None, 0.0, None, None, None, None),
+    ]
+
+
 def test_state_stays_off_the_heap_in_a_session_without_options(spark, folder):
     plain, prefix = spark.newSession(), "spark.sql.streaming.stateStore."
     for name in plain.conf.getAll:
