@@ -166,6 +166,7 @@ def favorites(
     concerts: DataFrame,
     cutoff: int | None = None,
     heavy: HeavyKeys | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Every subscriber's favorites, over all seasons or only over those before `cutoff`."""
     # Stored, it is broadcast by its own size, and the subscriptions stay in the tasks they got.
@@ -183,7 +184,7 @@ def favorites(
             return _gathered_favorites(counted(rows), listed)
         return pick_favorites(contending_tallies(counted(rows), played))
 
-    return per_key(subscriptions, ACCOUNT, by_all, heavy, gathering=in_place)
+    return per_key(subscriptions, ACCOUNT, by_all, heavy, gathering=in_place, row_count=row_count)
 
 
 def past_favorites(subscriptions: DataFrame, concerts: DataFrame, cutoff: int) -> DataFrame:

@@ -11,7 +11,7 @@ from encore.functions.arithmetic import ratio
 from encore.operators.encoding import one_hot
 from encore.operators.keyed import dedup_by_key
 from encore.operators.ordering import UNKNOWN_TIER, ordinal_rank, quantile_tier, tier_by_cuts
-from encore.operators.partitioning import reduced
+from encore.operators.partitioning import Census, reduced
 from encore.operators.quantiles import median_by_key, sketched_quantiles
 from encore.session import concurrently
 
@@ -54,9 +54,11 @@ def enrich_first_match(accounts: DataFrame, zipcodes: DataFrame) -> DataFrame:
     return _with_figures(accounts, zipcodes, first)
 
 
-def located_accounts(accounts: DataFrame, zipcodes: DataFrame) -> DataFrame:
+def located_accounts(
+    accounts: DataFrame, zipcodes: DataFrame, census: Census | None = None
+) -> DataFrame:
     """Each account's first record with the demographics of its imputed ZIP, null if unknown."""
-    first = reduced(accounts, ACCOUNT, lambda rows: dedup_by_key(rows, ACCOUNT))
+    first = reduced(accounts, ACCOUNT, lambda rows: dedup_by_key(rows, ACCOUNT), census)
     return _with_figures(first, zipcodes, zip_demographics(zipcodes))
 
 

@@ -71,7 +71,11 @@ def summarize_history(
 
 
 def summarize_buyers(
-    purchases: DataFrame, summary: Summary, cutoff: int, heavy: HeavyKeys | None = None
+    purchases: DataFrame,
+    summary: Summary,
+    cutoff: int,
+    heavy: HeavyKeys | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """`summarize_history` plus, from the same pass, a row of nulls for every other buyer."""
     counted = Summary(ACCOUNT, {**summary.statistics, "_history": ("season_year", "count")})
@@ -83,6 +87,7 @@ def summarize_buyers(
         lambda rows: counted(rows.withColumns(past_only)),
         heavy,
         gathering=lambda rows: counted.gathered(rows.withColumns(past_only), partitioned=True),
+        row_count=row_count,
     )
     statistics = [f"IF(_history > 0, {name}, NULL) AS {name}" for name in summary.statistics]
     return everyone.selectExpr(ACCOUNT, *statistics)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from encore.functions import cells
 from encore.functions.arithmetic import finite
 from encore.operators.keyed import dedup_by_key, key_universe
-from encore.operators.partitioning import HeavyKeys, heavy_keys
+from encore.operators.partitioning import Census, HeavyKeys, take_census
 from encore.sources.folder import SourceFolder
 from encore.sources.schemas import DONATION_CELLS
 from encore.storage.locations import PathLike
@@ -124,14 +124,21 @@ class Records:
     def __init__(self, spark: SparkSession, raw: SourceFolder | Mapping[str, DataFrame]) -> None:
         self.spark = spark
         self.raw = raw
+        self._censuses: dict[str, Census] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: PathLike) -> Records:
         return cls(spark, SourceFolder(spark, folder))
 
+    def census(self, source: str) -> Census:
+        """A source's heavy accounts and row count, taken once. Only sampled ids are cleaned."""
+        if source not in self._censuses:
+            self._censuses[source] = take_census(self.raw[source], cells.text(ACCOUNT))
+        return self._censuses[source]
+
     def heavy_accounts(self, source: str) -> HeavyKeys:
-        """The accounts with a large share of a source. Only sampled ids are cleaned for this."""
-        return heavy_keys(self.raw[source], cells.text(ACCOUNT))
+        """The accounts with a large share of a source."""
+        return self.census(source).heavy
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -164,7 +171,7 @@ class Records:
     @cached_property
     def patron_rows(self) -> int:
         """How many account records and purchases there are, and so at most how many patrons."""
-        return self.accounts.count() + self.subscriptions.count() + self.tickets.count()
+        return sum(self.census(name).row_count for name in ("accounts", "subscriptions", "tickets"))
 
     @cached_property
     def universe(self) -> DataFrame:

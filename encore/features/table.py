@@ -84,23 +84,26 @@ def _own_facts(
 
     def subscribers() -> DataFrame:
         rows, heavy = records.subscriptions, records.heavy_accounts("subscriptions")
+        row_count = records.census("subscriptions").row_count
         summary = purchases.SUBSCRIPTION_SUMMARY.without(skipped)
-        statistics = purchases.summarize_buyers(rows, summary, cutoff, heavy)
+        statistics = purchases.summarize_buyers(rows, summary, cutoff, heavy, row_count)
         profile = purchases.with_recency(statistics, cutoff)
         affinity_cutoff = cutoff if rules.history_only_affinity else None
-        favorites = affinity.favorites(rows, records.concerts, affinity_cutoff, heavy)
+        favorites = affinity.favorites(rows, records.concerts, affinity_cutoff, heavy, row_count)
         return joined(profile, favorites.drop("exposures"), "left")
 
     def ticket_buyers() -> DataFrame:
         rows, heavy = records.tickets, records.heavy_accounts("tickets")
+        row_count = records.census("tickets").row_count
         summary = purchases.TICKET_SUMMARY.without(skipped)
-        return purchases.summarize_buyers(rows, summary, cutoff, heavy)
+        return purchases.summarize_buyers(rows, summary, cutoff, heavy, row_count)
+
+    def account_holders() -> DataFrame:
+        census = records.census("accounts")
+        return geography.located_accounts(records.accounts, records.zipcodes, census)
 
     subscriptions, tickets, located = concurrently(
-        records.spark,
-        subscribers,
-        ticket_buyers,
-        lambda: geography.located_accounts(records.accounts, records.zipcodes),
+        records.spark, subscribers, ticket_buyers, account_holders
     )
     buyers = joined(subscriptions, tickets, "full")
     everyone = joined(buyers, located.select(ACCOUNT, *_FIRST_RECORD), "full")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,24 @@ def heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys:
     return dict(heavy.orderBy(F.desc("rows"), "key").limit(MAX_HEAVY_KEYS).collect())
 
 
+class Census(NamedTuple):
+    """What `per_key` needs to know of a table before it deals the rows."""
+
+    heavy: HeavyKeys
+    row_count: int
+
+
+def take_census(rows: DataFrame, key: Column) -> Census:
+    """The `heavy_keys` and the exact row count from one pass, for callers that need both."""
+    sampled = rows.select(F.when(F.rand(seed=0) < PROBE_FRACTION, key).alias("key"))
+    sizes = sampled.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("total"))
+    is_heavy = F.isnotnull("key") & (F.col("n") / PROBE_FRACTION >= HEAVY_KEY_ROWS)
+    wanted = sizes.where((F.col("total") == 1) | is_heavy)
+    found = wanted.orderBy(F.desc("total"), F.desc("n"), "key").limit(1 + MAX_HEAVY_KEYS).collect()
+    heavy = {row.key: row.n / PROBE_FRACTION for row in found[1:]}
+    return Census(heavy, found[0].n if found else 0)
+
+
 def task_count(rows: DataFrame, row_count: int, rows_per_task: int | None = None) -> int | None:
     """Tasks of about `rows_per_task` at most that fill all cores; None if one task would do."""
     rows_per_task = rows_per_task or ROWS_PER_SORT
@@ -68,11 +86,12 @@ def per_key(
     heavy: HeavyKeys | None = None,
     rows_per_task: int | None = None,
     gathering: Callable[[DataFrame], DataFrame] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Apply a chain of groupings that all include `key`, reading and shuffling the cells once.
 
-    The rows are counted first, and a task gets about `rows_per_task` at most, by default
-    `ROWS_PER_TASK`. Its memory thus stays the same however large the table is.
+    The rows are counted unless their `row_count` is given, and a task gets about `rows_per_task` at
+    most, by default `ROWS_PER_TASK`. Its memory thus stays the same however large the table is.
 
     For ordinary keys the whole chain then runs in place. The rows of a heavy key are salted by
     `row_id`, or by their cells if there is none, and never meet in one task: for them each grouping
@@ -87,7 +106,7 @@ def per_key(
     if heavy and len(heavy) == MAX_HEAVY_KEYS and min(heavy.values()) >= OVERSIZED_KEY_ROWS:
         # Keys beyond the list may be oversized too, so all take the heavy route.
         return aggregate(keyed)
-    sizes = rows.count(), rows_per_task or ROWS_PER_TASK
+    sizes = rows.count() if row_count is None else row_count, rows_per_task or ROWS_PER_TASK
     in_place = gathering if gathering and len(heavy) < MAX_HEAVY_KEYS else aggregate
     if not heavy:
         return in_place(dealt(keyed, [key], *sizes))
@@ -103,10 +122,16 @@ def per_key(
     return ordinary.union(aggregate(restored))
 
 
-def reduced(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduced(
+    rows: DataFrame,
+    key: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    census: Census | None = None,
+) -> DataFrame:
     """`per_key` for one grouping that keeps a few values per key. Few rows are left to Spark."""
-    if task_count(rows, rows.count()):
-        return per_key(rows, key, aggregate, rows_per_task=ROWS_PER_SORT)
+    heavy, row_count = census or (None, rows.count())
+    if task_count(rows, row_count):
+        return per_key(rows, key, aggregate, heavy, ROWS_PER_SORT, row_count=row_count)
     return aggregate(rows.where(F.isnotnull(key)))
 
 
