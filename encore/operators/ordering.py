@@ -7,9 +7,9 @@ those numbers into global ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from encore.operators.columns import small_table
@@ -19,15 +19,27 @@ from encore.storage.scratch import materialize
 UNKNOWN_TIER = "unknown"
 
 
-def number_in_place(rows: DataFrame, run: Column, name: str) -> DataFrame:
+def number_in_place(
+    rows: DataFrame,
+    run: Column,
+    name: str,
+    figures: Sequence[Column] = (),
+    record: Callable[[Row], None] = lambda run: None,
+) -> DataFrame:
     """Number the rows from 1 as they lie, with no shuffle.
 
     `run` names each unbroken run of rows within a task, such as a file split or a sorted
     partition, and sorts the runs. Rows are stored first, so that a retry cannot renumber them.
+
+    The pass that counts the runs also aggregates `figures`, for which `name` rises within a run.
+    `record` gets each run in order, as a row of the `run`, its `size` and those figures.
     """
     placed = materialize(rows.withColumns({"_run": run, name: F.monotonically_increasing_id()}))
+    runs = placed.groupBy("_run").agg(F.min(name), F.count("*").alias("size"), *figures)
     shifts, next_number = [], 1
-    for key, first, size in sorted(placed.groupBy("_run").agg(F.min(name), F.count("*")).collect()):
+    for counted in sorted(runs.withColumnRenamed("_run", "run").collect()):
+        record(counted)
+        key, first, size, *_ = counted
         shifts.append((key, next_number - first))
         next_number += size
     schema = f"_run {placed.schema['_run'].dataType.simpleString()}, _shift bigint"

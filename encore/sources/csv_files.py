@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -52,6 +54,14 @@ class CsvScan:
         return f"record {first.record_no} of {first.file} has {first.reason.replace('_', ' ')}"
 
 
+class _File(NamedTuple):
+    path: str
+    first_row: int
+    rejected: int
+    has_known_header: bool
+    ends_in_lines: bool
+
+
 def read_csv(
     spark: SparkSession, path: PathLike, encoding: str = UTF_8, line_breaks: bool = True
 ) -> DataFrame:
@@ -84,13 +94,15 @@ def scan_csv(
         unescapedQuoteHandling="RAISE_ERROR",
     )
     try:
-        names = _header(reader, str(path))
+        known_header = _header(reader, str(path))
+        names = _names(known_header, str(path))
         cells = [f"cell_{at}" for at in range(len(names))]
         if line_breaks:
             parsed = _parsed_files(reader, str(path), cells)
         else:
             parsed = _parsed_lines(spark.read.text(str(path)), encoding, cells)
-        numbered = number_in_place(parsed, F.col("split"), "row_id")
+        figures, splits = _split_figures(cells, known_header), []
+        numbered = number_in_place(parsed, F.col("split"), "row_id", figures, splits.append)
     except Py4JJavaError as error:
         if "TextParsingException" not in str(error):
             raise
@@ -98,17 +110,19 @@ def scan_csv(
         raise InputError(f"{path} has {fault}: {error.java_exception.getMessage()}") from error
 
     rows = numbered.withColumn("file", F.col("split.file_path"))
-    files = _describe_files(rows, cells)
-    _check_last_quotes(spark, [file.file for file in files if file.ends_in_lines])
-    skipped = [(file.file, file.first_row, number) for number, file in enumerate(files, start=1)]
+    files = _describe_files(splits)
+    _check_last_quotes(spark, [file.path for file in files if file.ends_in_lines])
+    skipped = [(file.path, file.first_row, number) for number, file in enumerate(files, start=1)]
     schema = "file string, header_row bigint, headers_so_far bigint"
     placed = look_up(rows, small_table(spark, skipped, schema), "file").withColumns(
         {"record_no": F.expr("row_id - header_row"), "row_id": F.expr("row_id - headers_so_far")}
     )
-    spellings = placed.where("record_no = 0").groupBy("reason", *cells).agg(F.min("file"))
-    for reason, *header, file in spellings.collect():
-        if reason or _names(header, file) != names:
-            raise InputError(f"the files of {path} have different headers: see {file}")
+    if not all(file.has_known_header for file in files):
+        # Headers that are spelled differently may still be the same once cleaned.
+        spellings = placed.where("record_no = 0").groupBy("reason", *cells).agg(F.min("file"))
+        for reason, *header, file in spellings.collect():
+            if reason or _names(header, file) != names:
+                raise InputError(f"the files of {path} have different headers: see {file}")
     named = [F.col(cell).alias(name) for cell, name in zip(cells, names) if name != "row_id"]
     rejected = placed.where("reason IS NOT NULL")
     return CsvScan(
@@ -122,11 +136,11 @@ def _names(header: Sequence[str | None], origin: str) -> list[str]:
     return clean_headers((name or f"unnamed_{at}" for at, name in enumerate(header)), origin)
 
 
-def _header(reader: DataFrameReader, path: str) -> list[str]:
+def _header(reader: DataFrameReader, path: str) -> list[str | None]:
     header = reader.csv(path).first()
     if header is None:
         raise InputError(f"{path} has no header")
-    return _names(header, path)
+    return list(header)
 
 
 def _split() -> Column:
@@ -176,16 +190,27 @@ def _parsed_lines(lines: DataFrame, encoding: str, cells: Sequence[str]) -> Data
     )
 
 
-def _describe_files(rows: DataFrame, cells: Sequence[str]) -> list[Row]:
-    """Each `file`, its `first_row`, its `rejected` records and whether it `ends_in_lines`."""
+def _split_figures(cells: Sequence[str], header: list[str | None]) -> list[Column]:
+    """How many of a split's records are `rejected`, and how its first and last ones look."""
     row_id, last_cell = F.col("row_id"), F.coalesce("raw_record", *reversed(cells))
+    is_header = F.isnull("reason") & (F.array(*cells) == F.lit(header).cast("array<string>"))
     spans_lines = last_cell.contains("\n") | last_cell.contains("\r")
-    described = rows.groupBy("file").agg(
-        F.min(row_id).alias("first_row"),
+    return [
         F.count("reason").alias("rejected"),
-        (F.max(F.when(spans_lines, row_id)) == F.max(row_id)).alias("ends_in_lines"),
-    )
-    return sorted(described.collect())
+        F.min_by(is_header, row_id).alias("has_known_header"),
+        F.max_by(spans_lines.eqNullSafe(True), row_id).alias("ends_in_lines"),
+    ]
+
+
+def _describe_files(splits: Sequence[Row]) -> list[_File]:
+    """The files in name order, from their splits' sizes and `_split_figures` in that order."""
+    files, first_row = [], 1
+    for path, group in groupby(splits, lambda split: split.run.file_path):
+        own = list(group)
+        first, last, rejected = own[0], own[-1], sum(split.rejected for split in own)
+        files.append(_File(path, first_row, rejected, first.has_known_header, last.ends_in_lines))
+        first_row += sum(split.size for split in own)
+    return files
 
 
 def _check_last_quotes(spark: SparkSession, files: Sequence[str]) -> None:

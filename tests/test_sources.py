@@ -174,6 +174,35 @@ def test_files_of_one_source_must_share_their_header(spark, tmp_path):
         read_csv(spark, tmp_path)
 
 
+def test_parsed_records_are_numbered_and_vetted_in_one_pass(
+    spark, tmp_path, line_breaks, monkeypatch
+):
+    for name, lines in enumerate(["A1,x\n" * 300, "", ",\nid,\nA2,y,surplus\nA3\n"]):
+        (tmp_path / f"{name}.csv").write_text(f"id,\n{lines}")
+    frame, passes = type(spark.range(0)), []
+    collect = frame.collect
+
+    def noting(rows):
+        passes.append(any(file.endswith(".parquet") for file in rows.inputFiles()))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", noting)
+    scan = scan_csv(spark, tmp_path, line_breaks=line_breaks)
+    assert sum(passes) == 1
+    repeats = [(at, "A1", "x") for at in range(1, 301)]
+    odd = [(301, None, None), (302, "id", None), (304, "A3", None)]
+    assert records(scan.records, "*") == repeats + odd
+    assert scan.rejected_count == 1 and records(scan.rejected, "record_no", "row_id") == [(3, 303)]
+
+
+@pytest.mark.parametrize("content", ["b,a\na,b\n", "a,b,c\n", "a\n"])
+def test_only_its_whole_first_record_is_a_files_header(spark, tmp_path, line_breaks, content):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
+    (tmp_path / "2.csv").write_text(content)
+    with pytest.raises(InputError, match="different headers"):
+        scan_csv(spark, tmp_path, line_breaks=line_breaks)
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     sources, file = SourceFolder(spark, tmp_path), Path(tmp_path / "test.csv")
     file.write_text("id\nA1\n")
